@@ -1,0 +1,95 @@
+"""Window functions that do not send all rows of a hot key to one task."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from bunkhouse.operators.skew import find_hot_keys
+
+
+class SlicedWindow:
+    """``PARTITION BY key ORDER BY order`` for an integer key and an order without ties.
+
+    Each hot key is cut into consecutive ranges of the order. A function runs within each range and
+    is then corrected from a summary with one row per range. That summary is safe to broadcast: it
+    has a few rows per shuffle partition, whatever the size of the data.
+
+    The cuts are chosen from ``sample_from``; the methods are exact for any rows with the same columns.
+    """
+
+    def __init__(self, sample_from: DataFrame, key: str, order: Sequence[str]) -> None:
+        self._key = key
+        self._position = F.struct(key, *order)
+        self._hot = find_hot_keys(sample_from, F.col(key))
+        if self._hot.rows:
+            self._slice = self._slice_number(sample_from)
+            self._within = Window.partitionBy(key, "_slice").orderBy(*order)
+            self._across = Window.partitionBy(key).orderBy("_slice")
+        else:
+            self._within = Window.partitionBy(key).orderBy(*order)
+
+    def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's position within its key, from 1."""
+        return self._with_column(
+            rows,
+            name,
+            summary=F.count("*"),
+            carry=lambda size: F.sum(size).over(self._across) - size,
+            result=lambda carried: F.row_number().over(self._within) + F.coalesce(carried, F.lit(0)).cast("long"),
+        )
+
+    def with_previous(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the value that ``column`` has in the key's previous row, null for the first."""
+        return self._with_neighbour(rows, column, name, F.lag, F.max_by)
+
+    def with_next(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the value that ``column`` has in the key's next row, null for the last."""
+        return self._with_neighbour(rows, column, name, F.lead, F.min_by)
+
+    def _with_neighbour(
+        self, rows: DataFrame, column: str, name: str, shift: Callable[..., Column], edge: Callable[..., Column]
+    ) -> DataFrame:
+        in_same_slice = shift(F.lit(True)).over(self._within)
+        return self._with_column(
+            rows,
+            name,
+            summary=edge(column, self._position),
+            carry=lambda value: shift(value).over(self._across),
+            result=lambda carried: F.when(in_same_slice, shift(column).over(self._within)).otherwise(carried),
+        )
+
+    def _with_column(
+        self,
+        rows: DataFrame,
+        name: str,
+        summary: Column,
+        carry: Callable[[Column], Column],
+        result: Callable[[Column], Column],
+    ) -> DataFrame:
+        """Summarize each hot slice, ``carry`` the summaries across slices, and compute the ``result``."""
+        if not self._hot.rows:
+            return rows.withColumn(name, result(F.lit(None)))
+        sliced = rows.withColumn("_slice", self._slice)
+        carried = (
+            sliced.where(self._hot.holds(F.col(self._key)))
+            .groupBy(self._key, "_slice")
+            .agg(summary.alias("_summary"))
+            .select(self._key, "_slice", carry(F.col("_summary")).alias("_carried"))
+        )
+        joined = sliced.join(F.broadcast(carried), [self._key, "_slice"], "left")
+        return joined.select(*rows.columns, result(F.col("_carried")).alias(name))
+
+    def _slice_number(self, rows: DataFrame) -> Column:
+        """Draw about one row per slice as a cut; a row's slice is the number of cuts up to it."""
+        is_hot = self._hot.holds(F.col(self._key))
+        drawn = rows.where(is_hot & (F.rand(seed=0) < 1 / self._hot.slice_rows)).select(self._position.alias("cut"))
+        count, text = drawn.agg(F.count("*"), F.to_json(F.collect_list("cut"))).first()
+        cuts = F.sort_array(F.from_json(F.lit(text), T.ArrayType(drawn.schema["cut"].dataType)))
+
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, passed + step - 1) <= self._position, passed + step).otherwise(passed)
+
+        halving_steps = F.lit([2**power for power in range(count.bit_length(), -1, -1)])
+        return F.when(is_hot, F.aggregate(halving_steps, F.lit(0), advance)).otherwise(0)

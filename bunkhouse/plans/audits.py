@@ -1,0 +1,174 @@
+"""Data quality reports on delivered files, feeds and stored tables."""
+
+from collections.abc import Mapping
+from datetime import date
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from bunkhouse.functions.ages import midnight
+from bunkhouse.functions.fields import is_blank, typed
+from bunkhouse.functions.json_text import json_members, json_objects
+from bunkhouse.operators.checks import check
+from bunkhouse.operators.skew import lookup_join
+from bunkhouse.schema import ROOM, SPARK_TYPES, STUDENT, Table
+from bunkhouse.sources.feeds import FEED_ORDER, valid_deliveries
+from bunkhouse.storage.scratch import materialize
+
+
+def violations(feed: DataFrame, table: Table) -> DataFrame:
+    """``seq``, ``field`` and ``rule`` for every field of a feed record that breaks a rule."""
+    return check(feed, table).where("NOT valid").select("seq", F.inline("violations")).distinct()
+
+
+def missing_rooms(rooms: DataFrame, students: DataFrame, room_feed: DataFrame, student_feed: DataFrame) -> DataFrame:
+    """The rooms that valid student records name but that are neither stored nor in the room feed."""
+    records = materialize(valid_deliveries(student_feed, STUDENT).select("seq", "received_at", "id", "room"))
+    known = rooms.select("id").union(valid_deliveries(room_feed, ROOM).select("id").distinct()).toDF("room")
+    orphans = lookup_join(records, known, "room", "left_anti", spread_by=FEED_ORDER).distinct()
+    per_student = orphans.groupBy("room", "id").agg(
+        F.count("*").alias("records"), F.min("received_at").alias("first"), F.max("received_at").alias("last")
+    )
+    stored = students.select("id", F.lit(True).alias("stored"))
+    return (
+        lookup_join(per_student, stored, "id", "left", spread_by=["room"], sample_from=records)
+        .groupBy("room")
+        .agg(
+            F.sum("records").alias("records"),
+            F.count("*").alias("students"),
+            F.count_if(F.isnull("stored")).alias("new_students"),
+            F.min("first").alias("first_received"),
+            F.max("last").alias("last_received"),
+        )
+    )
+
+
+def field_profile(feed: DataFrame, table: Table) -> DataFrame:
+    """Per field of a feed: its nulls, blanks, distinct values, greatest length and commonest raw value."""
+    value, count = F.col("value"), F.col("count")
+    counts = feed.select("seq", *table.columns).distinct().unpivot([], table.columns, "field", "value")
+    counts = counts.groupBy("field", "value").count()
+    # An empty feed still has a row for each field.
+    every_field = feed.sparkSession.range(1).select(F.explode(F.lit(table.columns)).alias("field"), F.lit(0).alias("count"))
+    return (
+        counts.unionByName(every_field, allowMissingColumns=True)
+        .groupBy("field")
+        .agg(
+            F.sum(count).alias("records"),
+            F.sum(F.when(value.isNull(), count).otherwise(0)).alias("null_values"),
+            F.sum(F.when(is_blank(value), count).otherwise(0)).alias("blank_values"),
+            F.count(value).alias("distinct_values"),
+            F.max(F.length(value)).alias("max_length"),
+            F.min(F.when(value.isNotNull(), F.struct(-count, value)))["value"].alias("top_value"),
+            F.max(F.when(value.isNotNull(), count)).alias("top_count"),
+        )
+    )
+
+
+def file_intake(delivered: DataFrame, table: Table) -> DataFrame:
+    """Per delivered file: ``status``, ``size_bytes``, ``records``, ``invalid_records`` and ``copy_of``.
+
+    Copies are found by SHA-256, so no body is shuffled to compare it.
+    """
+
+    def is_invalid(record: Column) -> Column:
+        return reduce(or_, (typed(field, record[field.name]).isNull() for field in table.fields))
+
+    parsed = delivered.withColumn("objects", json_objects(F.col("body"), table.text_schema))
+    status = F.when(F.isnull("body"), "missing").when(F.isnull("objects"), "unreadable").otherwise("readable")
+    facts = materialize(
+        parsed.select(
+            "file_id",
+            status.alias("status"),
+            F.octet_length("body").cast("long").alias("size_bytes"),
+            F.array_size("objects").cast("long").alias("records"),
+            F.array_size(F.filter("objects", is_invalid)).cast("long").alias("invalid_records"),
+            F.sha2("body", 256).alias("digest"),
+        )
+    )
+    originals = facts.groupBy("digest").agg(F.min("file_id").alias("original"))
+    return (
+        lookup_join(facts, originals, "digest", "left", spread_by=["file_id"])
+        .withColumn("copy_of", F.nullif("original", "file_id"))
+        .fillna({"records": 0, "invalid_records": 0})
+        .drop("digest", "original")
+    )
+
+
+def key_usage(delivered: DataFrame, table: Table) -> DataFrame:
+    """Per key and JSON type in the readable files: whether it is declared, how common it is and since when."""
+    objects = delivered.select("file_id", "received_at", F.explode(json_members(F.col("body"))).alias("members"))
+    members = objects.select("file_id", "received_at", F.inline_outer("members").alias("json_key", "json_type"))
+    per_file = members.where(F.isnotnull("json_key")).groupBy("file_id", "received_at", "json_key", "json_type").count()
+    return per_file.groupBy("json_key", "json_type").agg(
+        F.col("json_key").isin(table.columns).alias("declared"),
+        F.sum("count").alias("records"),
+        F.count("*").alias("files"),
+        F.min("received_at").alias("first_received"),
+    )
+
+
+def describe_columns(stored: DataFrame) -> DataFrame:
+    """Per column of a stored table: ``column_name``, ``column_no``, ``kind`` and the number of ``filled`` values."""
+    kinds = {data_type: kind for kind, data_type in SPARK_TYPES.items()}
+    columns = (
+        F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(number).alias("column_no"),
+            F.lit(kinds[field.dataType]).alias("kind"),
+            F.count(field.name).alias("filled"),
+        )
+        for number, field in enumerate(stored.schema, start=1)
+    )
+    return stored.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
+def audit_rooms(rooms: DataFrame) -> DataFrame:
+    """Per ``check_name``: the number of ``failing`` rooms and their ``first_id``."""
+    return _failures(_single_rows(rooms), _row_checks(ROOM)).unionByName(_repeated_ids(rooms))
+
+
+def audit_students(rooms: DataFrame, students: DataFrame, as_of: date) -> DataFrame:
+    """Per ``check_name``: the number of ``failing`` students and their ``first_id``.
+
+    Besides broken constraints, this finds legal values that distort the reports.
+    """
+    suspicious = {"future_birthday": F.col("birthday") > midnight(as_of), "other_sex": ~F.col("sex").isin("F", "M")}
+    per_room = students.groupBy("room").agg(F.min("id").alias("id"), F.count("*").alias("count"))
+    roomless = per_room.join(rooms.select(F.col("id").alias("room")), "room", "left_anti")
+    return (
+        _failures(_single_rows(students), {**_row_checks(STUDENT), **suspicious})
+        .unionByName(_repeated_ids(students))
+        .unionByName(_failures(roomless, {"unknown_room": F.lit(True)}))
+    )
+
+
+def _row_checks(table: Table) -> dict[str, Column]:
+    return {
+        "null_field": reduce(or_, map(F.isnull, table.columns)),
+        "too_long": reduce(or_, (F.length(field.name) > field.max_length for field in table.fields if field.max_length)),
+        "blank_name": is_blank(F.col("name")),
+    }
+
+
+def _repeated_ids(rows: DataFrame) -> DataFrame:
+    return _failures(rows.groupBy("id").agg(F.count("id").alias("count")), {"repeated_id": F.col("count") > 1})
+
+
+def _single_rows(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("count", F.lit(1))
+
+
+def _failures(groups: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
+    """Run all checks in one pass over ``groups``, each of which stands for ``count`` rows with a lowest ``id``."""
+    results = (
+        F.struct(
+            F.lit(name).alias("check_name"),
+            F.coalesce(F.sum(F.when(fails, F.col("count"))), F.lit(0)).alias("failing"),
+            F.min(F.when(fails, F.col("id"))).alias("first_id"),
+        )
+        for name, fails in checks.items()
+    )
+    return groups.agg(F.array(*results).alias("results")).select(F.inline("results"))

@@ -1,0 +1,65 @@
+"""A stored result that numbered batches keep current, each exactly once."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bunkhouse.operators.picking import last_per_key
+from bunkhouse.storage import files
+from bunkhouse.storage.results import save_table
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """One row per ``key``, starting from the ``initial`` rows unless ``folder`` already holds the table.
+
+    A batch writes only the rows that it changes, to ``changes/version=N``. After ``fold_every``
+    batches the whole table is written to ``whole/version=N``, so a read never merges more than that
+    many sets of changes. Anything older than the newest whole version is no longer read.
+    """
+
+    folder: str
+    key: str
+    initial: DataFrame
+    fold_every: int = 32
+
+    def __post_init__(self) -> None:
+        if not self._versions("whole"):
+            save_table(self.initial, f"{self.folder}/whole/version=-1")
+
+    def has_applied(self, batch_id: int) -> bool:
+        """Whether this batch is in the table. Batches come in rising order, so all earlier ones count too."""
+        return batch_id <= max(self._versions("whole") + self._versions("changes"))
+
+    def apply(self, batch_id: int, rows: DataFrame) -> None:
+        """Insert or replace ``rows``, which hold each key once. Applying a batch again does nothing."""
+        if self.has_applied(batch_id):
+            return
+        save_table(rows.select(self.initial.columns), f"{self.folder}/changes/version={batch_id}")
+        if batch_id - max(self._versions("whole")) >= self.fold_every:
+            save_table(self.read(), f"{self.folder}/whole/version={batch_id}")
+
+    def read(self) -> DataFrame:
+        """The current rows. Only the changes are grouped; the whole version is just filtered by them."""
+        base = max(self._versions("whole"))
+        whole = self._read("whole", [base]).drop("version")
+        later = [version for version in self._versions("changes") if version > base]
+        if not later:
+            return whole
+        changes = self._read("changes", later)
+        latest = changes if len(later) == 1 else last_per_key(changes, [self.key], ["version"])
+        return whole.join(changes, self.key, "left_anti").unionByName(latest.drop("version")).select(whole.columns)
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The current rows whose key is in the single column of ``keys``, where keys may repeat."""
+        return self.read().join(keys.toDF(self.key).distinct(), self.key, "left_semi")
+
+    def _versions(self, kind: str) -> list[int]:
+        names = files.entries(self.initial.sparkSession, f"{self.folder}/{kind}")
+        return [int(name.removeprefix("version=")) for name in names]
+
+    def _read(self, kind: str, versions: list[int]) -> DataFrame:
+        root = f"{self.folder}/{kind}"
+        reader = self.initial.sparkSession.read.schema(self.initial.withColumn("version", F.lit(0).cast("long")).schema)
+        return reader.option("basePath", root).parquet(*(f"{root}/version={version}" for version in versions))
