@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bunkhouse.jobs.common import STUDENT_COLUMNS, output_folder
 from bunkhouse.loading.first_wins import file_records
+from bunkhouse.loading.keys import with_parent_known, without_stored
 from bunkhouse.operators.checks import check
+from bunkhouse.operators.picking import first_per_key
 from bunkhouse.operators.stacking import stack
 from bunkhouse.plans import audits
 from bunkhouse.schema import ROOM, STUDENT, TABLES, Table
+from bunkhouse.sources.feeds import FEED_ORDER, valid_deliveries
 from bunkhouse.sources.snapshot import SNAPSHOT_DATE, Snapshot
 from bunkhouse.storage.results import save_table
 
@@ -30,9 +33,40 @@ def typed_student_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return check(Snapshot(spark, data_dir).feed(STUDENT).distinct(), STUDENT).select("seq", *STUDENT_COLUMNS, "valid")
 
 
+def typed_room_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each room feed record in the table's types, with nulls where a field fails its rule."""
+    return check(Snapshot(spark, data_dir).feed(ROOM).distinct(), ROOM).select("seq", *ROOM.columns, "valid")
+
+
+def first_student_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first valid feed record of each student id: how each student was first announced."""
+    records = valid_deliveries(Snapshot(spark, data_dir).feed(STUDENT), STUDENT)
+    return first_per_key(records.select("seq", *STUDENT_COLUMNS), ["id"], FEED_ORDER)
+
+
+def unstored_student_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid feed records whose id is not stored, which are all that a load could insert."""
+    snapshot = Snapshot(spark, data_dir)
+    records = valid_deliveries(snapshot.feed(STUDENT), STUDENT).select("seq", *STUDENT_COLUMNS)
+    return without_stored(records, snapshot.students, "id", FEED_ORDER).distinct()
+
+
+def roomless_student_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid feed records whose room is not stored, which a load would refuse until that room arrives."""
+    snapshot = Snapshot(spark, data_dir)
+    records = valid_deliveries(snapshot.feed(STUDENT), STUDENT).select("seq", *STUDENT_COLUMNS)
+    placed = with_parent_known(records, STUDENT, snapshot.rooms, FEED_ORDER)
+    return placed.where("NOT parent_known").drop("parent_known").distinct()
+
+
+def file_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every null, type and length violation in the delivered files, with the place to correct."""
+    return _for_both_kinds(audits.violations_in_files, Snapshot(spark, data_dir).files)
+
+
 def feed_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every null, type and length violation in both feeds."""
-    return _for_both_kinds(audits.violations, Snapshot(spark, data_dir).feed)
+    return _for_both_kinds(audits.violations_in_feed, Snapshot(spark, data_dir).feed)
 
 
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Steps that many snapshot jobs share."""
 
 from collections.abc import Sequence
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bunkhouse.concurrency import side_by_side
 from bunkhouse.schema import TABLES, Table
 from bunkhouse.sources.snapshot import Snapshot
 from bunkhouse.storage.database import Database
@@ -29,8 +31,7 @@ def new_database(spark: SparkSession, out_dir: str | None) -> Database:
 def working_copy(snapshot: Snapshot, out_dir: str | None = None, tables: Sequence[Table] = TABLES) -> Database:
     """A new database that starts with the snapshot's stored rows, for a job that changes tables."""
     database = new_database(snapshot.spark, out_dir).create()
-    for table in tables:
-        database.append(table, snapshot.stored(table))
+    side_by_side(snapshot.spark, (partial(database.append, table, snapshot.stored(table)) for table in tables))
     return database
 
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from bunkhouse.jobs.common import output_folder
 from bunkhouse.plans.reports import room_pages, roster, standard_reports
+from bunkhouse.plans.summary import SUMMARY_COLUMNS, summarize_rooms
 from bunkhouse.sources import exports
 from bunkhouse.sources.snapshot import SNAPSHOT_DATE, Snapshot
 from bunkhouse.storage.documents import export, export_combined_xml, export_numbered
+from bunkhouse.storage.scratch import materialize
 
 
 def export_reports_json(
@@ -37,10 +39,22 @@ def export_reports_combined_xml(
 
 def export_students_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the student table by id to ``students``, as JSON array files that the loader can read again."""
-    folder = output_folder(spark, out_dir)
-    export({"students": Snapshot(spark, data_dir).students.orderBy("id")}, folder, "json")
-    objects = exports.read_json_object_texts(spark, f"{folder}/students")
-    return objects.select(F.get_json_object("json", "$.id").cast("long").alias("id"), "json")
+    return _export_table(Snapshot(spark, data_dir).students, "students", output_folder(spark, out_dir))
+
+
+def export_rooms_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the room table by id to ``rooms``, so that exported students can be loaded into a new database."""
+    return _export_table(Snapshot(spark, data_dir).rooms, "rooms", output_folder(spark, out_dir))
+
+
+def export_summary_xml(
+    spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE, out_dir: str | None = None
+) -> DataFrame:
+    """Write the figures of every room as XML to ``summary``."""
+    snapshot, folder = Snapshot(spark, data_dir), output_folder(spark, out_dir)
+    summary = materialize(summarize_rooms(snapshot.rooms, snapshot.students, as_of).select(*SUMMARY_COLUMNS))
+    export({"summary": summary.orderBy("id")}, folder, "xml")
+    return exports.read_export(spark, f"{folder}/summary", "xml", summary.schema)
 
 
 def export_roster_xml(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -48,7 +62,7 @@ def export_roster_xml(spark: SparkSession, data_dir: str, out_dir: str | None =
     snapshot, folder = Snapshot(spark, data_dir), output_folder(spark, out_dir)
     rows = roster(snapshot.rooms, snapshot.students).orderBy("room_id", "student_id")
     export({"roster": rows}, folder, "xml")
-    return exports.read_export(spark, f"{folder}/roster", "xml", rows.columns)
+    return exports.read_export(spark, f"{folder}/roster", "xml", rows.schema)
 
 
 def export_room_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,6 +75,12 @@ def export_room_documents(spark: SparkSession, data_dir: str, out_dir: str | Non
     return written.withColumns({"student_ids": student_ids, "students": F.size("students")})
 
 
+def _export_table(rows: DataFrame, name: str, out_dir: str) -> DataFrame:
+    export({name: rows.orderBy("id")}, out_dir, "json")
+    objects = exports.read_json_object_texts(rows.sparkSession, f"{out_dir}/{name}")
+    return objects.select(F.regexp_extract("json", r'"id":(-?\d+)', 1).cast("long").alias("id"), "json")
+
+
 def _export_reports(snapshot: Snapshot, output_format: str, as_of: date, out_dir: str) -> DataFrame:
     export_numbered(standard_reports(snapshot.rooms, snapshot.students, as_of), out_dir, output_format)
     return exports.with_row_no(exports.read_reports(snapshot.spark, out_dir, output_format))

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bunkhouse.concurrency import side_by_side
 from bunkhouse.functions.ages import today
 from bunkhouse.jobs.common import output_folder, working_copy
 from bunkhouse.loading.first_wins import Ledger, load_path
@@ -45,8 +46,14 @@ def load_and_report(
     database.create()
     rooms = load_path(database, ROOM, rooms_path)
     students = load_path(database, STUDENT, students_path)
-    database.ensure_arranged(STUDENT, Arrangement.FOR_LOOKUPS)
-    export_numbered(standard_reports(database.read(ROOM), database.read(STUDENT), report_date), out_dir, output_format)
+    loaded = (database.read(ROOM), database.read(STUDENT))
+    side_by_side(
+        database.spark,
+        [
+            lambda: export_numbered(standard_reports(*loaded, report_date), out_dir, output_format),
+            lambda: database.ensure_arranged(STUDENT, Arrangement.FOR_LOOKUPS),
+        ],
+    )
     return Run(report_date, rooms, students)
 
 

@@ -10,8 +10,8 @@ from bunkhouse.learning.age_from_roommates import AgeFromRoommates
 from bunkhouse.learning.room_types import RoomTypes, room_profiles
 from bunkhouse.learning.sex_from_name import SexFromName
 from bunkhouse.learning.student_matching import EVIDENCE, StudentMatcher, find_candidates
+from bunkhouse.loading.keys import without_stored
 from bunkhouse.operators.checks import check
-from bunkhouse.operators.skew import lookup_join
 from bunkhouse.schema import STUDENT
 from bunkhouse.sources.feeds import FEED_ORDER, valid_records
 from bunkhouse.sources.snapshot import SNAPSHOT_DATE, Snapshot
@@ -44,7 +44,7 @@ def estimate_missing_age(
     AgeFromRoommates.fit(snapshot.students, as_of).save(spark, folder)
     placed = check(snapshot.feed(STUDENT), STUDENT).dropna(subset=["id", "room"])
     stated = placed.select("seq", "id", "room", age_years("birthday", as_of).alias("stated_age"))
-    newcomers = materialize(_with_new_id(stated, snapshot.students).drop("id").distinct())
+    newcomers = materialize(without_stored(stated, snapshot.students, "id", FEED_ORDER).drop("id").distinct())
     return AgeFromRoommates.load(spark, folder).estimate(newcomers, "seq")
 
 
@@ -58,10 +58,6 @@ def learned_student_matching(spark: SparkSession, data_dir: str, out_dir: str |
     candidates = materialize(find_candidates(snapshot.students, records))
     matcher = StudentMatcher.fit(candidates)
     matcher.save(spark, output_folder(spark, out_dir))
-    newcomers = _with_new_id(records.select("seq", "id"), snapshot.students)
+    newcomers = without_stored(records.select("seq", "id"), snapshot.students, "id", FEED_ORDER)
     matched = newcomers.join(matcher.best_matches(candidates).drop("id"), "seq", "left")
     return matched.select("seq", "id", "student_id", "p_match", *EVIDENCE).fillna({"p_match": 0.0})
-
-
-def _with_new_id(records: DataFrame, students: DataFrame) -> DataFrame:
-    return lookup_join(records, students.select("id"), "id", "left_anti", spread_by=FEED_ORDER)

@@ -40,6 +40,12 @@ def room_summary(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE
     return with_doubles(_summary(spark, data_dir, as_of).select(*SUMMARY_COLUMNS))
 
 
+def room_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every room beside each of its students, and empty rooms too."""
+    snapshot = Snapshot(spark, data_dir)
+    return reports.roster(snapshot.rooms, snapshot.students)
+
+
 def student_ages(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Every student's calendar age in years, months and days, and in fractional years."""
     return Snapshot(spark, data_dir).students.select(

@@ -1,4 +1,4 @@
-"""Jobs that run a caller's SQL. Without any, they run the census in ``census.sql``."""
+"""Jobs that run a caller's SQL. Without any, they run one of the scripts beside this module."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from bunkhouse.jobs.common import output_folder
 from bunkhouse.operators.stacking import stack
 from bunkhouse.plans.custom_sql import SqlWorkspace
-from bunkhouse.sources.exports import read_cells
+from bunkhouse.sources import exports
 from bunkhouse.sources.snapshot import SNAPSHOT_DATE, Snapshot
 from bunkhouse.sources.sql_files import read_statements, split_statements
+from bunkhouse.storage.documents import export_combined_xml
 
 
 def sql_batch(
@@ -22,7 +23,7 @@ def sql_batch(
 
     For results of any other shape, use ``SqlWorkspace.run`` itself.
     """
-    results = _workspace(spark, data_dir, as_of).run(_census() if statements is None else statements)
+    results = _workspace(spark, data_dir, as_of).run(_bundled("census.sql") if statements is None else statements)
     totals = {
         number: rows.toDF("label", "total").select(F.col("label").cast("string"), F.col("total").cast("long"))
         for number, rows in enumerate(results, start=1)
@@ -40,13 +41,39 @@ def export_custom_sql(
 ) -> DataFrame:
     """Write result N of a SQL file to ``output_N``, or nothing if a statement fails; return every written cell."""
     folder = output_folder(spark, out_dir)
-    statements = _census() if sql_file is None else read_statements(spark, sql_file)
-    columns = _workspace(spark, data_dir, as_of).export(statements, folder, output_format)
-    return read_cells(spark, folder, output_format, columns)
+    schemas = _workspace(spark, data_dir, as_of).export(_script(spark, sql_file), folder, output_format)
+    return exports.read_cells(spark, folder, output_format, schemas)
 
 
-def _census() -> list[str]:
-    return split_statements(resources.files(__package__).joinpath("census.sql").read_text(encoding="utf-8"))
+def export_custom_combined_xml(
+    spark: SparkSession,
+    data_dir: str,
+    sql_file: str | None = None,
+    as_of: date = SNAPSHOT_DATE,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Write all results of a SQL file as one XML document to ``results``; return every written row."""
+    folder = output_folder(spark, out_dir)
+    export_combined_xml(_workspace(spark, data_dir, as_of).run(_script(spark, sql_file)), folder, "results")
+    written = exports.with_row_no(exports.read_combined_xml(spark, f"{folder}/results"))
+    return written.withColumnRenamed("report", "output")
+
+
+def export_scripted_reports(
+    spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE, out_dir: str | None = None
+) -> DataFrame:
+    """Export the four reports as JSON from ``standard_reports.sql``, the template for changed reports."""
+    folder = output_folder(spark, out_dir)
+    _workspace(spark, data_dir, as_of).export(_bundled("standard_reports.sql"), folder, "json")
+    return exports.with_row_no(exports.read_reports(spark, folder, "json"))
+
+
+def _script(spark: SparkSession, sql_file: str | None) -> list[str]:
+    return _bundled("census.sql") if sql_file is None else read_statements(spark, sql_file)
+
+
+def _bundled(name: str) -> list[str]:
+    return split_statements(resources.files(__package__).joinpath(name).read_text(encoding="utf-8"))
 
 
 def _workspace(spark: SparkSession, data_dir: str, as_of: date) -> SqlWorkspace:

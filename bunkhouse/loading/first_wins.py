@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunkhouse.loading.keys import parent_rows, stored_among, with_parent_known
+from bunkhouse.loading.keys import parent_rows, stored_keys, with_parent_known
 from bunkhouse.operators.checks import check
 from bunkhouse.operators.skew import lookup_join
 from bunkhouse.schema import Table
@@ -63,7 +63,7 @@ def judge(
         placed.where("valid")
         .groupBy(table.key)
         .agg(F.min(F.when(F.col("parent_known"), position)).alias("first_acceptable"))
-        .join(stored_among(stored, checked, table.key).withColumn("was_stored", F.lit(True)), table.key, "left")
+        .join(stored_keys(stored, checked, table.key).withColumn("was_stored", F.lit(True)), table.key, "left")
     )
     readable = F.col("readable") if "readable" in checked.columns else F.lit(True)
     outcome = (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.operators.picking import first_per_key
+from bunkhouse.operators.sizes import is_broadcastable
 from bunkhouse.operators.skew import lookup_join
 from bunkhouse.schema import Table
 from bunkhouse.storage.database import Database
@@ -32,12 +33,20 @@ def with_parent_known(
     return joined.select(*records.columns, F.isnotnull("parent_known").alias("parent_known"))
 
 
-def stored_among(stored: DataFrame, records: DataFrame, key: str) -> DataFrame:
-    """The stored keys that occur in ``records``.
+def stored_keys(stored: DataFrame, records: DataFrame, key: str) -> DataFrame:
+    """At least those stored keys that occur in ``records``.
 
-    Asked this way round, a small batch is broadcast and the large table is scanned but not shuffled.
+    For a small batch and a large table, the table is cut down as it is scanned and so is never shuffled.
     """
-    return stored.select(key).join(records.select(key).distinct(), key, "left_semi")
+    keys, wanted = stored.select(key), records.select(key)
+    if not is_broadcastable(keys) and is_broadcastable(wanted):
+        return keys.join(F.broadcast(wanted), key, "left_semi")
+    return keys
+
+
+def without_stored(records: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The records whose key is not stored."""
+    return lookup_join(records, stored.select(key), key, "left_anti", spread_by=order).select(records.columns)
 
 
 def first_new(records: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

@@ -17,13 +17,14 @@ class StoredSummary:
 
     def __init__(self, folder: str, rooms: DataFrame, students: DataFrame, as_of: date) -> None:
         self._as_of = as_of
-        initial = rooms.join(room_figures(students, as_of), "id", "left")
+        # Students whose room is unknown are kept in a row without a name, in case that room arrives.
+        initial = rooms.join(room_figures(students, as_of), "id", "full")
         self._table = KeyedTable(f"{folder}/{as_of.isoformat()}", "id", initial)
 
     def add_rooms(self, batch_id: int, new_rooms: DataFrame) -> None:
-        """Enter newly inserted rooms as empty. Batch ids must rise; a repeated batch counts once."""
-        no_figures = self._table.initial.limit(0)
-        self._table.apply(batch_id, no_figures.unionByName(new_rooms.select("id", "name"), allowMissingColumns=True))
+        """Enter newly inserted rooms. Batch ids must rise; a repeated batch counts once."""
+        figures = self._table.rows_for(new_rooms.select("id")).drop("name")
+        self._table.apply(batch_id, new_rooms.select("id", "name").join(figures, "id", "left"))
 
     def add_students(self, batch_id: int, new_students: DataFrame) -> None:
         """Add newly inserted students to their rooms. Batch ids must rise; a repeated batch counts once."""
@@ -33,4 +34,4 @@ class StoredSummary:
 
     def read(self) -> DataFrame:
         """The summary, equal to one computed afresh from the tables."""
-        return finish_summary(self._table.read())
+        return finish_summary(self._table.read().dropna(subset="name"))

@@ -1,6 +1,8 @@
 """Null, type and length checks on incoming records."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.functions.fields import broken_rule, typed
@@ -14,9 +16,24 @@ def check(records: DataFrame, table: Table) -> DataFrame:
     ``valid``, ``raw`` (the fields as they came) and ``violations`` (an array of field and rule).
     """
     passed_on = [name for name in records.columns if name not in table.columns]
-    values = F.struct(*(typed(field, F.col(field.name)).alias(field.name) for field in table.fields))
     # Filters cannot be pushed through a generator, so later ones reuse these values instead of parsing again.
-    converted = records.select(*passed_on, F.inline(F.array(values)), F.struct(*table.columns).alias("raw"))
+    converted = records.select(*passed_on, F.inline(_typed_fields(table)), F.struct(*table.columns).alias("raw"))
+    valid = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in table.columns))
+    return converted.withColumns({"valid": valid, "violations": _violations(table)})
+
+
+def valid_only(checked: DataFrame) -> DataFrame:
+    """The typed records that passed ``check``, without the columns it added."""
+    return checked.where("valid").drop("valid", "raw", "violations")
+
+
+@cache
+def _typed_fields(table: Table) -> Column:
+    return F.array(F.struct(*(typed(field, F.col(field.name)).alias(field.name) for field in table.fields)))
+
+
+@cache
+def _violations(table: Table) -> Column:
     findings = (
         F.struct(
             F.lit(field.name).alias("field"),
@@ -24,14 +41,4 @@ def check(records: DataFrame, table: Table) -> DataFrame:
         )
         for field in table.fields
     )
-    return converted.withColumns(
-        {
-            "valid": F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in table.columns)),
-            "violations": F.filter(F.array(*findings), lambda finding: finding["rule"].isNotNull()),
-        }
-    )
-
-
-def valid_only(checked: DataFrame) -> DataFrame:
-    """The typed records that passed ``check``, without the columns it added."""
-    return checked.where("valid").drop("valid", "raw", "violations")
+    return F.filter(F.array(*findings), lambda finding: finding["rule"].isNotNull())

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bunkhouse.operators.sizes import is_broadcastable
+
 # Session setting: the number of rows of one key above which the key is split.
 ROWS_PER_SLICE = "spark.bunkhouse.rowsPerSlice"
 
@@ -74,15 +76,17 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key, however many ``rows`` share one.
 
-    The rows of a hot key are divided by a hash of the ``spread_by`` columns, and that key's lookup
-    rows are repeated for each slice. Unlike a random salt, the hash sends a row the same way when
-    a lost task runs again. Neither side has to be small.
+    A lookup within the session's broadcast threshold is broadcast. Beyond it, the rows of a hot key
+    are divided by a hash of the ``spread_by`` columns, and that key's lookup rows are repeated for
+    each slice. Unlike a random salt, the hash sends a row the same way when a lost task runs again.
 
     ``sample_from`` is a cheaper DataFrame with the same keys, for when ``rows`` is costly to compute.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join cannot be of type {how!r}.")
     keys = [on] if isinstance(on, str) else list(on)
+    if is_broadcastable(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
     key_hash = F.xxhash64(*keys)
     hot = find_hot_keys(rows if sample_from is None else sample_from, key_hash)
     if not hot.rows:

@@ -15,14 +15,21 @@ from bunkhouse.operators.checks import check
 from bunkhouse.operators.skew import lookup_join
 from bunkhouse.schema import ROOM, SPARK_TYPES, STUDENT, Table
 from bunkhouse.sources.feeds import FEED_ORDER, valid_deliveries
+from bunkhouse.sources.json_files import FILE_ORDER, scan_files
 from bunkhouse.storage.scratch import materialize
 
 
-def violations(feed: DataFrame, table: Table) -> DataFrame:
+def violations_in_feed(feed: DataFrame, table: Table) -> DataFrame:
     """``seq``, ``field`` and ``rule`` for every field of a feed record that breaks a rule."""
     return check(feed, table).where("NOT valid").select("seq", F.inline("violations")).distinct()
 
 
+def violations_in_files(delivered: DataFrame, table: Table) -> DataFrame:
+    """``file_id``, ``record_no``, ``field`` and ``rule`` for every field of a file's record that breaks a rule."""
+    invalid = check(scan_files(delivered, table), table).where("record_no IS NOT NULL AND NOT valid")
+    return invalid.select(*FILE_ORDER, F.inline("violations"))
+
+
 def missing_rooms(rooms: DataFrame, students: DataFrame, room_feed: DataFrame, student_feed: DataFrame) -> DataFrame:
     """The rooms that valid student records name but that are neither stored nor in the room feed."""
     records = materialize(valid_deliveries(student_feed, STUDENT).select("seq", "received_at", "id", "room"))

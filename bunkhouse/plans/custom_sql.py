@@ -7,6 +7,7 @@ from typing import TypeVar
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from bunkhouse.functions.ages import register_age_functions
 from bunkhouse.sources.sql_files import is_blank_statement
@@ -43,14 +44,14 @@ class SqlWorkspace:
         checkpoint_root(self._spark)
         return self._each(statements, lambda _, rows: rows.checkpoint())
 
-    def export(self, statements: Iterable[str], out_dir: str, output_format: str) -> list[list[str]]:
-        """Write result N to ``out_dir/output_N``, or nothing if a statement fails; return each result's columns."""
+    def export(self, statements: Iterable[str], out_dir: str, output_format: str) -> list[StructType]:
+        """Write result N to ``out_dir/output_N``, or nothing if a statement fails; return the schemas."""
         write = writer_for(output_format)
         with files.publishing(self._spark, out_dir) as staging:
 
-            def write_result(number: int, rows: DataFrame) -> list[str]:
+            def write_result(number: int, rows: DataFrame) -> StructType:
                 write(rows, f"{staging}/{output_name(number)}")
-                return rows.columns
+                return rows.schema
 
             return self._each(statements, write_result)
 

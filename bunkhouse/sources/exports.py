@@ -8,20 +8,20 @@ from pyspark.sql import types as T
 
 from bunkhouse.functions.rendering import xml_name
 from bunkhouse.operators.stacking import stack
+from bunkhouse.schema import ROOM
 from bunkhouse.storage.documents import output_name
 
-# The third column of each standard report that has one.
-_REPORT_VALUES = {1: "count", 2: "average_age", 3: "age_difference", 4: None}
+# The third column of each standard report.
+_REPORT_VALUES = {1: "count", 2: "average_age", 3: "age_difference", 4: "no_value"}
 
 
-def read_export(spark: SparkSession, folder: str, output_format: str, columns: Sequence[str]) -> DataFrame:
-    """The named columns of an export as text, from XML without outer white space. A damaged file fails the read."""
-    names = [xml_name(name) for name in columns] if output_format == "xml" else columns
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    reader = spark.read.schema(schema).option("mode", "FAILFAST")
+def read_export(spark: SparkSession, folder: str, output_format: str, schema: T.StructType) -> DataFrame:
+    """An export of rows with this schema. XML gives text without outer white space. A damaged file fails the read."""
+    reader = spark.read.option("mode", "FAILFAST")
     if output_format == "xml":
-        return reader.xml(folder, rowTag="row")
-    return reader.json(folder, multiLine=output_format == "json")
+        elements = T.StructType([T.StructField(xml_name(name), T.StringType()) for name in schema.names])
+        return reader.xml(folder, rowTag="row", schema=elements)
+    return reader.json(folder, schema=schema, multiLine=output_format == "json")
 
 
 def read_json_object_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,13 +35,11 @@ def read_reports(spark: SparkSession, out_dir: str, output_format: str) -> DataF
 
     ``value`` is a report's third column: a number from JSON, its text from XML, null for report 4.
     """
-    value_type = "string" if output_format == "xml" else "double"
 
-    def read_report(number: int, value: str | None) -> DataFrame:
-        columns = ["id", "name", value] if value else ["id", "name"]
-        rows = _with_place(read_export(spark, f"{out_dir}/{output_name(number)}", output_format, columns))
-        third = F.col(value) if value else F.lit(None)
-        return rows.select("_place", F.col("id").cast("long"), "name", third.cast(value_type).alias("value"))
+    def read_report(number: int, value: str) -> DataFrame:
+        schema = ROOM.schema.add(value, T.DoubleType())
+        rows = _with_place(read_export(spark, f"{out_dir}/{output_name(number)}", output_format, schema))
+        return rows.selectExpr("_place", "bigint(id) AS id", "name", f"{value} AS value")
 
     return stack("report", {number: read_report(number, value) for number, value in _REPORT_VALUES.items()})
 
@@ -56,15 +54,15 @@ def read_combined_xml(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_cells(spark: SparkSession, out_dir: str, output_format: str, columns: Sequence[Sequence[str]]) -> DataFrame:
-    """Numbered outputs of any shape as ``output, row_no, column_name, value``, given each one's ``columns``."""
+def read_cells(spark: SparkSession, out_dir: str, output_format: str, schemas: Sequence[T.StructType]) -> DataFrame:
+    """Numbered outputs of any shape as ``output, row_no, column_name, value``, given their ``schemas``."""
 
-    def read_output(number: int, names: Sequence[str]) -> DataFrame:
-        rows = read_export(spark, f"{out_dir}/{output_name(number)}", output_format, names)
-        values = F.array(*(F.col("`" + name.replace("`", "``") + "`") for name in rows.columns))
-        return _with_place(rows).select("_place", F.map_from_arrays(F.lit(list(names)), values).alias("cells"))
+    def read_output(number: int, schema: T.StructType) -> DataFrame:
+        rows = read_export(spark, f"{out_dir}/{output_name(number)}", output_format, schema)
+        values = F.array(*(F.col("`" + name.replace("`", "``") + "`").cast("string") for name in rows.columns))
+        return _with_place(rows).select("_place", F.map_from_arrays(F.lit(schema.names), values).alias("cells"))
 
-    outputs = stack("output", {number: read_output(number, names) for number, names in enumerate(columns, start=1)})
+    outputs = stack("output", {number: read_output(number, schema) for number, schema in enumerate(schemas, start=1)})
     return with_row_no(outputs, "output").select("output", "row_no", F.explode("cells").alias("column_name", "value"))
 
 

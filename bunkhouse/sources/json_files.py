@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkhouse.functions.json_text import json_objects
+from bunkhouse.operators.sizes import spread_over_cores
 from bunkhouse.schema import Table
 
 # An archive is a Parquet table with one delivered file per row; a lower file_id arrived earlier.
@@ -21,10 +22,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     """
     if not path.rstrip("/").endswith(".parquet"):
         return as_delivered_files(spark.read.format("binaryFile").load(path))
-    archive = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
-    # Bodies compress well and are costly to parse, so a small archive would leave most cores idle.
-    cores = spark.sparkContext.defaultParallelism
-    return archive.repartition(cores, "file_id") if archive.rdd.getNumPartitions() <= cores else archive
+    return spread_over_cores(spark.read.schema(ARCHIVE_SCHEMA).parquet(path), "file_id")
 
 
 def as_delivered_files(binary_files: DataFrame) -> DataFrame:

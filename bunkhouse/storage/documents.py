@@ -5,10 +5,12 @@ result's order, so no result has to pass through a single task.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bunkhouse.concurrency import side_by_side
 from bunkhouse.functions.rendering import json_rows, xml_rows
 from bunkhouse.storage import files
 
@@ -42,14 +44,17 @@ def write_combined_xml(results: Sequence[DataFrame], folder: str) -> None:
     Result N is the element ``Query_N``, and its files are named ``part-N-...``.
     """
     spark = results[0].sparkSession
-    files.write_text(spark, f"{folder}/part-{0:04d}.xml", "<Results>")
-    for number, rows in enumerate(results, start=1):
+
+    def write_query(number: int, rows: DataFrame) -> None:
         prefix = f"part-{number:04d}"
         # The text writer must end each row with something. Letting that be the last ">" adds no white space.
         unclosed = xml_rows(rows, "Row").select(F.left("xml", F.length("xml") - 1))
         parts = _write_parts(unclosed, folder, prefix, "xml", row_end=">")
         files.write_text(spark, f"{folder}/{prefix}-{0:08d}.xml", f"<Query_{number}>")
         files.write_text(spark, f"{folder}/{prefix}-{parts + 1:08d}.xml", f"</Query_{number}>")
+
+    side_by_side(spark, (partial(write_query, number, rows) for number, rows in enumerate(results, start=1)))
+    files.write_text(spark, f"{folder}/part-{0:04d}.xml", "<Results>")
     files.write_text(spark, f"{folder}/part-{len(results) + 1:04d}.xml", "</Results>")
 
 
@@ -73,8 +78,7 @@ def export(results: Mapping[str, DataFrame], out_dir: str, output_format: str) -
     write = writer_for(output_format)
     spark = next(iter(results.values())).sparkSession
     with files.publishing(spark, out_dir) as staging:
-        for name, rows in results.items():
-            write(rows, f"{staging}/{name}")
+        side_by_side(spark, (partial(write, rows, f"{staging}/{name}") for name, rows in results.items()))
 
 
 def export_numbered(results: Sequence[DataFrame], out_dir: str, output_format: str) -> None:
