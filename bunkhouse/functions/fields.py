@@ -29,9 +29,9 @@ def typed(field: Field, text: Column) -> Column:
     return F.when(F.length(F.rtrim(text)) <= limit, fitted)
 
 
-def broken_rule(field: Field, text: Column, value: Column) -> Column:
-    """Why ``text`` gave no typed ``value``: 'null', 'type' or 'length'. Null if it gave one."""
-    return F.when(text.isNull(), "null").when(value.isNull(), "length" if field.kind == "text" else "type")
+def broken_rule(field: Field, text: Column) -> Column:
+    """For ``text`` that has no typed value, the reason: 'null', 'type' or 'length'."""
+    return F.when(text.isNull(), "null").otherwise("length" if field.kind == "text" else "type")
 
 
 def is_blank(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 def normalized_name(name: Column) -> Column:
     """The name in lower case with single spaces between its words. Accents and tabs stay."""
-    return F.trim(F.regexp_replace(F.lower(name), "  +", " "))
+    return F.lower(F.trim(F.when(name.contains("  "), F.regexp_replace(name, " +", " ")).otherwise(name)))
 
 
 def given_name(name: Column) -> Column:

@@ -16,7 +16,7 @@ _DIGITS_IN_A_DOUBLE = 15
 
 # The text that stands for a null in XML.
 XML_NULL = "None"
-_XML_FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+_XML_FORBIDDEN = r"\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}"
 _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 
 
@@ -41,7 +41,7 @@ def xml_rows(rows: DataFrame, row_tag: str) -> DataFrame:
     Decimals keep their scale, a null is the text ``None`` and characters that XML forbids are dropped.
     """
     by_position, columns = _by_position(rows)
-    children = [_xml_element(field, value) for field, value in columns]
+    children = [piece for field, value in columns for piece in _xml_element(field, value)]
     return by_position.select(F.concat(F.lit(f"<{row_tag}>"), *children, F.lit(f"</{row_tag}>")).alias("xml"))
 
 
@@ -68,23 +68,25 @@ def _lower_case_escapes(json: Column) -> Column:
     return F.when(json.contains("\\u00"), lowered).otherwise(json)
 
 
-def _xml_element(field: T.StructField, value: Column) -> Column:
+def _xml_element(field: T.StructField, value: Column) -> list[Column]:
+    """The pieces of one element, so that a whole row needs only one concatenation."""
     tag = xml_name(field.name)
-    element = F.concat(F.lit(f"<{tag}>"), F.coalesce(_xml_text(value, field.dataType), F.lit(XML_NULL)), F.lit(f"</{tag}>"))
-    if isinstance(field.dataType, T.StringType):
-        return F.replace(element, F.lit(f"></{tag}>"), F.lit(" />"))
-    return element
+    opening, closing = F.lit(f"<{tag}>"), F.lit(f"</{tag}>")
+    text = F.coalesce(_plain_text(value, field.dataType), F.lit(XML_NULL))
+    if isinstance(field.dataType, (T.NumericType, T.BooleanType, T.DateType, T.TimestampNTZType, T.TimestampType)):
+        return [opening, text, closing]
+    escaped = F.regexp_replace(text, f"[{_XML_FORBIDDEN}]", "")
+    for character, escape in _XML_ESCAPES.items():
+        escaped = F.replace(escaped, F.lit(character), F.lit(escape))
+    with_care = F.replace(F.concat(opening, escaped, closing), F.lit(f"></{tag}>"), F.lit(" />"))
+    is_harmless = text.rlike(rf"\A[^&<>{_XML_FORBIDDEN}]++\z")
+    return [F.when(is_harmless, F.concat(opening, text, closing)).otherwise(with_care)]
 
 
-def _xml_text(value: Column, data_type: T.DataType) -> Column:
+def _plain_text(value: Column, data_type: T.DataType) -> Column:
     text = value.cast("string")
-    if isinstance(data_type, (T.NumericType, T.DateType)):
-        return text
     if isinstance(data_type, T.BooleanType):
         return F.initcap(text)
     if isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
         return F.when(text.contains("."), F.rpad(text, F.instr(text, ".") + 6, "0")).otherwise(text)
-    text = F.regexp_replace(text, _XML_FORBIDDEN, "")
-    for character, escape in _XML_ESCAPES.items():
-        text = F.replace(text, F.lit(character), F.lit(escape))
     return text

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bunkhouse.jobs.common import STUDENT_COLUMNS, output_folder
-from bunkhouse.loading.first_wins import file_records
+from bunkhouse.loading.first_wins import Delivery
 from bunkhouse.loading.keys import with_parent_known, without_stored
 from bunkhouse.operators.checks import check
 from bunkhouse.operators.picking import first_per_key
@@ -102,7 +102,7 @@ def stored_table_audit(spark: SparkSession, data_dir: str, as_of: date = SNAPSHO
 
 def _scan(snapshot: Snapshot, table: Table, out_dir: str) -> DataFrame:
     """Parse once into a table whose partition ``readable=false`` is the list of unreadable files."""
-    records = file_records(snapshot.files(table), table)
+    records = Delivery.of_files(table, snapshot.files(table)).records
     return save_table(records, f"{out_dir}/{table.name}_scan", ["readable"]).where("readable").drop("readable")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bunkhouse.concurrency import side_by_side
 from bunkhouse.functions.ages import today
 from bunkhouse.jobs.common import output_folder, working_copy
-from bunkhouse.loading.first_wins import Ledger, load_path
+from bunkhouse.loading.first_wins import Delivery, Ledger, load
 from bunkhouse.plans.reports import standard_reports
 from bunkhouse.schema import ROOM, STUDENT
 from bunkhouse.sources.exports import read_reports
@@ -44,8 +44,8 @@ def load_and_report(
     writer_for(output_format)
     report_date = as_of or today(database.spark)
     database.create()
-    rooms = load_path(database, ROOM, rooms_path)
-    students = load_path(database, STUDENT, students_path)
+    rooms = load(database, Delivery.at_path(ROOM, database.spark, rooms_path))
+    students = load(database, Delivery.at_path(STUDENT, database.spark, students_path))
     loaded = (database.read(ROOM), database.read(STUDENT))
     side_by_side(
         database.spark,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bunkhouse.functions.ages import age_years
 from bunkhouse.learning.parameters import load_parameters, save_model
+from bunkhouse.storage.scratch import materialize
 
 _FEATURES = ("ln(students)", "mean_age", "age_range", "female_share")
 _NAME = "room_types"
@@ -49,7 +50,7 @@ class RoomTypes:
             return cls(origin, origin, [origin])
         model = cls(means, [1 / deviation if deviation else 0.0 for deviation in deviations], [])
         # Most rooms share their profile with many others, so each profile is visited once, with a weight.
-        points = profiles.groupBy(model._point().alias("point")).count()
+        points = materialize(profiles.groupBy(model._point().alias("point")).count())
         k_means = KMeans(k=types, seed=seed, weightCol="count", maxIter=100, tol=0.005)
         fitted = k_means.fit(points.select(array_to_vector("point").alias("features"), "count"))
         model = replace(model, centres=[centre.tolist() for centre in fitted.clusterCenters()])

@@ -18,6 +18,7 @@ from bunkhouse.functions.names import family_name, given_name, normalized_name
 from bunkhouse.learning.parameters import load_parameters, save_model
 from bunkhouse.operators.picking import first_per_key
 from bunkhouse.operators.skew import lookup_join
+from bunkhouse.storage.scratch import materialize
 
 _NAME = "student_matching"
 _DETAILS = ("given_name", "family_name", "birth_date", "room")
@@ -74,7 +75,7 @@ class StudentMatcher:
             f"array_append(array_repeat(double(id), {len(_FEATURES) - 1}), 0D)", "double(id)", "1"
         )
         # There are at most a few thousand distinct cases, so one partition is the fastest.
-        training = cases.union(prior).repartition(1).withColumn("features", array_to_vector("features"))
+        training = materialize(cases.union(prior).repartition(1)).withColumn("features", array_to_vector("features"))
         fitted = LogisticRegression(weightCol="count", regParam=1e-5, tol=1e-5, family="binomial").fit(training)
         return cls(fitted.intercept, fitted.coefficients.toArray().tolist())
 

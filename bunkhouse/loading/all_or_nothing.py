@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.loading.keys import first_new, parent_rows, with_parent_known
-from bunkhouse.operators.checks import check, valid_only
+from bunkhouse.operators.checks import check, valid_only, violations
 from bunkhouse.operators.picking import first_per_key
 from bunkhouse.operators.skew import lookup_join
 from bunkhouse.schema import Table
@@ -22,7 +22,7 @@ def load_all_or_nothing(database: Database, table: Table, delivered: DataFrame)
     """
     checked = materialize(check(scan_files(delivered, table), table))
     stored = database.read(table)
-    bad = checked.where("record_no IS NOT NULL AND NOT valid").select(*FILE_ORDER, "violations", "raw")
+    bad = checked.where("record_no IS NOT NULL AND NOT valid").select(*FILE_ORDER, violations(table), "raw")
     if table.foreign_key:
         bad = bad.unionByName(_orphans(checked, table, stored, parent_rows(database, table)))
     bad = save_table(bad, database.new_log_path(f"bad_{table.name}_records"))

@@ -4,14 +4,15 @@ A stored row never changes and a refused record leaves its id free, so a load ca
 restarted at any point without losing or doubling a row.
 """
 
-from collections.abc import Sequence
+from __future__ import annotations
+
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkhouse.loading.keys import parent_rows, stored_keys, with_parent_known
-from bunkhouse.operators.checks import check
+from bunkhouse.operators.checks import check, violations
 from bunkhouse.operators.skew import lookup_join
 from bunkhouse.schema import Table
 from bunkhouse.sources.feeds import FEED_ORDER
@@ -25,14 +26,47 @@ REFUSED_OUTCOMES = ("unreadable", "invalid", "unknown_room")
 
 
 @dataclass(frozen=True)
-class Ledger:
-    """What became of each record of a load.
+class Delivery:
+    """Text ``records`` for ``table``, and the columns that give their ``order``.
 
-    The ledger is partitioned by ``shelf``: ``inserted``, ``skipped`` or ``quarantine``.
+    A row whose ``readable`` is false stands for a file or line that could not be parsed.
     """
 
+    table: Table
+    records: DataFrame
+    order: tuple[str, ...]
+    has_copies: bool = False
+
+    @classmethod
+    def of_files(cls, table: Table, delivered: DataFrame) -> Delivery:
+        """JSON array files, in order of file and then of array position."""
+        return cls(table, scan_files(delivered, table).where("record_no IS NOT NULL OR NOT readable"), FILE_ORDER)
+
+    @classmethod
+    def of_feed(cls, table: Table, feed: DataFrame) -> Delivery:
+        """A feed, in order of arrival. Copies of a record count once."""
+        return cls(table, feed.withColumn("readable", F.lit(True)), FEED_ORDER, has_copies=True)
+
+    @classmethod
+    def at_path(cls, table: Table, spark: SparkSession, path: str) -> Delivery:
+        """JSON Lines if ``path`` ends in ``.jsonl``, and otherwise the JSON array files that it names."""
+        if path.rstrip("/").endswith(".jsonl"):
+            return cls(table, scan_json_lines(spark, path, table), LINE_ORDER)
+        return cls.of_files(table, read_files(spark, path))
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """The ``outcome`` of each record of a load, partitioned by ``shelf``: inserted, skipped or quarantine."""
+
     records: DataFrame
 
+    @classmethod
+    def read(cls, path: str, like: Delivery) -> Ledger:
+        """The ledger, or folder of ledgers, of deliveries with the same columns as ``like``."""
+        judged = check(like.records, like.table).withColumn("outcome", F.lit(""))
+        return cls(like.records.sparkSession.read.schema(_ledger_rows(judged, like.table).schema).parquet(path))
+
     @property
     def inserted(self) -> DataFrame:
         """The typed records that became rows, with their place in the input."""
@@ -48,91 +82,63 @@ class Ledger:
         return self.records.groupBy("outcome").agg(F.count("*").alias("records"))
 
 
-def judge(
-    checked: DataFrame, table: Table, order: Sequence[str], stored: DataFrame, parents: DataFrame | None
-) -> DataFrame:
-    """Give each checked record the ``outcome`` it would have if records were loaded one by one in ``order``.
+def load(database: Database, delivery: Delivery, ledger_path: str | None = None) -> Ledger:
+    """Append the delivery's new rows and write its ledger, by default among the database's logs.
+
+    The ledger is written before the table changes. If ``ledger_path`` already holds one, the load is
+    being repeated after a stop: its verdicts stand, and only rows that are still missing are added.
+    """
+    table = delivery.table
+    ledger_path = ledger_path or database.new_log_path(f"{table.name}_ledger")
+    stored = database.read(table)
+    if files.exists(database.spark, ledger_path):
+        ledger = Ledger.read(ledger_path, like=delivery)
+        database.append(table, ledger.inserted.join(stored, table.key, "left_anti"))
+        return ledger
+
+    placed = with_parent_known(check(delivery.records, table), table, parent_rows(database, table), delivery.order)
+    # Only a record that may end in the quarantine needs to carry its raw fields any further.
+    placed = placed.withColumn("raw", F.expr("if(valid AND parent_known, NULL, raw)"))
+    with materialized(placed.distinct() if delivery.has_copies else placed) as records:
+        judged = _with_outcome(records, delivery, stored)
+        ledger = Ledger(save_table(_ledger_rows(judged, table), ledger_path, partition_by=["shelf"]))
+    database.append(table, ledger.inserted)
+    return ledger
+
+
+def _with_outcome(records: DataFrame, delivery: Delivery, stored: DataFrame) -> DataFrame:
+    """Give each record the ``outcome`` it would have if records were loaded one by one.
 
     The first that applies: 'unreadable', 'invalid', 'stored' (its id was there before), 'duplicate'
     (an earlier record inserted its id), 'unknown_room', 'inserted'. No sequential pass is needed,
     because all of these follow from where an id's first acceptable record lies.
     """
-    position = F.struct(*order)
-    placed = with_parent_known(checked, table, parents, order)
+    key, order = delivery.table.key, delivery.order
+    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
     claims = (
-        placed.where("valid")
-        .groupBy(table.key)
+        records.where("valid")
+        .groupBy(key)
         .agg(F.min(F.when(F.col("parent_known"), position)).alias("first_acceptable"))
-        .join(stored_keys(stored, checked, table.key).withColumn("was_stored", F.lit(True)), table.key, "left")
+        .join(stored_keys(stored, records, key).withColumn("was_stored", F.lit(True)), key, "left")
     )
-    readable = F.col("readable") if "readable" in checked.columns else F.lit(True)
     outcome = (
-        F.when(~readable, "unreadable")
+        F.when(~F.col("readable"), "unreadable")
         .when(~F.col("valid"), "invalid")
         .when(F.col("was_stored"), "stored")
         .when(position > F.col("first_acceptable"), "duplicate")
         .when(~F.col("parent_known"), "unknown_room")
         .otherwise("inserted")
     )
-    judged = lookup_join(placed, claims, table.key, "left", spread_by=order, sample_from=checked)
-    return judged.select(*checked.columns, outcome.alias("outcome")).drop("valid", "readable")
-
-
-def load_records(
-    database: Database, table: Table, records: DataFrame, order: Sequence[str], ledger_path: str | None = None
-) -> Ledger:
-    """Load text ``records`` into ``table`` and write the ledger, by default among the database's logs.
-
-    The ledger is written before the table changes. If ``ledger_path`` already holds one, the load is
-    being repeated after a stop: its verdicts stand, and only rows that are still missing are added.
-    """
-    ledger_path = ledger_path or database.new_log_path(f"{table.name}_ledger")
-    stored = database.read(table)
-    if files.exists(database.spark, ledger_path):
-        ledger = read_ledger(records, table, ledger_path)
-        database.append(table, ledger.inserted.join(stored, table.key, "left_anti"))
-        return ledger
-    with materialized(check(records, table)) as checked:
-        judged = judge(checked, table, order, stored, parent_rows(database, table))
-        ledger = Ledger(save_table(_shelved(judged), ledger_path, partition_by=["shelf"]))
-    database.append(table, ledger.inserted)
-    return ledger
-
-
-def load_path(database: Database, table: Table, path: str) -> Ledger:
-    """Load JSON Lines if ``path`` ends in ``.jsonl``, and otherwise the JSON array files that it names."""
-    if path.rstrip("/").endswith(".jsonl"):
-        return load_json_lines(database, table, path)
-    return load_files(database, table, read_files(database.spark, path))
-
-
-def load_files(database: Database, table: Table, delivered: DataFrame) -> Ledger:
-    """Load JSON array files in order of file, then array position."""
-    return load_records(database, table, file_records(delivered, table), FILE_ORDER)
-
-
-def load_json_lines(database: Database, table: Table, path: str) -> Ledger:
-    """Load JSON Lines files in order of file name, then line."""
-    return load_records(database, table, scan_json_lines(database.spark, path, table), LINE_ORDER)
-
-
-def load_feed(database: Database, table: Table, feed: DataFrame) -> Ledger:
-    """Load a feed in order of arrival, counting copies of a record once."""
-    return load_records(database, table, feed.distinct(), FEED_ORDER)
-
-
-def file_records(delivered: DataFrame, table: Table) -> DataFrame:
-    """What a load of files must account for: every record and every unreadable file."""
-    return scan_files(delivered, table).where("record_no IS NOT NULL OR NOT readable")
-
-
-def read_ledger(records: DataFrame, table: Table, path: str) -> Ledger:
-    """The ledger at ``path`` of a load whose input had the columns of ``records``."""
-    judged = check(records, table).withColumn("outcome", F.lit("")).drop("valid", "readable")
-    return Ledger(records.sparkSession.read.schema(_shelved(judged).schema).parquet(path))
-
-
-def _shelved(judged: DataFrame) -> DataFrame:
-    refused = F.col("outcome").isin(*REFUSED_OUTCOMES)
-    shelf = F.when(refused, "quarantine").when(F.col("outcome") == "inserted", "inserted").otherwise("skipped")
-    return judged.withColumns({"raw": F.when(refused, F.col("raw")), "shelf": shelf})
+    return lookup_join(records, claims, key, "left", spread_by=order).select(*records.columns, outcome.alias("outcome"))
+
+
+def _ledger_rows(judged: DataFrame, table: Table) -> DataFrame:
+    outcome = F.col("outcome")
+    refused = outcome.isin(*REFUSED_OUTCOMES)
+    return judged.drop("readable", "valid", "parent_known").withColumns(
+        {
+            "raw": F.when(refused, F.col("raw")),
+            "violations": F.when(outcome == "invalid", violations(table)),
+            "shelf": F.when(refused, "quarantine").when(outcome == "inserted", "inserted").otherwise("skipped"),
+        }
+    )

@@ -28,7 +28,8 @@ def with_parent_known(
     if table.foreign_key is None:
         return records.withColumn("parent_known", F.lit(True))
     column = table.foreign_key.column
-    known = parents.select(F.col(table.foreign_key.parent.key).alias(column), F.lit(True).alias("parent_known"))
+    parent_keys = parents.select(F.col(table.foreign_key.parent.key).alias(column))
+    known = stored_keys(parent_keys, records, column).withColumn("parent_known", F.lit(True))
     joined = lookup_join(records, known, column, "left", spread_by=order, sample_from=sample_from)
     return joined.select(*records.columns, F.isnotnull("parent_known").alias("parent_known"))
 

@@ -19,7 +19,7 @@ def load_until_error(database: Database, table: Table, delivered: DataFrame) ->
     Returns one row per file: ``file_id``, ``status`` ('loaded', 'unreadable', 'invalid' or
     'unknown_room'), ``stop_record``, and the numbers ``inserted`` and ``skipped`` before the stop.
     """
-    checked = materialize(check(scan_files(delivered, table), table).drop("raw", "violations"))
+    checked = materialize(check(scan_files(delivered, table), table).drop("raw"))
     file_facts = checked.groupBy("file_id", "readable").agg(
         F.count("record_no").alias("records"),
         F.min(F.when(~F.col("valid"), F.col("record_no"))).alias("invalid_at"),

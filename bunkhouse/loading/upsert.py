@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.loading.keys import parent_rows, with_parent_known
-from bunkhouse.operators.checks import check
+from bunkhouse.operators.checks import check, violations
 from bunkhouse.operators.picking import last_per_key
 from bunkhouse.schema import Table
 from bunkhouse.sources.feeds import FEED_ORDER, record_time
@@ -21,12 +21,14 @@ def upsert_feed(database: Database, table: Table, feed: DataFrame) -> DataFrame:
     """
     stored = database.read(table)
     row = F.struct(*table.columns)
-    with materialized(with_parent_known(check(feed, table), table, parent_rows(database, table), FEED_ORDER)) as placed:
+    acceptable = F.col("valid") & F.col("parent_known")
+    placed = with_parent_known(check(feed, table), table, parent_rows(database, table), FEED_ORDER)
+    with materialized(placed.withColumn("raw", F.when(~acceptable, F.col("raw")))) as records:
         outcome = F.when(F.col("valid"), "unknown_room").otherwise("invalid").alias("outcome")
-        refused = placed.where("NOT (valid AND parent_known)").select("seq", "received_at", outcome, "violations", "raw")
+        refused = records.where(~acceptable).select("seq", "received_at", outcome, violations(table), "raw")
         save_table(refused.distinct(), database.new_log_path(f"refused_{table.name}_records"))
 
-        versions = placed.where("valid AND parent_known").select(*table.columns, record_time().alias("time"), "seq")
+        versions = records.where(acceptable).select(*table.columns, record_time().alias("time"), "seq")
         compared = last_per_key(versions, [table.key], ["time", "seq"]).join(
             stored.select(table.key, row.alias("before")), table.key, "left"
         )

@@ -6,39 +6,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.functions.fields import broken_rule, typed
-from bunkhouse.schema import Table
+from bunkhouse.schema import Field, Table
 
 
 def check(records: DataFrame, table: Table) -> DataFrame:
     """Convert the text fields of ``records`` to the table's types, in one pass without a shuffle.
 
-    A field that breaks its rule becomes null. Other columns pass through, and three are added:
-    ``valid``, ``raw`` (the fields as they came) and ``violations`` (an array of field and rule).
+    A field that breaks its rule becomes null. Other columns pass through, and two are added:
+    ``raw``, the fields as they came, and ``valid``.
     """
     passed_on = [name for name in records.columns if name not in table.columns]
     # Filters cannot be pushed through a generator, so later ones reuse these values instead of parsing again.
     converted = records.select(*passed_on, F.inline(_typed_fields(table)), F.struct(*table.columns).alias("raw"))
-    valid = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in table.columns))
-    return converted.withColumns({"valid": valid, "violations": _violations(table)})
+    return converted.withColumn("valid", F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in table.columns)))
 
 
 def valid_only(checked: DataFrame) -> DataFrame:
     """The typed records that passed ``check``, without the columns it added."""
-    return checked.where("valid").drop("valid", "raw", "violations")
+    return checked.where("valid").drop("valid", "raw")
 
 
 @cache
-def _typed_fields(table: Table) -> Column:
-    return F.array(F.struct(*(typed(field, F.col(field.name)).alias(field.name) for field in table.fields)))
+def violations(table: Table) -> Column:
+    """On checked records: an array with the ``field`` and ``rule`` of each violation."""
+
+    def finding(field: Field) -> Column:
+        rule = broken_rule(field, F.col(f"raw.{field.name}"))
+        found = F.struct(F.lit(field.name).alias("field"), rule.alias("rule"))
+        return F.when(F.isnull(field.name), F.array(found)).otherwise(F.array())
+
+    return F.concat(*map(finding, table.fields)).alias("violations")
 
 
 @cache
-def _violations(table: Table) -> Column:
-    findings = (
-        F.struct(
-            F.lit(field.name).alias("field"),
-            broken_rule(field, F.col(f"raw.{field.name}"), F.col(field.name)).alias("rule"),
-        )
-        for field in table.fields
-    )
-    return F.filter(F.array(*findings), lambda finding: finding["rule"].isNotNull())
+def _typed_fields(table: Table) -> Column:
+    return F.array(F.struct(*(typed(field, F.col(field.name)).alias(field.name) for field in table.fields)))

@@ -1,42 +1,63 @@
-"""Links between texts that are one edit apart, found without comparing pairs."""
+"""Links between texts that are equal or one edit apart, found without comparing pairs."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bunkhouse.functions.numbers import quotient
 from bunkhouse.operators.skew import lookup_join
+from bunkhouse.storage.scratch import materialize
 
+_PARTS = 4
 
-def one_edit_links(texts: DataFrame) -> DataFrame:
-    """Links that connect all texts of a block that differ by one inserted, deleted or replaced code point.
 
-    ``texts`` has the columns ``id``, ``block`` and ``text``, with no text twice in a block.
+def near_text_links(texts: DataFrame) -> DataFrame:
+    """``id`` and ``linked_id`` such that all texts of a block that are at most one edit apart are connected.
 
-    Two texts are one edit apart exactly if they fit the same pattern with one gap: ``an_a`` is
-    fitted by ``anna``, ``anja`` and ``ana``. All texts of a pattern are linked to its lowest id, which
-    connects the same groups as all pairs would. A pattern has at most one text per character.
+    ``texts`` has the columns ``id``, ``block`` and ``text``. An edit inserts, deletes or replaces one
+    code point. Each set of mutually close texts is linked to its lowest id, which connects the same
+    groups as all of its pairs would.
     """
-    text = F.col("text")
-    gaps = _with_possible_partner(texts).select("*", F.explode(F.sequence(F.lit(0), F.length(text))).alias("gap"))
-    without_gap = F.concat(F.left(text, "gap"), F.substr(text, F.col("gap") + 2))
-    patterns = gaps.select("id", "block", "gap", F.explode(F.array(text, without_gap)).alias("rest"))
-    lowest = F.min("id").over(Window.partitionBy("rest", "block", "gap"))
-    return patterns.select("id", lowest.alias("linked_id")).where("id <> linked_id")
+    suspects = materialize(_with_possible_partner(texts))
+    spellings = suspects.groupBy("block", "text").agg(F.min("id").alias("linked_id"))
+    copies = lookup_join(suspects, spellings, ["block", "text"], spread_by=["id"]).select("id", "linked_id")
+    links = copies.unionByName(_one_edit_links(spellings.withColumnRenamed("linked_id", "id")))
+    return links.where("id <> linked_id")
 
 
 def _with_possible_partner(texts: DataFrame) -> DataFrame:
-    """Leave out the texts that provably have no partner, before they are multiplied into patterns.
+    """Leave out the texts that provably have no partner, which is nearly all of them.
 
-    One edit cannot touch both halves of the shorter text, so partners share one of those halves.
+    Cut the shorter of two partners into equal parts. One edit touches only one part, so both texts
+    start with the parts before it and end with as many characters as the parts after it hold.
+    """
+    text, part_length = F.col("text"), F.col("part_length")
+    as_shorter_or_longer = F.sequence(quotient(F.length(text) - 1, _PARTS), quotient(F.length(text), _PARTS))
+    outlines = (
+        F.xxhash64(
+            "block",
+            part_length,
+            F.lit(touched),
+            F.left(text, part_length * touched),
+            F.right(text, part_length * (_PARTS - 1 - touched)),
+        )
+        for touched in range(_PARTS)
+    )
+    outlined = texts.withColumn("part_length", F.explode(as_shorter_or_longer)).withColumn(
+        "outline", F.explode(F.array(*outlines))
+    )
+    shared = materialize(outlined.groupBy("outline").count().where("count > 1").drop("count"))
+    return lookup_join(outlined, shared, "outline", "left_semi", spread_by=["id"]).select(texts.columns).distinct()
+
+
+def _one_edit_links(spellings: DataFrame) -> DataFrame:
+    """Link different texts that fit one pattern with a gap, as ``anna``, ``anja`` and ``ana`` fit ``an_a``.
+
+    A pattern's window is bounded, since it holds at most one text per character that can fill the gap.
     """
     text = F.col("text")
-
-    def halves(shorter_length: Column) -> list[Column]:
-        cut = F.shiftright(shorter_length, 1)
-        return [
-            F.xxhash64("block", shorter_length, F.lit("head"), F.left(text, cut)),
-            F.xxhash64("block", shorter_length, F.lit("tail"), F.right(text, shorter_length - cut)),
-        ]
-
-    keyed = texts.select("id", F.explode(F.array(*halves(F.length(text)), *halves(F.length(text) - 1))).alias("half"))
-    shared = keyed.groupBy("half").count().where("count > 1")
-    return texts.join(lookup_join(keyed, shared, "half", "left_semi", spread_by=["id"]), "id", "left_semi")
+    gaps = spellings.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text))))
+    without_gap = F.concat(F.left(text, "gap"), F.substr(text, F.col("gap") + 2))
+    patterns = gaps.select("id", "block", "gap", F.explode(F.array(text, without_gap)).alias("rest"))
+    # Leading with a hash lets the sort compare numbers instead of texts with long common beginnings.
+    same_pattern = Window.partitionBy(F.xxhash64("block", "gap", "rest"), "block", "gap", "rest")
+    return patterns.select("id", F.min("id").over(same_pattern).alias("linked_id"))

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def stack(label: str, parts: Mapping[str, DataFrame] | Mapping[int, DataFrame]) -> DataFrame:
+def stack(label: str, parts: Mapping[Any, DataFrame]) -> DataFrame:
     """The union of ``parts``, with each part's key in a new first column called ``label``."""
     return reduce(DataFrame.unionByName, (part.select(F.lit(key).alias(label), "*") for key, part in parts.items()))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bunkhouse.functions.ages import midnight
 from bunkhouse.functions.fields import is_blank, typed
 from bunkhouse.functions.json_text import json_members, json_objects
-from bunkhouse.operators.checks import check
+from bunkhouse.operators.checks import check, violations
 from bunkhouse.operators.skew import lookup_join
 from bunkhouse.schema import ROOM, SPARK_TYPES, STUDENT, Table
 from bunkhouse.sources.feeds import FEED_ORDER, valid_deliveries
@@ -21,13 +21,13 @@ from bunkhouse.storage.scratch import materialize
 
 def violations_in_feed(feed: DataFrame, table: Table) -> DataFrame:
     """``seq``, ``field`` and ``rule`` for every field of a feed record that breaks a rule."""
-    return check(feed, table).where("NOT valid").select("seq", F.inline("violations")).distinct()
+    return check(feed, table).where("NOT valid").select("seq", F.inline(violations(table))).distinct()
 
 
 def violations_in_files(delivered: DataFrame, table: Table) -> DataFrame:
     """``file_id``, ``record_no``, ``field`` and ``rule`` for every field of a file's record that breaks a rule."""
     invalid = check(scan_files(delivered, table), table).where("record_no IS NOT NULL AND NOT valid")
-    return invalid.select(*FILE_ORDER, F.inline("violations"))
+    return invalid.select(*FILE_ORDER, F.inline(violations(table)))
 
 
 def missing_rooms(rooms: DataFrame, students: DataFrame, room_feed: DataFrame, student_feed: DataFrame) -> DataFrame:

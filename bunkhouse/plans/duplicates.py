@@ -6,21 +6,16 @@ from pyspark.sql import functions as F
 from bunkhouse.functions.fields import is_blank
 from bunkhouse.functions.names import normalized_name
 from bunkhouse.operators.components import connected_groups
-from bunkhouse.operators.near_texts import one_edit_links
-from bunkhouse.operators.skew import lookup_join
-from bunkhouse.storage.scratch import materialize
+from bunkhouse.operators.near_texts import near_text_links
 
 
 def duplicate_groups(students: DataFrame) -> DataFrame:
     """``id``, ``group_id`` and ``group_size`` for students in a chain of likely duplicates.
 
-    Two students are linked if they were born on the same date and their normalized names are at
-    most one edit apart. Equal spellings are collapsed first, so any number of copies costs one text.
+    Two students are linked if they were born on the same date and their normalized names are not
+    empty and at most one edit apart.
     """
     people = students.where(~is_blank(F.col("name"))).select(
         "id", F.unix_date(F.col("birthday").cast("date")).alias("block"), normalized_name(F.col("name")).alias("text")
     )
-    spellings = materialize(people.groupBy("block", "text").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    repeated = spellings.where("copies > 1").withColumnRenamed("id", "linked_id")
-    same = lookup_join(people, repeated, ["block", "text"], spread_by=["id"]).select("id", "linked_id")
-    return connected_groups(same.unionByName(one_edit_links(spellings))).withColumnRenamed("node", "id")
+    return connected_groups(near_text_links(people)).withColumnRenamed("node", "id")

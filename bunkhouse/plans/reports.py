@@ -3,19 +3,18 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.functions.ages import TICKS_PER_YEAR, age_ticks, age_years
 from bunkhouse.functions.numbers import quotient, two_decimals
 from bunkhouse.operators.skew import lookup_join
 from bunkhouse.operators.sliced_window import SlicedWindow
+from bunkhouse.operators.stacking import stack
 from bunkhouse.plans.summary import summarize_rooms
 from bunkhouse.storage.scratch import materialize
 
 TOP_ROOMS = 5
-YOUNGEST_REPORT = 2
-WIDEST_GAP_REPORT = 3
 
 
 def occupancy(summary: DataFrame) -> DataFrame:
@@ -45,51 +44,35 @@ def standard_reports(rooms: DataFrame, students: DataFrame, as_of: date) -> list
     return [report(summary) for report in (occupancy, youngest, widest_age_gap, mixed_sex)]
 
 
-def age_report_places(summary: DataFrame, within: Sequence[str] = (), top: int = TOP_ROOMS) -> DataFrame:
-    """Reports 2 and 3 as ``report, place, id, name, value``, separately for each group of ``within``.
+def age_report_places(summary: DataFrame) -> DataFrame:
+    """Reports 2 and 3 together, as ``report, place, id, name, value``."""
 
-    Spark applies the limit on ``place`` in every task before the shuffle, so only the leading rooms
-    of each task reach a list's window.
-    """
-    entries = F.stack(
-        F.lit(2),
-        *(F.lit(YOUNGEST_REPORT), F.col("average_age"), F.col("average_age")),
-        *(F.lit(WIDEST_GAP_REPORT), F.col("age_difference"), -F.col("age_difference")),
-    )
-    ranking = Window.partitionBy(*within, "report").orderBy(F.asc_nulls_last("sort_value"), "id")
-    return (
-        summary.select(*within, "id", "name", entries.alias("report", "value", "sort_value"))
-        .where((F.col("report") == YOUNGEST_REPORT) | F.isnotnull("value"))
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= top)
-        .select(*within, "report", "place", "id", "name", F.col("value").cast("double"))
-    )
+    def with_places(top_rooms: DataFrame, order: str) -> DataFrame:
+        place = f"row_number() OVER (ORDER BY value {order}, id) AS place"
+        return top_rooms.toDF("id", "name", "value").selectExpr(place, "id", "name", "double(value) AS value")
+
+    lists = {2: with_places(youngest(summary), "NULLS LAST"), 3: with_places(widest_age_gap(summary), "DESC")}
+    return stack("report", lists)
 
 
 def age_reports_by_date(rooms: DataFrame, students: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Reports 2 and 3 for each ``report_date`` in ``dates``, from one scan and one join."""
-    days = sorted(set(dates))
-    if not days:
+    """Reports 2 and 3 for each ``report_date`` in ``dates``, from one scan of the students and one join."""
+    if not dates:
         raise ValueError("Give at least one report date.")
-    per_date = (
-        F.struct(
-            F.sum(age_years("birthday", day)).alias("age_total"),
-            (F.max(age_ticks("birthday", day)) - F.min(age_ticks("birthday", day))).alias("tick_range"),
+    figures = {}
+    for day in dates:
+        ticks = age_ticks("birthday", day)
+        figures[f"average_{day:%Y%m%d}"] = two_decimals(F.sum(age_years("birthday", day)), F.count("*"))
+        figures[f"difference_{day:%Y%m%d}"] = two_decimals(F.max(ticks) - F.min(ticks), TICKS_PER_YEAR)
+    per_room = students.groupBy(F.col("room").alias("id")).agg(*(value.alias(name) for name, value in figures.items()))
+    all_dates = materialize(rooms.join(per_room, "id", "left"))
+
+    def summary_on(day: date) -> DataFrame:
+        return all_dates.selectExpr(
+            "id", "name", f"average_{day:%Y%m%d} AS average_age", f"difference_{day:%Y%m%d} AS age_difference"
         )
-        for day in days
-    )
-    figures = students.groupBy(F.col("room").alias("id")).agg(
-        F.count("*").alias("students"), F.array(*per_date).alias("dates")
-    )
-    dated = rooms.join(figures, "id", "left").select("*", F.posexplode(F.lit(days)).alias("date_no", "report_date"))
-    on_date = F.get("dates", F.col("date_no"))
-    summary = dated.withColumns(
-        {
-            "average_age": two_decimals(on_date["age_total"], F.col("students")),
-            "age_difference": two_decimals(on_date["tick_range"], TICKS_PER_YEAR),
-        }
-    )
-    return age_report_places(summary, within=["report_date"])
+
+    return stack("report_date", {day: age_report_places(summary_on(day)) for day in dates})
 
 
 def roster(rooms: DataFrame, students: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ def room_figures(students: DataFrame, as_of: date) -> DataFrame:
         F.max("age").alias("max_age"),
         F.min("ticks").alias("min_ticks"),
         F.max("ticks").alias("max_ticks"),
-        F.collect_set("sex").alias("sex_values"),
+        F.count_distinct("sex").alias("sexes"),
+        F.expr("collect_list(DISTINCT sex)").alias("sex_values"),
         is_mixed(F.col("sex")).alias("mixed"),
     )
 
@@ -64,7 +65,7 @@ def merge_figures(figures: DataFrame) -> DataFrame:
         *(F.max(name).alias(name) for name in ("max_age", "max_ticks")),
         F.array_distinct(F.flatten(F.collect_set("sex_values"))).alias("sex_values"),
     )
-    return merged.withColumn("mixed", F.size("sex_values") > 1)
+    return merged.withColumns({"sexes": F.size("sex_values").cast("long"), "mixed": F.size("sex_values") > 1})
 
 
 def finish_summary(rooms_with_figures: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def finish_summary(rooms_with_figures: DataFrame) -> DataFrame:
         "id",
         "name",
         F.coalesce("students", F.lit(0)).alias("students"),
-        F.coalesce(F.array_size("sex_values"), F.lit(0)).cast("long").alias("sexes"),
+        F.coalesce("sexes", F.lit(0)).alias("sexes"),
         "min_age",
         "max_age",
         two_decimals(F.col("age_total"), F.col("students")).alias("average_age"),

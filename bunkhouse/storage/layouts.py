@@ -19,15 +19,15 @@ class Arrangement(Enum):
     AS_LOADED = ()
     BY_ROOM = ("room", "id")
     BY_BIRTHDAY = ("birthday", "id")
-    # Sexes and birth years are few, so this one order serves lookups on sex, birthday and room.
-    FOR_LOOKUPS = ("sex", "year(birthday)", "room", "id")
+    # By sex and birth year, then room. The first two have few values, so the order serves lookups on all three.
+    FOR_LOOKUPS = ("10000L * ascii(sex) + year(birthday)", "room", "id")
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """``rows`` in this order, in as many partitions as their size calls for."""
         if not self.value:
             return rows
-        keys = [F.expr(key) for key in self.value]
-        return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        keys = {f"_key_{number}": F.expr(key) for number, key in enumerate(self.value)}
+        return rows.withColumns(keys).repartitionByRange(*keys).sortWithinPartitions(*keys).drop(*keys)
 
 
 def save_by_birthday(students: DataFrame, folder: str) -> DataFrame:
@@ -52,13 +52,13 @@ def of_sex(copy_by_sex: DataFrame, sex: str) -> DataFrame:
 def save_bucketed(rows: DataFrame, folder: str, table_name: str, column: str, buckets: int) -> DataFrame:
     """Write ``rows`` as a catalog table that is bucketed and sorted by ``column``, and return it.
 
-    A bucket gets one file, plus one for each slice of a hot value. Every run writes a new folder
-    and points the table at it.
+    Each task writes one bucket, and the slices of a hot value are passed on to the following tasks.
+    Every run writes a new folder and points the table at it.
     """
     hot = find_hot_keys(rows, F.col(column))
-    bucket = F.pmod(F.hash(column), buckets)
+    task = F.pmod(F.hash(column), buckets) + F.pmod(F.hash("id"), hot.slices(F.col(column)))
     (
-        rows.repartition(bucket, F.pmod(F.xxhash64("id"), hot.slices(F.col(column))))
+        rows.repartitionById(buckets, task)
         .write.bucketBy(buckets, column)
         .sortBy(column)
         .saveAsTable(table_name, format="parquet", mode="overwrite", path=f"{folder}/{table_name}/{files.unique_name()}")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunkhouse.operators.checks import check
+from bunkhouse.operators.checks import check, violations
 from bunkhouse.operators.picking import last_per_key
 from bunkhouse.schema import ROOM
 from bunkhouse.sources.feeds import record_time
@@ -27,7 +27,7 @@ class RoomUpdates(StreamingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         checked = check(batch, ROOM)
-        refused = checked.where("NOT valid").select("seq", "received_at", "violations", "raw").distinct()
+        refused = checked.where("NOT valid").select("seq", "received_at", violations(ROOM), "raw").distinct()
         save_table(refused, f"{self.folder}/refused/batch={batch_id}")
         versions = checked.where("valid").select("id", "name", "seq", record_time().alias("changed_at"))
         rivals = self._rooms.rows_for(versions.select("id")).unionByName(versions)
