@@ -34,8 +34,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     actual_rows, expected_rows = (Counter(map(_comparable, _tuples(table))) for table in (actual, expected))
-    surplus, missing = list(actual_rows - expected_rows), list(expected_rows - actual_rows)
-    assert (sorted(surplus, key=repr)[:3], sorted(missing, key=repr)[:3]) == ([], [])
+    surplus, missing = (sorted(rows, key=repr) for rows in (actual_rows - expected_rows, expected_rows - actual_rows))
+    assert not surplus and not missing, f"surplus rows such as {surplus[:3]}, missing rows such as {missing[:3]}"
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
