@@ -9,9 +9,13 @@ own SQL share one definition. It never converts to a zoned timestamp, so the ses
 cannot shift a result.
 """
 
+from __future__ import annotations
+
+from calendar import monthrange
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Fractional age is years + months / 12 + days / 365.25. In ticks of 1/5844 year all three terms
@@ -21,6 +25,53 @@ TICKS_PER_MONTH = 487
 TICKS_PER_DAY = 16
 
 
+class Moment(NamedTuple):
+    """SQL for a timestamp and for the fields that an age is made from."""
+
+    timestamp: str
+    month_count: str
+    day: str
+    clock: str
+    month_length: str
+
+    @classmethod
+    def of(cls, timestamp: str) -> Moment:
+        """The fields of a column or other SQL expression."""
+        return cls(
+            timestamp=timestamp,
+            month_count=f"(12 * year({timestamp}) + month({timestamp}))",
+            day=f"day({timestamp})",
+            clock=f"({timestamp} - cast(cast({timestamp} AS DATE) AS TIMESTAMP_NTZ))",
+            month_length=f"day(last_day({timestamp}))",
+        )
+
+    @classmethod
+    def start_of(cls, day: date) -> Moment:
+        """The fields of midnight on ``day``, as constants."""
+        return cls(
+            timestamp=f"TIMESTAMP_NTZ'{day.year:04d}-{day.month:02d}-{day.day:02d} 00:00:00'",
+            month_count=str(12 * day.year + day.month),
+            day=str(day.day),
+            clock="INTERVAL '0 00:00:00' DAY TO SECOND",
+            month_length=str(monthrange(day.year, day.month)[1]),
+        )
+
+
+class _Age(NamedTuple):
+    """SQL for an age's signed whole months and the days left over."""
+
+    months: str
+    days: str
+
+    @property
+    def years(self) -> str:
+        return f"int({self.months} div 12)"
+
+    @property
+    def ticks(self) -> str:
+        return f"({TICKS_PER_MONTH}L * {self.months} + {TICKS_PER_DAY} * {self.days})"
+
+
 def today(spark: SparkSession) -> date:
     """The current date in the session's time zone. Read it once per run and pass it on."""
     return spark.sql("SELECT current_date() FROM VALUES (0)").first()[0]
@@ -28,80 +79,72 @@ def today(spark: SparkSession) -> date:
 
 def midnight(day: date) -> Column:
     """The start of ``day`` as a timestamp without zone."""
-    return F.expr(_midnight_sql(day))
+    return F.expr(Moment.start_of(day).timestamp)
 
 
-def age_years(birthday: str, as_of: date) -> Column:
+def age_years(birthday: str | Moment, as_of: date) -> Column:
     """Completed years of the named column at the start of ``as_of``."""
-    return F.expr(_years_sql(_midnight_sql(as_of), birthday))
+    return F.expr(_age(birthday, as_of).years)
 
 
-def age_parts(birthday: str, as_of: date) -> list[Column]:
+def age_parts(birthday: str | Moment, as_of: date) -> list[Column]:
     """The columns ``years``, ``months`` (0 to 11) and ``days`` (0 to 30) of an age."""
-    months, days = _months_and_days_sql(_midnight_sql(as_of), birthday)
-    return [
-        age_years(birthday, as_of).alias("years"),
-        F.expr(f"{months} % 12").alias("months"),
-        F.expr(days).alias("days"),
-    ]
+    age = _age(birthday, as_of)
+    parts = {"years": age.years, "months": f"{age.months} % 12", "days": age.days}
+    return [F.expr(part).alias(name) for name, part in parts.items()]
 
 
-def age_ticks(birthday: str, as_of: date) -> Column:
+def age_ticks(birthday: str | Moment, as_of: date) -> Column:
     """Fractional age as a whole number of ticks."""
-    return F.expr(_ticks_sql(_midnight_sql(as_of), birthday))
+    return F.expr(_age(birthday, as_of).ticks)
 
 
-def age_fractional(birthday: str, as_of: date) -> Column:
+def age_fractional(birthday: str | Moment, as_of: date) -> Column:
     """Fractional age in years."""
     return age_ticks(birthday, as_of) / TICKS_PER_YEAR
 
 
+def take_apart(rows: DataFrame, birthday: str) -> tuple[DataFrame, Moment]:
+    """Add the birthday's fields as columns, so that its ages on many dates need not each work them out."""
+    columns = Moment(*(f"_born_{field}" for field in Moment._fields))
+    return rows.withColumns({name: F.expr(sql) for name, sql in zip(columns, Moment.of(birthday))}), columns
+
+
 def register_age_functions(spark: SparkSession, as_of: date) -> None:
     """Make calendar age available to the session's SQL.
 
     ``age(moment, birthday)`` and ``age(birthday)`` give an interval for ``extract`` and
     ``date_part``; ``age_years(birthday)`` and ``age_fractional(birthday)`` give numbers. The forms
-    with one argument count up to the start of ``as_of``.
+    with one argument count up to the start of ``as_of``, which ``report_date()`` returns.
     """
-    report_moment = _midnight_sql(as_of)
+    report_moment = Moment.start_of(as_of).timestamp
     # A null birthday must give a null age, so a date before year 1 stands for "not given".
     omitted = "TIMESTAMP_NTZ'0000-01-01 00:00:00'"
-    months, days = _months_and_days_sql(
-        f"if(born = {omitted}, {report_moment}, moment)", f"if(born = {omitted}, moment, born)"
+    months, days = _age_between(
+        Moment.of(f"if(born = {omitted}, moment, born)"), Moment.of(f"if(born = {omitted}, {report_moment}, moment)")
     )
     for definition in (
-        f"age(moment TIMESTAMP_NTZ, born TIMESTAMP_NTZ DEFAULT {omitted})"
-        f" RETURN make_interval(0, {months}, 0, {days})",
-        f"age_years(born TIMESTAMP_NTZ) RETURN {_years_sql(report_moment, 'born')}",
-        f"age_fractional(born TIMESTAMP_NTZ) RETURN {_ticks_sql(report_moment, 'born')} / {TICKS_PER_YEAR}",
+        f"age(moment TIMESTAMP_NTZ, born TIMESTAMP_NTZ DEFAULT {omitted}) RETURN make_interval(0, {months}, 0, {days})",
+        f"age_years(born TIMESTAMP_NTZ) RETURN {_age('born', as_of).years}",
+        f"age_fractional(born TIMESTAMP_NTZ) RETURN {_age('born', as_of).ticks} / {TICKS_PER_YEAR}",
+        f"report_date() RETURN cast({report_moment} AS DATE)",
     ):
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
 
 
-def _midnight_sql(day: date) -> str:
-    return f"TIMESTAMP_NTZ'{day.year:04d}-{day.month:02d}-{day.day:02d} 00:00:00'"
+def _age(birthday: str | Moment, as_of: date) -> _Age:
+    return _age_between(Moment.of(birthday) if isinstance(birthday, str) else birthday, Moment.start_of(as_of))
 
 
-def _months_and_days_sql(moment: str, born: str) -> tuple[str, str]:
-    """Signed whole months, and the days left over, from ``born`` to ``moment``."""
-    moment_clock, born_clock = (f"({at} - cast(cast({at} AS DATE) AS TIMESTAMP_NTZ))" for at in (moment, born))
-    sign = f"if({born} > {moment}, -1, 1)"
-    day_borrowed = f"int(if({born} > {moment}, {born_clock} < {moment_clock}, {moment_clock} < {born_clock}))"
-    day_gap = f"({sign} * (day({moment}) - day({born})) - {day_borrowed})"
-    month_borrowed = f"int({day_gap} < 0)"
-    month_gap = f"12 * (year({moment}) - year({born})) + month({moment}) - month({born})"
-    month_length = f"if({born} > {moment}, day(last_day({moment})), day(last_day({born})))"
-    return (
-        f"({month_gap} - {sign} * {month_borrowed})",
-        f"({sign} * ({day_gap} + {month_borrowed} * {month_length}))",
-    )
+def _age_between(born: Moment, moment: Moment) -> _Age:
+    def by_direction(backwards: str, forwards: str) -> str:
+        return f"if({born.timestamp} > {moment.timestamp}, {backwards}, {forwards})"
 
-
-def _years_sql(moment: str, born: str) -> str:
-    months, _ = _months_and_days_sql(moment, born)
-    return f"int({months} div 12)"
-
-
-def _ticks_sql(moment: str, born: str) -> str:
-    months, days = _months_and_days_sql(moment, born)
-    return f"({TICKS_PER_MONTH}L * {months} + {TICKS_PER_DAY} * {days})"
+    sign = by_direction("-1", "1")
+    borrows_day = by_direction(f"{born.clock} < {moment.clock}", f"{moment.clock} < {born.clock}")
+    day_gap = f"({sign} * ({moment.day} - {born.day}) - int({borrows_day}))"
+    borrowed_month = f"int({day_gap} < 0)"
+    return _Age(
+        months=f"({moment.month_count} - {born.month_count} - {sign} * {borrowed_month})",
+        days=f"({sign} * ({day_gap} + {borrowed_month} * {by_direction(moment.month_length, born.month_length)}))",
+    )

@@ -9,11 +9,15 @@ def quotient(numerator: Column, denominator: Column | int) -> Column:
     return F.call_function("div", numerator, F.lit(denominator))
 
 
-def two_decimals(numerator: Column, denominator: Column | int) -> Column:
-    """An integer divided by a positive integer, to two decimals with halves away from zero.
+def hundredths(numerator: Column, denominator: Column | int) -> Column:
+    """An integer divided by a positive integer, in whole hundredths with halves away from zero.
 
     A mean such as 201 / 200 lies exactly on a half, where a double would tip either way.
     """
     half = F.when(numerator < 0, -denominator).otherwise(denominator)
-    hundredths = quotient(200 * numerator + half, 2 * denominator)
-    return (hundredths.cast("decimal(10,0)") * F.expr("0.01BD")).cast("decimal(10,2)")
+    return quotient(200 * numerator + half, 2 * denominator)
+
+
+def two_decimals(numerator: Column, denominator: Column | int) -> Column:
+    """The same as a decimal, which prints as ``24.50``."""
+    return (hundredths(numerator, denominator).cast("decimal(10,0)") * F.expr("0.01BD")).cast("decimal(10,2)")

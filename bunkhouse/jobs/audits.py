@@ -13,7 +13,7 @@ from bunkhouse.operators.picking import first_per_key
 from bunkhouse.operators.stacking import stack
 from bunkhouse.plans import audits
 from bunkhouse.schema import ROOM, STUDENT, TABLES, Table
-from bunkhouse.sources.feeds import FEED_ORDER, valid_deliveries
+from bunkhouse.sources.feeds import FEED_ORDER, feed_keys, valid_deliveries, valid_records
 from bunkhouse.sources.snapshot import SNAPSHOT_DATE, Snapshot
 from bunkhouse.storage.results import save_table
 
@@ -47,16 +47,18 @@ def first_student_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def unstored_student_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid feed records whose id is not stored, which are all that a load could insert."""
     snapshot = Snapshot(spark, data_dir)
-    records = valid_deliveries(snapshot.feed(STUDENT), STUDENT).select("seq", *STUDENT_COLUMNS)
-    return without_stored(records, snapshot.students, "id", FEED_ORDER).distinct()
+    feed = snapshot.feed(STUDENT)
+    records = valid_records(feed, STUDENT).select("seq", *STUDENT_COLUMNS)
+    return without_stored(records, snapshot.students, "id", FEED_ORDER, sample_from=feed_keys(feed, STUDENT))
 
 
 def roomless_student_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid feed records whose room is not stored, which a load would refuse until that room arrives."""
     snapshot = Snapshot(spark, data_dir)
-    records = valid_deliveries(snapshot.feed(STUDENT), STUDENT).select("seq", *STUDENT_COLUMNS)
-    placed = with_parent_known(records, STUDENT, snapshot.rooms, FEED_ORDER)
-    return placed.where("NOT parent_known").drop("parent_known").distinct()
+    feed = snapshot.feed(STUDENT)
+    records = valid_records(feed, STUDENT).select("seq", *STUDENT_COLUMNS)
+    placed = with_parent_known(records, STUDENT, snapshot.rooms, FEED_ORDER, sample_from=feed_keys(feed, STUDENT))
+    return placed.where("NOT parent_known").drop("parent_known")
 
 
 def file_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import types as T
 from bunkhouse.concurrency import side_by_side
 from bunkhouse.schema import TABLES, Table
 from bunkhouse.sources.snapshot import Snapshot
+from bunkhouse.storage import files
 from bunkhouse.storage.database import Database
 from bunkhouse.storage.scratch import scratch_folder
 
@@ -22,16 +22,18 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or scratch_folder(spark)
 
 
-def new_database(spark: SparkSession, out_dir: str | None) -> Database:
-    """A database, not yet created, whose name and location no other run uses."""
-    name = f"bunkhouse_{uuid4().hex[:12]}"
-    return Database(spark, name, f"{output_folder(spark, out_dir)}/{name}")
+def database_in(spark: SparkSession, out_dir: str | None, name: str | None = None) -> Database:
+    """The database in ``out_dir/database``, created if absent. Unless given, its name is tied to that folder."""
+    location = files.absolute(spark, f"{output_folder(spark, out_dir)}/database")
+    return Database(spark, name or f"bunkhouse_{files.name_for(location)}", location).create()
 
 
-def working_copy(snapshot: Snapshot, out_dir: str | None = None, tables: Sequence[Table] = TABLES) -> Database:
-    """A new database that starts with the snapshot's stored rows, for a job that changes tables."""
-    database = new_database(snapshot.spark, out_dir).create()
-    side_by_side(snapshot.spark, (partial(database.append, table, snapshot.stored(table)) for table in tables))
+def working_copy(
+    snapshot: Snapshot, out_dir: str | None = None, tables: Sequence[Table] = TABLES, name: str | None = None
+) -> Database:
+    """A database that starts from the snapshot's stored rows. Later jobs with the same ``out_dir`` carry on with it."""
+    database = database_in(snapshot.spark, out_dir, name)
+    side_by_side(snapshot.spark, (partial(database.start_from, table, snapshot.stored(table)) for table in tables))
     return database
 
 

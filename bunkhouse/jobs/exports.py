@@ -53,7 +53,7 @@ def export_summary_xml(
     """Write the figures of every room as XML to ``summary``."""
     snapshot, folder = Snapshot(spark, data_dir), output_folder(spark, out_dir)
     summary = materialize(summarize_rooms(snapshot.rooms, snapshot.students, as_of).select(*SUMMARY_COLUMNS))
-    export({"summary": summary.orderBy("id")}, folder, "xml")
+    export(summary.orderBy("id"), folder, "summary", "xml")
     return exports.read_export(spark, f"{folder}/summary", "xml", summary.schema)
 
 
@@ -61,7 +61,7 @@ def export_roster_xml(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write every room with each of its students, and empty rooms too, as XML to ``roster``."""
     snapshot, folder = Snapshot(spark, data_dir), output_folder(spark, out_dir)
     rows = roster(snapshot.rooms, snapshot.students).orderBy("room_id", "student_id")
-    export({"roster": rows}, folder, "xml")
+    export(rows, folder, "roster", "xml")
     return exports.read_export(spark, f"{folder}/roster", "xml", rows.schema)
 
 
@@ -69,14 +69,14 @@ def export_room_documents(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Write each room with its students nested inside, a hundred to a page, as JSON Lines to ``rooms``."""
     snapshot, folder = Snapshot(spark, data_dir), output_folder(spark, out_dir)
     pages = room_pages(snapshot.rooms, snapshot.students)
-    export({"rooms": pages}, folder, "jsonl")
-    written = spark.read.schema(pages.schema).json(f"{folder}/rooms", mode="FAILFAST")
+    export(pages, folder, "rooms", "jsonl")
+    written = exports.read_export(spark, f"{folder}/rooms", "jsonl", pages.schema)
     student_ids = F.concat_ws(",", F.col("students.id").cast("array<string>"))
     return written.withColumns({"student_ids": student_ids, "students": F.size("students")})
 
 
 def _export_table(rows: DataFrame, name: str, out_dir: str) -> DataFrame:
-    export({name: rows.orderBy("id")}, out_dir, "json")
+    export(rows.orderBy("id"), out_dir, name, "json")
     objects = exports.read_json_object_texts(rows.sparkSession, f"{out_dir}/{name}")
     return objects.select(F.regexp_extract("json", r'"id":(-?\d+)', 1).cast("long").alias("id"), "json")
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bunkhouse.jobs.common import output_folder
 from bunkhouse.plans import history
 from bunkhouse.schema import STUDENT
-from bunkhouse.sources.feeds import valid_deliveries
+from bunkhouse.sources.feeds import valid_records
 from bunkhouse.sources.snapshot import Snapshot
 from bunkhouse.storage.results import save_table
 
@@ -33,4 +33,4 @@ def linked_room_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _students_and_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     snapshot = Snapshot(spark, data_dir)
-    return snapshot.students, valid_deliveries(snapshot.feed(STUDENT), STUDENT)
+    return snapshot.students, valid_records(snapshot.feed(STUDENT), STUDENT)

@@ -11,16 +11,17 @@ from bunkhouse.sources.snapshot import Snapshot
 from bunkhouse.storage import layouts
 
 
-def layout_by_room(spark: SparkSession, data_dir: str, buckets: int | None = None, out_dir: str | None = None) -> DataFrame:
+def layout_by_room(
+    spark: SparkSession, data_dir: str, buckets: int | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Bucket both tables by room, and join each student to the room's name without a shuffle.
 
     There are as many buckets as shuffle partitions unless ``buckets`` says otherwise.
     """
     snapshot, folder = Snapshot(spark, data_dir), output_folder(spark, out_dir)
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rooms = layouts.save_bucketed(snapshot.rooms, folder, "room_by_id", "id", buckets)
-    students = layouts.save_bucketed(snapshot.students, folder, "student_by_room", "room", buckets)
-    return layouts.join_bucketed(rooms, students).select(*STUDENT_COLUMNS, "room_name")
+    copies = layouts.CopiesByRoom.save(snapshot.rooms, snapshot.students, folder, buckets)
+    return copies.joined().select(*STUDENT_COLUMNS, "room_name")
 
 
 def layout_by_birthday(

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from bunkhouse.concurrency import side_by_side
 from bunkhouse.functions.ages import today
 from bunkhouse.jobs.common import output_folder, working_copy
-from bunkhouse.loading.first_wins import Delivery, Ledger, load
+from bunkhouse.loading.first_wins import Delivery, Ledger, load_both
+from bunkhouse.plans.custom_sql import SqlWorkspace
 from bunkhouse.plans.reports import standard_reports
 from bunkhouse.schema import ROOM, STUDENT
 from bunkhouse.sources.exports import read_reports
 from bunkhouse.sources.snapshot import SNAPSHOT_DATE, Snapshot
+from bunkhouse.sources.sql_files import read_statements
 from bunkhouse.storage.database import Database
 from bunkhouse.storage.documents import export_numbered, writer_for
 from bunkhouse.storage.layouts import Arrangement
@@ -35,26 +37,31 @@ def load_and_report(
     database: Database,
     out_dir: str,
     as_of: date | None = None,
+    sql_file: str | None = None,
 ) -> Run:
     """Load both inputs into ``database`` and write the reports to ``out_dir/output_1`` to ``output_4``.
 
-    The report date is today unless given. The job can be repeated, or restarted after a stop at any
-    point: known ids are skipped and the outputs are replaced.
+    The report date is today unless given. With a ``sql_file``, its statements take the place of the
+    four reports. The job can be repeated, or restarted after a stop at any point: known ids are
+    skipped and the outputs are replaced.
     """
+    spark = database.spark
     writer_for(output_format)
-    report_date = as_of or today(database.spark)
-    database.create()
-    rooms = load(database, Delivery.at_path(ROOM, database.spark, rooms_path))
-    students = load(database, Delivery.at_path(STUDENT, database.spark, students_path))
-    loaded = (database.read(ROOM), database.read(STUDENT))
-    side_by_side(
-        database.spark,
-        [
-            lambda: export_numbered(standard_reports(*loaded, report_date), out_dir, output_format),
-            lambda: database.ensure_arranged(STUDENT, Arrangement.FOR_LOOKUPS),
-        ],
-    )
-    return Run(report_date, rooms, students)
+    statements = read_statements(spark, sql_file) if sql_file else None
+    report_date = as_of or today(spark)
+    deliveries = Delivery.at_path(ROOM, spark, rooms_path), Delivery.at_path(STUDENT, spark, students_path)
+
+    ledgers = load_both(database.create(), *deliveries)
+    rooms, students = database.read(ROOM), database.read(STUDENT)
+
+    def export_reports() -> None:
+        if statements is None:
+            export_numbered(standard_reports(rooms, students, report_date), out_dir, output_format)
+        else:
+            SqlWorkspace(rooms, students, report_date).export(statements, out_dir, output_format)
+
+    side_by_side(spark, [export_reports, lambda: database.ensure_arranged(STUDENT, Arrangement.FOR_LOOKUPS)])
+    return Run(report_date, *ledgers)
 
 
 def load_and_report_json(

@@ -13,7 +13,7 @@ from bunkhouse.learning.student_matching import EVIDENCE, StudentMatcher, find_c
 from bunkhouse.loading.keys import without_stored
 from bunkhouse.operators.checks import check
 from bunkhouse.schema import STUDENT
-from bunkhouse.sources.feeds import FEED_ORDER, valid_records
+from bunkhouse.sources.feeds import FEED_ORDER, feed_keys, valid_records
 from bunkhouse.sources.snapshot import SNAPSHOT_DATE, Snapshot
 from bunkhouse.storage.scratch import materialize
 
@@ -42,10 +42,11 @@ def estimate_missing_age(
     """Learn age from stored roommates; return an estimate beside what each record with a new id states."""
     snapshot, folder = Snapshot(spark, data_dir), output_folder(spark, out_dir)
     AgeFromRoommates.fit(snapshot.students, as_of).save(spark, folder)
-    placed = check(snapshot.feed(STUDENT), STUDENT).dropna(subset=["id", "room"])
-    stated = placed.select("seq", "id", "room", age_years("birthday", as_of).alias("stated_age"))
-    newcomers = materialize(without_stored(stated, snapshot.students, "id", FEED_ORDER).drop("id").distinct())
-    return AgeFromRoommates.load(spark, folder).estimate(newcomers, "seq")
+    feed = snapshot.feed(STUDENT)
+    placed = check(feed, STUDENT).dropna(subset=["id", "room"])
+    stated = placed.select("seq", "id", "room", age_years("birthday", as_of).alias("stated_age")).distinct()
+    newcomers = without_stored(stated, snapshot.students, "id", FEED_ORDER, sample_from=feed_keys(feed, STUDENT))
+    return AgeFromRoommates.load(spark, folder).estimate(materialize(newcomers.drop("id")), "seq")
 
 
 def learned_student_matching(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

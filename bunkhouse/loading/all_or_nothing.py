@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunkhouse.loading.keys import first_new, parent_rows, with_parent_known
+from bunkhouse.loading.keys import first_new, parent_rows, stored_keys, with_parent_known, without_stored
 from bunkhouse.operators.checks import check, valid_only, violations
 from bunkhouse.operators.picking import first_per_key
 from bunkhouse.operators.skew import lookup_join
@@ -21,7 +21,7 @@ def load_all_or_nothing(database: Database, table: Table, delivered: DataFrame)
     its numbers of ``records``, ``bad_records`` and ``inserted`` records.
     """
     checked = materialize(check(scan_files(delivered, table), table))
-    stored = database.read(table)
+    stored = stored_keys(database, table, checked)
     bad = checked.where("record_no IS NOT NULL AND NOT valid").select(*FILE_ORDER, violations(table), "raw")
     if table.foreign_key:
         bad = bad.unionByName(_orphans(checked, table, stored, parent_rows(database, table)))
@@ -52,8 +52,6 @@ def _orphans(checked: DataFrame, table: Table, stored: DataFrame, parents: DataF
     valid = checked.where("valid").select(*FILE_ORDER, table.key, column, "raw")
     firsts = first_per_key(valid, ["file_id", table.key], ["record_no"])
     unplaced = with_parent_known(firsts, table, parents, FILE_ORDER, sample_from=valid).where("NOT parent_known")
-    orphans = lookup_join(
-        unplaced, stored.select(table.key), table.key, "left_anti", spread_by=FILE_ORDER, sample_from=valid
-    )
+    orphans = without_stored(unplaced, stored, table.key, FILE_ORDER, sample_from=valid)
     violation = F.struct(F.lit(column).alias("field"), F.lit("foreign_key").alias("rule"))
     return orphans.select(*FILE_ORDER, F.array(violation).alias("violations"), "raw")

@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunkhouse.loading.keys import first_new
+from bunkhouse.loading.keys import first_new, stored_keys, without_stored
 from bunkhouse.operators.skew import lookup_join
 from bunkhouse.schema import ROOM, STUDENT
-from bunkhouse.sources.feeds import FEED_ORDER, valid_deliveries
+from bunkhouse.sources.feeds import FEED_ORDER, feed_keys, valid_deliveries, valid_records
 from bunkhouse.storage.database import Database
 from bunkhouse.storage.results import save_table
 from bunkhouse.storage.scratch import materialize
@@ -37,22 +37,22 @@ def load_daily(
     rooms = database.read(ROOM).unionByName(new_rooms, allowMissingColumns=True)
     room_dates = rooms.select(F.col("id").alias("room"), "room_date", F.lit(True).alias("room_exists"))
 
-    records = valid_deliveries(student_feed, STUDENT)
+    records = valid_records(student_feed, STUDENT)
+    keys = feed_keys(student_feed, STUDENT)
     if waiting is not None:
-        records = records.unionByName(waiting)
-    dated = materialize(
-        lookup_join(records, room_dates, "room", "left", spread_by=FEED_ORDER).select(
-            *records.columns, F.when(F.col("room_exists"), F.greatest(received, "room_date")).alias("load_date")
-        )
-    )
+        records = records.unionByName(waiting).dropDuplicates(["seq"])
+        keys = keys.union(waiting.select(keys.columns))
+    placed = lookup_join(records, room_dates, "room", "left", spread_by=FEED_ORDER, sample_from=keys)
+    load_date = F.when(F.col("room_exists"), F.greatest(received, "room_date"))
+    dated = materialize(placed.select(*records.columns, load_date.alias("load_date")))
     ready = dated.where("load_date IS NOT NULL")
-    inserted = materialize(first_new(ready, database.read(STUDENT), "id", ["load_date", "seq"]))
+    inserted = materialize(first_new(ready, stored_keys(database, STUDENT, ready), "id", ["load_date", "seq"]))
     database.append(ROOM, new_rooms)
     database.append(STUDENT, inserted)
 
     roomless = dated.where("load_date IS NULL").drop("load_date")
-    unloaded = lookup_join(roomless, database.read(STUDENT).select("id"), "id", "left_anti", spread_by=FEED_ORDER)
+    unloaded = without_stored(roomless, stored_keys(database, STUDENT, roomless), "id", FEED_ORDER)
     return DailyLoads(
         inserted.withColumn("waited_days", F.datediff("load_date", received)),
-        save_table(unloaded.distinct(), database.new_log_path("waiting_students")),
+        save_table(unloaded, database.new_log_path("waiting_students")),
     )

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bunkhouse.concurrency import side_by_side
 from bunkhouse.loading.keys import parent_rows, stored_keys, with_parent_known
 from bunkhouse.operators.checks import check, violations
 from bunkhouse.operators.skew import lookup_join
@@ -20,7 +21,7 @@ from bunkhouse.sources.json_files import FILE_ORDER, LINE_ORDER, read_files, sca
 from bunkhouse.storage import files
 from bunkhouse.storage.database import Database
 from bunkhouse.storage.results import save_table
-from bunkhouse.storage.scratch import materialized
+from bunkhouse.storage.scratch import materialize, materialized
 
 REFUSED_OUTCOMES = ("unreadable", "invalid", "unknown_room")
 
@@ -54,18 +55,23 @@ class Delivery:
             return cls(table, scan_json_lines(spark, path, table), LINE_ORDER)
         return cls.of_files(table, read_files(spark, path))
 
+    def checked(self) -> DataFrame:
+        """Each record once, with typed fields, ``raw`` and ``valid``."""
+        return check(self.records.distinct() if self.has_copies else self.records, self.table)
+
 
 @dataclass(frozen=True)
 class Ledger:
     """The ``outcome`` of each record of a load, partitioned by ``shelf``: inserted, skipped or quarantine."""
 
     records: DataFrame
+    delivery: Delivery
 
     @classmethod
-    def read(cls, path: str, like: Delivery) -> Ledger:
-        """The ledger, or folder of ledgers, of deliveries with the same columns as ``like``."""
-        judged = check(like.records, like.table).withColumn("outcome", F.lit(""))
-        return cls(like.records.sparkSession.read.schema(_ledger_rows(judged, like.table).schema).parquet(path))
+    def read(cls, path: str, delivery: Delivery) -> Ledger:
+        """The ledger, or folder of ledgers, of deliveries with the same columns as ``delivery``."""
+        schema = _ledger_rows(delivery.checked().withColumn("outcome", F.lit("")), delivery.table).schema
+        return cls(delivery.records.sparkSession.read.schema(schema).parquet(path), delivery)
 
     @property
     def inserted(self) -> DataFrame:
@@ -81,61 +87,76 @@ class Ledger:
         """The number of records per outcome."""
         return self.records.groupBy("outcome").agg(F.count("*").alias("records"))
 
+    def to_retry(self) -> Delivery:
+        """The records that were refused only for their room, as they came, to load again after more rooms."""
+        table, order = self.delivery.table, self.delivery.order
+        roomless = self.quarantine.where("outcome = 'unknown_room'")
+        return Delivery(table, roomless.select(*order, "raw.*", F.lit(True).alias("readable")), order)
+
 
 def load(database: Database, delivery: Delivery, ledger_path: str | None = None) -> Ledger:
-    """Append the delivery's new rows and write its ledger, by default among the database's logs.
+    """Append the delivery's new rows and write its ledger, by default to the log ``TABLE_ledger``.
 
     The ledger is written before the table changes. If ``ledger_path`` already holds one, the load is
     being repeated after a stop: its verdicts stand, and only rows that are still missing are added.
     """
     table = delivery.table
-    ledger_path = ledger_path or database.new_log_path(f"{table.name}_ledger")
-    stored = database.read(table)
-    if files.exists(database.spark, ledger_path):
-        ledger = Ledger.read(ledger_path, like=delivery)
-        database.append(table, ledger.inserted.join(stored, table.key, "left_anti"))
+    if ledger_path and files.exists(database.spark, ledger_path):
+        ledger = Ledger.read(ledger_path, delivery)
+        database.append(table, ledger.inserted.join(database.read(table), table.key, "left_anti"))
         return ledger
+    with materialized(delivery.checked()) as checked:
+        return _load_checked(database, delivery, checked, ledger_path)
 
-    placed = with_parent_known(check(delivery.records, table), table, parent_rows(database, table), delivery.order)
-    # Only a record that may end in the quarantine needs to carry its raw fields any further.
-    placed = placed.withColumn("raw", F.expr("if(valid AND parent_known, NULL, raw)"))
-    with materialized(placed.distinct() if delivery.has_copies else placed) as records:
-        judged = _with_outcome(records, delivery, stored)
-        ledger = Ledger(save_table(_ledger_rows(judged, table), ledger_path, partition_by=["shelf"]))
+
+def load_both(database: Database, rooms: Delivery, students: Delivery) -> tuple[Ledger, Ledger]:
+    """Load the rooms and then the students, who are parsed and checked while the rooms load."""
+    room_ledger, checked = side_by_side(
+        database.spark, [lambda: load(database, rooms), lambda: materialize(students.checked())]
+    )
+    return room_ledger, _load_checked(database, students, checked)
+
+
+def _load_checked(database: Database, delivery: Delivery, checked: DataFrame, ledger_path: str | None = None) -> Ledger:
+    table = delivery.table
+    rows = _ledger_rows(_with_outcome(checked, delivery, database), table)
+    written = save_table(rows, ledger_path or database.new_log_path(f"{table.name}_ledger"), partition_by=["shelf"])
+    ledger = Ledger(written, delivery)
     database.append(table, ledger.inserted)
     return ledger
 
 
-def _with_outcome(records: DataFrame, delivery: Delivery, stored: DataFrame) -> DataFrame:
+def _with_outcome(checked: DataFrame, delivery: Delivery, database: Database) -> DataFrame:
     """Give each record the ``outcome`` it would have if records were loaded one by one.
 
-    The first that applies: 'unreadable', 'invalid', 'stored' (its id was there before), 'duplicate'
-    (an earlier record inserted its id), 'unknown_room', 'inserted'. No sequential pass is needed,
-    because all of these follow from where an id's first acceptable record lies.
+    No sequential pass is needed, because everything follows from where an id's first acceptable
+    record lies: later valid records are duplicates of it, and earlier ones must lack their room.
+    Only the keys and the place of a record are shuffled to find that out.
     """
-    key, order = delivery.table.key, delivery.order
+    table, key, order = delivery.table, delivery.table.key, delivery.order
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    stored = stored_keys(database, table, checked).withColumn("was_stored", F.lit(True))
     claims = (
-        records.where("valid")
+        with_parent_known(checked.where("valid"), table, parent_rows(database, table), order)
         .groupBy(key)
         .agg(F.min(F.when(F.col("parent_known"), position)).alias("first_acceptable"))
-        .join(stored_keys(stored, records, key).withColumn("was_stored", F.lit(True)), key, "left")
+        .join(stored, key, "left")
     )
     outcome = (
         F.when(~F.col("readable"), "unreadable")
         .when(~F.col("valid"), "invalid")
         .when(F.col("was_stored"), "stored")
         .when(position > F.col("first_acceptable"), "duplicate")
-        .when(~F.col("parent_known"), "unknown_room")
-        .otherwise("inserted")
+        .when(position == F.col("first_acceptable"), "inserted")
+        .otherwise("unknown_room")
     )
-    return lookup_join(records, claims, key, "left", spread_by=order).select(*records.columns, outcome.alias("outcome"))
+    return lookup_join(checked, claims, key, "left", spread_by=order).select(*checked.columns, outcome.alias("outcome"))
 
 
 def _ledger_rows(judged: DataFrame, table: Table) -> DataFrame:
     outcome = F.col("outcome")
     refused = outcome.isin(*REFUSED_OUTCOMES)
-    return judged.drop("readable", "valid", "parent_known").withColumns(
+    return judged.drop("readable", "valid").withColumns(
         {
             "raw": F.when(refused, F.col("raw")),
             "violations": F.when(outcome == "invalid", violations(table)),

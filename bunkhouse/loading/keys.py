@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.operators.picking import first_per_key
-from bunkhouse.operators.sizes import is_broadcastable
+from bunkhouse.operators.sizes import narrowed_to
 from bunkhouse.operators.skew import lookup_join
 from bunkhouse.schema import Table
 from bunkhouse.storage.database import Database
@@ -28,26 +28,22 @@ def with_parent_known(
     if table.foreign_key is None:
         return records.withColumn("parent_known", F.lit(True))
     column = table.foreign_key.column
-    parent_keys = parents.select(F.col(table.foreign_key.parent.key).alias(column))
-    known = stored_keys(parent_keys, records, column).withColumn("parent_known", F.lit(True))
+    known = parents.select(F.col(table.foreign_key.parent.key).alias(column), F.lit(True).alias("parent_known"))
     joined = lookup_join(records, known, column, "left", spread_by=order, sample_from=sample_from)
     return joined.select(*records.columns, F.isnotnull("parent_known").alias("parent_known"))
 
 
-def stored_keys(stored: DataFrame, records: DataFrame, key: str) -> DataFrame:
-    """At least those stored keys that occur in ``records``.
+def stored_keys(database: Database, table: Table, records: DataFrame) -> DataFrame:
+    """At least those of the table's keys that occur in ``records``."""
+    return narrowed_to(database.read(table).select(table.key), records, [table.key])
 
-    For a small batch and a large table, the table is cut down as it is scanned and so is never shuffled.
-    """
-    keys, wanted = stored.select(key), records.select(key)
-    if not is_broadcastable(keys) and is_broadcastable(wanted):
-        return keys.join(F.broadcast(wanted), key, "left_semi")
-    return keys
 
-
-def without_stored(records: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def without_stored(
+    records: DataFrame, stored: DataFrame, key: str, order: Sequence[str], sample_from: DataFrame | None = None
+) -> DataFrame:
     """The records whose key is not stored."""
-    return lookup_join(records, stored.select(key), key, "left_anti", spread_by=order).select(records.columns)
+    unstored = lookup_join(records, stored.select(key), key, "left_anti", spread_by=order, sample_from=sample_from)
+    return unstored.select(records.columns)
 
 
 def first_new(records: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from bunkhouse.loading.keys import first_new, with_parent_known
 from bunkhouse.operators.checks import check, valid_only
+from bunkhouse.operators.stacking import stack
 from bunkhouse.plans.summary import is_mixed
 from bunkhouse.schema import ROOM, STUDENT
 from bunkhouse.sources.json_files import FILE_ORDER, scan_files
@@ -34,4 +35,4 @@ def preview_load(rooms: DataFrame, students: DataFrame, room_files: DataFrame, s
 
 
 def _marked(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return stored.withColumn("is_new", F.lit(False)).unionByName(new.select(*stored.columns, F.lit(True).alias("is_new")))
+    return stack("is_new", {False: stored, True: new.select(stored.columns)}).select(*stored.columns, "is_new")

@@ -23,15 +23,17 @@ class StoredSummary:
 
     def add_rooms(self, batch_id: int, new_rooms: DataFrame) -> None:
         """Enter newly inserted rooms. Batch ids must rise; a repeated batch counts once."""
-        figures = self._table.rows_for(new_rooms.select("id")).drop("name")
-        self._table.apply(batch_id, new_rooms.select("id", "name").join(figures, "id", "left"))
+        self._merge(batch_id, new_rooms.select("id", "name"))
 
     def add_students(self, batch_id: int, new_students: DataFrame) -> None:
         """Add newly inserted students to their rooms. Batch ids must rise; a repeated batch counts once."""
-        touched = self._table.rows_for(new_students.select("room"))
-        merged = merge_figures(touched.drop("name").unionByName(room_figures(new_students, self._as_of)))
-        self._table.apply(batch_id, touched.select("id", "name").join(merged, "id"))
+        self._merge(batch_id, room_figures(new_students, self._as_of))
 
     def read(self) -> DataFrame:
         """The summary, equal to one computed afresh from the tables."""
         return finish_summary(self._table.read().dropna(subset="name"))
+
+    def _merge(self, batch_id: int, additions: DataFrame) -> None:
+        if not self._table.has_applied(batch_id):
+            touched = self._table.rows_for(additions.select("id"))
+            self._table.apply(batch_id, merge_figures(touched.unionByName(additions, allowMissingColumns=True)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunkhouse.loading.keys import parent_rows, with_parent_known, without_stored
+from bunkhouse.loading.keys import parent_rows, stored_keys, with_parent_known, without_stored
 from bunkhouse.operators.checks import check
 from bunkhouse.operators.picking import first_per_key
 from bunkhouse.operators.skew import lookup_join
@@ -25,7 +25,7 @@ def load_until_error(database: Database, table: Table, delivered: DataFrame) ->
         F.min(F.when(~F.col("valid"), F.col("record_no"))).alias("invalid_at"),
     )
     valid = checked.where("valid")
-    unstored = without_stored(valid, database.read(table), table.key, FILE_ORDER)
+    unstored = without_stored(valid, stored_keys(database, table, valid), table.key, FILE_ORDER)
     candidates = _before(unstored, file_facts.select("file_id", F.col("invalid_at").alias("stop")), sample_from=valid)
     if table.foreign_key:
         candidates = materialize(with_parent_known(candidates, table, parent_rows(database, table), FILE_ORDER, valid))

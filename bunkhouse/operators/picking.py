@@ -1,14 +1,16 @@
-"""One row per key, picked by an order.
+"""One or a few rows per key, picked by an order.
 
-These are aggregations, so each task reduces its own rows to one per key before the shuffle and a
-key that was sent a billion times costs no more than any other.
+These start from aggregations, so each task reduces its own rows before the shuffle and a key that
+was sent a billion times costs no more than any other.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_HEATS_PER_PLACE = 8
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The row of each key that comes first in ``order``."""
@@ -20,6 +22,21 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     return _pick(rows, keys, order, F.max_by)
 
 
+def top_lists(rows: DataFrame, lists: Sequence[str], score: str, key: str, places: int) -> DataFrame:
+    """The rows with the lowest ``score`` in each list, with their ``place``. Nulls come last; ties go by ``key``.
+
+    The number of lists must be small. Their rows are dealt into heats, and whatever is worse than
+    the winners of ``places`` different heats cannot be listed, so nearly nothing has to be sorted.
+    However many rows tie, Spark cuts each task's share down to ``places`` before the shuffle.
+    """
+    heat = F.pmod(F.hash(key), _HEATS_PER_PLACE * places)
+    winners = rows.groupBy(*lists, heat).agg(F.min(score).alias("_best"))
+    bars = winners.groupBy(*lists).agg(F.get(F.sort_array(F.collect_list("_best")), places - 1).alias("_bar"))
+    contenders = rows.join(F.broadcast(bars), list(lists)).where(F.isnull("_bar") | (F.col(score) <= F.col("_bar")))
+    place = F.row_number().over(Window.partitionBy(*lists).orderBy(F.asc_nulls_last(score), key))
+    return contenders.select(*rows.columns, place.alias("place")).where(F.col("place") <= places)
+
+
 def _pick(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], choose: Callable[[Column, Column], Column]
 ) -> DataFrame:

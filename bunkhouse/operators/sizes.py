@@ -1,8 +1,10 @@
 """Choices that depend on how large a DataFrame is, made from the planner's estimate without running a job."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _MIN_BYTES_PER_TASK = 256 * 1024
 
@@ -13,6 +15,18 @@ def is_broadcastable(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those rows of ``table`` whose keys occur in ``batch``.
+
+    A large table is cut down as it is scanned if the batch's keys are small enough to broadcast, so
+    a small load never shuffles the table. Otherwise the table is returned whole.
+    """
+    wanted = batch.select(*keys)
+    if is_broadcastable(table) or not is_broadcastable(wanted):
+        return table
+    return table.join(F.broadcast(wanted.distinct()), list(keys), "left_semi")
+
+
 def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
     """Repartition a scan whose rows are costly to process, if it is too small to keep all cores busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -12,9 +12,10 @@ from bunkhouse.functions.ages import midnight
 from bunkhouse.functions.fields import is_blank, typed
 from bunkhouse.functions.json_text import json_members, json_objects
 from bunkhouse.operators.checks import check, violations
+from bunkhouse.operators.sizes import narrowed_to
 from bunkhouse.operators.skew import lookup_join
 from bunkhouse.schema import ROOM, SPARK_TYPES, STUDENT, Table
-from bunkhouse.sources.feeds import FEED_ORDER, valid_deliveries
+from bunkhouse.sources.feeds import FEED_ORDER, valid_deliveries, valid_records
 from bunkhouse.sources.json_files import FILE_ORDER, scan_files
 from bunkhouse.storage.scratch import materialize
 
@@ -32,13 +33,13 @@ def violations_in_files(delivered: DataFrame, table: Table) -> DataFrame:
 
 def missing_rooms(rooms: DataFrame, students: DataFrame, room_feed: DataFrame, student_feed: DataFrame) -> DataFrame:
     """The rooms that valid student records name but that are neither stored nor in the room feed."""
-    records = materialize(valid_deliveries(student_feed, STUDENT).select("seq", "received_at", "id", "room"))
+    records = materialize(valid_records(student_feed, STUDENT).select("seq", "received_at", "id", "room"))
     known = rooms.select("id").union(valid_deliveries(room_feed, ROOM).select("id").distinct()).toDF("room")
-    orphans = lookup_join(records, known, "room", "left_anti", spread_by=FEED_ORDER).distinct()
+    orphans = lookup_join(records, known, "room", "left_anti", spread_by=FEED_ORDER)
     per_student = orphans.groupBy("room", "id").agg(
         F.count("*").alias("records"), F.min("received_at").alias("first"), F.max("received_at").alias("last")
     )
-    stored = students.select("id", F.lit(True).alias("stored"))
+    stored = narrowed_to(students.select("id"), records, ["id"]).withColumn("stored", F.lit(True))
     return (
         lookup_join(per_student, stored, "id", "left", spread_by=["room"], sample_from=records)
         .groupBy("room")

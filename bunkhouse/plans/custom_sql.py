@@ -1,6 +1,7 @@
 """Callers' own Spark SQL over the tables ``room`` and ``student``."""
 
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from datetime import date
 from typing import TypeVar
 
@@ -11,9 +12,8 @@ from pyspark.sql.types import StructType
 
 from bunkhouse.functions.ages import register_age_functions
 from bunkhouse.sources.sql_files import is_blank_statement
-from bunkhouse.storage import files
-from bunkhouse.storage.documents import output_name, writer_for
-from bunkhouse.storage.scratch import checkpoint_root
+from bunkhouse.storage.documents import output_name, publishing_outputs, writer_for
+from bunkhouse.storage.scratch import checkpoint
 
 Result = TypeVar("Result")
 
@@ -27,27 +27,25 @@ class StatementError(Exception):
         self.statement = statement
 
 
+@dataclass(frozen=True)
 class SqlWorkspace:
-    """Puts the views ``room`` and ``student``, and the age functions at ``as_of``, into the session."""
+    """Runs statements after putting the views ``room`` and ``student``, and ages at ``as_of``, into the session."""
 
-    def __init__(self, rooms: DataFrame, students: DataFrame, as_of: date) -> None:
-        self._spark = rooms.sparkSession
-        rooms.createOrReplaceTempView("room")
-        students.createOrReplaceTempView("student")
-        register_age_functions(self._spark, as_of)
+    rooms: DataFrame
+    students: DataFrame
+    as_of: date
 
     def run(self, statements: Iterable[str]) -> list[DataFrame]:
         """One result per statement that is not blank, with its own column names and row order.
 
         Each is computed before the next starts, so that a failure in the data stops the batch too.
         """
-        checkpoint_root(self._spark)
-        return self._each(statements, lambda _, rows: rows.checkpoint())
+        return self._each(statements, lambda _, rows: checkpoint(rows))
 
     def export(self, statements: Iterable[str], out_dir: str, output_format: str) -> list[StructType]:
         """Write result N to ``out_dir/output_N``, or nothing if a statement fails; return the schemas."""
         write = writer_for(output_format)
-        with files.publishing(self._spark, out_dir) as staging:
+        with publishing_outputs(self.rooms.sparkSession, out_dir) as staging:
 
             def write_result(number: int, rows: DataFrame) -> StructType:
                 write(rows, f"{staging}/{output_name(number)}")
@@ -56,10 +54,14 @@ class SqlWorkspace:
             return self._each(statements, write_result)
 
     def _each(self, statements: Iterable[str], consume: Callable[[int, DataFrame], Result]) -> list[Result]:
+        spark = self.rooms.sparkSession
+        self.rooms.createOrReplaceTempView("room")
+        self.students.createOrReplaceTempView("student")
+        register_age_functions(spark, self.as_of)
         results = []
         for number, statement in enumerate((text for text in statements if not is_blank_statement(text)), start=1):
             try:
-                results.append(consume(number, self._spark.sql(statement)))
+                results.append(consume(number, spark.sql(statement)))
             except (PySparkException, Py4JJavaError, ValueError) as error:
                 raise StatementError(number, statement) from error
         return results

@@ -1,15 +1,16 @@
 """What the student feed says about change: dropped corrections, stays and moves.
 
-``records`` are always valid, typed feed records.
+``records`` are always valid, typed feed records, each once.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bunkhouse.operators.components import connected_groups
+from bunkhouse.operators.key_windows import KeyWindow, over_each_key
 from bunkhouse.operators.picking import first_per_key
+from bunkhouse.operators.sizes import narrowed_to
 from bunkhouse.operators.skew import lookup_join
-from bunkhouse.operators.sliced_window import SlicedWindow
 from bunkhouse.sources.feeds import FEED_ORDER, record_time
 from bunkhouse.storage.scratch import materialize
 
@@ -23,36 +24,38 @@ def dropped_changes(students: DataFrame, records: DataFrame) -> DataFrame:
     """
     values = F.struct(*_COMPARED)
     records = materialize(records.select("seq", "id", *_COMPARED))
+    stored = narrowed_to(students, records, ["id"]).select("id", values.alias("stored"))
+    kept_seq = F.when(F.isnull("stored"), F.col("seq"))
     kept = (
         first_per_key(records, ["id"], FEED_ORDER)
-        .join(students.select("id", values.alias("stored")), "id", "left")
-        .select("id", F.when(F.isnull("stored"), F.col("seq")).alias("kept_seq"), F.coalesce("stored", values).alias("kept"))
+        .join(stored, "id", "left")
+        .select("id", kept_seq.alias("kept_seq"), F.coalesce("stored", values).alias("kept"))
     )
     differences = ((F.col(name) != F.col(f"kept.{name}")).alias(f"{name}_differs") for name in _COMPARED)
     compared = lookup_join(records, kept, "id", spread_by=FEED_ORDER)
-    return compared.where(values != F.col("kept")).select("seq", "id", "kept_seq", *differences).distinct()
+    return compared.where(values != F.col("kept")).select("seq", "id", "kept_seq", *differences)
 
 
 def room_stays(students: DataFrame, records: DataFrame) -> DataFrame:
     """Each student's stays in order: ``id``, ``stay_no``, ``room``, ``valid_from`` and ``valid_to``.
 
-    The stored row comes first and has no time. Records follow by their own time, however late they
-    arrived. A copy of a record names the same room as the entry before it, so it starts no stay.
+    The stored row comes first and has no time. Records follow by their own time, however late they arrived.
     """
+
+    def stays(entries: DataFrame, timeline: KeyWindow) -> DataFrame:
+        starts = timeline.with_previous(entries, "room", "previous_room").where("NOT room <=> previous_room")
+        spans = timeline.with_next(timeline.with_row_number(starts, "stay_no"), "valid_from", "valid_to")
+        return spans.select("id", "stay_no", "room", "valid_from", "valid_to")
+
     moves = materialize(records.select("id", "room", record_time().alias("valid_from"), "seq"))
-    entries = students.select("id", "room").unionByName(moves, allowMissingColumns=True)
-    timeline = SlicedWindow(moves, "id", ["valid_from", "seq"])
-    starts = timeline.with_previous(entries, "room", "previous_room").where("NOT room <=> previous_room")
-    stays = timeline.with_next(timeline.with_row_number(starts, "stay_no"), "valid_from", "valid_to")
-    return stays.select("id", "stay_no", "room", "valid_from", "valid_to")
+    all_entries = students.select("id", "room").unionByName(moves, allowMissingColumns=True)
+    return over_each_key(all_entries, "id", ["valid_from", "seq"], stays)
 
 
 def daily_occupancy(stays: DataFrame) -> DataFrame:
     """Per room and ``move_date``: the stays that start, those that end and the ``occupants`` that night."""
-    moves = stays.select(
-        "room",
-        F.posexplode(F.array(F.col("valid_from").cast("date"), F.col("valid_to").cast("date"))).alias("end", "move_date"),
-    )
+    both_ends = F.array("valid_from", "valid_to").cast("array<date>")
+    moves = stays.select("room", F.posexplode(both_ends).alias("end", "move_date"))
     # Stays without a start are the stored students. Their null date sorts first and opens the balance.
     days = moves.groupBy("room", "move_date").agg(
         F.count_if(F.col("end") == 0).alias("moved_in"),
@@ -71,7 +74,7 @@ def rooms_linked_by_moves(students: DataFrame, records: DataFrame) -> DataFrame:
     anchors = (
         sightings.groupBy("id")
         .agg(F.min("room").alias("lowest_room"))
-        .join(students, "id", "left")
+        .join(narrowed_to(students.select("id", "room"), sightings, ["id"]), "id", "left")
         .select("id", F.coalesce("room", "lowest_room").alias("anchor"))
     )
     links = lookup_join(sightings, anchors, "id", spread_by=["room"]).select("room", "anchor")

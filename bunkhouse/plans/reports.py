@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bunkhouse.functions.ages import TICKS_PER_YEAR, age_ticks, age_years
-from bunkhouse.functions.numbers import quotient, two_decimals
+from bunkhouse.functions.ages import TICKS_PER_YEAR, age_ticks, age_years, take_apart
+from bunkhouse.functions.numbers import hundredths, quotient
+from bunkhouse.operators.key_windows import KeyWindow, over_each_key
+from bunkhouse.operators.picking import top_lists
 from bunkhouse.operators.skew import lookup_join
-from bunkhouse.operators.sliced_window import SlicedWindow
 from bunkhouse.operators.stacking import stack
 from bunkhouse.plans.summary import summarize_rooms
 from bunkhouse.storage.scratch import materialize
@@ -56,23 +57,37 @@ def age_report_places(summary: DataFrame) -> DataFrame:
 
 
 def age_reports_by_date(rooms: DataFrame, students: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Reports 2 and 3 for each ``report_date`` in ``dates``, from one scan of the students and one join."""
-    if not dates:
+    """Reports 2 and 3 for each ``report_date`` in ``dates``, from one scan of the students.
+
+    Each room gets an array with its score in every list: two lists per date, lower scores first.
+    """
+    days = sorted(set(dates))
+    if not days:
         raise ValueError("Give at least one report date.")
-    figures = {}
-    for day in dates:
-        ticks = age_ticks("birthday", day)
-        figures[f"average_{day:%Y%m%d}"] = two_decimals(F.sum(age_years("birthday", day)), F.count("*"))
-        figures[f"difference_{day:%Y%m%d}"] = two_decimals(F.max(ticks) - F.min(ticks), TICKS_PER_YEAR)
-    per_room = students.groupBy(F.col("room").alias("id")).agg(*(value.alias(name) for name, value in figures.items()))
-    all_dates = materialize(rooms.join(per_room, "id", "left"))
+    residents, born = take_apart(students, "birthday")
 
-    def summary_on(day: date) -> DataFrame:
-        return all_dates.selectExpr(
-            "id", "name", f"average_{day:%Y%m%d} AS average_age", f"difference_{day:%Y%m%d} AS age_difference"
-        )
+    def totals_on(day: date) -> list[Column]:
+        ticks = age_ticks(born, day)
+        return [F.sum(age_years(born, day)), F.min(ticks) - F.max(ticks)]
 
-    return stack("report_date", {day: age_report_places(summary_on(day)) for day in dates})
+    per_room = residents.groupBy(F.col("room").alias("id")).agg(
+        F.count("*").alias("students"), F.array(*(total for day in days for total in totals_on(day))).alias("totals")
+    )
+    no_totals = F.array_repeat(F.lit(None).cast("long"), 2 * len(days))
+    entries = rooms.join(per_room, "id", "left").select(
+        "id", "students", F.posexplode(F.coalesce("totals", no_totals)).alias("list_no", "total")
+    )
+    is_average = F.col("list_no") % 2 == 0
+    score = hundredths(F.col("total"), F.when(is_average, F.col("students")).otherwise(TICKS_PER_YEAR))
+    listed = top_lists(entries.withColumn("score", score), ["list_no"], "score", "id", TOP_ROOMS)
+    return rooms.join(F.broadcast(listed.where(is_average | F.isnotnull("score"))), "id").select(
+        F.get(F.lit(days), quotient(F.col("list_no"), 2).cast("int")).alias("report_date"),
+        F.when(is_average, 2).otherwise(3).alias("report"),
+        "place",
+        "id",
+        "name",
+        (F.when(is_average, F.col("score")).otherwise(-F.col("score")) / 100).alias("value"),
+    )
 
 
 def roster(rooms: DataFrame, students: DataFrame) -> DataFrame:
@@ -92,10 +107,14 @@ def roster(rooms: DataFrame, students: DataFrame) -> DataFrame:
 
 def room_pages(rooms: DataFrame, students: DataFrame, page_size: int = 100) -> DataFrame:
     """Each room with its students nested in id order, cut into pages so that no row grows without bound."""
-    numbered = SlicedWindow(students, "room", ["id"]).with_row_number(students, "number")
-    pages = numbered.groupBy("room", (quotient(F.col("number") - 1, page_size) + 1).alias("page")).agg(
-        F.sort_array(F.collect_list(F.struct("id", "birthday", "name", "sex"))).alias("students")
-    )
+
+    def pages_of(residents: DataFrame, by_id: KeyWindow) -> DataFrame:
+        page = quotient(F.col("number") - 1, page_size) + 1
+        nested = F.sort_array(F.collect_list(F.struct("id", "birthday", "name", "sex")))
+        numbered = by_id.with_row_number(residents, "number")
+        return numbered.groupBy("room", page.alias("page")).agg(nested.alias("students"))
+
+    pages = over_each_key(students, "room", ["id"], pages_of)
     named_rooms = rooms.withColumnRenamed("id", "room")
     occupied = lookup_join(pages, named_rooms, "room", spread_by=["page"], sample_from=students)
     empty = named_rooms.join(students.groupBy("room").count(), "room", "left_anti")

@@ -58,8 +58,9 @@ def room_figures(students: DataFrame, as_of: date) -> DataFrame:
 
 
 def merge_figures(figures: DataFrame) -> DataFrame:
-    """Combine the figures of separate sets of students into one row per room."""
+    """Combine rows that hold a room's ``name``, the figures of some of its students, or both."""
     merged = figures.groupBy("id").agg(
+        F.max("name").alias("name"),
         *(F.sum(name).alias(name) for name in ("students", "age_total")),
         *(F.min(name).alias(name) for name in ("min_age", "min_ticks")),
         *(F.max(name).alias(name) for name in ("max_age", "max_ticks")),

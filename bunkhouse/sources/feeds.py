@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bunkhouse.functions.fields import typed
 from bunkhouse.operators.checks import check, valid_only
 from bunkhouse.schema import Table
 
@@ -29,10 +30,16 @@ def record_time() -> Column:
 
 
 def valid_deliveries(feed: DataFrame, table: Table) -> DataFrame:
-    """The feed's valid rows, typed, with their copies. This saves a shuffle where copies do no harm."""
+    """The feed's valid rows, typed, with their copies: for an aggregate that copies cannot change."""
     return valid_only(check(feed, table))
 
 
 def valid_records(feed: DataFrame, table: Table) -> DataFrame:
-    """The feed's valid records, typed, each once."""
+    """The feed's valid records, typed, each once. Use these for joins, where a flood of copies could not be split."""
     return valid_deliveries(feed, table).dropDuplicates(["seq"])
+
+
+def feed_keys(feed: DataFrame, table: Table) -> DataFrame:
+    """The typed integer fields alone: a cheap stand-in for the records when looking for hot keys."""
+    keys = (field for field in table.fields if field.kind == "integer")
+    return feed.select(*(typed(field, F.col(field.name)).alias(field.name) for field in keys))

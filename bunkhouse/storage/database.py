@@ -17,9 +17,10 @@ from bunkhouse.storage.results import save_table
 class Database:
     """Parquet tables under ``location``, known to the catalog as ``name.room`` and ``name.student``.
 
-    A table's rows lie in a folder such as ``student/00002-by_room``. A rewrite fills the next such
-    folder and then points the table at it. The files alone say which folder is current, so an
-    application with an empty catalog finds the rows again. There must be one writer at a time.
+    A table's rows lie in a folder such as ``student/00002-by_room``, with one subfolder per load. A
+    rewrite fills the next numbered folder and then points the table at it. The folder names alone
+    say which one is current, so an application with an empty catalog finds the rows again. There
+    must be one writer per table at a time.
     """
 
     spark: SparkSession
@@ -32,13 +33,16 @@ class Database:
 
     def create(self) -> Database:
         """Create the database and its tables where absent. Stored rows stay."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {_quoted(self.location)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {self._literal(self.location)}")
+        known_at = self.spark.catalog.getDatabase(f"`{self.name}`").locationUri
+        if files.absolute(self.spark, known_at) != files.absolute(self.spark, self.location):
+            raise ValueError(f"The database {self.name} already exists at {known_at}, not at {self.location}.")
         for table in TABLES:
-            folder = self._folder(table, *self._generation(table))
+            folder = self.folder(table)
             files.make_folder(self.spark, folder)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self._qualified(table)} ({table.schema.toDDL()})"
-                f" USING parquet LOCATION {_quoted(folder)}"
+                f" USING parquet OPTIONS (recursiveFileLookup true) LOCATION {self._literal(folder)}"
             )
             # This also completes a rewrite that stopped after its folder was in place.
             self._point_at(table, folder)
@@ -50,17 +54,28 @@ class Database:
         return self.spark.table(self._qualified(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add checked rows with new keys, arranged like the rows that are there."""
+        """Add checked rows with new keys, all or none, arranged like the rows that are there.
+
+        They arrive by one rename. Writing straight into the table's folder would also commit
+        whatever a killed job had left in ``_temporary`` there, and so double its rows.
+        """
         _, arrangement = self._generation(table)
-        arrangement.apply(rows.select(table.columns)).write.insertInto(self._qualified(table))
+        save_table(arrangement.apply(rows.to(table.schema)), f"{self.folder(table)}/{_new_load()}")
+        self.spark.catalog.refreshTable(self._qualified(table))
+
+    def start_from(self, table: Table, rows: DataFrame) -> None:
+        """Put ``rows`` into a table that has never been written to; leave any other table as it is."""
+        if not files.entries(self.spark, self.folder(table)):
+            self.append(table, rows)
 
     def rewrite(self, table: Table, rows: DataFrame, arrangement: Arrangement | None = None) -> None:
         """Replace the table's content. Until all of it is written, readers see the old content."""
         number, current = self._generation(table)
         arrangement = arrangement or current
-        folder = self._folder(table, number + 1, arrangement)
-        save_table(arrangement.apply(rows.select(table.columns)), folder)
-        self._point_at(table, folder)
+        with files.publishing(self.spark, f"{self.location}/{table.name}") as staging:
+            path = f"{staging}/{_folder_name(number + 1, arrangement)}/{_new_load()}"
+            arrangement.apply(rows.to(table.schema)).write.parquet(path)
+        self._point_at(table, self.folder(table))
 
     def compact(self, table: Table, arrangement: Arrangement) -> None:
         """Rewrite the same rows in order, so that their size alone decides the number of files."""
@@ -68,27 +83,41 @@ class Database:
 
     def ensure_arranged(self, table: Table, arrangement: Arrangement) -> None:
         """Arrange the table unless it already is. Later appends keep to the arrangement."""
-        if self._generation(table)[1] is not arrangement:
+        _, current = self._generation(table)
+        if current is not arrangement:
             self.compact(table, arrangement)
 
+    def folder(self, table: Table) -> str:
+        """Where the table's current rows lie."""
+        return f"{self.location}/{table.name}/{_folder_name(*self._generation(table))}"
+
+    def log_path(self, log: str) -> str:
+        """Where the named log lies, such as the refused records: a Parquet table partitioned by ``load``."""
+        return f"{self.location}/logs/{log}"
+
     def new_log_path(self, log: str) -> str:
-        """Where one load may write its part of the named log, such as its refused records."""
-        return f"{self.location}/logs/{log}/load={files.unique_name()}"
+        """Where one load may write its part of the named log."""
+        return f"{self.log_path(log)}/{_new_load()}"
 
-    def _folder(self, table: Table, number: int, arrangement: Arrangement) -> str:
-        return f"{self.location}/{table.name}/{number:05d}-{arrangement.name.lower()}"
+    def _generation(self, table: Table) -> tuple[int, Arrangement]:
+        names = (name.split("-") for name in files.entries(self.spark, f"{self.location}/{table.name}"))
+        number, arrangement = max(((int(number), order) for number, order in names), default=(0, "as_loaded"))
+        return number, Arrangement[arrangement.upper()]
+
+    def _point_at(self, table: Table, folder: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self._qualified(table)} SET LOCATION {self._literal(folder)}")
 
     def _qualified(self, table: Table) -> str:
         return f"`{self.name}`.`{table.name}`"
 
-    def _generation(self, table: Table) -> tuple[int, Arrangement]:
-        folders = files.entries(self.spark, f"{self.location}/{table.name}")
-        found = [(int(number), Arrangement[order.upper()]) for number, order in (name.split("-") for name in folders)]
-        return max(found, key=lambda generation: generation[0], default=(0, Arrangement.AS_LOADED))
+    def _literal(self, path: str) -> str:
+        # The catalog would resolve a relative path against the warehouse instead of the working folder.
+        return "'" + files.absolute(self.spark, path).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    def _point_at(self, table: Table, folder: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self._qualified(table)} SET LOCATION {_quoted(folder)}")
+
+def _folder_name(number: int, arrangement: Arrangement) -> str:
+    return f"{number:05d}-{arrangement.name.lower()}"
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _new_load() -> str:
+    return f"load={files.unique_name()}"

@@ -5,9 +5,10 @@ result's order, so no result has to pass through a single task.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkhouse.concurrency import side_by_side
@@ -73,17 +74,24 @@ def output_name(number: int) -> str:
     return f"output_{number}"
 
 
-def export(results: Mapping[str, DataFrame], out_dir: str, output_format: str) -> None:
-    """Write each result to ``out_dir/name``. Earlier exports are replaced only after all are written."""
+def publishing_outputs(spark: SparkSession, out_dir: str) -> AbstractContextManager[str]:
+    """A staging folder whose numbered outputs replace all earlier ones, even if there were more of those."""
+    return files.publishing(spark, out_dir, also_replacing=r"output_\d+")
+
+
+def export(rows: DataFrame, out_dir: str, name: str, output_format: str) -> None:
+    """Export one result to ``out_dir/name``, replacing an earlier export once it is written."""
     write = writer_for(output_format)
-    spark = next(iter(results.values())).sparkSession
-    with files.publishing(spark, out_dir) as staging:
-        side_by_side(spark, (partial(write, rows, f"{staging}/{name}") for name, rows in results.items()))
+    with files.publishing(rows.sparkSession, out_dir) as staging:
+        write(rows, f"{staging}/{name}")
 
 
 def export_numbered(results: Sequence[DataFrame], out_dir: str, output_format: str) -> None:
-    """Export result N to ``out_dir/output_N``."""
-    export({output_name(number): rows for number, rows in enumerate(results, start=1)}, out_dir, output_format)
+    """Export result N to ``out_dir/output_N``. Earlier outputs are replaced only after all are written."""
+    write, spark = writer_for(output_format), results[0].sparkSession
+    with publishing_outputs(spark, out_dir) as staging:
+        numbered = enumerate(results, start=1)
+        side_by_side(spark, (partial(write, rows, f"{staging}/{output_name(number)}") for number, rows in numbered))
 
 
 def export_combined_xml(results: Sequence[DataFrame], out_dir: str, name: str) -> None:

@@ -4,9 +4,11 @@ Results are written to a staging folder and renamed into place, so a failed job
 results as they were. Nothing is ever deleted here except a folder that the same run created.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from hashlib import sha256
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -18,6 +20,17 @@ def unique_name() -> str:
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
 
 
+def name_for(path: str) -> str:
+    """A short name, legal in a catalog, that is the same whenever ``path`` is."""
+    return sha256(path.encode()).hexdigest()[:12]
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system's scheme and without relative parts."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, hadoop_path = _locate(spark, path)
@@ -89,19 +102,25 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 
 @contextmanager
-def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
+def publishing(spark: SparkSession, folder: str, also_replacing: str | None = None) -> Iterator[str]:
     """Give a staging folder whose entries move into ``folder`` if the block succeeds.
 
-    An earlier entry of the same name is kept under ``_replaced``; other entries stay in place.
+    Earlier entries of the same name, or whose name matches the pattern ``also_replacing``, are kept
+    under ``_replaced``. Other entries stay in place.
     """
     with temporary_folder(spark, folder) as staging:
         yield staging
+        new = entries(spark, staging)
+        outdated = {name for name in new if exists(spark, f"{folder}/{name}")}
+        if also_replacing:
+            outdated |= {name for name in entries(spark, folder) if re.fullmatch(also_replacing, name)}
         replaced = f"{folder}/_replaced/{unique_name()}"
-        for name in entries(spark, staging):
-            if exists(spark, f"{folder}/{name}"):
+        for name in sorted({*new, *outdated}):
+            if name in outdated:
                 make_folder(spark, replaced)
                 move(spark, f"{folder}/{name}", f"{replaced}/{name}")
-            move(spark, f"{staging}/{name}", f"{folder}/{name}")
+            if name in new:
+                move(spark, f"{staging}/{name}", f"{folder}/{name}")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

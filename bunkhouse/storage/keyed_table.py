@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bunkhouse.operators.picking import last_per_key
 from bunkhouse.storage import files
@@ -51,6 +51,10 @@ class KeyedTable:
         latest = changes if len(later) == 1 else last_per_key(changes, [self.key], ["version"])
         return whole.join(changes, self.key, "left_anti").unionByName(latest.drop("version")).select(whole.columns)
 
+    def changed_by(self, batch_id: int) -> DataFrame:
+        """The rows that an applied batch wrote."""
+        return self._read("changes", [batch_id]).drop("version")
+
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key is in the single column of ``keys``, where keys may repeat."""
         return self.read().join(keys.toDF(self.key).distinct(), self.key, "left_semi")
@@ -61,5 +65,6 @@ class KeyedTable:
 
     def _read(self, kind: str, versions: list[int]) -> DataFrame:
         root = f"{self.folder}/{kind}"
-        reader = self.initial.sparkSession.read.schema(self.initial.withColumn("version", F.lit(0).cast("long")).schema)
-        return reader.option("basePath", root).parquet(*(f"{root}/version={version}" for version in versions))
+        schema = T.StructType([*self.initial.schema, T.StructField("version", T.LongType())])
+        reader = self.initial.sparkSession.read.schema(schema).option("basePath", root)
+        return reader.parquet(*(f"{root}/version={version}" for version in versions))

@@ -1,11 +1,15 @@
 """Arrangements of rows in files, which do for Parquet what indexes do for a database."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bunkhouse.operators.skew import find_hot_keys
+from bunkhouse.concurrency import side_by_side
+from bunkhouse.operators.skew import HotKeys, find_hot_keys
 from bunkhouse.storage import files
 from bunkhouse.storage.results import save_table
 
@@ -19,7 +23,8 @@ class Arrangement(Enum):
     AS_LOADED = ()
     BY_ROOM = ("room", "id")
     BY_BIRTHDAY = ("birthday", "id")
-    # By sex and birth year, then room. The first two have few values, so the order serves lookups on all three.
+    # By sex and birth year, as one number that sorts fast, then room. The first two have few values,
+    # so the order serves lookups on all three.
     FOR_LOOKUPS = ("10000L * ascii(sex) + year(birthday)", "room", "id")
 
     def apply(self, rows: DataFrame) -> DataFrame:
@@ -49,33 +54,49 @@ def of_sex(copy_by_sex: DataFrame, sex: str) -> DataFrame:
     return copy_by_sex.where((F.col("sex_code") == F.ascii(F.lit(sex))) & (F.col("sex") == sex)).drop("sex_code")
 
 
-def save_bucketed(rows: DataFrame, folder: str, table_name: str, column: str, buckets: int) -> DataFrame:
-    """Write ``rows`` as a catalog table that is bucketed and sorted by ``column``, and return it.
-
-    Each task writes one bucket, and the slices of a hot value are passed on to the following tasks.
-    Every run writes a new folder and points the table at it.
-    """
-    hot = find_hot_keys(rows, F.col(column))
-    task = F.pmod(F.hash(column), buckets) + F.pmod(F.hash("id"), hot.slices(F.col(column)))
-    (
-        rows.repartitionById(buckets, task)
-        .write.bucketBy(buckets, column)
-        .sortBy(column)
-        .saveAsTable(table_name, format="parquet", mode="overwrite", path=f"{folder}/{table_name}/{files.unique_name()}")
-    )
-    return rows.sparkSession.table(table_name)
-
-
-def join_bucketed(rooms: DataFrame, students: DataFrame) -> DataFrame:
-    """Students with their ``room_name``, from two tables that are bucketed alike, without a shuffle.
-
-    One task reads a whole bucket, so overfull rooms are left out of the bucket join. Their students
-    are scanned in parallel and meet a broadcast of just those few rooms.
+@dataclass(frozen=True)
+class CopiesByRoom:
+    """Catalog tables of ``rooms`` and ``students`` that are bucketed alike, and the ``overfull`` rooms."""
+
+    rooms: DataFrame
+    students: DataFrame
+    overfull: HotKeys
+
+    @classmethod
+    def save(cls, rooms: DataFrame, students: DataFrame, folder: str, buckets: int) -> CopiesByRoom:
+        """Write both copies under ``folder``. A lookup of one room then reads one bucket."""
+        overfull = find_hot_keys(students, F.col("room"))
+        slice_no = F.pmod(F.hash("id"), overfull.slices(F.col("room")))
+        copies = side_by_side(
+            rooms.sparkSession,
+            [
+                lambda: _save_bucketed(rooms, folder, "room_by_id", "id", buckets, F.lit(0)),
+                lambda: _save_bucketed(students, folder, "student_by_room", "room", buckets, slice_no),
+            ],
+        )
+        return cls(*copies, overfull)
+
+    def joined(self) -> DataFrame:
+        """Students with their ``room_name``, without a shuffle.
+
+        One task reads a whole bucket, so overfull rooms are left out of the bucket join. Their students
+        are scanned in parallel and meet a broadcast of just those few rooms.
+        """
+        named_rooms = self.rooms.select(F.col("id").alias("room"), F.col("name").alias("room_name"))
+        if not self.overfull.rows:
+            return self.students.join(named_rooms, "room")
+        is_overfull = self.overfull.holds(F.col("room"))
+        crowded = self.students.where(is_overfull).join(F.broadcast(named_rooms.where(is_overfull)), "room")
+        return self.students.where(~is_overfull).join(named_rooms, "room").unionByName(crowded)
+
+
+def _save_bucketed(rows: DataFrame, folder: str, name: str, column: str, buckets: int, slice_no: Column) -> DataFrame:
+    """Each task writes one bucket, and the slices of a hot value are passed on to the following tasks.
+
+    Every run fills a new subfolder. The table's name is tied to ``folder``, so it replaces no table but its own.
     """
-    named_rooms = rooms.select(F.col("id").alias("room"), F.col("name").alias("room_name"))
-    hot = find_hot_keys(students, F.col("room"))
-    if not hot.rows:
-        return students.join(named_rooms, "room")
-    overfull = hot.holds(F.col("room"))
-    ordinary = students.where(~overfull).join(named_rooms, "room")
-    return ordinary.unionByName(students.where(overfull).join(F.broadcast(named_rooms.where(overfull)), "room"))
+    table = f"{name}_{files.name_for(folder)}"
+    by_task = rows.repartitionById(buckets, F.pmod(F.hash(column), buckets) + slice_no)
+    writer = by_task.write.bucketBy(buckets, column).sortBy(column)
+    writer.saveAsTable(table, format="parquet", mode="overwrite", path=f"{folder}/{name}/{files.unique_name()}")
+    return rows.sparkSession.table(table)

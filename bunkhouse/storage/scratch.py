@@ -10,11 +10,11 @@ from bunkhouse.storage import files
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session gets a default."""
+    """The folder named by ``spark.checkpoint.dir``. Only a session on a single machine gets a default."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = tempfile.mkdtemp(prefix="bunkhouse-")
     if context.getCheckpointDir() is None:
@@ -27,6 +27,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.folder_until_exit(spark, checkpoint_root(spark), "bunkhouse")
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep their order and any column names, unlike ``materialize``."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back, in no particular order.
 

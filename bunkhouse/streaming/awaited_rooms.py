@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bunkhouse.loading.keys import without_stored
 from bunkhouse.operators.picking import first_per_key
 from bunkhouse.operators.skew import lookup_join
 from bunkhouse.operators.stacking import stack
@@ -45,15 +46,12 @@ class AwaitedRooms(StreamingJob):
         self._verdicts = KeyedTable(f"{folder}/verdicts", "seq", no_rows(rooms.sparkSession, _VERDICT_SCHEMA))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with materialized(lookup_join(batch, self._stored_rooms, "room", "left_anti", spread_by=FEED_ORDER)) as records:
-            announced = records.where("kind = 'room'").select(
-                "room", F.col("received_at").alias("arrived_at"), F.col("seq").alias("room_seq")
-            )
-            rivals = self._arrivals.rows_for(announced.select("room")).unionByName(announced)
-            self._arrivals.apply(batch_id, first_per_key(rivals, ["room"], ["arrived_at", "room_seq"]))
-
-            announced_rooms = announced.select("room").distinct()
-            reopened = lookup_join(self._verdicts.read(), announced_rooms, "room", "left_semi", spread_by=FEED_ORDER)
+        """Note the batch's rooms, then judge its students and all earlier ones whose room's arrival changed."""
+        unstored = without_stored(batch.distinct(), self._stored_rooms, "room", FEED_ORDER, sample_from=batch)
+        with materialized(unstored) as records:
+            self._note_arrivals(batch_id, records.where("kind = 'room'"))
+            arrived = self._arrivals.changed_by(batch_id).select("room")
+            reopened = lookup_join(self._verdicts.read(), arrived, "room", "left_semi", spread_by=FEED_ORDER)
             open_records = reopened.select(*_RECORD).union(records.where("kind = 'student'").select(*_RECORD))
             self._verdicts.apply(batch_id, self._judge(open_records, records.select("room")).distinct())
 
@@ -61,6 +59,12 @@ class AwaitedRooms(StreamingJob):
         """``seq``, ``id``, ``room``, ``status`` and ``room_seq`` after the latest batch."""
         return self._verdicts.read().drop("received_at")
 
+    def _note_arrivals(self, batch_id: int, room_records: DataFrame) -> None:
+        announced = room_records.selectExpr("room", "received_at AS arrived_at", "seq AS room_seq")
+        rivals = stack("is_new", {False: self._arrivals.rows_for(announced.select("room")), True: announced})
+        earliest = first_per_key(rivals, ["room"], ["arrived_at", "room_seq", "is_new"])
+        self._arrivals.apply(batch_id, earliest.where("is_new"))
+
     def _judge(self, records: DataFrame, rooms: DataFrame) -> DataFrame:
         arrived_at, received_at = F.col("arrived_at"), F.col("received_at")
         in_time = arrived_at <= received_at + F.lit(self._patience)
