@@ -11,7 +11,7 @@ from bunkhouse.loading.keys import with_parent_known, without_stored
 from bunkhouse.operators.checks import check
 from bunkhouse.operators.picking import first_per_key
 from bunkhouse.operators.stacking import stack
-from bunkhouse.plans import audits
+from bunkhouse.plans import audits, consistency
 from bunkhouse.schema import ROOM, STUDENT, TABLES, Table
 from bunkhouse.sources.feeds import FEED_ORDER, feed_keys, valid_deliveries, valid_records
 from bunkhouse.sources.snapshot import SNAPSHOT_DATE, Snapshot
@@ -102,6 +102,22 @@ def stored_table_audit(spark: SparkSession, data_dir: str, as_of: date = SNAPSHO
     )
 
 
+def route_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The students on whom the files and the feed disagree, so that the order of loads decides what is stored."""
+    snapshot = Snapshot(spark, data_dir)
+    return consistency.conflicts_between_routes(snapshot.files(STUDENT), snapshot.feed(STUDENT), STUDENT)
+
+
+def room_name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rooms that a reader of the reports cannot tell apart by name."""
+    return consistency.namesake_rooms(Snapshot(spark, data_dir).rooms)
+
+
+def birthday_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Birth dates that are far more common than those around them, such as a form's default date."""
+    return consistency.crowded_birth_dates(Snapshot(spark, data_dir).students)
+
+
 def _scan(snapshot: Snapshot, table: Table, out_dir: str) -> DataFrame:
     """Parse once into a table whose partition ``readable=false`` is the list of unreadable files."""
     records = Delivery.of_files(table, snapshot.files(table)).records

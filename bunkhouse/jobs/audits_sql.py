@@ -110,3 +110,25 @@ STORED_TABLE_AUDIT = " UNION ALL ".join(
     FROM {table} WHERE {fails}"""
     for table, name, fails in _TABLE_CHECKS
 )
+
+ROUTE_CONFLICTS = f"""
+    WITH filed AS (WITH {FILE_TABLES} SELECT * FROM student_records WHERE valid
+                   QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_id DESC, record_no DESC) = 1),
+         fed AS (WITH {FEED_TABLES} SELECT * FROM valid_student
+                 QUALIFY row_number() OVER (PARTITION BY id ORDER BY moment DESC, seq DESC) = 1)
+    SELECT id, file_id, record_no, seq, a.birthday <> b.birthday AS birthday_differs, a.name <> b.name AS name_differs,
+           a.room <> b.room AS room_differs, a.sex <> b.sex AS sex_differs
+    FROM filed a JOIN fed b USING (id)
+    WHERE birthday_differs OR name_differs OR room_differs OR sex_differs"""
+
+ROOM_NAME_CLASHES = """
+    SELECT id, name, min(id) OVER alike AS first_id, count(*) OVER alike AS namesakes FROM room
+    WINDOW alike AS (PARTITION BY trim(regexp_replace(lower(name), ' +', ' ', 'g'), ' ')) QUALIFY namesakes > 1"""
+
+BIRTHDAY_SPIKES = """
+    WITH days AS (SELECT birthday::DATE AS birth_date, count(*) AS students FROM student GROUP BY ALL)
+    SELECT birth_date, students, others / 60 AS usual
+    FROM (SELECT *, (SELECT sum(students) FROM days near
+                     WHERE near.birth_date BETWEEN days.birth_date - 30 AND days.birth_date + 30) - students AS others
+          FROM days)
+    WHERE 60 * students >= 3 * (others + 60)"""

@@ -1,13 +1,17 @@
-"""Exports of the stored tables. Each job returns what its files hold, read back from them."""
+"""Exports of the stored tables. Each job reads its files back, so its result shows what they really hold."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkhouse.jobs.common import output_folder
+from bunkhouse.jobs.common import database_in, output_folder
+from bunkhouse.loading.first_wins import Delivery, load_both
+from bunkhouse.operators.stacking import stack
+from bunkhouse.plans.consistency import compare_copies
 from bunkhouse.plans.reports import room_pages, roster, standard_reports
 from bunkhouse.plans.summary import SUMMARY_COLUMNS, summarize_rooms
+from bunkhouse.schema import TABLES
 from bunkhouse.sources import exports
 from bunkhouse.sources.snapshot import SNAPSHOT_DATE, Snapshot
 from bunkhouse.storage.documents import export, export_combined_xml, export_numbered
@@ -47,6 +51,17 @@ def export_rooms_json(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _export_table(Snapshot(spark, data_dir).rooms, "rooms", output_folder(spark, out_dir))
 
 
+def restore_from_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Prove a backup: export both tables as JSON, load the files into an empty database and count differences."""
+    snapshot, folder = Snapshot(spark, data_dir), f"{output_folder(spark, out_dir)}/backup"
+    for table in TABLES:
+        export(snapshot.stored(table), folder, table.name, "json")
+    restored = database_in(spark, out_dir=None)
+    load_both(restored, *(Delivery.at_path(table, spark, f"{folder}/{table.name}") for table in TABLES))
+    counts = {table.name: compare_copies(snapshot.stored(table), restored.read(table), table) for table in TABLES}
+    return stack("table_name", counts)
+
+
 def export_summary_xml(
     spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE, out_dir: str | None = None
 ) -> DataFrame:

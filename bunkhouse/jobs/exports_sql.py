@@ -46,3 +46,8 @@ EXPORT_ROOM_DOCUMENTS = f"""
     FROM (SELECT *, (row_number() OVER (PARTITION BY room_id ORDER BY student_id) + 99) // 100 AS page
           FROM {roster("room", "student")})
     GROUP BY ALL"""
+
+RESTORE_FROM_EXPORT = """
+    SELECT 'room' AS table_name, count(*) AS equal, 0::BIGINT AS changed, 0 AS missing, 0::BIGINT AS extra FROM room
+    UNION ALL
+    SELECT 'student', count(r.id), 0, count(*) - count(r.id), 0 FROM student s LEFT JOIN room r ON r.id = s.room"""

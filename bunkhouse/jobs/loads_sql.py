@@ -66,6 +66,18 @@ LOAD_FEED_WITH_QUARANTINE = f"""
     UNION ALL
     {_outcomes("student", "(room IN (SELECT id FROM known_room))")}"""
 
+RETRY_QUARANTINED_STUDENTS = f"""
+    WITH {FEED_TABLES},
+    first_try AS ({_outcomes("student", "(room IN (SELECT id FROM room))")}),
+    retried AS (
+        SELECT *, room IN (SELECT id FROM known_room) AS has_room FROM valid_student
+        WHERE seq IN (SELECT seq FROM first_try WHERE outcome = 'unknown_room'))
+    SELECT seq, id, room,
+           CASE WHEN id IN (SELECT id FROM first_try WHERE outcome = 'inserted') THEN 'stored'
+                WHEN seq > min(seq) FILTER (has_room) OVER (PARTITION BY id) THEN 'duplicate'
+                WHEN has_room THEN 'inserted' ELSE 'unknown_room' END AS outcome
+    FROM retried"""
+
 DAILY_LOADS_WITH_RETRY = f"""
     WITH {FEED_TABLES},
     ready AS (

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from bunkhouse.functions.ages import age_fractional, age_parts, today
 from bunkhouse.jobs.common import output_folder, with_doubles
 from bunkhouse.plans import reports
+from bunkhouse.plans.consistency import with_credible_birthday
 from bunkhouse.plans.summary import SUMMARY_COLUMNS, count_rooms, summarize_rooms
 from bunkhouse.sources.snapshot import SNAPSHOT_DATE, Snapshot
 from bunkhouse.storage.results import save_partitions
+from bunkhouse.storage.scratch import materialize
 
 
 def room_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +42,13 @@ def room_summary(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE
     return with_doubles(_summary(spark, data_dir, as_of).select(*SUMMARY_COLUMNS))
 
 
+def credible_age_reports(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    """Reports 2 and 3 without future and suspiciously common birthdays, which otherwise decide both lists."""
+    snapshot = Snapshot(spark, data_dir)
+    summary = summarize_rooms(snapshot.rooms, with_credible_birthday(snapshot.students, as_of), as_of)
+    return reports.age_report_places(materialize(summary.select("id", "name", "average_age", "age_difference")))
+
+
 def room_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every room beside each of its students, and empty rooms too."""
     snapshot = Snapshot(spark, data_dir)

@@ -1,6 +1,7 @@
 """What the report jobs return, in DuckDB SQL."""
 
-from bunkhouse.jobs.common_sql import aged, reports, roster, summary
+from bunkhouse.jobs.audits_sql import BIRTHDAY_SPIKES
+from bunkhouse.jobs.common_sql import REPORT_MOMENT, aged, reports, roster, summary
 
 ROOM_OCCUPANCY = """
     SELECT r.id, r.name, (SELECT count(*) FROM student s WHERE s.room = r.id) AS count FROM room r ORDER BY r.id"""
@@ -18,6 +19,14 @@ MIXED_SEX_ROOMS = """
 
 ROOM_SUMMARY = f"SELECT * FROM {summary('room', 'student')}"
 
+_CREDIBLE_STUDENTS = f"""(
+    SELECT * FROM student
+    WHERE birthday <= {REPORT_MOMENT} AND birthday::DATE NOT IN (SELECT birth_date FROM ({BIRTHDAY_SPIKES})))"""
+
+CREDIBLE_AGE_REPORTS = f"""
+    SELECT report, row_no::INT AS place, id, name, value
+    FROM {reports("room", _CREDIBLE_STUDENTS)} WHERE report IN (2, 3)"""
+
 ROOM_ROSTER = f"SELECT * FROM {roster('room', 'student')}"
 
 STUDENT_AGES = f"SELECT id, years, months, days, fractional_age FROM {aged('student')}"

@@ -7,55 +7,60 @@ details vary, and every other student whom a record resembles shows what chance
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
-from itertools import combinations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkhouse.functions.names import family_name, given_name, normalized_name
+from bunkhouse.functions.names import normalized_name
 from bunkhouse.learning.parameters import load_parameters, save_model
+from bunkhouse.operators.near_texts import outlines
 from bunkhouse.operators.picking import first_per_key
+from bunkhouse.operators.sizes import narrowed_to
 from bunkhouse.operators.skew import lookup_join
 from bunkhouse.storage.scratch import materialize
 
+EVIDENCE = ("name_edits", "birth_date_edits", "same_room", "same_sex", "lookalikes")
+
 _NAME = "student_matching"
-_DETAILS = ("given_name", "family_name", "birth_date", "room")
-# A student is a candidate if at least one of these pairs of details agrees.
-_TELLING_PAIRS = (
-    {"given_name", "family_name"},
-    {"given_name", "birth_date"},
-    {"family_name", "birth_date"},
-    {"birth_date", "room"},
+# Texts that need more edits than this count as simply different.
+_MOST_EDITS = 2
+_FEATURES = (
+    *(f"{edits} <= {count}" for edits in ("name_edits", "birth_date_edits") for count in range(_MOST_EDITS + 1)),
+    "same_room",
+    "same_sex",
+    # Only the order of magnitude counts, which keeps the distinct training cases few.
+    "-ceil(log2(lookalikes))",
 )
-_AGREEMENTS = [
-    details
-    for size in range(2, len(_DETAILS) + 1)
-    for details in combinations(_DETAILS, size)
-    if any(pair <= set(details) for pair in _TELLING_PAIRS)
-]
-EVIDENCE = (*(f"same_{detail}" for detail in _DETAILS), "same_sex", "lookalikes")
-# Only the order of magnitude of the lookalikes counts, which keeps the distinct training cases few.
-_FEATURES = (*(f"double({name})" for name in EVIDENCE[:-1]), "double(ceil(log2(lookalikes)))")
 
 
 def find_candidates(students: DataFrame, records: DataFrame) -> DataFrame:
     """``seq``, ``id``, ``student_id`` and the ``EVIDENCE`` for the stored students whom each record resembles.
 
-    Students who agree with a record in the same details are equally likely, so each such group is
-    represented by its lowest id and its size, ``lookalikes``. No kind of match is lost that way, and
-    a name or placeholder birthday that millions share still gives a record only a few candidates.
+    Students who resemble a record in the same way form a block. Its lowest id stands for it and its
+    size, ``lookalikes``, lowers the probability. Narrower blocks lie within the wide ones, so a name
+    that millions share gives a record few candidates and still cannot hide a closer match.
     """
-    groups = _by_agreement(students, "id").groupBy("agreement_key", F.col("sex").alias("stored_sex"))
-    groups = groups.agg(F.min("id").alias("student_id"), F.count("*").alias("lookalikes"))
-    matches = lookup_join(_by_agreement(records, "seq", "id"), groups, "agreement_key", spread_by=["seq"])
-    agrees = (
-        F.bool_or(F.col("agreement").isin([at for at, details in enumerate(_AGREEMENTS) if detail in details]))
-        for detail in _DETAILS
+    record_blocks = _with_blocks(records).select("seq", "block")
+    wanted = materialize(record_blocks.select("block").distinct())
+    members = lookup_join(_with_blocks(students), wanted, "block", "left_semi", spread_by=["id"])
+    blocks = members.groupBy("block").agg(F.min("id").alias("student_id"), F.count("*").alias("lookalikes"))
+    pairs = materialize(
+        lookup_join(record_blocks, blocks, "block", spread_by=["seq"])
+        .groupBy("seq", "student_id")
+        .agg(F.min("lookalikes").alias("lookalikes"))
+    )
+    stored = narrowed_to(students.withColumnRenamed("id", "student_id"), pairs, ["student_id"])
+    with_stored = lookup_join(pairs, stored.select("student_id", _details("stored")), "student_id", spread_by=["seq"])
+    return with_stored.join(records.select("seq", "id", _details("sent")), "seq").select(
+        "seq",
+        "id",
+        "student_id",
+        *(_edits(f"sent.{text}", f"stored.{text}").alias(f"{text}_edits") for text in ("name", "birth_date")),
+        *(F.expr(f"sent.{detail} = stored.{detail}").alias(f"same_{detail}") for detail in ("room", "sex")),
+        "lookalikes",
     )
-    evidence = (*agrees, F.bool_or(F.col("sex") == F.col("stored_sex")), F.min("lookalikes"))
-    return matches.groupBy("seq", "id", "student_id").agg(*(value.alias(name) for value, name in zip(evidence, EVIDENCE)))
 
 
 @dataclass(frozen=True)
@@ -67,16 +72,17 @@ class StudentMatcher:
 
     @classmethod
     def fit(cls, candidates: DataFrame) -> StudentMatcher:
-        """Learn which evidence goes with a candidate having the record's own id."""
-        features = F.array(*map(F.expr, _FEATURES)).alias("features")
-        cases = candidates.groupBy(features, F.expr("double(id = student_id)").alias("label")).count()
+        """Learn which evidence goes with a candidate having the record's own id. A stuck sender counts once."""
+        features = F.array(*(F.expr(feature).cast("double") for feature in _FEATURES)).alias("features")
+        examples = candidates.drop("seq").distinct()
+        cases = examples.groupBy(features, F.expr("double(id = student_id)").alias("label")).count()
         # One full agreement that matches and one full disagreement that does not keep an empty fit defined.
         prior = candidates.sparkSession.range(2).selectExpr(
             f"array_append(array_repeat(double(id), {len(_FEATURES) - 1}), 0D)", "double(id)", "1"
         )
         # There are at most a few thousand distinct cases, so one partition is the fastest.
         training = materialize(cases.union(prior).repartition(1)).withColumn("features", array_to_vector("features"))
-        fitted = LogisticRegression(weightCol="count", regParam=1e-5, tol=1e-5, family="binomial").fit(training)
+        fitted = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5, family="binomial").fit(training)
         return cls(fitted.intercept, fitted.coefficients.toArray().tolist())
 
     @classmethod
@@ -90,24 +96,28 @@ class StudentMatcher:
 
     def best_matches(self, candidates: DataFrame) -> DataFrame:
         """Each record's most likely candidate, with its probability ``p_match``."""
-        odds = sum((weight * F.expr(feature) for weight, feature in zip(self.coefficients, _FEATURES)), self.intercept)
-        scored = candidates.withColumn("p_match", 1 / (1 + F.exp(-odds)))
+        terms = (weight * F.expr(feature).cast("double") for weight, feature in zip(self.coefficients, _FEATURES))
+        scored = candidates.withColumn("p_match", 1 / (1 + F.exp(-sum(terms, self.intercept))))
         return first_per_key(scored, ["seq"], [-F.col("p_match"), "student_id"])
 
 
-def _by_agreement(people: DataFrame, *kept: str) -> DataFrame:
-    """One row per person and way of agreeing, with a key that is equal for people who agree in that way."""
-    name = F.nullif(normalized_name(F.col("name")), F.lit(""))
-    detailed = people.withColumn("name", name).withColumns(
-        {
-            "given_name": given_name(F.col("name")),
-            "family_name": family_name(F.col("name")),
-            "birth_date": F.col("birthday").cast("date"),
-        }
-    )
-    keys = (
-        F.when(F.expr(" AND ".join(f"{detail} IS NOT NULL" for detail in details)), F.xxhash64(F.lit(at), *details))
-        for at, details in enumerate(_AGREEMENTS)
-    )
-    keyed = detailed.select(*kept, "sex", F.posexplode(F.array(*keys)).alias("agreement", "agreement_key"))
-    return keyed.where(F.isnotnull("agreement_key"))
+def _with_blocks(people: DataFrame) -> DataFrame:
+    """One row per person and way of resembling someone, with a ``block`` that is equal for those who do.
+
+    The ways are the same name, the same birth date and room, and the same birth date with nearly the
+    same name. The first is narrowed by birth date, room or both.
+    """
+    born = F.col("birthday").cast("date")
+    exact = (["name"], ["name", born], ["name", "room"], ["name", born, "room"], [born, "room"])
+    blocks = F.array(*(F.xxhash64(F.lit(way), *details) for way, details in enumerate(exact)))
+    named = people.withColumn("name", normalized_name(F.col("name")))
+    return named.withColumn("block", F.explode_outer(F.concat(blocks, outlines(born, F.col("name")))))
+
+
+def _details(name: str) -> Column:
+    birth_date = F.col("birthday").cast("date").cast("string").alias("birth_date")
+    return F.struct(normalized_name(F.col("name")).alias("name"), birth_date, "room", "sex").alias(name)
+
+
+def _edits(text: str, other: str) -> Column:
+    return F.coalesce(F.nullif(F.levenshtein(text, other, _MOST_EDITS), F.lit(-1)), F.lit(_MOST_EDITS + 1))

@@ -1,6 +1,6 @@
 """Links between texts that are equal or one edit apart, found without comparing pairs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bunkhouse.functions.numbers import quotient
@@ -24,27 +24,25 @@ def near_text_links(texts: DataFrame) -> DataFrame:
     return links.where("id <> linked_id")
 
 
-def _with_possible_partner(texts: DataFrame) -> DataFrame:
-    """Leave out the texts that provably have no partner, which is nearly all of them.
+def outlines(block: Column, text: Column) -> Column:
+    """A few hashes, of which two texts of one block share at least one if they are at most one edit apart.
 
-    Cut the shorter of two partners into equal parts. One edit touches only one part, so both texts
-    start with the parts before it and end with as many characters as the parts after it hold.
+    Cut the shorter of the two into equal parts. One edit touches only one part, so both texts start
+    with the parts before it and end with as many characters as the parts after it hold.
     """
-    text, part_length = F.col("text"), F.col("part_length")
-    as_shorter_or_longer = F.sequence(quotient(F.length(text) - 1, _PARTS), quotient(F.length(text), _PARTS))
-    outlines = (
-        F.xxhash64(
-            "block",
-            part_length,
-            F.lit(touched),
-            F.left(text, part_length * touched),
-            F.right(text, part_length * (_PARTS - 1 - touched)),
-        )
-        for touched in range(_PARTS)
-    )
-    outlined = texts.withColumn("part_length", F.explode(as_shorter_or_longer)).withColumn(
-        "outline", F.explode(F.array(*outlines))
-    )
+
+    def around_each_part(length: Column) -> Column:
+        ends = ((F.left(text, length * part), F.right(text, length * (_PARTS - 1 - part))) for part in range(_PARTS))
+        return F.array(*(F.xxhash64(block, length, F.lit(part), *kept) for part, kept in enumerate(ends)))
+
+    as_shorter, as_longer = quotient(F.length(text), _PARTS), quotient(F.length(text) - 1, _PARTS)
+    if_different = F.when(as_longer != as_shorter, around_each_part(as_longer)).otherwise(F.array())
+    return F.concat(around_each_part(as_shorter), if_different)
+
+
+def _with_possible_partner(texts: DataFrame) -> DataFrame:
+    """Leave out the texts that share no outline and so have no partner, which is nearly all of them."""
+    outlined = texts.withColumn("outline", F.explode_outer(outlines(F.col("block"), F.col("text"))))
     shared = materialize(outlined.groupBy("outline").count().where("count > 1").drop("count"))
     return lookup_join(outlined, shared, "outline", "left_semi", spread_by=["id"]).select(texts.columns).distinct()
 

@@ -1,9 +1,10 @@
 """Results as JSON and XML documents, written in parallel.
 
-A result becomes a folder with one file per partition. In name order the files hold the rows in the
-result's order, so no result has to pass through a single task.
+A result becomes a folder with at least one file per partition. In name order the files hold the rows
+in the result's order, so no result has to pass through a single task.
 """
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from functools import partial
@@ -17,6 +18,10 @@ from bunkhouse.storage import files
 
 Writer = Callable[[DataFrame, str], None]
 
+# Session setting: the most rows in one document, which a reader has to parse whole.
+ROWS_PER_DOCUMENT = "spark.bunkhouse.rowsPerDocument"
+_DEFAULT_ROWS_PER_DOCUMENT = 100_000
+
 XML_DECLARATION = '<?xml version="1.0" encoding="utf-8"?>'
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _IDS_PER_PARTITION = 2**33
@@ -50,7 +55,7 @@ def write_combined_xml(results: Sequence[DataFrame], folder: str) -> None:
         prefix = f"part-{number:04d}"
         # The text writer must end each row with something. Letting that be the last ">" adds no white space.
         unclosed = xml_rows(rows, "Row").select(F.left("xml", F.length("xml") - 1))
-        parts = _write_parts(unclosed, folder, prefix, "xml", row_end=">")
+        parts = _write_parts(unclosed, folder, prefix, "xml", line_end=">")
         files.write_text(spark, f"{folder}/{prefix}-{0:08d}.xml", f"<Query_{number}>")
         files.write_text(spark, f"{folder}/{prefix}-{parts + 1:08d}.xml", f"</Query_{number}>")
 
@@ -101,30 +106,44 @@ def export_combined_xml(results: Sequence[DataFrame], out_dir: str, name: str) -
 
 
 def _write_documents(texts: DataFrame, folder: str, suffix: str, opening: str, separator: str, closing: str) -> None:
-    """Frame each partition as a document; no rows at all give one empty document.
+    """Cut each partition into documents; no rows at all give one empty document.
 
-    A task cannot tell which row is its last, so its first row brings the closing line along and a
-    sort within the partition moves that line to the end.
+    A task cannot tell which row is its last, so a document's first row brings the closing line along
+    and a sort within the partition moves that line to the document's end.
     """
+    size = int(texts.sparkSession.conf.get(ROWS_PER_DOCUMENT, str(_DEFAULT_ROWS_PER_DOCUMENT)))
 
     def line(place: Column, *pieces: Column) -> Column:
         return F.struct(place.alias("place"), F.concat(*pieces).alias("line"))
 
-    place, text = F.col("place"), F.col("text")
-    first_lines = F.array(line(place, F.lit(f"{opening}\n"), text), line(place + _IDS_PER_PARTITION, F.lit(closing)))
-    lines = F.when(place % _IDS_PER_PARTITION == 0, first_lines).otherwise(F.array(line(place, F.lit(separator), text)))
-    placed = texts.toDF("text").withColumn("place", F.monotonically_increasing_id())
-    framed = placed.select(F.inline(lines)).sortWithinPartitions("place").select("line")
-    if _write_parts(framed, folder, "part", suffix) == 0:
+    row, text = F.col("row"), F.col("text")
+    first_lines = F.array(line(2 * row, F.lit(f"{opening}\n"), text), line(2 * (row + size) - 1, F.lit(closing)))
+    other_lines = F.array(line(2 * row, F.lit(separator), text))
+    lines = F.when(row % _IDS_PER_PARTITION % size == 0, first_lines).otherwise(other_lines)
+    numbered = texts.toDF("text").withColumn("row", F.monotonically_increasing_id())
+    framed = numbered.select(F.inline(lines)).sortWithinPartitions("place").select("line")
+    if _write_parts(framed, folder, "part", suffix, lines_per_file=size + 1) == 0:
         files.write_text(texts.sparkSession, f"{folder}/part-{1:08d}.{suffix}", f"{opening}\n{closing}\n")
 
 
-def _write_parts(lines: DataFrame, folder: str, prefix: str, suffix: str, row_end: str = "\n") -> int:
-    """Write the partitions that have rows as ``prefix-00000001.suffix`` and so on; return their number."""
+def _write_parts(
+    lines: DataFrame, folder: str, prefix: str, suffix: str, line_end: str = "\n", lines_per_file: int = 0
+) -> int:
+    """Write the lines in order as ``prefix-00000001.suffix`` and so on; return the number of files."""
     spark = lines.sparkSession
     with files.temporary_folder(spark, folder) as unnamed:
-        lines.write.mode("append").option("maxRecordsPerFile", 0).text(unnamed, compression="none", lineSep=row_end)
-        parts = [name for name, size in files.entries(spark, unnamed).items() if size > 0]
-        for number, name in enumerate(sorted(parts, key=lambda part: int(part.split("-")[1])), start=1):
-            files.move(spark, f"{unnamed}/{name}", f"{folder}/{prefix}-{number:08d}.{suffix}")
+        writer = lines.write.mode("append").option("maxRecordsPerFile", lines_per_file)
+        writer.text(unnamed, compression="none", lineSep=line_end)
+        parts = sorted((name for name, size in files.entries(spark, unnamed).items() if size > 0), key=_part_order)
+        renames = (
+            partial(files.move, spark, f"{unnamed}/{name}", f"{folder}/{prefix}-{number:08d}.{suffix}")
+            for number, name in enumerate(parts, start=1)
+        )
+        side_by_side(spark, renames)
     return len(parts)
+
+
+def _part_order(name: str) -> tuple[int, int]:
+    """The partition and the file's number within it, from a name such as ``part-00003-ID-c001.txt``."""
+    partition, number = re.fullmatch(r"part-(\d+)-.*c(\d+)\.txt", name).groups()
+    return int(partition), int(number)
