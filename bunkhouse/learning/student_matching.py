@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from bunkhouse.functions.names import normalized_name
 from bunkhouse.learning.parameters import load_parameters, save_model
-from bunkhouse.operators.near_texts import outlines
+from bunkhouse.operators.near_texts import with_outlines
 from bunkhouse.operators.picking import first_per_key
-from bunkhouse.operators.sizes import narrowed_to
+from bunkhouse.operators.sizes import narrowed_to, spread_over_cores
 from bunkhouse.operators.skew import lookup_join
 from bunkhouse.storage.scratch import materialize
 
@@ -42,9 +42,10 @@ def find_candidates(students: DataFrame, records: DataFrame) -> DataFrame:
     size, ``lookalikes``, lowers the probability. Narrower blocks lie within the wide ones, so a name
     that millions share gives a record few candidates and still cannot hide a closer match.
     """
-    record_blocks = _with_blocks(records).select("seq", "block")
+    record_blocks = _blocks(records, "seq")
     wanted = materialize(record_blocks.select("block").distinct())
-    members = lookup_join(_with_blocks(students), wanted, "block", "left_semi", spread_by=["id"])
+    student_blocks = _blocks(spread_over_cores(students, "id"), "id")
+    members = lookup_join(student_blocks, wanted, "block", "left_semi", spread_by=["id"])
     blocks = members.groupBy("block").agg(F.min("id").alias("student_id"), F.count("*").alias("lookalikes"))
     pairs = materialize(
         lookup_join(record_blocks, blocks, "block", spread_by=["seq"])
@@ -101,17 +102,18 @@ class StudentMatcher:
         return first_per_key(scored, ["seq"], [-F.col("p_match"), "student_id"])
 
 
-def _with_blocks(people: DataFrame) -> DataFrame:
-    """One row per person and way of resembling someone, with a ``block`` that is equal for those who do.
+def _blocks(people: DataFrame, key: str) -> DataFrame:
+    """A row per ``key`` and way of resembling someone, with a ``block`` that is equal for people who do.
 
     The ways are the same name, the same birth date and room, and the same birth date with nearly the
-    same name. The first is narrowed by birth date, room or both.
+    same name. The first is also narrowed by birth date, room or both.
     """
-    born = F.col("birthday").cast("date")
-    exact = (["name"], ["name", born], ["name", "room"], ["name", born, "room"], [born, "room"])
-    blocks = F.array(*(F.xxhash64(F.lit(way), *details) for way, details in enumerate(exact)))
-    named = people.withColumn("name", normalized_name(F.col("name")))
-    return named.withColumn("block", F.explode_outer(F.concat(blocks, outlines(born, F.col("name")))))
+    born = F.col("birthday").cast("date").alias("born")
+    details = people.select(key, "room", normalized_name(F.col("name")).alias("name"), born)
+    ways = (["name"], ["name", "born"], ["name", "room"], ["name", "born", "room"], ["born", "room"])
+    exact = F.array(*(F.xxhash64(F.lit(number), *way) for number, way in enumerate(ways)))
+    near = with_outlines(details.withColumnsRenamed({"born": "block", "name": "text"}))
+    return details.select(key, F.explode_outer(exact).alias("block")).union(near.select(key, "outline"))
 
 
 def _details(name: str) -> Column:

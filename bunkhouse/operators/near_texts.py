@@ -24,25 +24,26 @@ def near_text_links(texts: DataFrame) -> DataFrame:
     return links.where("id <> linked_id")
 
 
-def outlines(block: Column, text: Column) -> Column:
-    """A few hashes, of which two texts of one block share at least one if they are at most one edit apart.
+def with_outlines(texts: DataFrame) -> DataFrame:
+    """Repeat each row with a few ``outline`` hashes. Texts of one block that are at most one edit apart share one.
 
     Cut the shorter of the two into equal parts. One edit touches only one part, so both texts start
     with the parts before it and end with as many characters as the parts after it hold.
     """
+    text, part_length = F.col("text"), F.col("part_length")
 
-    def around_each_part(length: Column) -> Column:
-        ends = ((F.left(text, length * part), F.right(text, length * (_PARTS - 1 - part))) for part in range(_PARTS))
-        return F.array(*(F.xxhash64(block, length, F.lit(part), *kept) for part, kept in enumerate(ends)))
+    def around(part: int) -> Column:
+        before, after = part_length * part, part_length * (_PARTS - 1 - part)
+        return F.xxhash64("block", part_length, F.lit(part), F.left(text, before), F.substr(text, -after, after))
 
-    as_shorter, as_longer = quotient(F.length(text), _PARTS), quotient(F.length(text) - 1, _PARTS)
-    if_different = F.when(as_longer != as_shorter, around_each_part(as_longer)).otherwise(F.array())
-    return F.concat(around_each_part(as_shorter), if_different)
+    as_longer, as_shorter = (quotient(F.length(text) - lost, _PARTS).cast("int") for lost in (1, 0))
+    cut = texts.withColumn("part_length", F.explode_outer(F.sequence(as_longer, as_shorter)))
+    return cut.select(*texts.columns, F.explode_outer(F.array(*map(around, range(_PARTS)))).alias("outline"))
 
 
 def _with_possible_partner(texts: DataFrame) -> DataFrame:
     """Leave out the texts that share no outline and so have no partner, which is nearly all of them."""
-    outlined = texts.withColumn("outline", F.explode_outer(outlines(F.col("block"), F.col("text"))))
+    outlined = with_outlines(texts)
     shared = materialize(outlined.groupBy("outline").count().where("count > 1").drop("count"))
     return lookup_join(outlined, shared, "outline", "left_semi", spread_by=["id"]).select(texts.columns).distinct()
 

@@ -7,6 +7,7 @@ from bunkhouse.functions.fields import is_blank
 from bunkhouse.functions.names import normalized_name
 from bunkhouse.operators.components import connected_groups
 from bunkhouse.operators.near_texts import near_text_links
+from bunkhouse.operators.sizes import spread_over_cores
 
 
 def duplicate_groups(students: DataFrame) -> DataFrame:
@@ -15,7 +16,8 @@ def duplicate_groups(students: DataFrame) -> DataFrame:
     Two students are linked if they were born on the same date and their normalized names are not
     empty and at most one edit apart.
     """
-    people = students.where(~is_blank(F.col("name"))).select(
+    named = spread_over_cores(students, "id").where(~is_blank(F.col("name")))
+    people = named.select(
         "id", F.unix_date(F.col("birthday").cast("date")).alias("block"), normalized_name(F.col("name")).alias("text")
     )
     return connected_groups(near_text_links(people)).withColumnRenamed("node", "id")

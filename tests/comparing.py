@@ -1,6 +1,7 @@
-"""Comparison of Spark results with DuckDB's."""
+"""Comparison of Spark results with DuckDB's, and looks at plans and written files."""
 
 from collections import Counter
+from pathlib import Path
 from typing import Any
 
 import duckdb
@@ -23,21 +24,41 @@ def duckdb_rows(sql: str, data_dir: str) -> list[tuple]:
     return _tuples(duckdb_result(sql, data_dir))
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
-    """The rows of a Spark result as tuples, in its order."""
-    return [tuple(row) for row in result.collect()]
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of a Spark result, or the given columns of them, as tuples in its order."""
+    return [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
+
+
+def sorted_rows(result: DataFrame, *columns: str) -> list[tuple]:
+    """The same in ascending order."""
+    return sorted(rows_of(result, *columns))
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Both give the same column names and types, and the same rows in any order."""
-    actual, expected = result.toArrow(), duckdb_result(sql, data_dir)
-    assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
-    actual_rows, expected_rows = (Counter(map(_comparable, _tuples(table))) for table in (actual, expected))
+    """A Spark result equals that of ``sql`` over a snapshot."""
+    assert_same_rows(result.toArrow(), duckdb_result(sql, data_dir))
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
+    """Both have the same column names and types, and the same rows in any order."""
+    actual_columns, expected_columns = (list(zip(rows.column_names, rows.schema.types)) for rows in (actual, expected))
+    assert actual_columns == expected_columns, f"columns {actual_columns} instead of {expected_columns}"
+    actual_rows, expected_rows = (Counter(map(_comparable, _tuples(rows))) for rows in (actual, expected))
     surplus, missing = (sorted(rows, key=repr) for rows in (actual_rows - expected_rows, expected_rows - actual_rows))
     assert not surplus and not missing, f"surplus rows such as {surplus[:3]}, missing rows such as {missing[:3]}"
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def data_files(folder: Path | str) -> list[Path]:
+    """The files that Spark would read under ``folder``, in name order."""
+    found = (path.relative_to(folder) for path in sorted(Path(folder).rglob("*")) if path.is_file())
+    return [Path(folder) / path for path in found if not any(part.startswith(("_", ".")) for part in path.parts)]
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
