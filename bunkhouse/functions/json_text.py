@@ -1,5 +1,7 @@
 """Strict reading of JSON arrays of objects."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,9 +27,7 @@ def json_objects(body: Column, element: T.StructType | T.MapType) -> Column:
         intact = F.get(F.get(parts, 1), 0)[seal_key] == seal
         return F.when(intact & F.forall(objects, F.isnotnull), objects)
 
-    # Passing the parsed value through a lambda keeps the optimizer from parsing once per use.
-    parsed = F.from_json(sealed, T.ArrayType(T.ArrayType(element)), _STRICT)
-    return F.get(F.transform(F.array(parsed), unsealed), 0)
+    return _evaluated_once(F.from_json(sealed, T.ArrayType(T.ArrayType(element)), _STRICT), unsealed)
 
 
 def json_members(body: Column) -> Column:
@@ -37,18 +37,28 @@ def json_members(body: Column) -> Column:
     look alike, so every string in the body is first given a leading ``s``.
     """
     marked = F.regexp_replace(body, _STRING_LITERAL, '"s$1"')
-    types = F.create_map(*(F.lit(text) for pair in _TYPE_BY_FIRST_CHARACTER.items() for text in pair))
+    objects = _evaluated_once(marked, lambda text: json_objects(text, T.MapType(T.StringType(), T.StringType())))
+    return F.transform(objects, lambda members: F.transform(_last_of_each_key(members), _key_and_type))
+
+
+def _last_of_each_key(members: Column) -> Column:
+    keys, entries = F.map_keys(members), F.map_entries(members)
 
-    def member(entry: Column) -> Column:
-        value_type = F.coalesce(types[F.substring(entry["value"], 1, 1)], F.lit("number"))
-        return F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("key"),
-            F.when(entry["value"].isNull(), "null").otherwise(value_type).alias("type"),
-        )
+    def is_last(entry: Column, at: Column) -> Column:
+        return F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - at
+
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(F.filter(entries, is_last))
+
+
+def _key_and_type(marked: Column) -> Column:
+    types = F.create_map(*(F.lit(text) for pair in _TYPE_BY_FIRST_CHARACTER.items() for text in pair))
+    value_type = F.coalesce(types[F.substring(marked["value"], 1, 1)], F.lit("number"))
+    return F.struct(
+        F.substr(marked["key"], F.lit(2)).alias("key"),
+        F.when(marked["value"].isNull(), "null").otherwise(value_type).alias("type"),
+    )
 
-    def members(values: Column) -> Column:
-        keys = F.reverse(F.map_keys(values))
-        entries = F.reverse(F.map_entries(values))
-        return F.transform(F.filter(entries, lambda entry, at: F.array_position(keys, entry["key"]) == at + 1), member)
 
-    return F.transform(json_objects(marked, T.MapType(T.StringType(), T.StringType())), members)
+def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. Passing a costly value through a lambda keeps Spark from computing it once per mention."""
+    return F.get(F.transform(F.array(value), use), 0)

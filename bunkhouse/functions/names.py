@@ -12,8 +12,3 @@ def normalized_name(name: Column) -> Column:
 def given_name(name: Column) -> Column:
     """The text before the first space, or the whole name if it has none."""
     return F.substring_index(name, " ", 1)
-
-
-def family_name(name: Column) -> Column:
-    """The text after the first space, or the whole name if it has none."""
-    return F.substr(name, F.instr(name, " ") + 1)

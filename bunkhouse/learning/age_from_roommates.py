@@ -44,20 +44,9 @@ class AgeFromRoommates:
                 {"room_median": median(["room"], "age"), "others_median": median_of_others(["room"], "age")}
             )
         )
-
-        def blend(weight: Column, room_median: str) -> Column:
-            return overall + weight * (F.col(room_median) - overall)
-
-        roommates = F.least(F.col("total") - 1, F.lit(_MANY_ROOMMATES)).alias("roommates")
-        cases = ages.where("total > 1").groupBy(roommates, "age", "others_median").agg(F.sum("count").alias("count"))
-        error = F.sum(F.col("count") * F.abs(F.col("age") - blend(F.col("weight"), "others_median")))
-        trials = cases.withColumn("weight", F.explode(F.lit(_WEIGHTS_TRIED))).groupBy("roommates", "weight")
-        best = trials.agg(error.alias("error")).groupBy("roommates").agg(F.min_by("weight", F.struct("error", -F.col("weight"))))
-        learned = dict(best.take(_MANY_ROOMMATES))
-        weights = [learned.get(count, 1.0) for count in range(1, _MANY_ROOMMATES + 1)]
-
+        weights = _best_weights(ages, overall)
         weight = F.element_at(F.lit(weights), F.least("total", F.lit(_MANY_ROOMMATES)).cast("int"))
-        rooms = ages.where("below = 0").select("room", blend(weight, "room_median").alias("estimated_age"))
+        rooms = ages.where("below = 0").select("room", _blend(overall, "room_median", weight).alias("estimated_age"))
         return cls(rooms, overall, weights)
 
     @classmethod
@@ -75,3 +64,25 @@ class AgeFromRoommates:
         """Add ``estimated_age`` to the records, told apart by ``key``, from their ``room`` alone."""
         joined = lookup_join(records, self.rooms, "room", "left", spread_by=[key])
         return joined.select(*records.columns, "estimated_age").fillna({"estimated_age": self.overall_median})
+
+
+def _blend(overall_median: float, room_median: str, weight: Column) -> Column:
+    return overall_median + weight * (F.col(room_median) - overall_median)
+
+
+def _best_weights(ages: DataFrame, overall_median: float) -> list[float]:
+    """For each number of roommates, the weight with which they predict a student's age with the least error."""
+    roommates = F.least(F.col("total") - 1, F.lit(_MANY_ROOMMATES)).alias("roommates")
+    miss = F.abs(F.col("age") - _blend(overall_median, "others_median", F.col("weight")))
+    best = (
+        ages.where("total > 1")
+        .groupBy(roommates, "age", "others_median")
+        .agg(F.sum("count").alias("students"))
+        .withColumn("weight", F.explode(F.lit(_WEIGHTS_TRIED)))
+        .groupBy("roommates", "weight")
+        .agg(F.sum(F.col("students") * miss).alias("error"))
+        .groupBy("roommates")
+        .agg(F.min_by("weight", F.struct("error", -F.col("weight"))))
+    )
+    learned = dict(best.take(_MANY_ROOMMATES))
+    return [learned.get(count, 1.0) for count in range(1, _MANY_ROOMMATES + 1)]

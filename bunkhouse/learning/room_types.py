@@ -43,7 +43,7 @@ class RoomTypes:
     @classmethod
     def fit(cls, profiles: DataFrame, types: int = 5, seed: int = 0) -> RoomTypes:
         """Learn ``types`` centres, or one per distinct profile if there are fewer."""
-        statistics = (F.array(*(measure(F.expr(feature)) for feature in _FEATURES)) for measure in (F.avg, F.stddev_pop))
+        statistics = (F.array(*(measure(F.expr(name)) for name in _FEATURES)) for measure in (F.avg, F.stddev_pop))
         rooms, means, deviations = profiles.agg(F.count("*"), *statistics).first()
         if rooms == 0:
             origin = [0.0] * len(_FEATURES)
@@ -51,7 +51,8 @@ class RoomTypes:
         model = cls(means, [1 / deviation if deviation else 0.0 for deviation in deviations], [])
         # Most rooms share their profile with many others, so each profile is visited once, with a weight.
         points = materialize(profiles.groupBy(model._point().alias("point")).count())
-        k_means = KMeans(k=types, seed=seed, weightCol="count", maxIter=100, tol=0.005)
+        # The block solver fails when there are fewer distinct points than centres.
+        k_means = KMeans(k=types, seed=seed, weightCol="count", maxIter=100, tol=0.005, solver="row")
         fitted = k_means.fit(points.select(array_to_vector("point").alias("features"), "count"))
         model = replace(model, centres=[centre.tolist() for centre in fitted.clusterCenters()])
         return model._with_all_centres_used(profiles, types)
@@ -70,7 +71,8 @@ class RoomTypes:
         return self._measure(profiles).select(*profiles.columns, "nearest.cluster")
 
     def _point(self) -> Column:
-        return F.array(*((F.expr(name) - mean) * scale for name, mean, scale in zip(_FEATURES, self.means, self.scales)))
+        axes = zip(_FEATURES, self.means, self.scales)
+        return F.array(*((F.expr(name) - mean) * scale for name, mean, scale in axes))
 
     def _measure(self, profiles: DataFrame) -> DataFrame:
         def distance(centre: list[float]) -> Column:

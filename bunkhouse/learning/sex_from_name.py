@@ -60,7 +60,8 @@ class SexFromName:
 
         share = F.lit(0.5)
         for level in range(len(_clues())):
-            share = (at_level(level, "females") + self.smoothing * share) / (at_level(level, "students") + self.smoothing)
+            females, students = at_level(level, "females"), at_level(level, "students")
+            share = (females + self.smoothing * share) / (students + self.smoothing)
         shares = evidence.groupBy("given").agg(share.alias("p_female"))
         suggested = F.when(F.col("p_female") >= 0.5, "F").otherwise("M").alias("suggested")
         return lookup_join(named, shares, "given", spread_by=[key]).select(*records.columns, "p_female", suggested)

@@ -6,6 +6,8 @@ restarted at any point without losing or doubling a row.
 
 from __future__ import annotations
 
+import logging
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +23,12 @@ from bunkhouse.sources.json_files import FILE_ORDER, LINE_ORDER, read_files, sca
 from bunkhouse.storage import files
 from bunkhouse.storage.database import Database
 from bunkhouse.storage.results import save_table
-from bunkhouse.storage.scratch import materialize, materialized
+from bunkhouse.storage.scratch import materialized
 
 REFUSED_OUTCOMES = ("unreadable", "invalid", "unknown_room")
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -102,6 +106,7 @@ def load(database: Database, delivery: Delivery, ledger_path: str | None = None)
     """
     table = delivery.table
     if ledger_path and files.exists(database.spark, ledger_path):
+        _log.info("Completing the stopped load whose ledger is %s", ledger_path)
         ledger = Ledger.read(ledger_path, delivery)
         database.append(table, ledger.inserted.join(database.read(table), table.key, "left_anti"))
         return ledger
@@ -111,18 +116,19 @@ def load(database: Database, delivery: Delivery, ledger_path: str | None = None)
 
 def load_both(database: Database, rooms: Delivery, students: Delivery) -> tuple[Ledger, Ledger]:
     """Load the rooms and then the students, who are parsed and checked while the rooms load."""
-    room_ledger, checked = side_by_side(
-        database.spark, [lambda: load(database, rooms), lambda: materialize(students.checked())]
-    )
-    return room_ledger, _load_checked(database, students, checked)
+    with ExitStack() as scratch:
+        steps = [lambda: load(database, rooms), lambda: scratch.enter_context(materialized(students.checked()))]
+        room_ledger, checked = side_by_side(database.spark, steps)
+        return room_ledger, _load_checked(database, students, checked)
 
 
 def _load_checked(database: Database, delivery: Delivery, checked: DataFrame, ledger_path: str | None = None) -> Ledger:
     table = delivery.table
+    ledger_path = ledger_path or database.new_log_path(f"{table.name}_ledger")
     rows = _ledger_rows(_with_outcome(checked, delivery, database), table)
-    written = save_table(rows, ledger_path or database.new_log_path(f"{table.name}_ledger"), partition_by=["shelf"])
-    ledger = Ledger(written, delivery)
+    ledger = Ledger(save_table(rows, ledger_path, partition_by=["shelf"]), delivery)
     database.append(table, ledger.inserted)
+    _log.info("Loaded %s.%s; the ledger is %s", database.name, table.name, ledger_path)
     return ledger
 
 

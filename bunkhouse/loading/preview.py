@@ -1,17 +1,29 @@
-"""A dry run of the standard file load."""
+"""What the standard load would do, worked out without changing a table or keeping a ledger."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.loading.keys import first_new, with_parent_known
 from bunkhouse.operators.checks import check, valid_only
+from bunkhouse.operators.sizes import narrowed_to
 from bunkhouse.operators.stacking import stack
 from bunkhouse.plans.summary import is_mixed
-from bunkhouse.schema import ROOM, STUDENT
+from bunkhouse.schema import ROOM, STUDENT, Table
+from bunkhouse.sources.feeds import FEED_ORDER, feed_keys, valid_records
 from bunkhouse.sources.json_files import FILE_ORDER, scan_files
 from bunkhouse.storage.scratch import materialize
 
 
+def insertable_from_feed(
+    feed: DataFrame, table: Table, stored: DataFrame, parents: DataFrame | None = None
+) -> DataFrame:
+    """The typed records that loading the feed would add to the ``stored`` rows, given the rows they may refer to."""
+    records, keys = valid_records(feed, table), feed_keys(feed, table)
+    acceptable = with_parent_known(records, table, parents, FEED_ORDER, sample_from=keys).where("parent_known")
+    known = narrowed_to(stored.select(table.key), keys, [table.key])
+    return first_new(acceptable, known, table.key, FEED_ORDER).select(records.columns)
+
+
 def preview_load(rooms: DataFrame, students: DataFrame, room_files: DataFrame, student_files: DataFrame) -> DataFrame:
     """The rooms that loading the files would create or add students to, with figures before and after."""
     room_records = valid_only(check(scan_files(room_files, ROOM), ROOM))
@@ -19,7 +31,8 @@ def preview_load(rooms: DataFrame, students: DataFrame, room_files: DataFrame, s
 
     records = materialize(valid_only(check(scan_files(student_files, STUDENT), STUDENT)).drop("birthday", "name"))
     acceptable = with_parent_known(records, STUDENT, all_rooms, FILE_ORDER).where("parent_known")
-    all_students = _marked(students.select("room", "sex"), first_new(acceptable, students, "id", FILE_ORDER))
+    known = narrowed_to(students.select("id"), records, ["id"])
+    all_students = _marked(students.select("room", "sex"), first_new(acceptable, known, "id", FILE_ORDER))
 
     figures = all_students.groupBy(F.col("room").alias("id")).agg(
         F.count_if(~F.col("is_new")).alias("count_before"),

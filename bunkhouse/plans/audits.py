@@ -59,9 +59,9 @@ def field_profile(feed: DataFrame, table: Table) -> DataFrame:
     counts = feed.select("seq", *table.columns).distinct().unpivot([], table.columns, "field", "value")
     counts = counts.groupBy("field", "value").count()
     # An empty feed still has a row for each field.
-    every_field = feed.sparkSession.range(1).select(F.explode(F.lit(table.columns)).alias("field"), F.lit(0).alias("count"))
+    every_field = feed.sparkSession.range(1).select(F.explode(F.lit(table.columns)).alias("field"))
     return (
-        counts.unionByName(every_field, allowMissingColumns=True)
+        counts.unionByName(every_field.withColumn("count", F.lit(0)), allowMissingColumns=True)
         .groupBy("field")
         .agg(
             F.sum(count).alias("records"),
@@ -154,9 +154,10 @@ def audit_students(rooms: DataFrame, students: DataFrame, as_of: date) -> DataFr
 
 
 def _row_checks(table: Table) -> dict[str, Column]:
+    limited = [field for field in table.fields if field.max_length]
     return {
         "null_field": reduce(or_, map(F.isnull, table.columns)),
-        "too_long": reduce(or_, (F.length(field.name) > field.max_length for field in table.fields if field.max_length)),
+        "too_long": reduce(or_, (F.length(field.name) > field.max_length for field in limited)),
         "blank_name": is_blank(F.col("name")),
     }
 

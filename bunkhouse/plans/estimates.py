@@ -56,7 +56,8 @@ def frequent_values(rows: DataFrame, column: str, share: float = 0.005) -> DataF
     """
     values = rows.select(F.col(column).alias("raw_value")).dropna()
     candidates = values.freqItems(["raw_value"], share / 2).select(F.explode("raw_value_freqItems").alias("candidate"))
-    counts = values.join(F.broadcast(candidates), F.col("raw_value") == F.col("candidate"), "left").groupBy("candidate").count()
+    labelled = values.join(F.broadcast(candidates), F.col("raw_value") == F.col("candidate"), "left")
+    counts = labelled.groupBy("candidate").count()
     shares = counts.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy()))
     frequent = shares.where(F.isnotnull("candidate") & (F.col("share") >= share))
     return frequent.select(F.col("candidate").alias("raw_value"), F.col("count").alias("estimate"))

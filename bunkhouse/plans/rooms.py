@@ -62,7 +62,7 @@ def oldest_and_youngest(students: DataFrame) -> DataFrame:
     )
     return extremes.select(
         "room",
-        *(F.col(f"{who}.{field}").alias(f"{who}_{field}") for who in ("oldest", "youngest") for field in ("id", "name")),
+        *(F.col(f"{who}.{part}").alias(f"{who}_{part}") for who in ("oldest", "youngest") for part in ("id", "name")),
         F.datediff("youngest.birthday", "oldest.birthday").alias("gap_days"),
     )
 

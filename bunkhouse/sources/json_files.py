@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bunkhouse.functions.json_text import json_objects
 from bunkhouse.operators.sizes import spread_over_cores
 from bunkhouse.schema import Table
+from bunkhouse.storage import files
 
 # An archive is a Parquet table with one delivered file per row; a lower file_id arrived earlier.
 ARCHIVE_SCHEMA = "file_id BIGINT, received_at TIMESTAMP_NTZ, body STRING"
@@ -20,9 +21,14 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     ``path`` is an archive if it ends in ``.parquet``. Otherwise it is a JSON file, a folder or a
     glob, and each file's path serves as its id, so that files load in name order.
     """
-    if not path.rstrip("/").endswith(".parquet"):
-        return as_delivered_files(spark.read.format("binaryFile").load(path))
-    return spread_over_cores(spark.read.schema(ARCHIVE_SCHEMA).parquet(path), "file_id")
+    if path.rstrip("/").endswith(".parquet"):
+        return spread_over_cores(spark.read.schema(ARCHIVE_SCHEMA).parquet(path), "file_id")
+    delivered = as_delivered_files(spark.read.format("binaryFile").load(path))
+    # Spark passes over empty files, which would hide a transfer that broke off at its start.
+    if empty := files.empty_files(spark, path):
+        missing = spark.range(1).select(F.explode(F.lit(empty)).alias("file_id"))
+        return delivered.unionByName(missing, allowMissingColumns=True)
+    return delivered
 
 
 def as_delivered_files(binary_files: DataFrame) -> DataFrame:
@@ -34,13 +40,13 @@ def as_delivered_files(binary_files: DataFrame) -> DataFrame:
     )
 
 
-def scan_files(files: DataFrame, table: Table) -> DataFrame:
+def scan_files(delivered: DataFrame, table: Table) -> DataFrame:
     """One row per record: ``file_id``, ``record_no`` from 1, ``readable`` and the declared keys as text.
 
     A file without records, whether empty or unreadable, gives one row with a null ``record_no``, so
     that a single parse accounts for every file.
     """
-    parsed = files.select("file_id", json_objects(F.col("body"), table.text_schema).alias("records"))
+    parsed = delivered.select("file_id", json_objects(F.col("body"), table.text_schema).alias("records"))
     exploded = parsed.select("file_id", F.isnotnull("records").alias("readable"), F.posexplode_outer("records"))
     return exploded.select("file_id", (F.col("pos").cast("long") + 1).alias("record_no"), "readable", "col.*")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,7 +35,7 @@ class Database:
     def create(self) -> Database:
         """Create the database and its tables where absent. Stored rows stay."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION {self._literal(self.location)}")
-        known_at = self.spark.catalog.getDatabase(f"`{self.name}`").locationUri
+        known_at = unquote(self.spark.catalog.getDatabase(f"`{self.name}`").locationUri)
         if files.absolute(self.spark, known_at) != files.absolute(self.spark, self.location):
             raise ValueError(f"The database {self.name} already exists at {known_at}, not at {self.location}.")
         for table in TABLES:
@@ -92,7 +93,7 @@ class Database:
         return f"{self.location}/{table.name}/{_folder_name(*self._generation(table))}"
 
     def log_path(self, log: str) -> str:
-        """Where the named log lies, such as the refused records: a Parquet table partitioned by ``load``."""
+        """Where the named log lies, such as the refused records, with one Parquet folder per load."""
         return f"{self.location}/logs/{log}"
 
     def new_log_path(self, log: str) -> str:

@@ -4,6 +4,7 @@ Results are written to a staging folder and renamed into place, so a failed job
 results as they were. Nothing is ever deleted here except a folder that the same run created.
 """
 
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,10 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_HIDDEN_PREFIXES = ("_", ".")
+
+_log = logging.getLogger(__name__)
+
 
 def unique_name() -> str:
     """A name that no other run uses and that sorts by time."""
@@ -49,7 +54,16 @@ def entries(spark: SparkSession, folder: str) -> dict[str, int]:
     if not file_system.exists(hadoop_path):
         return {}
     sizes = {status.getPath().getName(): status.getLen() for status in file_system.listStatus(hadoop_path)}
-    return {name: sizes[name] for name in sorted(sizes) if not name.startswith(("_", "."))}
+    return {name: sizes[name] for name in sorted(sizes) if not name.startswith(_HIDDEN_PREFIXES)}
+
+
+def empty_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The files without a single byte among those that a file name, folder or glob stands for."""
+    file_system, hadoop_path = _locate(spark, pattern)
+    matches = file_system.globStatus(hadoop_path)
+    listed = (entry for match in matches for entry in file_system.listStatus(match.getPath()))
+    paths = (entry.getPath() for entry in listed if entry.getLen() == 0 and entry.isFile())
+    return [path.toString() for path in paths if not path.getName().startswith(_HIDDEN_PREFIXES)]
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -121,6 +135,7 @@ def publishing(spark: SparkSession, folder: str, also_replacing: str | None = No
                 move(spark, f"{folder}/{name}", f"{replaced}/{name}")
             if name in new:
                 move(spark, f"{staging}/{name}", f"{folder}/{name}")
+                _log.info("Published %s/%s", folder, name)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

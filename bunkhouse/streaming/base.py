@@ -1,6 +1,7 @@
 """What all streaming jobs share: how they watch for input, start and resume."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from bunkhouse.schema import Table
 from bunkhouse.sources.feeds import feed_schema
 from bunkhouse.sources.json_files import ARCHIVE_SCHEMA, as_delivered_files
 
+# Called with a batch's id and the students that it added; after a stop, perhaps again with the same ones.
+Follower = Callable[[int, DataFrame], None]
+
 _BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 

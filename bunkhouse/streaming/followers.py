@@ -1,7 +1,7 @@
-"""Reports that follow a streaming load of students.
+"""Reports that follow a stream of students: a ``StreamingLoad``, or ``Admissions`` if nothing is to be loaded.
 
-Create one before the load first starts, from the tables as they are then, and pass its
-``add_students`` to the load as a follower. Each batch updates only the rooms that it touches.
+Create one before the stream first starts, from the tables as they are then, and pass its
+``add_students`` to the stream as a follower. Each batch updates only the rooms that it touches.
 """
 
 from datetime import date

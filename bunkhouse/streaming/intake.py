@@ -4,6 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from bunkhouse.operators.checks import check
 from bunkhouse.schema import Table
@@ -11,12 +12,15 @@ from bunkhouse.sources.feeds import record_time
 from bunkhouse.storage.keyed_table import KeyedTable
 from bunkhouse.streaming.base import StreamingJob, no_rows
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class HourlyIntake(StreamingJob):
     """``records``, ``invalid_records`` and ``late_records`` per ``hour_start`` of the records' own time.
 
     There is deliberately no watermark: however late a record or its copy comes, it corrects its own
-    hour and counts once. The state therefore holds every ``seq``; run it on the RocksDB state store.
+    hour and counts once. The state therefore holds every ``seq``, and so is kept on disk.
     """
 
     output_mode = "update"
@@ -37,7 +41,19 @@ class HourlyIntake(StreamingJob):
         super().__init__(hours, folder)
         self._hours = KeyedTable(f"{folder}/hours", "hour_start", no_rows(feed.sparkSession, hours.schema))
 
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start the query on the RocksDB state store, unless the session names one of its own."""
+        settings = self.stream.sparkSession.conf
+        if settings.get(_STATE_STORE, None):
+            return super().start(**trigger)
+        settings.set(_STATE_STORE, _ROCKSDB)
+        try:
+            return super().start(**trigger)
+        finally:
+            settings.unset(_STATE_STORE)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the new counts of the hours that changed."""
         if self._hours.has_applied(batch_id):
             # Spark commits a batch's state only when all of its rows have been consumed.
             batch.write.format("noop").mode("append").save()

@@ -26,6 +26,7 @@ class RoomUpdates(StreamingJob):
         self._rooms = KeyedTable(f"{folder}/room", "id", rooms.withColumns(unversioned))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Set the invalid records aside and store the newest version of each room that the batch names."""
         checked = check(batch, ROOM)
         refused = checked.where("NOT valid").select("seq", "received_at", violations(ROOM), "raw").distinct()
         save_table(refused, f"{self.folder}/refused/batch={batch_id}")

@@ -8,6 +8,8 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 _ID, _TEXT, _TIME = pa.int64(), pa.string(), pa.timestamp("us")
 _FILES = [("file_id", _ID), ("received_at", _TIME), ("body", _TEXT)]
@@ -24,7 +26,19 @@ SCHEMAS = {
 LOWEST_ID, HIGHEST_ID = -(2**63), 2**63 - 1
 START = datetime(2024, 2, 25)
 
-_NAMES = [
+# A house whose reports are worked out by hand. Room 3 is empty.
+HOUSE_ROOMS = [(1, "Room #1"), (2, "Room #2"), (3, "Room #3"), (4, "Café <4> & co"), (5, "Room #5")]
+HOUSE_STUDENTS = [
+    (1, datetime(2000, 1, 31), "Month End", 1, "F"),
+    (2, datetime(2000, 2, 29), "Leap Day", 1, "M"),
+    (3, datetime(2001, 3, 10), "Birthday Today", 2, "M"),
+    (4, datetime(2001, 3, 10, 0, 0, 1), "One Second Short", 2, "M"),
+    (5, datetime(2001, 2, 20), "Short February", 4, "F"),
+    (6, datetime(2025, 6, 15), "Not Born Yet", 5, "F"),
+    (7, datetime(2004, 3, 11), "Birthday Tomorrow", 5, "f"),
+]
+
+ODD_NAMES = [
     *("", " ", "None", "null", " padded ", "tab\tand\nbreak", "carriage\rreturn", "a & <b> ]]> </Row></row>"),
     *('say "hi" \\ /', "bell\x07 unit\x1f \x0b", "\\u001F", '"id":5', "\x01", "é", "🏠" * 255, "x" * 255, "￿"),
     *("Ana Lind", "ANA  LIND ", "Anna Lind", "Anja Lind", "Anja Lin", "Annja Linds", "Жана Лин", "жанна лин", "a", "b"),
@@ -35,14 +49,18 @@ _BIRTHDAYS = [
     *(datetime(2000, 1, 31), datetime(2000, 2, 29), datetime(2001, 3, 10), datetime(2001, 3, 10, 0, 0, 1)),
     *(datetime(2003, 1, 1), datetime(2003, 12, 31, 23, 59, 59, 999999), datetime(2004, 1, 1), datetime(2004, 3, 11)),
     *(datetime(2024, 3, 10), datetime(2024, 3, 10, 2, 30), datetime(2025, 6, 15, 0, 0, 0, 500000)),
-    *(datetime(1900, 1, 1), datetime(1582, 10, 10), datetime(1, 1, 1), datetime(9999, 12, 31), datetime(2003, 4, 6, 2, 30)),
+    *(datetime(1900, 1, 1), datetime(1582, 10, 10), datetime(1, 1, 1), datetime(9999, 12, 31)),
+    datetime(2003, 4, 6, 2, 30),
 ]
-_BAD_INTEGERS = [None, "", " ", "7.0", "1e3", "x", "\t7", "7\n", "+", "- 7", "٧", str(HIGHEST_ID + 1), str(LOWEST_ID - 1)]
-_BAD_BIRTHDAYS = [
+BAD_INTEGERS = [
+    *(None, "", " ", "7.0", "1e3", "x", "\t7", "7\n", "+", "- 7", "٧"),
+    *(str(HIGHEST_ID + 1), str(LOWEST_ID - 1)),
+]
+BAD_BIRTHDAYS = [
     *(None, "", "2001", "2001-2-3", "2001-02-30", "0000-01-01", "03/02/2001", "2001-02-03T24:00:00", "2001-02-03\n"),
     *("2001-02-03T10:00", "2001-02-03T10:00:60", "2001-02-03T10:00:00Z", "2001-02-03T10:00:00.1234567", "epoch"),
 ]
-_UNREADABLE_BODIES = [
+UNREADABLE_BODIES = [
     *(None, None, "", "", " ", "null", "7", '{"id": 1}', '[{"id": 1},]', '[{"id": 1}, null]', '[{"id": 1}, 2]'),
     *('[{"id": 1}', '[{"id": 1}] x', '[{"id": 1}],[]', '[{"id": 1}]]', "[{'id': 1}]", '[{"id": NaN}]', "[[]]"),
     *('[{"id": 01}]', '[{"name": "\\q"}]', '[{"name": "raw\ttab"}]', "<html>Timed out</html>", '[{"id": 1,}]'),
@@ -57,11 +75,15 @@ _ODD_BODIES = [
 ]
 
 
+def as_frame(spark: SparkSession, name: str, rows: Sequence[tuple]) -> DataFrame:
+    """``rows`` as a DataFrame with the columns of the named table."""
+    return spark.createDataFrame(_as_arrow(name, rows), from_arrow_schema(SCHEMAS[name], prefer_timestamp_ntz=True))
+
+
 def write_table(path: Path, name: str, rows: Sequence[tuple]) -> None:
     """Write ``rows`` as one Parquet file with the columns of the named table."""
-    schema = SCHEMAS[name]
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    pq.write_table(_as_arrow(name, rows), path)
 
 
 def write_snapshot(folder: Path, **tables: Sequence[tuple]) -> str:
@@ -73,7 +95,8 @@ def write_snapshot(folder: Path, **tables: Sequence[tuple]) -> str:
 
 def student_record(student_id: object, room: object, **fields: object) -> dict[str, object]:
     """An incoming student record that is valid unless the arguments spoil it."""
-    return {"id": student_id, "birthday": "2001-02-03", "name": f"Student {student_id}", "room": room, "sex": "F"} | fields
+    record = {"id": student_id, "birthday": "2001-02-03", "name": f"Student {student_id}", "room": room, "sex": "F"}
+    return record | fields
 
 
 def as_files(*contents: Sequence[dict] | str | None) -> list[tuple]:
@@ -103,20 +126,20 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         return rng.choice(bad) if rng.random() < 0.035 else value
 
     def integer(value: int) -> str | None:
-        return spoiled(rng.choice([f"{value}", f"{value}", f" {value} ", f"{value:+}", f"{value:025}"]), _BAD_INTEGERS)
+        return spoiled(rng.choice([f"{value}", f"{value}", f" {value} ", f"{value:+}", f"{value:025}"]), BAD_INTEGERS)
 
     def name() -> str | None:
-        return spoiled(rng.choice([*_NAMES, "y" * 250 + " " * 20]), [None, "z" * 256, "z" * 255 + "\t"])
+        return spoiled(rng.choice([*ODD_NAMES, "y" * 250 + " " * 20]), [None, "z" * 256, "z" * 255 + "\t"])
 
     def room_record() -> dict:
         return {"id": integer(skewed(30, any_room[:-6])), "name": name()}
 
     def incoming_student() -> dict:
         born = rng.choice(_BIRTHDAYS)
-        spelling = rng.choice([born.isoformat(), f" {born} ", born.date().isoformat(), born.isoformat("T", "milliseconds")])
+        spelling = rng.choice([born.isoformat(), f" {born} ", f"{born.date()}", born.isoformat("T", "milliseconds")])
         return {
             "id": integer(skewed(rng.choice([4, 130]), [LOWEST_ID, *range(100, 190)])),
-            "birthday": spoiled(spelling, _BAD_BIRTHDAYS),
+            "birthday": spoiled(spelling, BAD_BIRTHDAYS),
             "name": name(),
             "room": integer(skewed(1, any_room)),
             "sex": spoiled(rng.choice([*_SEXES, "", "F  "]), [None, "female", " F"]),
@@ -126,25 +149,30 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         rows = []
         for seq in range(-3, 3 * size, 3):
             hours = rng.randrange(0, 15 * 24, 12) + rng.choice([0, 0, 2.5])
-            rows.append(as_feed_row(seq, make(), hours, rng.choice([None, hours, hours - 24, hours - 24.5, 48, hours + 5])))
+            sent_hours = [None, hours, hours - 24, hours - 24.5, 48, hours + 5]
+            rows.append(as_feed_row(seq, make(), hours, rng.choice(sent_hours)))
         rows += rng.choices(rows, k=size // 10)
         return rng.sample(rows, len(rows))
 
     def delivered(make, count: int) -> list[tuple]:
         contents = [[make() for _ in range(rng.choice([1, 2, 3, 6, 25]))] for _ in range(count)]
-        contents += [*rng.choices(contents, k=4), *_UNREADABLE_BODIES, *_ODD_BODIES]
+        contents += [*rng.choices(contents, k=4), *UNREADABLE_BODIES, *_ODD_BODIES]
         return as_files(*rng.sample(contents, len(contents)))
 
     def stored_student(student_id: int) -> tuple:
         room = skewed(1, [*stored_rooms[:-8], HIGHEST_ID, 30, 99])
         sex = rng.choice(_SEXES) if room % 2 else "F"
-        return (student_id, rng.choice(_BIRTHDAYS[: rng.choice([2, None])]), rng.choice(_NAMES), room, sex)
+        return (student_id, rng.choice(_BIRTHDAYS[: rng.choice([2, None])]), rng.choice(ODD_NAMES), room, sex)
 
     return {
-        "room": list(zip(stored_rooms, _NAMES)),
+        "room": list(zip(stored_rooms, ODD_NAMES)),
         "student": [stored_student(student_id) for student_id in stored_ids],
         "room_files": delivered(room_record, 12),
         "student_files": delivered(incoming_student, 60),
         "room_feed": feed(room_record, 70),
         "student_feed": feed(incoming_student, 400),
     }
+
+
+def _as_arrow(name: str, rows: Sequence[tuple]) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(SCHEMAS[name].names, row)) for row in rows], SCHEMAS[name])
