@@ -4,35 +4,41 @@ import inspect
 import json
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 from bunkhouse.jobs.catalog import JOBS
 from bunkhouse.jobs.main_job import load_and_report
-from bunkhouse.schema import STUDENT, TABLES
+from bunkhouse.schema import STUDENT
 from bunkhouse.storage.database import Database
 from bunkhouse.storage.documents import WRITERS
 from bunkhouse.storage.layouts import Arrangement
 from bunkhouse.storage.results import save_table
-from bunkhouse.streaming.base import StreamingJob
-from bunkhouse.streaming.services import file_loader, live_reports
+from bunkhouse.streaming.services import STREAMS
 
-_TABLES = {table.name: table for table in TABLES}
 _ARRANGEMENTS = {arrangement.name.lower(): arrangement for arrangement in Arrangement if arrangement.value}
-# The parameters of ready-made jobs that the command line offers, and how each is read.
-_JOB_OPTIONS = {
-    "as_of": date.fromisoformat,
-    "born_before": date.fromisoformat,
-    "born_from": date.fromisoformat,
-    "buckets": int,
-    "database_name": str,
-    "fraction": float,
-    "months": int,
-    "output_format": str,
-    "seed": int,
-    "sql_file": str,
+# The parameters of jobs and streams that become positional arguments, and those that become options.
+_INPUTS = {
+    "data_dir": "the snapshot folder",
+    "inbox": "the folder that input arrives in",
+    "room_inbox": "the folder that the room feed arrives in",
+    "student_inbox": "the folder that the student feed arrives in",
+}
+_OPTIONS = {
+    "as_of": (date.fromisoformat, "the report date"),
+    "born_before": (date.fromisoformat, "the day after the last birthday to look up"),
+    "born_from": (date.fromisoformat, "the first birthday to look up"),
+    "buckets": (int, "the number of buckets"),
+    "database_name": (str, "the database's name in the catalog"),
+    "fraction": (float, "the share of rooms to draw"),
+    "months": (int, "the number of report dates"),
+    "output_format": (str, ", ".join(WRITERS)),
+    "seed": (int, "decides which rooms are drawn"),
+    "sql_file": (str, "the statements to run"),
+    "top": (int, "the number of rooms to list"),
 }
 
 
@@ -63,32 +69,26 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     _database(spark, options).create().compact(STUDENT, _ARRANGEMENTS[options.arrangement])
 
 
-def _watch_files(spark: SparkSession, options: Namespace) -> None:
-    database = _database(spark, options).create()
-    _stream(file_loader(database, _TABLES[options.table], options.inbox, options.out_dir), options)
-
-
-def _watch_feed(spark: SparkSession, options: Namespace) -> None:
-    database = _database(spark, options).create()
-    _stream(live_reports(database, options.inbox, options.out_dir, options.as_of).load, options)
+def _watch(spark: SparkSession, options: Namespace) -> None:
+    stream = options.function(_database(spark, options).create(), **_arguments(options))
+    if options.every:
+        stream.start(processingTime=options.every).awaitTermination()
+    else:
+        stream.catch_up()
 
 
 def _job(spark: SparkSession, options: Namespace) -> None:
-    job = JOBS[options.job]
-    accepted = inspect.signature(job).parameters
-    given = {name: value for name, value in vars(options).items() if name in accepted and value is not None}
-    save_table(job(spark, **given), f"{options.out_dir}/{options.job}").show(truncate=40)
+    result = options.function(spark, **_arguments(options))
+    save_table(result, f"{options.out_dir}/{options.function.__name__}").show(truncate=40)
 
 
 def _database(spark: SparkSession, options: Namespace) -> Database:
     return Database(spark, options.database, options.location)
 
 
-def _stream(job: StreamingJob, options: Namespace) -> None:
-    if options.every:
-        job.start(processingTime=options.every).awaitTermination()
-    else:
-        job.catch_up()
+def _arguments(options: Namespace) -> dict[str, Any]:
+    passed_on = {"out_dir", *_INPUTS, *_OPTIONS} & inspect.signature(options.function).parameters.keys()
+    return {name: value for name, value in vars(options).items() if name in passed_on and value is not None}
 
 
 def _parser() -> ArgumentParser:
@@ -98,7 +98,6 @@ def _parser() -> ArgumentParser:
     writing = ArgumentParser(add_help=False)
     writing.add_argument("--out-dir", required=True, help="the folder for results")
     watching = ArgumentParser(add_help=False, parents=[stored, writing])
-    watching.add_argument("inbox", help="the folder that input arrives in")
     watching.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '1 minute'")
 
     parser = ArgumentParser(prog="bunkhouse", description="Load, check, report on and export rooms and students.")
@@ -116,24 +115,28 @@ def _parser() -> ArgumentParser:
     compact.add_argument("--arrangement", choices=_ARRANGEMENTS, default="for_lookups")
     compact.set_defaults(action=_compact)
 
-    watch_files = commands.add_parser("watch-files", parents=[watching], help="load the JSON files that have arrived")
-    watch_files.add_argument("--table", choices=_TABLES, default=STUDENT.name)
-    watch_files.set_defaults(action=_watch_files)
-
-    watch_feed = commands.add_parser("watch-feed", parents=[watching], help="load the student feed, with live reports")
-    watch_feed.add_argument("--as-of", type=date.fromisoformat, required=True, help="the date of the age reports")
-    watch_feed.set_defaults(action=_watch_feed)
+    watch = commands.add_parser("watch", help="process what has arrived in a folder since the last time")
+    _offer(STREAMS, watch, shared=watching)
+    watch.set_defaults(action=_watch)
 
-    _add_jobs(commands.add_parser("job", help="run a ready-made job on a snapshot"), writing)
+    job = commands.add_parser("job", help="run a ready-made job on a snapshot and store its result")
+    _offer(JOBS.values(), job, shared=writing)
+    job.set_defaults(action=_job)
     return parser
 
 
-def _add_jobs(parser: ArgumentParser, writing: ArgumentParser) -> None:
-    parser.set_defaults(action=_job)
-    names = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
-        purpose = inspect.getdoc(job)
-        command = names.add_parser(name, parents=[writing], help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("data_dir", help="the snapshot folder")
-        for option in sorted(_JOB_OPTIONS.keys() & inspect.signature(job).parameters):
-            command.add_argument(f"--{option.replace('_', '-')}", type=_JOB_OPTIONS[option])
+def _offer(functions: Iterable[Callable[..., Any]], parser: ArgumentParser, shared: ArgumentParser) -> None:
+    """Add a subcommand for each function, with its docstring as the help and its parameters as the arguments."""
+    names = parser.add_subparsers(metavar="NAME", required=True)
+    for function in functions:
+        purpose = inspect.getdoc(function)
+        command = names.add_parser(function.__name__, parents=[shared], help=purpose.split("\n")[0])
+        command.description = purpose
+        command.set_defaults(function=function)
+        for name, parameter in inspect.signature(function).parameters.items():
+            if name in _INPUTS:
+                command.add_argument(name, help=_INPUTS[name])
+            elif name in _OPTIONS:
+                convert, meaning = _OPTIONS[name]
+                required = parameter.default is parameter.empty
+                command.add_argument(f"--{name.replace('_', '-')}", type=convert, help=meaning, required=required)

@@ -71,6 +71,10 @@ class _Age(NamedTuple):
     def ticks(self) -> str:
         return f"({TICKS_PER_MONTH}L * {self.months} + {TICKS_PER_DAY} * {self.days})"
 
+    def parts(self) -> list[Column]:
+        fields = {"years": self.years, "months": f"{self.months} % 12", "days": self.days}
+        return [F.expr(sql).alias(name) for name, sql in fields.items()]
+
 
 def today(spark: SparkSession) -> date:
     """The current date in the session's time zone. Read it once per run and pass it on."""
@@ -89,9 +93,12 @@ def age_years(birthday: str | Moment, as_of: date) -> Column:
 
 def age_parts(birthday: str | Moment, as_of: date) -> list[Column]:
     """The columns ``years``, ``months`` (0 to 11) and ``days`` (0 to 30) of an age."""
-    age = _age(birthday, as_of)
-    parts = {"years": age.years, "months": f"{age.months} % 12", "days": age.days}
-    return [F.expr(part).alias(name) for name, part in parts.items()]
+    return _age(birthday, as_of).parts()
+
+
+def age_between(birthday: str, moment: str) -> list[Column]:
+    """The same three columns for an age at a moment that each row holds itself."""
+    return _age_at(Moment.of(birthday), Moment.of(moment)).parts()
 
 
 def age_ticks(birthday: str | Moment, as_of: date) -> Column:
@@ -120,7 +127,7 @@ def register_age_functions(spark: SparkSession, as_of: date) -> None:
     report_moment = Moment.start_of(as_of).timestamp
     # A null birthday must give a null age, so a date before year 1 stands for "not given".
     omitted = "TIMESTAMP_NTZ'0000-01-01 00:00:00'"
-    months, days = _age_between(
+    months, days = _age_at(
         Moment.of(f"if(born = {omitted}, moment, born)"), Moment.of(f"if(born = {omitted}, {report_moment}, moment)")
     )
     for definition in (
@@ -133,10 +140,10 @@ def register_age_functions(spark: SparkSession, as_of: date) -> None:
 
 
 def _age(birthday: str | Moment, as_of: date) -> _Age:
-    return _age_between(Moment.of(birthday) if isinstance(birthday, str) else birthday, Moment.start_of(as_of))
+    return _age_at(Moment.of(birthday) if isinstance(birthday, str) else birthday, Moment.start_of(as_of))
 
 
-def _age_between(born: Moment, moment: Moment) -> _Age:
+def _age_at(born: Moment, moment: Moment) -> _Age:
     def by_direction(backwards: str, forwards: str) -> str:
         return f"if({born.timestamp} > {moment.timestamp}, {backwards}, {forwards})"
 

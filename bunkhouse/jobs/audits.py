@@ -71,6 +71,11 @@ def feed_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_both_kinds(audits.violations_in_feed, Snapshot(spark, data_dir).feed)
 
 
+def feed_misfit_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts in both feeds that loads refuse for their length, and those that they silently cut or pad."""
+    return _for_both_kinds(audits.misfit_texts, Snapshot(spark, data_dir).feed)
+
+
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of each raw field of both feeds, to read before loading them."""
     return _for_both_kinds(audits.field_profile, Snapshot(spark, data_dir).feed)

@@ -11,6 +11,7 @@ _FIELD_RULES = (
     ("student", "room", "type"),
     ("student", "sex", "length"),
 )
+_TEXT_LENGTHS = (("room", "name", 0, 255), ("student", "name", 0, 255), ("student", "sex", 1, 1))
 
 SCAN_STUDENT_FILES = f"WITH {FILE_TABLES} SELECT * FROM student_texts"
 
@@ -46,6 +47,15 @@ ROOMLESS_STUDENT_RECORDS = f"""
     WITH {FEED_TABLES}
     SELECT seq, id, birthday, name, room, sex FROM valid_student WHERE room NOT IN (SELECT id FROM room)"""
 
+FEED_MISFIT_TEXTS = " UNION ".join(
+    f"""
+    SELECT '{kind}' AS kind, seq, '{field}' AS field, length({field})::INT AS length,
+           CASE WHEN length(rtrim({field}, ' ')) > {longest} THEN 'refused'
+                WHEN length({field}) > {longest} THEN 'cut' ELSE 'padded' END AS action
+    FROM {kind}_feed WHERE length({field}) NOT BETWEEN {shortest} AND {longest}"""
+    for kind, field, shortest, longest in _TEXT_LENGTHS
+)
+
 FEED_FIELD_PROFILE = " UNION ALL ".join(
     f"""(
     WITH raw AS (SELECT DISTINCT seq, {field} AS v FROM {kind}_feed),

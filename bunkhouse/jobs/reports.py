@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkhouse.functions.ages import age_fractional, age_parts, today
+from bunkhouse.functions.ages import age_between, age_fractional, age_parts, today
 from bunkhouse.jobs.common import output_folder, with_doubles
 from bunkhouse.plans import reports
 from bunkhouse.plans.consistency import with_credible_birthday
 from bunkhouse.plans.summary import SUMMARY_COLUMNS, count_rooms, summarize_rooms
+from bunkhouse.schema import STUDENT
+from bunkhouse.sources.feeds import valid_records
 from bunkhouse.sources.snapshot import SNAPSHOT_DATE, Snapshot
 from bunkhouse.storage.results import save_partitions
 from bunkhouse.storage.scratch import materialize
@@ -21,14 +23,18 @@ def room_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.occupancy(count_rooms(snapshot.rooms, snapshot.students))
 
 
-def youngest_rooms(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+def youngest_rooms(
+    spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE, top: int = reports.TOP_ROOMS
+) -> DataFrame:
     """Report 2: the five rooms with the lowest mean of whole-year ages."""
-    return with_doubles(reports.youngest(_summary(spark, data_dir, as_of)))
+    return with_doubles(reports.youngest(_summary(spark, data_dir, as_of), top))
 
 
-def widest_age_gap_rooms(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+def widest_age_gap_rooms(
+    spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE, top: int = reports.TOP_ROOMS
+) -> DataFrame:
     """Report 3: the five rooms with the largest spread of fractional ages."""
-    return with_doubles(reports.widest_age_gap(_summary(spark, data_dir, as_of)))
+    return with_doubles(reports.widest_age_gap(_summary(spark, data_dir, as_of), top))
 
 
 def mixed_sex_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +76,12 @@ def student_ages_today(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ages_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each valid student feed record, the student's calendar age at the moment it arrived."""
+    records = valid_records(Snapshot(spark, data_dir).feed(STUDENT), STUDENT)
+    return records.select("seq", "id", *age_between("birthday", "received_at"))
+
+
 def monthly_report_backfill(
     spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE, months: int = 12, out_dir: str | None = None
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the report jobs return, in DuckDB SQL."""
 
 from bunkhouse.jobs.audits_sql import BIRTHDAY_SPIKES
-from bunkhouse.jobs.common_sql import REPORT_MOMENT, aged, reports, roster, summary
+from bunkhouse.jobs.common_sql import FEED_TABLES, REPORT_MOMENT, aged, reports, roster, summary
 
 ROOM_OCCUPANCY = """
     SELECT r.id, r.name, (SELECT count(*) FROM student s WHERE s.room = r.id) AS count FROM room r ORDER BY r.id"""
@@ -35,6 +35,8 @@ STUDENT_AGES_TODAY = f"""
     SELECT id, birthday, current_date AS report_date, years, months, days
     FROM {aged("student", "current_date::TIMESTAMP")}"""
 
+AGES_ON_ARRIVAL = f"WITH {FEED_TABLES} SELECT seq, id, years, months, days FROM {aged('valid_student', 'received_at')}"
+
 _MONTH_STARTS = [f"{2023 + month // 12}-{month % 12 + 1:02d}-01" for month in range(3, 15)]
 
 MONTHLY_REPORT_BACKFILL = " UNION ALL ".join(

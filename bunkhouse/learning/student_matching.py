@@ -17,7 +17,7 @@ from bunkhouse.functions.names import normalized_name
 from bunkhouse.learning.parameters import load_parameters, save_model
 from bunkhouse.operators.near_texts import with_outlines
 from bunkhouse.operators.picking import first_per_key
-from bunkhouse.operators.sizes import narrowed_to, spread_over_cores
+from bunkhouse.operators.sizes import narrowed_to
 from bunkhouse.operators.skew import lookup_join
 from bunkhouse.storage.scratch import materialize
 
@@ -44,8 +44,7 @@ def find_candidates(students: DataFrame, records: DataFrame) -> DataFrame:
     """
     record_blocks = _blocks(records, "seq")
     wanted = materialize(record_blocks.select("block").distinct())
-    student_blocks = _blocks(spread_over_cores(students, "id"), "id")
-    members = lookup_join(student_blocks, wanted, "block", "left_semi", spread_by=["id"])
+    members = lookup_join(_blocks(students, "id"), wanted, "block", "left_semi", spread_by=["id"])
     blocks = members.groupBy("block").agg(F.min("id").alias("student_id"), F.count("*").alias("lookalikes"))
     pairs = materialize(
         lookup_join(record_blocks, blocks, "block", spread_by=["seq"])
@@ -83,7 +82,7 @@ class StudentMatcher:
         )
         # There are at most a few thousand distinct cases, so one partition is the fastest.
         training = materialize(cases.union(prior).repartition(1)).withColumn("features", array_to_vector("features"))
-        fitted = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5, family="binomial").fit(training)
+        fitted = LogisticRegression(weightCol="count", regParam=1e-4, maxIter=40, family="binomial").fit(training)
         return cls(fitted.intercept, fitted.coefficients.toArray().tolist())
 
     @classmethod

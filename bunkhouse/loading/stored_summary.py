@@ -12,22 +12,26 @@ class StoredSummary:
     """Exact per-room totals, rounded only when read, so that rounding errors never add up.
 
     ``rooms`` and ``students`` are read only if ``folder`` holds no summary for ``as_of`` yet. Ages
-    belong to one report date, so each date has a summary of its own.
+    belong to one report date, so each date has a summary of its own. Batch ids must rise, and a
+    repeated batch counts once.
     """
 
     def __init__(self, folder: str, rooms: DataFrame, students: DataFrame, as_of: date) -> None:
         self._as_of = as_of
         # Students whose room is unknown are kept in a row without a name, in case that room arrives.
         initial = rooms.join(room_figures(students, as_of), "id", "full")
-        self._table = KeyedTable(f"{folder}/{as_of.isoformat()}", "id", initial)
+        self._table = KeyedTable.create(f"{folder}/{as_of.isoformat()}", "id", initial)
 
     def add_rooms(self, batch_id: int, new_rooms: DataFrame) -> None:
-        """Enter newly inserted rooms. Batch ids must rise; a repeated batch counts once."""
+        """Enter newly inserted rooms."""
         self._merge(batch_id, new_rooms.select("id", "name"))
 
-    def add_students(self, batch_id: int, new_students: DataFrame) -> None:
-        """Add newly inserted students to their rooms. Batch ids must rise; a repeated batch counts once."""
-        self._merge(batch_id, room_figures(new_students, self._as_of))
+    def add_students(self, batch_id: int, new_students: DataFrame, rooms: DataFrame | None = None) -> None:
+        """Add newly inserted students to their rooms. Pass all ``rooms`` if some may not have been entered."""
+        additions = room_figures(new_students, self._as_of)
+        if rooms is not None:
+            additions = additions.unionByName(rooms.join(self.read(), "id", "left_anti"), allowMissingColumns=True)
+        self._merge(batch_id, additions)
 
     def read(self) -> DataFrame:
         """The summary, equal to one computed afresh from the tables."""

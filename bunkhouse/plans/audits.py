@@ -14,7 +14,7 @@ from bunkhouse.functions.json_text import json_members, json_objects
 from bunkhouse.operators.checks import check, violations
 from bunkhouse.operators.sizes import narrowed_to
 from bunkhouse.operators.skew import lookup_join
-from bunkhouse.schema import ROOM, SPARK_TYPES, STUDENT, Table
+from bunkhouse.schema import ROOM, SPARK_TYPES, STUDENT, Field, Table
 from bunkhouse.sources.feeds import FEED_ORDER, valid_deliveries, valid_records
 from bunkhouse.sources.json_files import FILE_ORDER, scan_files
 from bunkhouse.storage.scratch import materialize
@@ -31,6 +31,22 @@ def violations_in_files(delivered: DataFrame, table: Table) -> DataFrame:
     return invalid.select(*FILE_ORDER, F.inline(violations(table)))
 
 
+def misfit_texts(feed: DataFrame, table: Table) -> DataFrame:
+    """``seq``, ``field`` and ``length`` of texts that do not fit their column, and the ``action`` that loads take."""
+
+    def finding(field: Field) -> Column:
+        text, kept = F.col(field.name), typed(field, F.col(field.name))
+        action = (
+            F.when(text.isNotNull() & kept.isNull(), "refused")
+            .when(F.length(kept) < F.length(text), "cut")
+            .when(F.length(kept) > F.length(text), "padded")
+        )
+        return F.struct(F.lit(field.name).alias("field"), F.length(text).alias("length"), action.alias("action"))
+
+    findings = F.array(*(finding(field) for field in table.fields if field.max_length))
+    return feed.select("seq", F.inline(findings)).where(F.isnotnull("action")).distinct()
+
+
 def missing_rooms(rooms: DataFrame, students: DataFrame, room_feed: DataFrame, student_feed: DataFrame) -> DataFrame:
     """The rooms that valid student records name but that are neither stored nor in the room feed."""
     records = materialize(valid_records(student_feed, STUDENT).select("seq", "received_at", "id", "room"))

@@ -1,8 +1,10 @@
 """A stored result that numbered batches keep current, each exactly once."""
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from bunkhouse.operators.picking import last_per_key
@@ -12,59 +14,67 @@ from bunkhouse.storage.results import save_table
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per ``key``, starting from the ``initial`` rows unless ``folder`` already holds the table.
+    """Parquet folders that together hold one row per ``key``.
 
-    A batch writes only the rows that it changes, to ``changes/version=N``. After ``fold_every``
-    batches the whole table is written to ``whole/version=N``, so a read never merges more than that
-    many sets of changes. Anything older than the newest whole version is no longer read.
+    A batch writes only the rows that it changes, to ``changes/batch=N``. After ``fold_every``
+    batches the whole table is written to ``whole/batch=N``, so a read never merges more than that
+    many sets of changes. Anything older than the newest whole table is no longer read.
     """
 
+    spark: SparkSession
     folder: str
     key: str
-    initial: DataFrame
+    schema: T.StructType
     fold_every: int = 32
 
-    def __post_init__(self) -> None:
-        if not self._versions("whole"):
-            save_table(self.initial, f"{self.folder}/whole/version=-1")
+    @classmethod
+    def create(cls, folder: str, key: str, initial: DataFrame) -> KeyedTable:
+        """The table in ``folder``, which starts with the ``initial`` rows unless it is already there."""
+        if not files.batch_ids(initial.sparkSession, f"{folder}/whole"):
+            save_table(initial, f"{folder}/whole/batch=-1")
+        return cls(initial.sparkSession, folder, key, initial.schema)
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, key: str) -> KeyedTable:
+        """The table in ``folder``, for an application that reads what another keeps current."""
+        return cls(spark, folder, key, spark.read.parquet(f"{folder}/whole").drop("batch").schema)
 
     def has_applied(self, batch_id: int) -> bool:
         """Whether this batch is in the table. Batches come in rising order, so all earlier ones count too."""
-        return batch_id <= max(self._versions("whole") + self._versions("changes"))
+        return batch_id <= max(self._batch_ids("whole") + self._batch_ids("changes"))
 
     def apply(self, batch_id: int, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key once. Applying a batch again does nothing."""
         if self.has_applied(batch_id):
             return
-        save_table(rows.select(self.initial.columns), f"{self.folder}/changes/version={batch_id}")
-        if batch_id - max(self._versions("whole")) >= self.fold_every:
-            save_table(self.read(), f"{self.folder}/whole/version={batch_id}")
+        save_table(rows.select(self.schema.names), f"{self.folder}/changes/batch={batch_id}")
+        if batch_id - max(self._batch_ids("whole")) >= self.fold_every:
+            save_table(self.read(), f"{self.folder}/whole/batch={batch_id}")
 
     def read(self) -> DataFrame:
-        """The current rows. Only the changes are grouped; the whole version is just filtered by them."""
-        base = max(self._versions("whole"))
-        whole = self._read("whole", [base]).drop("version")
-        later = [version for version in self._versions("changes") if version > base]
+        """The current rows. Only the changes are grouped; the whole table is just filtered by them."""
+        base = max(self._batch_ids("whole"))
+        whole = self._read("whole", [base]).drop("batch")
+        later = [batch_id for batch_id in self._batch_ids("changes") if batch_id > base]
         if not later:
             return whole
         changes = self._read("changes", later)
-        latest = changes if len(later) == 1 else last_per_key(changes, [self.key], ["version"])
-        return whole.join(changes, self.key, "left_anti").unionByName(latest.drop("version")).select(whole.columns)
+        latest = changes if len(later) == 1 else last_per_key(changes, [self.key], ["batch"])
+        return whole.join(changes, self.key, "left_anti").unionByName(latest.drop("batch")).select(whole.columns)
 
     def changed_by(self, batch_id: int) -> DataFrame:
         """The rows that an applied batch wrote."""
-        return self._read("changes", [batch_id]).drop("version")
+        return self._read("changes", [batch_id]).drop("batch")
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key is in the single column of ``keys``, where keys may repeat."""
         return self.read().join(keys.toDF(self.key).distinct(), self.key, "left_semi")
 
-    def _versions(self, kind: str) -> list[int]:
-        names = files.entries(self.initial.sparkSession, f"{self.folder}/{kind}")
-        return [int(name.removeprefix("version=")) for name in names]
+    def _batch_ids(self, kind: str) -> list[int]:
+        return files.batch_ids(self.spark, f"{self.folder}/{kind}")
 
-    def _read(self, kind: str, versions: list[int]) -> DataFrame:
+    def _read(self, kind: str, batch_ids: list[int]) -> DataFrame:
         root = f"{self.folder}/{kind}"
-        schema = T.StructType([*self.initial.schema, T.StructField("version", T.LongType())])
-        reader = self.initial.sparkSession.read.schema(schema).option("basePath", root)
-        return reader.parquet(*(f"{root}/version={version}" for version in versions))
+        schema = T.StructType([*self.schema, T.StructField("batch", T.LongType())])
+        reader = self.spark.read.schema(schema).option("basePath", root)
+        return reader.parquet(*(f"{root}/batch={batch_id}" for batch_id in batch_ids))

@@ -50,5 +50,6 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    # Without dictionaries the write is faster, and the size that decides on a broadcast is closer to the truth.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

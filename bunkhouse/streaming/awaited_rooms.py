@@ -42,8 +42,8 @@ class AwaitedRooms(StreamingJob):
         super().__init__(both, folder)
         self._stored_rooms = rooms.select(F.col("id").alias("room"))
         self._patience = patience
-        self._arrivals = KeyedTable(f"{folder}/arrivals", "room", no_rows(rooms.sparkSession, _ARRIVAL_SCHEMA))
-        self._verdicts = KeyedTable(f"{folder}/verdicts", "seq", no_rows(rooms.sparkSession, _VERDICT_SCHEMA))
+        self._arrivals = KeyedTable.create(f"{folder}/arrivals", "room", no_rows(rooms.sparkSession, _ARRIVAL_SCHEMA))
+        self._verdicts = KeyedTable.create(f"{folder}/verdicts", "seq", no_rows(rooms.sparkSession, _VERDICT_SCHEMA))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Note the batch's rooms, then judge its students and all earlier ones whose room's arrival changed."""

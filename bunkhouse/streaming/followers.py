@@ -2,6 +2,7 @@
 
 Create one before the stream first starts, from the tables as they are then, and pass its
 ``add_students`` to the stream as a follower. Each batch updates only the rooms that it touches.
+Students who enter the table in any other way afterwards are not counted.
 """
 
 from datetime import date
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 from bunkhouse.loading.stored_summary import StoredSummary
 from bunkhouse.operators.picking import first_per_key
 from bunkhouse.plans.reports import age_report_places
-from bunkhouse.plans.summary import count_rooms
 from bunkhouse.storage import files
 from bunkhouse.storage.keyed_table import KeyedTable
 from bunkhouse.storage.results import save_table
@@ -25,22 +25,26 @@ class LiveOccupancy:
     """The occupancy report: ``id``, ``name`` and ``count`` of every room."""
 
     def __init__(self, folder: str, rooms: DataFrame, students: DataFrame) -> None:
-        report = count_rooms(rooms, students).select("id", "name", F.col("students").alias("count"))
-        self._report = KeyedTable(folder, "id", report)
-
-    def add_students(self, batch_id: int, inserted: DataFrame) -> None:
-        """Raise the counts of the rooms that gained students."""
-        gains = inserted.groupBy(F.col("room").alias("id")).agg(F.count("*").alias("gain"))
-        touched = self._report.rows_for(inserted.select("room")).join(gains, "id")
-        self._report.apply(batch_id, touched.withColumn("count", F.col("count") + F.col("gain")))
+        # Students whose room is unknown are kept in a row without a name, in case that room arrives.
+        self._report = KeyedTable.create(folder, "id", rooms.join(_count_by_room(students), "id", "full").fillna(0))
+
+    def add_students(self, batch_id: int, inserted: DataFrame, rooms: DataFrame | None = None) -> None:
+        """Raise the counts of the rooms that gained students. Pass all ``rooms`` if there may be new ones."""
+        additions = _count_by_room(inserted)
+        if rooms is not None:
+            new_rooms = rooms.join(self._report.read().dropna(subset="name"), "id", "left_anti")
+            additions = additions.unionByName(new_rooms.withColumn("count", F.lit(0)), allowMissingColumns=True)
+        touched = self._report.rows_for(additions.select("id")).unionByName(additions, allowMissingColumns=True)
+        merged = touched.groupBy("id").agg(F.max("name").alias("name"), F.sum("count").alias("count"))
+        self._report.apply(batch_id, merged)
 
     def read(self) -> DataFrame:
         """The report after the latest batch, by id."""
-        return self._report.read().orderBy("id")
+        return self._report.read().dropna(subset="name").orderBy("id")
 
 
 class LiveAgeReports:
-    """The youngest rooms and the widest age gaps.
+    """The youngest rooms and the widest age gaps at ``as_of``, stored as they stand after each batch.
 
     A room can drop out of a list and any other can take its place, so the figures of all rooms are kept.
     """
@@ -48,18 +52,18 @@ class LiveAgeReports:
     def __init__(self, folder: str, rooms: DataFrame, students: DataFrame, as_of: date) -> None:
         self._spark = rooms.sparkSession
         self._summary = StoredSummary(f"{folder}/summary", rooms, students, as_of)
-        self._lists_path = f"{folder}/lists"
+        self._lists = f"{folder}/lists/{as_of.isoformat()}"
 
-    def add_students(self, batch_id: int, inserted: DataFrame) -> None:
-        """Update the figures and store both lists anew."""
-        self._summary.add_students(batch_id, inserted)
-        save_table(age_report_places(self._summary.read()), self._lists_path)
+    def add_students(self, batch_id: int, inserted: DataFrame, rooms: DataFrame | None = None) -> None:
+        """Update the figures and store both lists. Pass all ``rooms`` if there may be new ones."""
+        self._summary.add_students(batch_id, inserted, rooms)
+        save_table(age_report_places(self._summary.read()), f"{self._lists}/batch={batch_id}")
 
     def read(self) -> DataFrame:
         """Both lists after the latest batch, as ``report, place, id, name, value``."""
-        if not files.exists(self._spark, self._lists_path):
-            return age_report_places(self._summary.read())
-        return self._spark.read.schema(_PLACE_SCHEMA).parquet(self._lists_path)
+        if batch_ids := files.batch_ids(self._spark, self._lists):
+            return self._spark.read.schema(_PLACE_SCHEMA).parquet(f"{self._lists}/batch={max(batch_ids)}")
+        return age_report_places(self._summary.read())
 
 
 class MixedRoomAlerts:
@@ -67,7 +71,7 @@ class MixedRoomAlerts:
 
     def __init__(self, folder: str, students: DataFrame) -> None:
         self._spark = students.sparkSession
-        self._sexes = KeyedTable(f"{folder}/sexes", "room", _sexes_by_room(students))
+        self._sexes = KeyedTable.create(f"{folder}/sexes", "room", _sexes_by_room(students))
         self._alerts_path = f"{folder}/alerts"
         files.make_folder(self._spark, self._alerts_path)
 
@@ -89,5 +93,9 @@ class MixedRoomAlerts:
         return self._spark.read.schema(_ALERT_SCHEMA).parquet(self._alerts_path).drop("batch")
 
 
+def _count_by_room(students: DataFrame) -> DataFrame:
+    return students.groupBy(F.col("room").alias("id")).count()
+
+
 def _sexes_by_room(students: DataFrame) -> DataFrame:
     return students.groupBy("room").agg(F.collect_set("sex").alias("sexes"))

@@ -39,7 +39,7 @@ class HourlyIntake(StreamingJob):
             .select(F.col("window.start").alias("hour_start"), "records", "invalid_records", "late_records")
         )
         super().__init__(hours, folder)
-        self._hours = KeyedTable(f"{folder}/hours", "hour_start", no_rows(feed.sparkSession, hours.schema))
+        self._hours = KeyedTable.create(f"{folder}/hours", "hour_start", no_rows(feed.sparkSession, hours.schema))
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the query on the RocksDB state store, unless the session names one of its own."""

@@ -23,7 +23,7 @@ class RoomUpdates(StreamingJob):
     def __init__(self, feed: DataFrame, folder: str, rooms: DataFrame) -> None:
         super().__init__(feed, folder)
         unversioned = {"seq": F.lit(None).cast("long"), "changed_at": F.lit(None).cast("timestamp_ntz")}
-        self._rooms = KeyedTable(f"{folder}/room", "id", rooms.withColumns(unversioned))
+        self._rooms = KeyedTable.create(f"{folder}/room", "id", rooms.withColumns(unversioned))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Set the invalid records aside and store the newest version of each room that the batch names."""

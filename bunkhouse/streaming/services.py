@@ -1,40 +1,86 @@
-"""The streaming loads, wired to a folder that input arrives in and to the reports that follow them."""
+"""Each stream wired to a database and to the folders that its input arrives in. None is started yet.
+
+Feeds arrive as Parquet files. Move a file into its inbox only when it is complete.
+"""
 
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from bunkhouse.loading.first_wins import Delivery
 from bunkhouse.schema import ROOM, STUDENT, Table
 from bunkhouse.storage.database import Database
+from bunkhouse.streaming.awaited_rooms import AwaitedRooms
 from bunkhouse.streaming.base import watch_feed, watch_json_files
 from bunkhouse.streaming.followers import LiveAgeReports, LiveOccupancy, MixedRoomAlerts
+from bunkhouse.streaming.intake import HourlyIntake
 from bunkhouse.streaming.loads import StreamingLoad
+from bunkhouse.streaming.room_updates import RoomUpdates
 
 
 @dataclass(frozen=True)
 class LiveReports:
-    """A ``load`` of the student feed, not yet started, and the results that it keeps current."""
+    """The results that follow the load of the student feed."""
 
-    load: StreamingLoad
     occupancy: LiveOccupancy
     age_reports: LiveAgeReports
     alerts: MixedRoomAlerts
 
 
-def file_loader(database: Database, table: Table, inbox: str, out_dir: str) -> StreamingLoad:
-    """A load, not yet started, of the JSON array files that are moved into ``inbox``."""
-    arriving = Delivery.of_files(table, watch_json_files(database.spark, inbox))
-    return StreamingLoad(arriving, f"{out_dir}/{table.name}_file_load", database)
-
-
-def live_reports(database: Database, inbox: str, out_dir: str, as_of: date) -> LiveReports:
-    """A load of the student feed records that arrive in ``inbox`` as Parquet files, with all live reports."""
+def live_reports(database: Database, out_dir: str, as_of: date) -> LiveReports:
+    """The reports under ``out_dir``. The first call starts them from the database's rows."""
     rooms, students = database.read(ROOM), database.read(STUDENT)
-    reports = (
+    return LiveReports(
         LiveOccupancy(f"{out_dir}/occupancy", rooms, students),
         LiveAgeReports(f"{out_dir}/age_reports", rooms, students, as_of),
         MixedRoomAlerts(f"{out_dir}/mixed_rooms", students),
     )
+
+
+def room_files(database: Database, inbox: str, out_dir: str) -> StreamingLoad:
+    """Load room JSON files as they arrive."""
+    return _file_load(database, ROOM, inbox, out_dir)
+
+
+def student_files(database: Database, inbox: str, out_dir: str) -> StreamingLoad:
+    """Load student JSON files as they arrive."""
+    return _file_load(database, STUDENT, inbox, out_dir)
+
+
+def student_feed(database: Database, inbox: str, out_dir: str, as_of: date) -> StreamingLoad:
+    """Load the student feed, and keep the occupancy report, the age reports and the mixed-room alerts current."""
+    live = live_reports(database, out_dir, as_of)
+
+    def follow(batch_id: int, inserted: DataFrame) -> None:
+        rooms = database.read(ROOM)
+        live.occupancy.add_students(batch_id, inserted, rooms)
+        live.age_reports.add_students(batch_id, inserted, rooms)
+        live.alerts.add_students(batch_id, inserted)
+
     arriving = Delivery.of_feed(STUDENT, watch_feed(database.spark, inbox, STUDENT))
-    followers = [report.add_students for report in reports]
-    return LiveReports(StreamingLoad(arriving, f"{out_dir}/student_feed_load", database, followers), *reports)
+    return StreamingLoad(arriving, f"{out_dir}/student_feed_load", database, [follow])
+
+
+def hourly_intake(database: Database, inbox: str, out_dir: str) -> HourlyIntake:
+    """Count all, invalid and late student feed records per hour."""
+    return HourlyIntake(watch_feed(database.spark, inbox, STUDENT), f"{out_dir}/intake", STUDENT)
+
+
+def awaited_rooms(database: Database, room_inbox: str, student_inbox: str, out_dir: str) -> AwaitedRooms:
+    """Match student feed records with rooms that arrive on their own feed."""
+    feeds = watch_feed(database.spark, room_inbox, ROOM), watch_feed(database.spark, student_inbox, STUDENT)
+    return AwaitedRooms(*feeds, f"{out_dir}/awaited_rooms", database.read(ROOM))
+
+
+def room_updates(database: Database, inbox: str, out_dir: str) -> RoomUpdates:
+    """Keep a copy of the room table current from a feed of new and renamed rooms."""
+    return RoomUpdates(watch_feed(database.spark, inbox, ROOM), f"{out_dir}/room_updates", database.read(ROOM))
+
+
+STREAMS = (room_files, student_files, student_feed, hourly_intake, awaited_rooms, room_updates)
+
+
+def _file_load(database: Database, table: Table, inbox: str, out_dir: str) -> StreamingLoad:
+    arriving = Delivery.of_files(table, watch_json_files(database.spark, inbox))
+    return StreamingLoad(arriving, f"{out_dir}/{table.name}_file_load", database)

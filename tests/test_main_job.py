@@ -97,10 +97,10 @@ def test_the_watch_and_compact_commands(where, database, tmp_path):
     rooms, feed, out_dir = tmp_path / "rooms", tmp_path / "feed", ["--out-dir", str(tmp_path)]
     rooms.mkdir()
     (rooms / "1.json").write_text('[{"id": 1, "name": "Attic"}]')
-    main(["watch-files", str(rooms), "--table", "room", *where, *out_dir])
+    main(["watch", "room_files", str(rooms), *where, *out_dir])
     for seq in (1, 2):
         write_table(feed / f"{seq}.parquet", "student_feed", [as_feed_row(seq, student_record(seq, 1))])
-        main(["watch-feed", str(feed), "--as-of", "2024-03-10", *where, *out_dir])
+        main(["watch", "student_feed", str(feed), "--as-of", "2024-03-10", *where, *out_dir])
     main(["compact", *where])
     assert sorted_rows(database.read(STUDENT), "id", "room") == [(1, 1), (2, 1)]
     assert len(data_files(database.folder(STUDENT))) == 1

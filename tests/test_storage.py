@@ -128,12 +128,12 @@ def test_a_replaced_result_is_kept_and_its_neighbours_stay(spark, tmp_path):
 def test_a_keyed_table_applies_each_batch_once_across_folds_and_restarts(spark, tmp_path):
     expected = dict(HOUSE_ROOMS)
     for batch_id in range(4):
-        table = KeyedTable(str(tmp_path), "id", as_frame(spark, "room", HOUSE_ROOMS), fold_every=3)
+        table = replace(KeyedTable.create(str(tmp_path), "id", as_frame(spark, "room", HOUSE_ROOMS)), fold_every=3)
         changes = [(1, f"Version {batch_id}"), (10 + batch_id, "New")]
         table.apply(batch_id, as_frame(spark, "room", changes))
         table.apply(batch_id, as_frame(spark, "room", [(1, "Repeated")]))
         expected.update(changes)
-        assert sorted_rows(table.read()) == sorted(expected.items())
+        assert sorted_rows(KeyedTable.open(spark, str(tmp_path), "id").read()) == sorted(expected.items())
 
 
 def test_intermediate_results_lie_in_the_sessions_checkpoint_folder(spark):

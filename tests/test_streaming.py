@@ -21,7 +21,7 @@ from bunkhouse.streaming.base import watch_feed
 from bunkhouse.streaming.followers import LiveOccupancy
 from bunkhouse.streaming.intake import HourlyIntake
 from bunkhouse.streaming.room_updates import RoomUpdates
-from bunkhouse.streaming.services import file_loader, live_reports
+from bunkhouse.streaming.services import live_reports, student_feed, student_files
 from tests.comparing import duckdb_rows, rows_of, sorted_rows
 from tests.snapshots import HOUSE_ROOMS, START, as_feed_row, as_frame, awkward_tables, student_record, write_table
 from tests.stops import stop_at
@@ -69,10 +69,10 @@ def test_a_feed_load_and_its_reports_survive_a_stop_in_every_batch(spark, awkwar
     ]
     for rows, stop in batches:
         deliver(inbox, "student_feed", rows)
-        stop_during(live_reports(database, str(inbox), str(tmp_path), SNAPSHOT_DATE).load, stop)
-        live = live_reports(database, str(inbox), str(tmp_path), SNAPSHOT_DATE)
-        live.load.catch_up()
+        stop_during(student_feed(database, str(inbox), str(tmp_path), SNAPSHOT_DATE), stop)
+        student_feed(database, str(inbox), str(tmp_path), SNAPSHOT_DATE).catch_up()
 
+    live = live_reports(database, str(tmp_path), SNAPSHOT_DATE)
     housed, alerts = house_one_by_one(awkward_dir)
     rooms, students, counts = database.read(ROOM), database.read(STUDENT), Counter(housed.values())
     assert sorted_rows(students, "id", "room") == sorted(housed.items())
@@ -82,6 +82,18 @@ def test_a_feed_load_and_its_reports_survive_a_stop_in_every_batch(spark, awkwar
     assert sorted_rows(live.age_reports.read()) == sorted_rows(fresh_lists)
 
 
+def test_live_reports_take_in_rooms_that_are_loaded_later(spark, database, tmp_path):
+    inbox = tmp_path / "inbox"
+    deliver(inbox, "student_feed", [as_feed_row(1, student_record(1, 2))])
+    stream = student_feed(database, str(inbox), str(tmp_path), SNAPSHOT_DATE)
+    database.append(ROOM, as_frame(spark, "room", HOUSE_ROOMS[:2]))
+    stream.catch_up()
+    live = live_reports(database, str(tmp_path), SNAPSHOT_DATE)
+    assert rows_of(live.occupancy.read()) == [(1, "Room #1", 0), (2, "Room #2", 1)]
+    lists = sorted_rows(live.age_reports.read(), "report", "place", "id", "value")
+    assert lists == [(2, 1, 2, 23), (2, 2, 1, None), (3, 1, 2, 0)]
+
+
 def test_a_report_can_follow_the_feed_without_a_load(strained, awkward_dir, tmp_path):
     snapshot, inbox = Snapshot(strained, awkward_dir), tmp_path / "inbox"
     feed = sorted(awkward_tables()["student_feed"], key=lambda row: row[0])
@@ -109,7 +121,7 @@ def test_watched_files_load_as_they_arrive_and_a_damaged_one_ends_nothing(spark,
     for arriving in arrivals:
         for name, body in arriving.items():
             (inbox / name).write_text(body)
-        job = file_loader(database, STUDENT, str(inbox), str(tmp_path))
+        job = student_files(database, str(inbox), str(tmp_path))
         job.catch_up()
     assert sorted_rows(database.read(STUDENT), "id", "room") == [(1, 1), (2, 2)]
     refused = sorted_rows(job.ledger().quarantine, "file_id", "outcome")
