@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from bunkhouse.plans.summary import finish_summary, merge_figures, room_figures
-from bunkhouse.storage.keyed_table import KeyedTable
+from bunkhouse.storage.batches import KeyedTable
 
 
 class StoredSummary:

@@ -57,11 +57,6 @@ def entries(spark: SparkSession, folder: str) -> dict[str, int]:
     return {name: sizes[name] for name in sorted(sizes) if not name.startswith(_HIDDEN_PREFIXES)}
 
 
-def batch_ids(spark: SparkSession, folder: str) -> list[int]:
-    """The numbers of the subfolders ``batch=N`` that a stream has written."""
-    return [int(name.removeprefix("batch=")) for name in entries(spark, folder)]
-
-
 def empty_files(spark: SparkSession, pattern: str) -> list[str]:
     """The files without a single byte among those that a file name, folder or glob stands for."""
     file_system, hadoop_path = _locate(spark, pattern)

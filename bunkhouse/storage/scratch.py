@@ -16,7 +16,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="bunkhouse-")
+        root = files.folder_until_exit(spark, tempfile.gettempdir(), "bunkhouse")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root

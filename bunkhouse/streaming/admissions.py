@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 
 from bunkhouse.loading.preview import insertable_from_feed
 from bunkhouse.schema import STUDENT
-from bunkhouse.storage import files
-from bunkhouse.storage.results import save_table
+from bunkhouse.storage.batches import BatchLog
 from bunkhouse.streaming.base import Follower, StreamingJob
 
-_ADMITTED_SCHEMA = "seq BIGINT, received_at TIMESTAMP_NTZ, birthday TIMESTAMP_NTZ, id BIGINT, room BIGINT, sex STRING"
+_ADMITTED_COLUMNS = "seq BIGINT, received_at TIMESTAMP_NTZ, birthday TIMESTAMP_NTZ, id BIGINT, room BIGINT, sex STRING"
 
 
 class Admissions(StreamingJob):
@@ -24,21 +23,15 @@ class Admissions(StreamingJob):
         self, feed: DataFrame, folder: str, rooms: DataFrame, students: DataFrame, followers: Sequence[Follower]
     ) -> None:
         super().__init__(feed, folder)
-        self._spark = rooms.sparkSession
         self._rooms = rooms
         self._students = students
         self._followers = followers
-        self._admitted = f"{folder}/admitted"
-        files.make_folder(self._spark, self._admitted)
+        self._admitted = BatchLog(feed.sparkSession, f"{folder}/admitted", _ADMITTED_COLUMNS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the batch's admitted records, unless an earlier try did, and pass them on."""
-        path = f"{self._admitted}/batch={batch_id}"
-        if not files.exists(self._spark, path):
-            known = self._students.select("id").union(self._read(self._admitted).select("id"))
-            save_table(insertable_from_feed(batch, STUDENT, known, self._rooms).drop("name", "sent_at"), path)
+        """Store the batch's admitted records and pass them on."""
+        known = self._students.select("id").union(self._admitted.read().select("id"))
+        admitted = insertable_from_feed(batch, STUDENT, known, self._rooms)
+        self._admitted.write_once(batch_id, admitted.drop("name", "sent_at"))
         for follow in self._followers:
-            follow(batch_id, self._read(path))
-
-    def _read(self, path: str) -> DataFrame:
-        return self._spark.read.schema(_ADMITTED_SCHEMA).parquet(path)
+            follow(batch_id, self._admitted.read([batch_id]))

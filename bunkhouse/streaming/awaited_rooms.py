@@ -11,12 +11,12 @@ from bunkhouse.operators.skew import lookup_join
 from bunkhouse.operators.stacking import stack
 from bunkhouse.schema import ROOM, STUDENT
 from bunkhouse.sources.feeds import FEED_ORDER, valid_deliveries
-from bunkhouse.storage.keyed_table import KeyedTable
+from bunkhouse.storage.batches import KeyedTable
 from bunkhouse.storage.scratch import materialized
 from bunkhouse.streaming.base import StreamingJob, no_rows
 
-_ARRIVAL_SCHEMA = "room BIGINT, arrived_at TIMESTAMP_NTZ, room_seq BIGINT"
-_VERDICT_SCHEMA = "seq BIGINT, received_at TIMESTAMP_NTZ, id BIGINT, room BIGINT, status STRING, room_seq BIGINT"
+_ARRIVAL_COLUMNS = "room BIGINT, arrived_at TIMESTAMP_NTZ, room_seq BIGINT"
+_VERDICT_COLUMNS = "seq BIGINT, received_at TIMESTAMP_NTZ, id BIGINT, room BIGINT, status STRING, room_seq BIGINT"
 _RECORD = ("seq", "received_at", "id", "room")
 
 
@@ -42,15 +42,15 @@ class AwaitedRooms(StreamingJob):
         super().__init__(both, folder)
         self._stored_rooms = rooms.select(F.col("id").alias("room"))
         self._patience = patience
-        self._arrivals = KeyedTable.create(f"{folder}/arrivals", "room", no_rows(rooms.sparkSession, _ARRIVAL_SCHEMA))
-        self._verdicts = KeyedTable.create(f"{folder}/verdicts", "seq", no_rows(rooms.sparkSession, _VERDICT_SCHEMA))
+        self._arrivals = KeyedTable.create(f"{folder}/arrivals", "room", no_rows(rooms.sparkSession, _ARRIVAL_COLUMNS))
+        self._verdicts = KeyedTable.create(f"{folder}/verdicts", "seq", no_rows(rooms.sparkSession, _VERDICT_COLUMNS))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Note the batch's rooms, then judge its students and all earlier ones whose room's arrival changed."""
         unstored = without_stored(batch.distinct(), self._stored_rooms, "room", FEED_ORDER, sample_from=batch)
         with materialized(unstored) as records:
             self._note_arrivals(batch_id, records.where("kind = 'room'"))
-            arrived = self._arrivals.changed_by(batch_id).select("room")
+            arrived = self._arrivals.changes.read([batch_id]).select("room")
             reopened = lookup_join(self._verdicts.read(), arrived, "room", "left_semi", spread_by=FEED_ORDER)
             open_records = reopened.select(*_RECORD).union(records.where("kind = 'student'").select(*_RECORD))
             self._verdicts.apply(batch_id, self._judge(open_records, records.select("room")).distinct())
@@ -63,7 +63,7 @@ class AwaitedRooms(StreamingJob):
         announced = room_records.selectExpr("room", "received_at AS arrived_at", "seq AS room_seq")
         rivals = stack("is_new", {False: self._arrivals.rows_for(announced.select("room")), True: announced})
         earliest = first_per_key(rivals, ["room"], ["arrived_at", "room_seq", "is_new"])
-        self._arrivals.apply(batch_id, earliest.where("is_new"))
+        self._arrivals.apply(batch_id, earliest.where("is_new").drop("is_new"))
 
     def _judge(self, records: DataFrame, rooms: DataFrame) -> DataFrame:
         arrived_at, received_at = F.col("arrived_at"), F.col("received_at")

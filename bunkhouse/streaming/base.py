@@ -33,9 +33,9 @@ def watch_archive(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.schema(ARCHIVE_SCHEMA).parquet(folder)
 
 
-def no_rows(spark: SparkSession, schema: str | T.StructType) -> DataFrame:
-    """An empty DataFrame, as the starting point of a result that only the stream fills."""
-    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+def no_rows(spark: SparkSession, columns: str) -> DataFrame:
+    """An empty DataFrame with the ``columns`` given as DDL, to start a result that only the stream fills."""
+    fields = T.StructType.fromDDL(columns)
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
 
 
@@ -46,8 +46,6 @@ class StreamingJob(ABC):
     last unfinished batch under the same id, so every ``process`` must be safe to repeat.
     """
 
-    output_mode = "append"
-
     def __init__(self, stream: DataFrame, folder: str) -> None:
         self.stream = stream
         self.folder = folder
@@ -58,7 +56,7 @@ class StreamingJob(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the query with the given arguments of ``DataStreamWriter.trigger``."""
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        writer = self.stream.writeStream.foreachBatch(self.process)
         return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> None:

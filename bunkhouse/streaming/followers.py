@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 from bunkhouse.loading.stored_summary import StoredSummary
 from bunkhouse.operators.picking import first_per_key
 from bunkhouse.plans.reports import age_report_places
-from bunkhouse.storage import files
-from bunkhouse.storage.keyed_table import KeyedTable
-from bunkhouse.storage.results import save_table
+from bunkhouse.storage.batches import BatchLog, KeyedTable
 
-_PLACE_SCHEMA = "report INT, place INT, id BIGINT, name STRING, value DOUBLE"
-_ALERT_SCHEMA = "room BIGINT, seq BIGINT, student_id BIGINT, sex STRING, received_at TIMESTAMP_NTZ"
+_PLACE_COLUMNS = "report INT, place INT, id BIGINT, name STRING, value DOUBLE"
+_ALERT_COLUMNS = "room BIGINT, seq BIGINT, student_id BIGINT, sex STRING, received_at TIMESTAMP_NTZ"
 
 
 class LiveOccupancy:
@@ -50,19 +48,18 @@ class LiveAgeReports:
     """
 
     def __init__(self, folder: str, rooms: DataFrame, students: DataFrame, as_of: date) -> None:
-        self._spark = rooms.sparkSession
         self._summary = StoredSummary(f"{folder}/summary", rooms, students, as_of)
-        self._lists = f"{folder}/lists/{as_of.isoformat()}"
+        self._lists = BatchLog(rooms.sparkSession, f"{folder}/lists/{as_of.isoformat()}", _PLACE_COLUMNS)
 
     def add_students(self, batch_id: int, inserted: DataFrame, rooms: DataFrame | None = None) -> None:
         """Update the figures and store both lists. Pass all ``rooms`` if there may be new ones."""
         self._summary.add_students(batch_id, inserted, rooms)
-        save_table(age_report_places(self._summary.read()), f"{self._lists}/batch={batch_id}")
+        self._lists.write_once(batch_id, age_report_places(self._summary.read()))
 
     def read(self) -> DataFrame:
         """Both lists after the latest batch, as ``report, place, id, name, value``."""
-        if batch_ids := files.batch_ids(self._spark, self._lists):
-            return self._spark.read.schema(_PLACE_SCHEMA).parquet(f"{self._lists}/batch={max(batch_ids)}")
+        if batch_ids := self._lists.batch_ids():
+            return self._lists.read([max(batch_ids)]).drop("batch")
         return age_report_places(self._summary.read())
 
 
@@ -70,27 +67,22 @@ class MixedRoomAlerts:
     """One alert per room, for the feed record that first brings a second sex into it."""
 
     def __init__(self, folder: str, students: DataFrame) -> None:
-        self._spark = students.sparkSession
         self._sexes = KeyedTable.create(f"{folder}/sexes", "room", _sexes_by_room(students))
-        self._alerts_path = f"{folder}/alerts"
-        files.make_folder(self._spark, self._alerts_path)
+        self._alerts = BatchLog(students.sparkSession, f"{folder}/alerts", _ALERT_COLUMNS)
 
     def add_students(self, batch_id: int, inserted: DataFrame) -> None:
         """Write the batch's alerts, then remember its sexes. In that order, a stop in between loses nothing."""
-        if self._sexes.has_applied(batch_id):
-            return
         known = self._sexes.rows_for(inserted.select("room")).select("room", F.explode("sexes").alias("sex"))
         arrivals = inserted.select("room", "seq", F.col("id").alias("student_id"), "sex", "received_at")
         # A sex that the room already had has no seq and so sorts first.
         firsts = first_per_key(arrivals.unionByName(known, allowMissingColumns=True), ["room", "sex"], ["seq"])
         numbered = firsts.withColumn("sex_no", F.row_number().over(Window.partitionBy("room").orderBy("seq")))
-        alerts = numbered.where("sex_no = 2 AND seq IS NOT NULL").drop("sex_no")
-        save_table(alerts, f"{self._alerts_path}/batch={batch_id}")
+        self._alerts.write_once(batch_id, numbered.where("sex_no = 2 AND seq IS NOT NULL").drop("sex_no"))
         self._sexes.apply(batch_id, _sexes_by_room(known.unionByName(inserted.select("room", "sex"))))
 
     def read(self) -> DataFrame:
         """All alerts so far: ``room``, ``seq``, ``student_id``, ``sex`` and ``received_at``."""
-        return self._spark.read.schema(_ALERT_SCHEMA).parquet(self._alerts_path).drop("batch")
+        return self._alerts.read().drop("batch")
 
 
 def _count_by_room(students: DataFrame) -> DataFrame:

@@ -4,61 +4,43 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from bunkhouse.operators.checks import check
 from bunkhouse.schema import Table
 from bunkhouse.sources.feeds import record_time
-from bunkhouse.storage.keyed_table import KeyedTable
+from bunkhouse.storage.batches import BatchLog, KeyedTable
 from bunkhouse.streaming.base import StreamingJob, no_rows
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_RECORD_COLUMNS = "seq BIGINT, hour_start TIMESTAMP_NTZ, valid BOOLEAN, late BOOLEAN"
+_HOUR_COLUMNS = "hour_start TIMESTAMP_NTZ, records BIGINT, invalid_records BIGINT, late_records BIGINT"
 
 
 class HourlyIntake(StreamingJob):
     """``records``, ``invalid_records`` and ``late_records`` per ``hour_start`` of the records' own time.
 
-    There is deliberately no watermark: however late a record or its copy comes, it corrects its own
-    hour and counts once. The state therefore holds every ``seq``, and so is kept on disk.
+    However late a record or its copy comes, it corrects its own hour and counts once. No watermark
+    could allow for that, so the counted records lie in a table instead of an ever-growing state store.
     """
 
-    output_mode = "update"
-
     def __init__(self, feed: DataFrame, folder: str, table: Table, late_after: timedelta = timedelta(hours=24)) -> None:
         is_late = F.col("received_at") > F.col("sent_at") + F.lit(late_after)
-        records = check(feed, table).select("seq", "valid", record_time().alias("time"), is_late.alias("late"))
-        hours = (
-            records.dropDuplicates(["seq"])
-            .groupBy(F.window("time", "1 hour"))
-            .agg(
-                F.count("*").alias("records"),
-                F.count_if(~F.col("valid")).alias("invalid_records"),
-                F.count_if("late").alias("late_records"),
-            )
-            .select(F.col("window.start").alias("hour_start"), "records", "invalid_records", "late_records")
-        )
-        super().__init__(hours, folder)
-        self._hours = KeyedTable.create(f"{folder}/hours", "hour_start", no_rows(feed.sparkSession, hours.schema))
-
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start the query on the RocksDB state store, unless the session names one of its own."""
-        settings = self.stream.sparkSession.conf
-        if settings.get(_STATE_STORE, None):
-            return super().start(**trigger)
-        settings.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return super().start(**trigger)
-        finally:
-            settings.unset(_STATE_STORE)
+        records = check(feed, table).select("seq", F.window(record_time(), "1 hour"), "valid", is_late.alias("late"))
+        super().__init__(records.select("seq", F.col("window.start").alias("hour_start"), "valid", "late"), folder)
+        self._counted = BatchLog(feed.sparkSession, f"{folder}/counted", _RECORD_COLUMNS)
+        self._hours = KeyedTable.create(f"{folder}/hours", "hour_start", no_rows(feed.sparkSession, _HOUR_COLUMNS))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the new counts of the hours that changed."""
-        if self._hours.has_applied(batch_id):
-            # Spark commits a batch's state only when all of its rows have been consumed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self._hours.apply(batch_id, batch)
+        """Note the records that have not been counted yet, and add them to their hours."""
+        # The feed comes nearly in order, so this range lets Parquet skip almost all earlier batches.
+        lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
+        earlier = self._counted.read().where(F.col("seq").between(lowest, highest))
+        self._counted.write_once(batch_id, batch.dropDuplicates(["seq"]).join(earlier, "seq", "left_anti"))
+
+        counts = {"records": F.lit(True), "invalid_records": ~F.col("valid"), "late_records": F.col("late")}
+        new_records = self._counted.read([batch_id])
+        gains = new_records.groupBy("hour_start").agg(*(F.count_if(test).alias(name) for name, test in counts.items()))
+        touched = self._hours.rows_for(gains.select("hour_start")).unionByName(gains)
+        self._hours.apply(batch_id, touched.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in counts)))
 
     def read(self) -> DataFrame:
         """The counts after the latest batch."""

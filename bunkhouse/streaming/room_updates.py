@@ -7,7 +7,7 @@ from bunkhouse.operators.checks import check, violations
 from bunkhouse.operators.picking import last_per_key
 from bunkhouse.schema import ROOM
 from bunkhouse.sources.feeds import record_time
-from bunkhouse.storage.keyed_table import KeyedTable
+from bunkhouse.storage.batches import KeyedTable
 from bunkhouse.storage.results import save_table
 from bunkhouse.streaming.base import StreamingJob
 

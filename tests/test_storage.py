@@ -12,8 +12,8 @@ from bunkhouse.operators.skew import ROWS_PER_SLICE
 from bunkhouse.schema import ROOM, STUDENT
 from bunkhouse.sources.snapshot import Snapshot
 from bunkhouse.storage import layouts, scratch
+from bunkhouse.storage.batches import KeyedTable
 from bunkhouse.storage.database import Database
-from bunkhouse.storage.keyed_table import KeyedTable
 from bunkhouse.storage.layouts import Arrangement, CopiesByRoom
 from bunkhouse.storage.results import save_table
 from tests.comparing import data_files, plan_of, sorted_rows
@@ -133,7 +133,7 @@ def test_a_keyed_table_applies_each_batch_once_across_folds_and_restarts(spark,
         table.apply(batch_id, as_frame(spark, "room", changes))
         table.apply(batch_id, as_frame(spark, "room", [(1, "Repeated")]))
         expected.update(changes)
-        assert sorted_rows(KeyedTable.open(spark, str(tmp_path), "id").read()) == sorted(expected.items())
+        assert sorted_rows(table.read()) == sorted(expected.items())
 
 
 def test_intermediate_results_lie_in_the_sessions_checkpoint_folder(spark):

@@ -13,8 +13,8 @@ from bunkhouse.plans.reports import age_report_places
 from bunkhouse.plans.summary import summarize_rooms
 from bunkhouse.schema import ROOM, STUDENT
 from bunkhouse.sources.snapshot import SNAPSHOT_DATE, Snapshot
+from bunkhouse.storage.batches import KeyedTable
 from bunkhouse.storage.database import Database
-from bunkhouse.storage.keyed_table import KeyedTable
 from bunkhouse.streaming.admissions import Admissions
 from bunkhouse.streaming.awaited_rooms import AwaitedRooms
 from bunkhouse.streaming.base import watch_feed
