@@ -11,9 +11,9 @@ from bunkhouse.operators.skew import lookup_join
 from bunkhouse.operators.stacking import stack
 from bunkhouse.schema import ROOM, STUDENT
 from bunkhouse.sources.feeds import FEED_ORDER, valid_deliveries
-from bunkhouse.storage.batches import KeyedTable
+from bunkhouse.storage.batches import KeyedTable, no_rows
 from bunkhouse.storage.scratch import materialized
-from bunkhouse.streaming.base import StreamingJob, no_rows
+from bunkhouse.streaming.base import StreamingJob
 
 _ARRIVAL_COLUMNS = "room BIGINT, arrived_at TIMESTAMP_NTZ, room_seq BIGINT"
 _VERDICT_COLUMNS = "seq BIGINT, received_at TIMESTAMP_NTZ, id BIGINT, room BIGINT, status STRING, room_seq BIGINT"

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from bunkhouse.operators.checks import check
 from bunkhouse.schema import Table
 from bunkhouse.sources.feeds import record_time
-from bunkhouse.storage.batches import BatchLog, KeyedTable
-from bunkhouse.streaming.base import StreamingJob, no_rows
+from bunkhouse.storage.batches import BatchLog, KeyedTable, no_rows
+from bunkhouse.streaming.base import StreamingJob
 
 _RECORD_COLUMNS = "seq BIGINT, hour_start TIMESTAMP_NTZ, valid BOOLEAN, late BOOLEAN"
 _HOUR_COLUMNS = "hour_start TIMESTAMP_NTZ, records BIGINT, invalid_records BIGINT, late_records BIGINT"

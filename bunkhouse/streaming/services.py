@@ -16,6 +16,7 @@ from bunkhouse.streaming.base import watch_feed, watch_json_files
 from bunkhouse.streaming.followers import LiveAgeReports, LiveOccupancy, MixedRoomAlerts
 from bunkhouse.streaming.intake import HourlyIntake
 from bunkhouse.streaming.loads import StreamingLoad
+from bunkhouse.streaming.resends import ResentIds
 from bunkhouse.streaming.room_updates import RoomUpdates
 
 
@@ -67,6 +68,11 @@ def hourly_intake(database: Database, inbox: str, out_dir: str) -> HourlyIntake:
     return HourlyIntake(watch_feed(database.spark, inbox, STUDENT), f"{out_dir}/intake", STUDENT)
 
 
+def resent_ids(database: Database, inbox: str, out_dir: str) -> ResentIds:
+    """List the student ids that the feed brings again and again within a week."""
+    return ResentIds(watch_feed(database.spark, inbox, STUDENT), f"{out_dir}/resent_ids")
+
+
 def awaited_rooms(database: Database, room_inbox: str, student_inbox: str, out_dir: str) -> AwaitedRooms:
     """Match student feed records with rooms that arrive on their own feed."""
     feeds = watch_feed(database.spark, room_inbox, ROOM), watch_feed(database.spark, student_inbox, STUDENT)
@@ -78,7 +84,7 @@ def room_updates(database: Database, inbox: str, out_dir: str) -> RoomUpdates:
     return RoomUpdates(watch_feed(database.spark, inbox, ROOM), f"{out_dir}/room_updates", database.read(ROOM))
 
 
-STREAMS = (room_files, student_files, student_feed, hourly_intake, awaited_rooms, room_updates)
+STREAMS = (room_files, student_files, student_feed, hourly_intake, resent_ids, awaited_rooms, room_updates)
 
 
 def _file_load(database: Database, table: Table, inbox: str, out_dir: str) -> StreamingLoad:

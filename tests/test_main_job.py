@@ -11,6 +11,7 @@ from bunkhouse.cli import main
 from bunkhouse.jobs.main_job import load_and_report
 from bunkhouse.schema import ROOM, STUDENT
 from bunkhouse.storage.database import Database
+from bunkhouse.streaming import services
 from tests.comparing import data_files, sorted_rows
 from tests.snapshots import HOUSE_ROOMS, HOUSE_STUDENTS, SCHEMAS, as_feed_row, student_record, write_table
 from tests.stops import Stopped, stop_at
@@ -106,6 +107,14 @@ def test_the_watch_and_compact_commands(where, database, tmp_path):
     assert len(data_files(database.folder(STUDENT))) == 1
 
 
+@pytest.mark.parametrize("stream", ["hourly_intake", "resent_ids", "awaited_rooms", "room_updates"])
+def test_a_stream_can_start_before_anything_has_arrived(where, database, tmp_path, stream):
+    (tmp_path / "inbox").mkdir()
+    inboxes = [str(tmp_path / "inbox")] * (2 if stream == "awaited_rooms" else 1)
+    main(["watch", stream, *inboxes, *where, "--out-dir", str(tmp_path)])
+    assert getattr(services, stream)(database, *inboxes, str(tmp_path)).read().isEmpty()
+
+
 def test_the_job_command_passes_options_on_and_stores_the_result(spark, sample_dir, tmp_path):
     main(["job", "student_ages", sample_dir, "--as-of", "1800-01-01", "--out-dir", str(tmp_path)])
     ages = spark.read.parquet(str(tmp_path / "student_ages"))

@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,6 +20,7 @@ from bunkhouse.streaming.awaited_rooms import AwaitedRooms
 from bunkhouse.streaming.base import watch_feed
 from bunkhouse.streaming.followers import LiveOccupancy
 from bunkhouse.streaming.intake import HourlyIntake
+from bunkhouse.streaming.resends import ResentIds
 from bunkhouse.streaming.room_updates import RoomUpdates
 from bunkhouse.streaming.services import live_reports, student_feed, student_files
 from tests.comparing import duckdb_rows, rows_of, sorted_rows
@@ -138,6 +139,17 @@ def test_a_late_record_corrects_its_own_hour_and_a_late_copy_counts_once(straine
     assert sorted_rows(intake.read()) == [(START, 2, 1, 1), (START + timedelta(hours=876), 1, 0, 0)]
 
 
+def test_resends_add_up_within_a_week_across_batches_and_restarts(strained, tmp_path):
+    inbox = tmp_path / "inbox"
+    sunday, monday = (as_feed_row(hours, student_record(4, 1), hours) for hours in (23, 24))
+    deliver(inbox, "student_feed", [sunday] * 3 + [monday] * 3)
+    resent = ResentIds(watch_feed(strained, str(inbox), STUDENT), str(tmp_path))
+    stop_during(resent, stop_at(KeyedTable, "apply", after=True))
+    deliver(inbox, "student_feed", [monday, as_feed_row(25, student_record("004", 1), hours=25)])
+    resent.catch_up()
+    assert rows_of(resent.read()) == [(date(2024, 2, 26), "4", 4)]
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
 def test_verdicts_do_not_depend_on_how_the_streams_interleave(spark, tmp_path, order):
     asked_at = {1: (6, 100), 2: (6, 28), 3: (6, 27.5), 4: (7, 0), 5: (1, 0)}
