@@ -15,51 +15,60 @@ from pyspark.sql import functions as F
 
 from bunkhouse.functions.names import normalized_name
 from bunkhouse.learning.parameters import load_parameters, save_model
-from bunkhouse.operators.near_texts import with_outlines
+from bunkhouse.operators.near_texts import PATTERN, possible_respellings, with_patterns
 from bunkhouse.operators.picking import first_per_key
-from bunkhouse.operators.sizes import narrowed_to
 from bunkhouse.operators.skew import lookup_join
 from bunkhouse.storage.scratch import materialize
 
-EVIDENCE = ("name_edits", "birth_date_edits", "same_room", "same_sex", "lookalikes")
-
 _NAME = "student_matching"
-# Texts that need more edits than this count as simply different.
-_MOST_EDITS = 2
-_FEATURES = (
-    *(f"{edits} <= {count}" for edits in ("name_edits", "birth_date_edits") for count in range(_MOST_EDITS + 1)),
-    "same_room",
-    "same_sex",
-    # Only the order of magnitude counts, which keeps the distinct training cases few.
-    "-ceil(log2(lookalikes))",
+
+# The ways in which two people can resemble each other, by the details that they share. People share
+# a pattern if they were born on one date and their normalized names are at most one edit apart.
+_WAYS = (
+    ("name",),
+    ("name", "room"),
+    ("name", "born"),
+    ("name", "born", "room"),
+    ("born", "room"),
+    ("pattern",),
+    ("pattern", "room"),
 )
+_SHOWN_BY = {
+    "same_name": {"name"},
+    "similar_name": {"name", "pattern"},
+    "same_birth_date": {"born", "pattern"},
+    "same_room": {"room"},
+}
+EVIDENCE = (*_SHOWN_BY, "same_sex", "lookalikes")
+# Only the order of magnitude of the lookalikes counts, which keeps the distinct training cases few.
+_FEATURES = (*_SHOWN_BY, "same_sex", "-ceil(log2(lookalikes))")
 
 
 def find_candidates(students: DataFrame, records: DataFrame) -> DataFrame:
     """``seq``, ``id``, ``student_id`` and the ``EVIDENCE`` for the stored students whom each record resembles.
 
-    Students who resemble a record in the same way form a block. Its lowest id stands for it and its
-    size, ``lookalikes``, lowers the probability. Narrower blocks lie within the wide ones, so a name
-    that millions share gives a record few candidates and still cannot hide a closer match.
+    Students of one sex who resemble a record in the same way are equally likely, so each such group
+    is given by its lowest id and its size, ``lookalikes``. Every combination of shared details has a
+    group of its own. No match is lost, yet a name that millions share forms no pairs.
     """
-    record_blocks = _blocks(records, "seq")
-    wanted = materialize(record_blocks.select("block").distinct())
-    members = lookup_join(_blocks(students, "id"), wanted, "block", "left_semi", spread_by=["id"])
-    blocks = members.groupBy("block").agg(F.min("id").alias("student_id"), F.count("*").alias("lookalikes"))
-    pairs = materialize(
-        lookup_join(record_blocks, blocks, "block", spread_by=["seq"])
-        .groupBy("seq", "student_id")
-        .agg(F.min("lookalikes").alias("lookalikes"))
+    stored, sent = _details(students, "id"), _details(records, "seq", "id")
+    near_stored = possible_respellings(stored, sent, "id")
+    sent_keys = materialize(_likeness_keys(sent, possible_respellings(sent, near_stored, "seq")))
+    wanted = materialize(sent_keys.select("likeness").distinct())
+    groups = materialize(
+        lookup_join(_likeness_keys(stored, near_stored), wanted, "likeness", "left_semi", spread_by=["id"])
+        .groupBy("likeness", F.col("sex").alias("stored_sex"))
+        .agg(F.min("id").alias("student_id"), F.count("*").alias("lookalikes"))
     )
-    stored = narrowed_to(students.withColumnRenamed("id", "student_id"), pairs, ["student_id"])
-    with_stored = lookup_join(pairs, stored.select("student_id", _details("stored")), "student_id", spread_by=["seq"])
-    return with_stored.join(records.select("seq", "id", _details("sent")), "seq").select(
-        "seq",
-        "id",
-        "student_id",
-        *(_edits(f"sent.{text}", f"stored.{text}").alias(f"{text}_edits") for text in ("name", "birth_date")),
-        *(F.expr(f"sent.{detail} = stored.{detail}").alias(f"same_{detail}") for detail in ("room", "sex")),
-        "lookalikes",
+
+    def shares_any(details: set[str]) -> Column:
+        return F.bool_or(F.col("way").isin([number for number, way in enumerate(_WAYS) if details.intersection(way)]))
+
+    matches = lookup_join(sent_keys, groups, "likeness", spread_by=["seq"])
+    return matches.groupBy("seq", "id", "student_id").agg(
+        *(shares_any(details).alias(name) for name, details in _SHOWN_BY.items()),
+        F.bool_or(F.col("sex") == F.col("stored_sex")).alias("same_sex"),
+        F.min("lookalikes").alias("lookalikes"),
     )
 
 
@@ -73,9 +82,8 @@ class StudentMatcher:
     @classmethod
     def fit(cls, candidates: DataFrame) -> StudentMatcher:
         """Learn which evidence goes with a candidate having the record's own id. A stuck sender counts once."""
-        features = F.array(*(F.expr(feature).cast("double") for feature in _FEATURES)).alias("features")
-        examples = candidates.drop("seq").distinct()
-        cases = examples.groupBy(features, F.expr("double(id = student_id)").alias("label")).count()
+        label = F.expr("double(id = student_id)").alias("label")
+        cases = candidates.drop("seq").distinct().groupBy(F.array(*_features()).alias("features"), label).count()
         # One full agreement that matches and one full disagreement that does not keep an empty fit defined.
         prior = candidates.sparkSession.range(2).selectExpr(
             f"array_append(array_repeat(double(id), {len(_FEATURES) - 1}), 0D)", "double(id)", "1"
@@ -96,29 +104,32 @@ class StudentMatcher:
 
     def best_matches(self, candidates: DataFrame) -> DataFrame:
         """Each record's most likely candidate, with its probability ``p_match``."""
-        terms = (weight * F.expr(feature).cast("double") for weight, feature in zip(self.coefficients, _FEATURES))
-        scored = candidates.withColumn("p_match", 1 / (1 + F.exp(-sum(terms, self.intercept))))
+        log_odds = sum((weight * feature for weight, feature in zip(self.coefficients, _features())), self.intercept)
+        scored = candidates.withColumn("p_match", 1 / (1 + F.exp(-log_odds)))
         return first_per_key(scored, ["seq"], [-F.col("p_match"), "student_id"])
 
 
-def _blocks(people: DataFrame, key: str) -> DataFrame:
-    """A row per ``key`` and way of resembling someone, with a ``block`` that is equal for people who do.
+def _features() -> list[Column]:
+    return [F.expr(feature).cast("double") for feature in _FEATURES]
 
-    The ways are the same name, the same birth date and room, and the same birth date with nearly the
-    same name. The first is also narrowed by birth date, room or both.
-    """
-    born = F.col("birthday").cast("date").alias("born")
-    details = people.select(key, "room", normalized_name(F.col("name")).alias("name"), born)
-    ways = (["name"], ["name", "born"], ["name", "room"], ["name", "born", "room"], ["born", "room"])
-    exact = F.array(*(F.xxhash64(F.lit(number), *way) for number, way in enumerate(ways)))
-    near = with_outlines(details.withColumnsRenamed({"born": "block", "name": "text"}))
-    return details.select(key, F.explode_outer(exact).alias("block")).union(near.select(key, "outline"))
+
+def _details(people: DataFrame, *keys: str) -> DataFrame:
+    """People as texts to compare: the normalized name, in a block per birth date."""
+    name, born = normalized_name(F.col("name")), F.col("birthday").cast("date")
+    return people.select(*keys, "sex", "room", name.alias("text"), born.alias("block"))
 
 
-def _details(name: str) -> Column:
-    birth_date = F.col("birthday").cast("date").cast("string").alias("birth_date")
-    return F.struct(normalized_name(F.col("name")).alias("name"), birth_date, "room", "sex").alias(name)
+def _likeness_keys(people: DataFrame, near_people: DataFrame) -> DataFrame:
+    """Rows per person and ``way``, with a ``likeness`` that people share if they resemble each other in that way."""
+    columns = {"name": F.col("text"), "born": F.col("block"), "room": F.col("room"), "pattern": F.struct(*PATTERN)}
+    kept = people.drop("text", "block", "room").columns
 
+    def keys_of(rows: DataFrame, by_pattern: bool) -> DataFrame:
+        keys = (
+            F.struct(F.lit(number).alias("way"), F.xxhash64(F.lit(number), *map(columns.get, way)).alias("likeness"))
+            for number, way in enumerate(_WAYS)
+            if ("pattern" in way) == by_pattern
+        )
+        return rows.select(*kept, F.inline(F.array(*keys)))
 
-def _edits(text: str, other: str) -> Column:
-    return F.coalesce(F.nullif(F.levenshtein(text, other, _MOST_EDITS), F.lit(-1)), F.lit(_MOST_EDITS + 1))
+    return keys_of(people, by_pattern=False).union(keys_of(with_patterns(near_people), by_pattern=True))

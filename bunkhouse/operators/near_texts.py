@@ -1,4 +1,9 @@
-"""Links between texts that are equal or one edit apart, found without comparing pairs."""
+"""Texts that are equal or one edit apart, found without comparing pairs.
+
+An edit inserts, deletes or replaces one code point. Rows have the columns ``text``, ``block`` and a
+key, and only texts of one block can be partners. A few cheap outlines per text rule out nearly all
+rows; the many exact patterns are made only for the rest.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,28 +12,56 @@ from bunkhouse.functions.numbers import quotient
 from bunkhouse.operators.skew import lookup_join
 from bunkhouse.storage.scratch import materialize
 
+PATTERN = ("block", "gap", "rest")
+
 _PARTS = 4
 
 
 def near_text_links(texts: DataFrame) -> DataFrame:
-    """``id`` and ``linked_id`` such that all texts of a block that are at most one edit apart are connected.
+    """``id`` and ``linked_id`` such that all partners are connected.
 
-    ``texts`` has the columns ``id``, ``block`` and ``text``. An edit inserts, deletes or replaces one
-    code point. Each set of mutually close texts is linked to its lowest id, which connects the same
-    groups as all of its pairs would.
+    Each set of mutually close texts is linked to its lowest id, which connects the same groups as
+    all of its pairs would.
     """
-    suspects = materialize(_with_possible_partner(texts))
+    outlined = _with_outlines(texts)
+    shared = materialize(outlined.groupBy("outline").count().where("count > 1").drop("count"))
+    sharing = lookup_join(outlined, shared, "outline", "left_semi", spread_by=["id"])
+    suspects = materialize(sharing.select(texts.columns).distinct())
     spellings = suspects.groupBy("block", "text").agg(F.min("id").alias("linked_id"))
     copies = lookup_join(suspects, spellings, ["block", "text"], spread_by=["id"]).select("id", "linked_id")
-    links = copies.unionByName(_one_edit_links(spellings.withColumnRenamed("linked_id", "id")))
-    return links.where("id <> linked_id")
+    # A pattern's window holds at most one spelling per character that can fill the gap. Leading
+    # with a hash lets the sort compare numbers instead of texts with long common beginnings.
+    same_pattern = Window.partitionBy(F.xxhash64(*PATTERN), *PATTERN)
+    patterns = with_patterns(spellings.withColumnRenamed("linked_id", "id"))
+    respellings = patterns.select("id", F.min("id").over(same_pattern).alias("linked_id"))
+    return copies.unionByName(respellings).where("id <> linked_id")
+
+
+def possible_respellings(texts: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """At least those rows of ``texts`` that are exactly one edit from one of the ``others``."""
+    spelling = F.xxhash64("text")
+    spellings = _with_outlines(others).groupBy("outline").agg(F.min(spelling).alias("a"), F.max(spelling).alias("b"))
+    met = lookup_join(_with_outlines(texts), materialize(spellings), "outline", spread_by=[key])
+    return materialize(met.where((F.col("a") != spelling) | (F.col("b") != spelling)).select(texts.columns).distinct())
+
+
+def with_patterns(texts: DataFrame) -> DataFrame:
+    """Repeat each row with every ``PATTERN`` it fits, as ``anna``, ``anja`` and ``ana`` fit ``an_a``.
+
+    Two rows share a pattern exactly if they are partners.
+    """
+    text = F.col("text")
+    gaps = texts.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text))))
+    without_gap = F.concat(F.left(text, "gap"), F.substr(text, F.col("gap") + 2))
+    rests = F.when(F.col("gap") < F.length(text), F.array(text, without_gap)).otherwise(F.array(text))
+    return gaps.withColumn("rest", F.explode(rests))
 
 
-def with_outlines(texts: DataFrame) -> DataFrame:
-    """Repeat each row with a few ``outline`` hashes. Texts of one block that are at most one edit apart share one.
+def _with_outlines(texts: DataFrame) -> DataFrame:
+    """Repeat each row with a few ``outline`` hashes, of which partners share at least one.
 
-    Cut the shorter of the two into equal parts. One edit touches only one part, so both texts start
-    with the parts before it and end with as many characters as the parts after it hold.
+    Cut the shorter of two partners into equal parts. One edit touches only one part, so both texts
+    start with the parts before it and end with as many characters as the parts after it hold.
     """
     text, part_length = F.col("text"), F.col("part_length")
 
@@ -37,26 +70,5 @@ def with_outlines(texts: DataFrame) -> DataFrame:
         return F.xxhash64("block", part_length, F.lit(part), F.left(text, before), F.substr(text, -after, after))
 
     as_longer, as_shorter = (quotient(F.length(text) - lost, _PARTS).cast("int") for lost in (1, 0))
-    cut = texts.withColumn("part_length", F.explode_outer(F.sequence(as_longer, as_shorter)))
-    return cut.select(*texts.columns, F.explode_outer(F.array(*map(around, range(_PARTS)))).alias("outline"))
-
-
-def _with_possible_partner(texts: DataFrame) -> DataFrame:
-    """Leave out the texts that share no outline and so have no partner, which is nearly all of them."""
-    outlined = with_outlines(texts)
-    shared = materialize(outlined.groupBy("outline").count().where("count > 1").drop("count"))
-    return lookup_join(outlined, shared, "outline", "left_semi", spread_by=["id"]).select(texts.columns).distinct()
-
-
-def _one_edit_links(spellings: DataFrame) -> DataFrame:
-    """Link different texts that fit one pattern with a gap, as ``anna``, ``anja`` and ``ana`` fit ``an_a``.
-
-    A pattern's window is bounded, since it holds at most one text per character that can fill the gap.
-    """
-    text = F.col("text")
-    gaps = spellings.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text))))
-    without_gap = F.concat(F.left(text, "gap"), F.substr(text, F.col("gap") + 2))
-    patterns = gaps.select("id", "block", "gap", F.explode(F.array(text, without_gap)).alias("rest"))
-    # Leading with a hash lets the sort compare numbers instead of texts with long common beginnings.
-    same_pattern = Window.partitionBy(F.xxhash64("block", "gap", "rest"), "block", "gap", "rest")
-    return patterns.select("id", F.min("id").over(same_pattern).alias("linked_id"))
+    cut = texts.withColumn("part_length", F.explode(F.sequence(as_longer, as_shorter)))
+    return cut.select(*texts.columns, F.explode(F.array(*map(around, range(_PARTS)))).alias("outline"))

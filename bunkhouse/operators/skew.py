@@ -19,6 +19,7 @@ ROWS_PER_SLICE = "spark.bunkhouse.rowsPerSlice"
 _DEFAULT_ROWS_PER_SLICE = 20_000
 _SAMPLED_PER_SLICE = 50
 _SLICES_PER_PARTITION = 4
+# Any further key holds under a thousandth of the rows and is simply not split.
 _MAX_HOT_KEYS = 1_000
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.functions.ages import TICKS_PER_YEAR, age_ticks, age_years, take_apart
@@ -46,7 +46,7 @@ def standard_reports(rooms: DataFrame, students: DataFrame, as_of: date) -> list
 
 
 def age_report_places(summary: DataFrame) -> DataFrame:
-    """Reports 2 and 3 together, as ``report, place, id, name, value``."""
+    """Reports 2 and 3 together, as ``report, place, id, name, value``. The windows see only the listed rooms."""
 
     def with_places(top_rooms: DataFrame, order: str) -> DataFrame:
         place = f"row_number() OVER (ORDER BY value {order}, id) AS place"
@@ -57,36 +57,21 @@ def age_report_places(summary: DataFrame) -> DataFrame:
 
 
 def age_reports_by_date(rooms: DataFrame, students: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Reports 2 and 3 for each ``report_date`` in ``dates``, from one scan of the students.
-
-    Each room gets an array with its score in every list: two lists per date, lower scores first.
-    """
+    """Reports 2 and 3 for each ``report_date`` in ``dates``, from one scan of the students."""
     days = sorted(set(dates))
     if not days:
         raise ValueError("Give at least one report date.")
-    residents, born = take_apart(students, "birthday")
-
-    def totals_on(day: date) -> list[Column]:
-        ticks = age_ticks(born, day)
-        return [F.sum(age_years(born, day)), F.min(ticks) - F.max(ticks)]
-
-    per_room = residents.groupBy(F.col("room").alias("id")).agg(
-        F.count("*").alias("students"), F.array(*(total for day in days for total in totals_on(day))).alias("totals")
-    )
-    no_totals = F.array_repeat(F.lit(None).cast("long"), 2 * len(days))
-    entries = rooms.join(per_room, "id", "left").select(
-        "id", "students", F.posexplode(F.coalesce("totals", no_totals)).alias("list_no", "total")
-    )
-    is_average = F.col("list_no") % 2 == 0
-    score = hundredths(F.col("total"), F.when(is_average, F.col("students")).otherwise(TICKS_PER_YEAR))
-    listed = top_lists(entries.withColumn("score", score), ["list_no"], "score", "id", TOP_ROOMS)
-    return rooms.join(F.broadcast(listed.where(is_average | F.isnotnull("score"))), "id").select(
+    by_average = F.col("list_no") % 2 == 0
+    value = hundredths(F.col("total"), F.when(by_average, F.col("students")).otherwise(TICKS_PER_YEAR))
+    scored = _totals_by_list(rooms, students, days).withColumn("score", F.when(by_average, 1).otherwise(-1) * value)
+    listed = top_lists(scored, ["list_no"], "score", "id", TOP_ROOMS).where(by_average | F.isnotnull("score"))
+    return rooms.join(F.broadcast(listed), "id").select(
         F.get(F.lit(days), quotient(F.col("list_no"), 2).cast("int")).alias("report_date"),
-        F.when(is_average, 2).otherwise(3).alias("report"),
+        F.when(by_average, 2).otherwise(3).alias("report"),
         "place",
         "id",
         "name",
-        (F.when(is_average, F.col("score")).otherwise(-F.col("score")) / 100).alias("value"),
+        (value / 100).alias("value"),
     )
 
 
@@ -121,3 +106,18 @@ def room_pages(rooms: DataFrame, students: DataFrame, page_size: int = 100) -> D
     return occupied.unionByName(empty.withColumns({"page": F.lit(1), "students": F.array()})).select(
         F.col("room").alias("id"), "name", "page", "students"
     )
+
+
+def _totals_by_list(rooms: DataFrame, students: DataFrame, days: Sequence[date]) -> DataFrame:
+    """A ``total`` per room and ``list_no``. Each day has two lists: the sum of ages, then the range of ticks."""
+    residents, born = take_apart(students, "birthday")
+    totals = []
+    for day in days:
+        ticks = age_ticks(born, day)
+        totals += [F.sum(age_years(born, day)), F.max(ticks) - F.min(ticks)]
+    per_room = residents.groupBy(F.col("room").alias("id")).agg(
+        F.count("*").alias("students"), F.array(*totals).alias("totals")
+    )
+    of_empty_room = F.array_repeat(F.lit(None).cast("long"), len(totals))
+    by_list = F.posexplode(F.coalesce("totals", of_empty_room)).alias("list_no", "total")
+    return rooms.join(per_room, "id", "left").select("id", "students", by_list)

@@ -48,6 +48,14 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert not surplus and not missing, f"surplus rows such as {surplus[:3]}, missing rows such as {missing[:3]}"
 
 
+def within_one_edit(a: str, b: str) -> bool:
+    """Whether at most one inserted, deleted or replaced character turns one text into the other."""
+    longer, shorter = sorted((a, b), key=len, reverse=True)
+    if len(longer) == len(shorter):
+        return sum(x != y for x, y in zip(longer, shorter)) <= 1
+    return any(longer[:at] + longer[at + 1 :] == shorter for at in range(len(longer)))
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan, as ``explain`` prints it."""
     return result._jdf.queryExecution().executedPlan().toString()

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import datetime
+from operator import ge
 from statistics import mean, median
 
 import numpy as np
@@ -16,7 +17,7 @@ from bunkhouse.learning.student_matching import StudentMatcher, find_candidates
 from bunkhouse.schema import STUDENT
 from bunkhouse.sources.feeds import valid_records
 from bunkhouse.sources.snapshot import Snapshot
-from tests.comparing import assert_matches_sql, duckdb_rows, rows_of, sorted_rows
+from tests.comparing import assert_matches_sql, duckdb_rows, rows_of, sorted_rows, within_one_edit
 from tests.snapshots import as_feed_row, as_frame, student_record, write_snapshot
 
 PROFILES = f"""
@@ -97,6 +98,28 @@ def test_estimated_ages_are_about_as_good_as_the_rooms_median(spark, larger_samp
     assert mean(abs(stated - estimated) for _, _, stated, estimated in cases) <= 1.05 * baseline_error
 
 
+def test_candidates_have_true_evidence_and_no_other_student_has_more(strained, awkward_dir):
+    sent, stored = (f"trim(regexp_replace(lower({side}.name), ' +', ' ', 'g'), ' ')" for side in "rs")
+    all_pairs = f"""
+        WITH {FEED_TABLES}
+        SELECT seq, s.id, {sent}, {stored}, r.birthday::DATE = s.birthday::DATE, r.room = s.room, r.sex = s.sex
+        FROM valid_student r, student s"""
+    resembling = {}
+    for seq, student, name, other, same_birth_date, same_room, same_sex in duckdb_rows(all_pairs, awkward_dir):
+        similar_name = name == other or (same_birth_date and within_one_edit(name, other))
+        if similar_name or (same_birth_date and same_room):
+            resembling[seq, student] = [name == other, similar_name, same_birth_date, same_room, same_sex]
+
+    snapshot, candidates = Snapshot(strained, awkward_dir), defaultdict(list)
+    found = find_candidates(snapshot.students, valid_records(snapshot.feed(STUDENT), STUDENT))
+    for seq, student, *evidence in rows_of(found.drop("id", "lookalikes")):
+        assert evidence == resembling[seq, student]
+        candidates[seq].append(evidence)
+    assert candidates
+    for (seq, _), shared in resembling.items():
+        assert any(all(map(ge, evidence, shared)) for evidence in candidates[seq])
+
+
 def test_the_matcher_finds_respelled_students_under_new_ids_and_not_their_roommates(spark, larger_sample_dir, tmp_path):
     models.learned_student_matching(spark, larger_sample_dir, str(tmp_path))
     statement = """

@@ -15,7 +15,7 @@ from bunkhouse.operators.near_texts import near_text_links
 from bunkhouse.operators.picking import top_lists
 from bunkhouse.operators.sizes import narrowed_to
 from bunkhouse.operators.skew import ROWS_PER_SLICE, lookup_join
-from tests.comparing import assert_same_rows, plan_of, rows_of, sorted_rows
+from tests.comparing import assert_same_rows, plan_of, rows_of, sorted_rows, within_one_edit
 
 ROWS = 30_000
 
@@ -50,13 +50,6 @@ def groups_by_search(links):
     return sorted((node, *group) for node, group in found.items())
 
 
-def within_one_edit(a, b):
-    longer, shorter = sorted((a, b), key=len, reverse=True)
-    if len(longer) == len(shorter):
-        return sum(x != y for x, y in zip(longer, shorter)) <= 1
-    return any(longer[:at] + longer[at + 1 :] == shorter for at in range(len(longer)))
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_join_equals_a_plain_join(strained, skewed, how):
     rows = skewed.withColumn("key", F.expr("if(id % 5 = 1, NULL, key)"))
