@@ -87,6 +87,8 @@ def _xml_element(field: T.StructField, value: Column) -> list[Column]:
 
 def _plain_text(value: Column, data_type: T.DataType) -> Column:
     text = value.cast("string")
+    if isinstance(data_type, T.BinaryType):
+        return F.base64(value)
     if isinstance(data_type, T.BooleanType):
         return F.initcap(text)
     if isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):

@@ -1,6 +1,6 @@
 """Ready-made jobs over a snapshot folder, each called as ``job(spark, data_dir)``.
 
 No job changes the snapshot. One that writes puts everything under its ``out_dir`` argument, or in
-scratch space that lasts as long as the application when none is given. Each module has a sibling
-``*_sql`` module that states the same results in DuckDB SQL, which the tests compare them with.
+scratch space that lasts as long as the application when none is given. Where DuckDB SQL can state a
+job's result, a sibling ``*_sql`` module does so under the job's name, and the tests compare the two.
 """

@@ -11,7 +11,7 @@ from bunkhouse.loading.keys import with_parent_known, without_stored
 from bunkhouse.operators.checks import check
 from bunkhouse.operators.picking import first_per_key
 from bunkhouse.operators.stacking import stack
-from bunkhouse.plans import audits, consistency
+from bunkhouse.plans import consistency, feed_audits, file_audits, table_audits
 from bunkhouse.schema import ROOM, STUDENT, TABLES, Table
 from bunkhouse.sources.feeds import FEED_ORDER, feed_keys, valid_deliveries, valid_records
 from bunkhouse.sources.snapshot import SNAPSHOT_DATE, Snapshot
@@ -63,48 +63,48 @@ def roomless_student_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every null, type and length violation in the delivered files, with the place to correct."""
-    return _for_both_kinds(audits.violations_in_files, Snapshot(spark, data_dir).files)
+    return _for_both_kinds(file_audits.violations_in_files, Snapshot(spark, data_dir).files)
 
 
 def feed_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every null, type and length violation in both feeds."""
-    return _for_both_kinds(audits.violations_in_feed, Snapshot(spark, data_dir).feed)
+    return _for_both_kinds(feed_audits.violations_in_feed, Snapshot(spark, data_dir).feed)
 
 
 def feed_misfit_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts in both feeds that loads refuse for their length, and those that they silently cut or pad."""
-    return _for_both_kinds(audits.misfit_texts, Snapshot(spark, data_dir).feed)
+    return _for_both_kinds(feed_audits.misfit_texts, Snapshot(spark, data_dir).feed)
 
 
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of each raw field of both feeds, to read before loading them."""
-    return _for_both_kinds(audits.field_profile, Snapshot(spark, data_dir).feed)
+    return _for_both_kinds(feed_audits.field_profile, Snapshot(spark, data_dir).feed)
 
 
 def file_intake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every delivered file: can it be read, how many records are bad, and was it delivered before?"""
-    return _for_both_kinds(audits.file_intake, Snapshot(spark, data_dir).files)
+    return _for_both_kinds(file_audits.file_intake, Snapshot(spark, data_dir).files)
 
 
 def json_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that files really use, since loads ignore unknown and miscased keys."""
-    return _for_both_kinds(audits.key_usage, Snapshot(spark, data_dir).files)
+    return _for_both_kinds(file_audits.key_usage, Snapshot(spark, data_dir).files)
 
 
 def unknown_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rooms that incoming students name but that exist nowhere."""
     snapshot = Snapshot(spark, data_dir)
-    return audits.missing_rooms(snapshot.rooms, snapshot.students, snapshot.feed(ROOM), snapshot.feed(STUDENT))
+    return feed_audits.missing_rooms(snapshot.rooms, snapshot.students, snapshot.feed(ROOM), snapshot.feed(STUDENT))
 
 
 def stored_table_audit(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Broken constraints and suspicious values in the stored tables."""
     snapshot = Snapshot(spark, data_dir)
-    rooms, students = snapshot.rooms, snapshot.students
-    return stack(
-        "table_name",
-        {ROOM.name: audits.audit_rooms(rooms), STUDENT.name: audits.audit_students(rooms, students, as_of)},
-    )
+    findings = {
+        ROOM.name: table_audits.audit_rooms(snapshot.rooms),
+        STUDENT.name: table_audits.audit_students(snapshot.rooms, snapshot.students, as_of),
+    }
+    return stack("table_name", findings)
 
 
 def route_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from bunkhouse.jobs.common import database_in, output_folder
 from bunkhouse.loading.first_wins import Delivery, load_both
 from bunkhouse.operators.stacking import stack
 from bunkhouse.plans.consistency import compare_copies
-from bunkhouse.plans.reports import room_pages, roster, standard_reports
+from bunkhouse.plans.reports import standard_reports
+from bunkhouse.plans.rosters import room_pages, roster
 from bunkhouse.plans.summary import SUMMARY_COLUMNS, summarize_rooms
 from bunkhouse.schema import TABLES
 from bunkhouse.sources import exports

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from bunkhouse.functions.ages import age_between, age_fractional, age_parts, today
 from bunkhouse.jobs.common import output_folder, with_doubles
 from bunkhouse.plans import reports
+from bunkhouse.plans.backfill import age_reports_by_date
 from bunkhouse.plans.consistency import with_credible_birthday
+from bunkhouse.plans.rosters import roster
 from bunkhouse.plans.summary import SUMMARY_COLUMNS, count_rooms, summarize_rooms
 from bunkhouse.schema import STUDENT
 from bunkhouse.sources.feeds import valid_records
@@ -58,7 +60,7 @@ def credible_age_reports(spark: SparkSession, data_dir: str, as_of: date = SNAPS
 def room_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every room beside each of its students, and empty rooms too."""
     snapshot = Snapshot(spark, data_dir)
-    return reports.roster(snapshot.rooms, snapshot.students)
+    return roster(snapshot.rooms, snapshot.students)
 
 
 def student_ages(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
@@ -92,7 +94,7 @@ def monthly_report_backfill(
     snapshot = Snapshot(spark, data_dir)
     last_month = 12 * as_of.year + as_of.month - 1
     dates = [date(month // 12, month % 12 + 1, 1) for month in range(last_month - months + 1, last_month + 1)]
-    places = reports.age_reports_by_date(snapshot.rooms, snapshot.students, dates)
+    places = age_reports_by_date(snapshot.rooms, snapshot.students, dates)
     stored = save_partitions(places, f"{output_folder(spark, out_dir)}/age_reports", "report_date")
     return stored.where(F.col("report_date").isin(dates))
 

@@ -54,12 +54,14 @@ class SqlWorkspace:
             return self._each(statements, write_result)
 
     def _each(self, statements: Iterable[str], consume: Callable[[int, DataFrame], Result]) -> list[Result]:
-        spark = self.rooms.sparkSession
+        spark, to_run = self.rooms.sparkSession, [text for text in statements if not is_blank_statement(text)]
+        if not to_run:
+            raise ValueError("There is no statement to run.")
         self.rooms.createOrReplaceTempView("room")
         self.students.createOrReplaceTempView("student")
         register_age_functions(spark, self.as_of)
         results = []
-        for number, statement in enumerate((text for text in statements if not is_blank_statement(text)), start=1):
+        for number, statement in enumerate(to_run, start=1):
             try:
                 results.append(consume(number, spark.sql(statement)))
             except (PySparkException, Py4JJavaError, ValueError) as error:

@@ -1,16 +1,10 @@
-"""The four standard reports, each a selection from a room summary, and the roster."""
+"""The four standard reports, each a selection from a room summary."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunkhouse.functions.ages import TICKS_PER_YEAR, age_ticks, age_years, take_apart
-from bunkhouse.functions.numbers import hundredths, quotient
-from bunkhouse.operators.key_windows import KeyWindow, over_each_key
-from bunkhouse.operators.picking import top_lists
-from bunkhouse.operators.skew import lookup_join
 from bunkhouse.operators.stacking import stack
 from bunkhouse.plans.summary import summarize_rooms
 from bunkhouse.storage.scratch import materialize
@@ -54,70 +48,3 @@ def age_report_places(summary: DataFrame) -> DataFrame:
 
     lists = {2: with_places(youngest(summary), "NULLS LAST"), 3: with_places(widest_age_gap(summary), "DESC")}
     return stack("report", lists)
-
-
-def age_reports_by_date(rooms: DataFrame, students: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """Reports 2 and 3 for each ``report_date`` in ``dates``, from one scan of the students."""
-    days = sorted(set(dates))
-    if not days:
-        raise ValueError("Give at least one report date.")
-    by_average = F.col("list_no") % 2 == 0
-    value = hundredths(F.col("total"), F.when(by_average, F.col("students")).otherwise(TICKS_PER_YEAR))
-    scored = _totals_by_list(rooms, students, days).withColumn("score", F.when(by_average, 1).otherwise(-1) * value)
-    listed = top_lists(scored, ["list_no"], "score", "id", TOP_ROOMS).where(by_average | F.isnotnull("score"))
-    return rooms.join(F.broadcast(listed), "id").select(
-        F.get(F.lit(days), quotient(F.col("list_no"), 2).cast("int")).alias("report_date"),
-        F.when(by_average, 2).otherwise(3).alias("report"),
-        "place",
-        "id",
-        "name",
-        (value / 100).alias("value"),
-    )
-
-
-def roster(rooms: DataFrame, students: DataFrame) -> DataFrame:
-    """One row per room and student living in it; an empty room has one row with null student columns.
-
-    This is a left join of rooms to students, taken apart because a hot key cannot be split on the
-    optional side of an outer join.
-    """
-    named_rooms = rooms.select(F.col("id").alias("room_id"), F.col("name").alias("room_name"))
-    residents = students.withColumnsRenamed({"room": "room_id", "id": "student_id", "name": "student_name"})
-    occupied = lookup_join(residents, named_rooms, "room_id", spread_by=["student_id"])
-    empty = named_rooms.join(residents.groupBy("room_id").count(), "room_id", "left_anti")
-    return occupied.unionByName(empty, allowMissingColumns=True).select(
-        "room_id", "room_name", "student_id", "student_name", "birthday", "sex"
-    )
-
-
-def room_pages(rooms: DataFrame, students: DataFrame, page_size: int = 100) -> DataFrame:
-    """Each room with its students nested in id order, cut into pages so that no row grows without bound."""
-
-    def pages_of(residents: DataFrame, by_id: KeyWindow) -> DataFrame:
-        page = quotient(F.col("number") - 1, page_size) + 1
-        nested = F.sort_array(F.collect_list(F.struct("id", "birthday", "name", "sex")))
-        numbered = by_id.with_row_number(residents, "number")
-        return numbered.groupBy("room", page.alias("page")).agg(nested.alias("students"))
-
-    pages = over_each_key(students, "room", ["id"], pages_of)
-    named_rooms = rooms.withColumnRenamed("id", "room")
-    occupied = lookup_join(pages, named_rooms, "room", spread_by=["page"], sample_from=students)
-    empty = named_rooms.join(students.groupBy("room").count(), "room", "left_anti")
-    return occupied.unionByName(empty.withColumns({"page": F.lit(1), "students": F.array()})).select(
-        F.col("room").alias("id"), "name", "page", "students"
-    )
-
-
-def _totals_by_list(rooms: DataFrame, students: DataFrame, days: Sequence[date]) -> DataFrame:
-    """A ``total`` per room and ``list_no``. Each day has two lists: the sum of ages, then the range of ticks."""
-    residents, born = take_apart(students, "birthday")
-    totals = []
-    for day in days:
-        ticks = age_ticks(born, day)
-        totals += [F.sum(age_years(born, day)), F.max(ticks) - F.min(ticks)]
-    per_room = residents.groupBy(F.col("room").alias("id")).agg(
-        F.count("*").alias("students"), F.array(*totals).alias("totals")
-    )
-    of_empty_room = F.array_repeat(F.lit(None).cast("long"), len(totals))
-    by_list = F.posexplode(F.coalesce("totals", of_empty_room)).alias("list_no", "total")
-    return rooms.join(per_room, "id", "left").select("id", "students", by_list)

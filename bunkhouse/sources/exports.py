@@ -1,6 +1,6 @@
 """Exported documents read back as rows, to verify an export or to feed it to another job."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,8 +19,7 @@ def read_export(spark: SparkSession, folder: str, output_format: str, schema: T.
     """An export of rows with this schema. XML gives text without outer white space. A damaged file fails the read."""
     reader = spark.read.option("mode", "FAILFAST")
     if output_format == "xml":
-        elements = T.StructType([T.StructField(xml_name(name), T.StringType()) for name in schema.names])
-        return reader.xml(folder, rowTag="row", schema=elements)
+        return reader.xml(folder, rowTag="row", schema=_text_schema(map(xml_name, schema.names)))
     return reader.json(folder, schema=schema, multiLine=output_format == "json")
 
 
@@ -58,8 +57,8 @@ def read_cells(spark: SparkSession, out_dir: str, output_format: str, schemas: S
     """Numbered outputs of any shape as ``output, row_no, column_name, value``, given their ``schemas``."""
 
     def read_output(number: int, schema: T.StructType) -> DataFrame:
-        rows = read_export(spark, f"{out_dir}/{output_name(number)}", output_format, schema)
-        values = F.array(*(F.col("`" + name.replace("`", "``") + "`").cast("string") for name in rows.columns))
+        rows = read_export(spark, f"{out_dir}/{output_name(number)}", output_format, _text_schema(schema.names))
+        values = F.array(*("`" + name.replace("`", "``") + "`" for name in rows.columns))
         return _with_place(rows).select("_place", F.map_from_arrays(F.lit(schema.names), values).alias("cells"))
 
     outputs = stack("output", {number: read_output(number, schema) for number, schema in enumerate(schemas, start=1)})
@@ -87,3 +86,7 @@ def _with_place(scan: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("row_key"),
     )
     return scan.select("*", place.alias("_place"))
+
+
+def _text_schema(names: Iterable[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])

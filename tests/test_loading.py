@@ -1,4 +1,7 @@
-"""What each way of loading stores, what it reports, and that it is safe to repeat."""
+"""What each way of loading stores, what it reports, and that it is safe to repeat.
+
+All records and damaged files here are made up for the tests.
+"""
 
 import random
 from datetime import date

@@ -7,6 +7,7 @@ import pytest
 
 from bunkhouse.jobs import reports as jobs
 from bunkhouse.plans import reports
+from bunkhouse.plans.rosters import room_pages
 from bunkhouse.plans.summary import summarize_rooms
 from tests.comparing import data_files, plan_of, rows_of, sorted_rows
 from tests.snapshots import HOUSE_ROOMS, HOUSE_STUDENTS, as_frame
@@ -71,6 +72,6 @@ def test_a_backfill_replaces_only_the_dates_it_runs_for(spark, sample_dir, tmp_p
 def test_a_large_room_is_cut_into_full_pages_in_id_order(strained):
     residents = [(number, datetime(2000, 1, 1), "", 1, "F") for number in range(50, 0, -1)]
     rooms = as_frame(strained, "room", [(1, "Hall"), (2, "Empty")])
-    pages = reports.room_pages(rooms, as_frame(strained, "student", residents), page_size=20)
+    pages = room_pages(rooms, as_frame(strained, "student", residents), page_size=20)
     expected = [(1, 1, [*range(1, 21)]), (1, 2, [*range(21, 41)]), (1, 3, [*range(41, 51)]), (2, 1, [])]
     assert sorted_rows(pages, "id", "page", "students.id") == expected
