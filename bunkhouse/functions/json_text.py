@@ -1,12 +1,15 @@
 """Strict reading of JSON arrays of objects."""
 
-from collections.abc import Callable
+import json
+from secrets import token_hex
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+# Random, so that no file can hold it.
+_SEAL = token_hex(8)
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _TYPE_BY_FIRST_CHARACTER = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
@@ -14,20 +17,22 @@ _TYPE_BY_FIRST_CHARACTER = {"s": "string", "{": "object", "[": "array", "t": "bo
 def json_objects(body: Column, element: T.StructType | T.MapType) -> Column:
     """The objects of ``body``, or null unless it is one valid JSON array that holds only objects.
 
-    On its own, ``from_json`` accepts a bare object and ignores whatever follows the first value.
-    So the body is parsed as the first of two elements of an outer array. The second is a seal made
-    from the body's hash, which the parser reaches only if the body was exactly one array.
+    On its own, ``from_json`` accepts a bare object, ignores whatever follows the first value and
+    reads past some syntax errors. So the body is parsed between two seals, which land in their
+    places only if it was exactly one array, and within a record that reports any damage.
     """
     seal_key = element.names[0] if isinstance(element, T.StructType) else "seal"
-    seal = F.xxhash64(body).cast("string")
-    sealed = F.concat(F.lit("["), body, F.lit(f',[{{"{seal_key}":"'), seal, F.lit('"}]]'))
+    seal = json.dumps([{seal_key: _SEAL}])
+    record = F.concat(F.lit(f'{{"parts":[{seal},'), body, F.lit(f",{seal}]}}"))
+    schema = T.StructType().add("parts", T.ArrayType(T.ArrayType(element))).add("damage", T.StringType())
 
-    def unsealed(parts: Column) -> Column:
-        objects = F.get(parts, 0)
-        intact = F.get(F.get(parts, 1), 0)[seal_key] == seal
-        return F.when(intact & F.forall(objects, F.isnotnull), objects)
+    def unsealed(parsed: Column) -> Column:
+        before, objects, after = (F.get(parsed["parts"], at) for at in range(3))
+        is_sealed = (F.get(before, 0)[seal_key] == _SEAL) & (F.get(after, 0)[seal_key] == _SEAL)
+        return F.when(parsed["damage"].isNull() & is_sealed & F.forall(objects, F.isnotnull), objects)
 
-    return _evaluated_once(F.from_json(sealed, T.ArrayType(T.ArrayType(element)), _STRICT), unsealed)
+    # Passing the parsed value through a lambda keeps Spark from parsing once per use.
+    return F.get(F.transform(F.array(F.from_json(record, schema, _STRICT)), unsealed), 0)
 
 
 def json_members(body: Column) -> Column:
@@ -37,7 +42,7 @@ def json_members(body: Column) -> Column:
     look alike, so every string in the body is first given a leading ``s``.
     """
     marked = F.regexp_replace(body, _STRING_LITERAL, '"s$1"')
-    objects = _evaluated_once(marked, lambda text: json_objects(text, T.MapType(T.StringType(), T.StringType())))
+    objects = json_objects(marked, T.MapType(T.StringType(), T.StringType()))
     return F.transform(objects, lambda members: F.transform(_last_of_each_key(members), _key_and_type))
 
 
@@ -57,8 +62,3 @@ def _key_and_type(marked: Column) -> Column:
         F.substr(marked["key"], F.lit(2)).alias("key"),
         F.when(marked["value"].isNull(), "null").otherwise(value_type).alias("type"),
     )
-
-
-def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``. Passing a costly value through a lambda keeps Spark from computing it once per mention."""
-    return F.get(F.transform(F.array(value), use), 0)

@@ -88,6 +88,9 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else list(on)
     if is_broadcastable(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    if is_broadcastable(rows):
+        # Rows that would fit every executor cannot overload one.
+        return rows.join(lookup, keys, how)
     key_hash = F.xxhash64(*keys)
     hot = find_hot_keys(rows if sample_from is None else sample_from, key_hash)
     if not hot.rows:

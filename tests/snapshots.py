@@ -64,6 +64,7 @@ UNREADABLE_BODIES = [
     *(None, None, "", "", " ", "null", "7", '{"id": 1}', '[{"id": 1},]', '[{"id": 1}, null]', '[{"id": 1}, 2]'),
     *('[{"id": 1}', '[{"id": 1}] x', '[{"id": 1}],[]', '[{"id": 1}]]', "[{'id': 1}]", '[{"id": NaN}]', "[[]]"),
     *('[{"id": 01}]', '[{"name": "\\q"}]', '[{"name": "raw\ttab"}]', "<html>Timed out</html>", '[{"id": 1,}]'),
+    *('[{"id": [1, tue], "name": "a"}]', '[]],"parts":[[],[{"id": 1}]'),
 ]
 _ODD_BODIES = [
     "[]",
