@@ -35,6 +35,15 @@ def json_objects(body: Column, element: T.StructType | T.MapType) -> Column:
     return F.get(F.transform(F.array(F.from_json(record, schema, _STRICT)), unsealed), 0)
 
 
+def json_array_pieces(body: Column, length: int) -> Column:
+    """Cut an array into arrays of at least ``length`` characters, wherever one object seems to follow another.
+
+    A cut that falls inside a string or a nested value leaves a piece that is not valid JSON.
+    """
+    up_to_a_cut = rf"(?s)\G(.{{{length}}}.*?\}}\s*),(?=\s*\{{)"
+    return F.split(F.regexp_replace(body, up_to_a_cut, f"$1]{_SEAL}["), _SEAL)
+
+
 def json_members(body: Column) -> Column:
     """For each object of a readable body, its own keys as an array of ``(key, type)``.
 

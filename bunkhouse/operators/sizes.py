@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 _MIN_BYTES_PER_TASK = 256 * 1024
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, which for a scan is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_broadcastable(rows: DataFrame) -> bool:
     """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``, so that Spark will broadcast it."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,15 +32,15 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return table.join(F.broadcast(wanted.distinct()), list(keys), "left_semi")
 
 
+def fills_cores(rows: DataFrame) -> bool:
+    """Whether a scan has a full partition for every core."""
+    partition_bytes = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return estimated_bytes(rows) >= rows.sparkSession.sparkContext.defaultParallelism * partition_bytes
+
+
 def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
     """Repartition a scan whose rows are costly to process, if it is too small to keep all cores busy."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = _estimated_bytes(rows)
-    fills_cores = size >= cores * rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    if fills_cores or size <= _MIN_BYTES_PER_TASK:
+    worthwhile_tasks = math.ceil(estimated_bytes(rows) / _MIN_BYTES_PER_TASK)
+    if worthwhile_tasks <= 1 or fills_cores(rows):
         return rows
-    return rows.repartition(min(cores, math.ceil(size / _MIN_BYTES_PER_TASK)), key)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, worthwhile_tasks), key)

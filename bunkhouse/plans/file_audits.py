@@ -1,14 +1,11 @@
 """Data quality reports on delivered JSON files."""
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunkhouse.functions.fields import typed
-from bunkhouse.functions.json_text import json_members, json_objects
+from bunkhouse.functions.json_text import json_members
 from bunkhouse.operators.checks import check, violations
+from bunkhouse.operators.json_arrays import explode_arrays
 from bunkhouse.operators.skew import lookup_join
 from bunkhouse.schema import Table
 from bunkhouse.sources.json_files import FILE_ORDER, scan_files
@@ -26,35 +23,32 @@ def file_intake(delivered: DataFrame, table: Table) -> DataFrame:
 
     Copies are found by SHA-256, so no body is shuffled to compare it.
     """
-
-    def is_invalid(record: Column) -> Column:
-        return reduce(or_, (typed(field, record[field.name]).isNull() for field in table.fields))
-
-    parsed = delivered.withColumn("objects", json_objects(F.col("body"), table.text_schema))
-    status = F.when(F.isnull("body"), "missing").when(F.isnull("objects"), "unreadable").otherwise("readable")
-    facts = materialize(
-        parsed.select(
+    digests = materialize(delivered.selectExpr("file_id", "octet_length(body) AS size", "sha2(body, 256) AS digest"))
+    originals = digests.groupBy("digest").agg(F.min("file_id").alias("original"))
+    contents = (
+        check(scan_files(delivered, table), table)
+        .groupBy("file_id", "readable")
+        .agg(F.count("record_no").alias("records"), F.count_if("valid").alias("valid_records"))
+    )
+    status = F.when(F.isnull("digest"), "missing").when(F.col("readable"), "readable").otherwise("unreadable")
+    return (
+        lookup_join(digests, originals, "digest", "left", spread_by=["file_id"])
+        .join(contents, "file_id")
+        .select(
             "file_id",
             status.alias("status"),
-            F.octet_length("body").cast("long").alias("size_bytes"),
-            F.array_size("objects").cast("long").alias("records"),
-            F.array_size(F.filter("objects", is_invalid)).cast("long").alias("invalid_records"),
-            F.sha2("body", 256).alias("digest"),
+            F.col("size").cast("long").alias("size_bytes"),
+            "records",
+            (F.col("records") - F.col("valid_records")).alias("invalid_records"),
+            F.nullif("original", "file_id").alias("copy_of"),
         )
     )
-    originals = facts.groupBy("digest").agg(F.min("file_id").alias("original"))
-    return (
-        lookup_join(facts, originals, "digest", "left", spread_by=["file_id"])
-        .withColumn("copy_of", F.nullif("original", "file_id"))
-        .fillna({"records": 0, "invalid_records": 0})
-        .drop("digest", "original")
-    )
 
 
 def key_usage(delivered: DataFrame, table: Table) -> DataFrame:
     """Per key and JSON type in the readable files: whether it is declared, how common it is and since when."""
-    objects = delivered.select("file_id", "received_at", F.explode(json_members(F.col("body"))).alias("members"))
-    members = objects.select("file_id", "received_at", F.inline_outer("members").alias("json_key", "json_type"))
+    objects = explode_arrays(delivered, json_members)
+    members = objects.select("file_id", "received_at", F.inline_outer("record").alias("json_key", "json_type"))
     per_file = members.where(F.isnotnull("json_key")).groupBy("file_id", "received_at", "json_key", "json_type").count()
     return per_file.groupBy("json_key", "json_type").agg(
         F.col("json_key").isin(table.columns).alias("declared"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkhouse.functions.json_text import json_objects
+from bunkhouse.operators.json_arrays import explode_arrays
 from bunkhouse.operators.sizes import spread_over_cores
 from bunkhouse.schema import Table
 from bunkhouse.storage import files
@@ -16,13 +17,14 @@ LINE_ORDER = ("file_id", "split_start", "line_key")
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per delivered file: ``file_id``, ``received_at`` and ``body``.
+    """One row per delivered file: ``file_id``, ``received_at``, ``body`` and ``size_bytes``.
 
     ``path`` is an archive if it ends in ``.parquet``. Otherwise it is a JSON file, a folder or a
     glob, and each file's path serves as its id, so that files load in name order.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return spread_over_cores(spark.read.schema(ARCHIVE_SCHEMA).parquet(path), "file_id")
+        archive = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
+        return spread_over_cores(archive.withColumn("size_bytes", F.octet_length("body").cast("long")), "file_id")
     delivered = as_delivered_files(spark.read.format("binaryFile").load(path))
     # Spark passes over empty files, which would hide a transfer that broke off at its start.
     if empty := files.empty_files(spark, path):
@@ -37,18 +39,17 @@ def as_delivered_files(binary_files: DataFrame) -> DataFrame:
         F.col("path").alias("file_id"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+        F.col("length").alias("size_bytes"),
     )
 
 
 def scan_files(delivered: DataFrame, table: Table) -> DataFrame:
     """One row per record: ``file_id``, ``record_no`` from 1, ``readable`` and the declared keys as text.
 
-    A file without records, whether empty or unreadable, gives one row with a null ``record_no``, so
-    that a single parse accounts for every file.
+    An empty or unreadable file gives one row with a null ``record_no``.
     """
-    parsed = delivered.select("file_id", json_objects(F.col("body"), table.text_schema).alias("records"))
-    exploded = parsed.select("file_id", F.isnotnull("records").alias("readable"), F.posexplode_outer("records"))
-    return exploded.select("file_id", (F.col("pos").cast("long") + 1).alias("record_no"), "readable", "col.*")
+    records = explode_arrays(delivered, lambda body: json_objects(body, table.text_schema))
+    return records.select(*FILE_ORDER, "readable", "record.*")
 
 
 def scan_json_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:

@@ -4,6 +4,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from bunkhouse.operators.json_arrays import BYTES_PER_PARSE
 from bunkhouse.operators.skew import ROWS_PER_SLICE
 from bunkhouse.storage.documents import ROWS_PER_DOCUMENT
 
@@ -35,6 +36,7 @@ def strained_session(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    session.conf.set(BYTES_PER_PARSE, "2000")
     session.conf.set(ROWS_PER_SLICE, "5")
     session.conf.set(ROWS_PER_DOCUMENT, "7")
     return session

@@ -114,7 +114,7 @@ def as_feed_row(seq: int, record: dict, hours: float = 0, sent_hours: float | No
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
-    """Tables in which nearly every row is an edge case, and one room and one id hold a third of the rows."""
+    """Tables in which nearly every row is an edge case, and one room, one id and one file hold much of the data."""
     rng = random.Random(seed)
     stored_rooms = [LOWEST_ID, -1, 0, *range(1, 25), HIGHEST_ID]
     any_room = [*stored_rooms, *range(25, 45)]
@@ -157,7 +157,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
 
     def delivered(make, count: int) -> list[tuple]:
         contents = [[make() for _ in range(rng.choice([1, 2, 3, 6, 25]))] for _ in range(count)]
-        contents += [*rng.choices(contents, k=4), *UNREADABLE_BODIES, *_ODD_BODIES]
+        largest = [make() for _ in range(20 * count)]
+        contents += [largest, *rng.choices(contents, k=4), *UNREADABLE_BODIES, *_ODD_BODIES]
         return as_files(*rng.sample(contents, len(contents)))
 
     def stored_student(student_id: int) -> tuple:

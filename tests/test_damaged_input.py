@@ -6,6 +6,9 @@ import re
 from collections import Counter
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
+from bunkhouse.functions.json_text import json_array_pieces
 from bunkhouse.operators.checks import check
 from bunkhouse.plans.file_audits import key_usage
 from bunkhouse.schema import ROOM, STUDENT
@@ -19,6 +22,7 @@ BODIES = [
     '[{"id":[1,true],"x":{"id":-2,"y":["\\n",{}]},"name":"é"},{}]',
     '[\n  {"x": "\\\\", "name": false, "name": {"a": "b"}, "z": 1.5e3}\n]',
 ]
+JSON_DAMAGE = [*'[]{},:"\'\\ \t\n\x00\x0c\ufeff\u00a00-+/x', "null", "NaN", "Infinity", "/**/", "],[", "},{"]
 JSON_TYPES = {str: "string", bool: "boolean", type(None): "null", list: "array", dict: "object"}
 
 
@@ -58,8 +62,7 @@ def as_moment(text):
 
 
 def test_damaged_files(spark):
-    pieces = [*'[]{},:"\'\\ \t\n\x00\x0c\ufeff\u00a00-+/x', "null", "NaN", "Infinity", "/**/", "],[", "},{"]
-    files = as_files(*damaged(BODIES, pieces))
+    files = as_files(*damaged(BODIES, JSON_DAMAGE))
     readable = {file_id: objects for file_id, _, body in files if (objects := objects_in(body)) is not None}
     assert 0.05 < len(readable) / CASES < 0.95
 
@@ -75,6 +78,15 @@ def test_damaged_files(spark):
     assert {(key, kind): records for key, kind, records in found} == usage
 
 
+def test_pieces_that_are_all_readable_hold_exactly_the_records_of_their_file(spark):
+    delivered = as_frame(spark, "room_files", as_files(*damaged(BODIES, JSON_DAMAGE)))
+    cut = rows_of(delivered.select("body", json_array_pieces(F.col("body"), 3)))
+    parsed = [(body, [objects_in(piece) for piece in pieces]) for body, pieces in cut if len(pieces) > 1]
+    clean = [(body, pieces) for body, pieces in parsed if None not in pieces]
+    assert 0 < len(clean) < len(parsed)
+    assert all(objects_in(body) == [record for piece in pieces for record in piece] for body, pieces in clean)
+
+
 def test_damaged_numbers_and_birthdays(strained):
     pieces = "0123456789 +-.:TZ\t\n٧"
     numbers = damaged(["7", str(HIGHEST_ID), str(LOWEST_ID)], pieces)

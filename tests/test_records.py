@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from bunkhouse.operators.checks import check, violations
 from bunkhouse.schema import ROOM, STUDENT
 from bunkhouse.sources.json_files import LINE_ORDER, read_files, scan_files, scan_json_lines
-from tests.comparing import rows_of, sorted_rows
+from tests.comparing import plan_of, rows_of, sorted_rows
 from tests.snapshots import (
     BAD_BIRTHDAYS,
     BAD_INTEGERS,
@@ -80,6 +80,21 @@ def test_every_file_of_a_folder_is_accounted_for(spark, tmp_path):
         assert sorted_rows(scan_files(read_files(spark, str(path)), ROOM), "file_id", "readable") == expected
 
 
+@pytest.mark.parametrize(
+    ("name", "ending", "whole_parses"),
+    [("Attic", "]", 0), ("},{", "]", 1), ([{"id": 1}, {"id": 2}], "]", 1), ("Attic", ",]", 1)],
+    ids=["plain", "cut inside a text", "cut inside a list", "damaged at the end"],
+)
+def test_an_oversized_file_is_parsed_in_pieces_or_else_whole(strained, tmp_path, name, ending, whole_parses):
+    body = json.dumps([{"id": number, "name": name} for number in range(500)], indent=1)
+    (tmp_path / "rooms.json").write_text(body.removesuffix("]") + ending)
+    scanned = scan_files(read_files(strained, str(tmp_path)), ROOM)
+    expected = [(True, number + 1, str(number)) for number in range(500)] if ending == "]" else [(False, None, None)]
+    # The plan's first parse is the one for files of ordinary size.
+    assert plan_of(scanned).count("from_json") == 1 + whole_parses
+    assert sorted_rows(scanned, "readable", "record_no", "id") == expected
+
+
 def test_a_missing_input_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_files(spark, str(tmp_path / "absent.json"))
