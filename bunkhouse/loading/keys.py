@@ -24,12 +24,17 @@ def with_parent_known(
     order: Sequence[str],
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``parent_known``: whether a record satisfies the table's foreign key."""
+    """Add ``parent_known``: whether a record satisfies the table's foreign key.
+
+    ``sample_from`` is a cheaper DataFrame that holds every value of that key in ``records``.
+    """
     if table.foreign_key is None:
         return records.withColumn("parent_known", F.lit(True))
     column = table.foreign_key.column
-    known = parents.select(F.col(table.foreign_key.parent.key).alias(column), F.lit(True).alias("parent_known"))
-    joined = lookup_join(records, known, column, "left", spread_by=order, sample_from=sample_from)
+    parent_keys = parents.select(F.col(table.foreign_key.parent.key).alias(column))
+    wanted = records if sample_from is None else sample_from
+    known = narrowed_to(parent_keys, wanted, [column]).withColumn("parent_known", F.lit(True))
+    joined = lookup_join(records, known, column, "left", spread_by=order, sample_from=wanted)
     return joined.select(*records.columns, F.isnotnull("parent_known").alias("parent_known"))
 
 

@@ -61,6 +61,16 @@ def test_the_standard_load_accounts_for_every_record_and_can_be_repeated(spark,
     assert newcomers(house) == [(10, 2)] and house.read(STUDENT).count() == 8
 
 
+def test_a_small_delivery_is_judged_against_tables_too_large_to_broadcast(strained, tmp_path):
+    strained.conf.set("spark.sql.autoBroadcastJoinThreshold", "10kb")
+    database, many = database_in(strained, str(tmp_path)), strained.range(50_000).selectExpr("id", "'' AS name")
+    database.append(ROOM, many)
+    database.append(STUDENT, many.selectExpr("*", "TIMESTAMP_NTZ'2001-02-03' AS birthday", "id AS room", "'F' AS sex"))
+    feed = [as_feed_row(seq, student_record(*keys)) for seq, keys in enumerate([(7, -1), (-7, -1), (-7, 49_999)])]
+    ledger = load(database, Delivery.of_feed(STUDENT, as_frame(strained, "student_feed", feed)))
+    assert sorted_rows(ledger.records, "seq", "outcome") == [(0, "stored"), (1, "unknown_room"), (2, "inserted")]
+
+
 def test_jobs_with_one_output_folder_carry_on_with_one_database(spark, sample_dir, tmp_path):
     first = sorted_rows(loads.load_rooms(spark, sample_dir, str(tmp_path)))
     assert sorted_rows(loads.load_rooms(spark, sample_dir, str(tmp_path))) == first
