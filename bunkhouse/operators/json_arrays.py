@@ -20,6 +20,11 @@ _GREATEST_LIKELY_COMPRESSION = 16
 Parser = Callable[[Column], Column]
 
 
+def body_size() -> Column:
+    """The bytes in a file's ``body``. Where a source knows them without reading it, it adds them as ``size_bytes``."""
+    return F.coalesce(F.octet_length("body"), F.lit(0)).cast("long")
+
+
 def explode_arrays(delivered: DataFrame, parse: Parser) -> DataFrame:
     """Replace each file's ``body`` by rows with ``readable``, ``record_no`` from 1 and the ``record``.
 
@@ -40,7 +45,7 @@ def _oversized(delivered: DataFrame, limit: int) -> Column | None:
         return None
     if estimated_bytes(delivered) * _GREATEST_LIKELY_COMPRESSION <= limit:
         return None
-    size = F.coalesce("size_bytes" if "size_bytes" in delivered.columns else F.octet_length("body"), F.lit(0))
+    size = F.col("size_bytes") if "size_bytes" in delivered.columns else body_size()
     largest, total = delivered.agg(F.max(size), F.sum(size)).fillna(0).first()
     fair_share = max(limit, total // delivered.sparkSession.sparkContext.defaultParallelism)
     return size > fair_share if largest > fair_share else None
@@ -69,9 +74,9 @@ def _explode_in_pieces(delivered: DataFrame, parse: Parser, piece_length: int) -
             F.bool_and("readable").over(same_file).alias("cut_cleanly"),
         )
     )
-    renumbered = records.join(pieces.where("cut_cleanly"), piece).selectExpr(
+    # There are fewer oversized files than cores, and none has more than a few thousand pieces.
+    renumbered = records.join(F.broadcast(pieces.where("cut_cleanly")), piece).selectExpr(
         *kept, "readable", "records_before + record_no AS record_no", "record"
     )
-    # Each of these files is more than a core's share, so there are fewer of them than cores.
     doubtful = [file_id for (file_id,) in records.where("NOT readable").select("file_id").distinct().collect()]
     return renumbered.unionByName(_explode_whole(delivered.where(F.col("file_id").isin(doubtful)), parse))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkhouse.functions.json_text import json_objects
-from bunkhouse.operators.json_arrays import explode_arrays
+from bunkhouse.operators.json_arrays import body_size, explode_arrays
 from bunkhouse.operators.sizes import spread_over_cores
 from bunkhouse.schema import Table
 from bunkhouse.storage import files
@@ -24,11 +24,11 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     """
     if path.rstrip("/").endswith(".parquet"):
         archive = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
-        return spread_over_cores(archive.withColumn("size_bytes", F.octet_length("body").cast("long")), "file_id")
+        return spread_over_cores(archive.withColumn("size_bytes", body_size()), "file_id")
     delivered = as_delivered_files(spark.read.format("binaryFile").load(path))
     # Spark passes over empty files, which would hide a transfer that broke off at its start.
     if empty := files.empty_files(spark, path):
-        missing = spark.range(1).select(F.explode(F.lit(empty)).alias("file_id"))
+        missing = spark.range(1).select(F.explode(F.lit(empty)).alias("file_id"), F.lit(0).alias("size_bytes"))
         return delivered.unionByName(missing, allowMissingColumns=True)
     return delivered
 
