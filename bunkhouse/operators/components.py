@@ -5,13 +5,10 @@ constant factor, long chains included (Bögeholz, Brand and Todor, "In-database
 analysis", 2020).
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunkhouse.operators.skew import lookup_join, rows_per_slice
+from bunkhouse.operators.skew import lookup_join
 from bunkhouse.storage.scratch import materialize
 
 
@@ -37,13 +34,9 @@ def _component_labels(edges: DataFrame, depth: int = 0) -> DataFrame:
     merged = lookup_join(half_merged, leaders.toDF("b", "leader_b"), "b", spread_by=["a"], sample_from=edges)
     remaining = materialize(_simple_edges(merged.select("leader_a", "leader_b")))
 
-    size = remaining.count()
-    if size == 0:
+    if remaining.isEmpty():
         return leaders.toDF("node", "label")
-    if size <= rows_per_slice(edges.sparkSession):
-        inner = _label_remainder(remaining)
-    else:
-        inner = materialize(_component_labels(remaining, depth + 1))
+    inner = materialize(_component_labels(remaining, depth + 1))
     resolved = lookup_join(leaders, inner.toDF("leader", "label"), "leader", "left", spread_by=["node"])
     return resolved.select("node", F.coalesce("label", "leader").alias("label"))
 
@@ -51,24 +44,3 @@ def _component_labels(edges: DataFrame, depth: int = 0) -> DataFrame:
 def _simple_edges(links: DataFrame) -> DataFrame:
     ends = links.toDF("a", "b").where("a <> b")
     return ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Finish by union-find once the counted remainder fits one slice, which saves several nearly empty passes."""
-
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(a)] = root(b)
-        nodes = list(parent)
-        yield pa.record_batch({"node": nodes, "label": [root(node) for node in nodes]})
-
-    return edges.coalesce(1).mapInArrow(union_find, "node BIGINT, label BIGINT")
