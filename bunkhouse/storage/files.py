@@ -76,20 +76,30 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a SQL script."""
+    return read_bytes(spark, path).decode("utf-8-sig")
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, hadoop_path = _locate(spark, path)
     stream = file_system.open(hadoop_path)
     try:
-        return bytes(stream.readAllBytes()).decode("utf-8-sig")
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file at a path that must be free."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file at a path that must be free."""
     file_system, hadoop_path = _locate(spark, path)
     stream = file_system.create(hadoop_path, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
