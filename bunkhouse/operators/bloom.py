@@ -30,9 +30,9 @@ class BloomFilter:
     block_count: int
 
     @classmethod
-    def build(cls, rows: DataFrame, key: str) -> BloomFilter:
-        """Summarize the values of ``key``."""
-        block_count = rows.count() // _KEYS_PER_BLOCK + 1
+    def build(cls, rows: DataFrame, key: str, most_blocks: int = 2**62) -> BloomFilter:
+        """Summarize the values of ``key``. A filter that is held to ``most_blocks`` lets more absent keys pass."""
+        block_count = min(rows.count() // _KEYS_PER_BLOCK + 1, most_blocks)
         words = (F.bit_or(mask).alias(word) for word, mask in zip(_WORDS, _masks(key)))
         return cls(rows.groupBy(_block(key, block_count)).agg(*words), block_count)
 
@@ -49,7 +49,7 @@ class BloomFilter:
             self.blocks.write.parquet(f"{staging}/{_FOLDER}/{self.block_count}-blocks")
 
     def screen(self, rows: DataFrame, key: str, flag: str) -> DataFrame:
-        """Add ``flag`` to rows with distinct keys: false if the key is certainly absent."""
+        """Add ``flag``: false if the key is certainly absent. Keys must be distinct unless the blocks are broadcast."""
         joined = rows.select("*", _block(key, self.block_count)).join(self.blocks, "block", "left")
         all_set = reduce(and_, (mask.bitwiseAND(F.col(word)) == mask for word, mask in zip(_WORDS, _masks(key))))
         return joined.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias(flag))
