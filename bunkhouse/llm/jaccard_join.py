@@ -14,7 +14,7 @@ No step lists the pairs of a group, so a text with a billion copies or near copi
 proportion to their number.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +25,15 @@ from bunkhouse.llm.rows import annotate, named, pack, unpack
 from bunkhouse.llm.shingles import ShingleSets, Threshold
 from bunkhouse.llm.voronoi import join_regions, overlap
 from bunkhouse.llm.workspace import Keep, workspace
+from bunkhouse.operators.bloom import BloomFilter
 from bunkhouse.operators.components import connected_groups
 from bunkhouse.operators.skew import lookup_join
 from bunkhouse.storage.scratch import materialize, materialized
 
 # The sieve looks at one shingle in this many beyond those that a partner may lack.
 _SIEVE_MARGIN = 12
+# A broadcast filter of at most 40 MB keeps most texts that the sieve passed over out of the shuffle.
+_FILTER_BLOCKS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -143,8 +146,10 @@ class JaccardJoin:
             sets = ShingleSets.of(texts, words)
             return [sets.lowest(sets.sizes)]
 
+        wanted = BloomFilter.build(candidates, "text_hash", _FILTER_BLOCKS)
+        screened = replace(wanted, blocks=F.broadcast(wanted.blocks)).screen(rows, "text_hash", "wanted")
         key = ["doc_id", "text_hash"]
-        texts = rows.join(candidates.select(*key, "set_id"), key).dropDuplicates(key)
+        texts = screened.where("wanted").join(candidates.select(*key, "set_id"), key).dropDuplicates(key)
         texts = texts.select("set_id", F.col("text").alias("shingles"))
         return annotate(texts, ["shingles"], shingles, "shingles ARRAY<BIGINT>")
 
