@@ -1,11 +1,12 @@
 """Connected components by randomised contraction.
 
-Each pass merges every node into the neighbour with the lowest hash, which shrinks any graph by a
-constant factor, long chains included (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020).
+Each pass merges every node into its lowest neighbour. Every second pass ranks nodes by a fresh hash,
+which shrinks any graph by a constant factor, long chains included (Bögeholz, Brand and Todor,
+"In-database connected component analysis", 2020). The others rank by id, which finishes at once the
+common case of a group whose members are all linked to its lowest.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.operators.skew import lookup_join
@@ -25,9 +26,13 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 def _component_labels(edges: DataFrame, depth: int = 0) -> DataFrame:
     """A ``label`` per ``node`` that is equal exactly within a component."""
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(depth), node) if depth % 2 else F.col(node)
+
     ends = edges.unionByName(edges.toDF("b", "a"))
-    nearest = ends.groupBy("a").agg(F.min_by("b", F.xxhash64(F.lit(depth), "b")).alias("b"))
-    leader = F.when(F.xxhash64(F.lit(depth), "a") < F.xxhash64(F.lit(depth), "b"), F.col("a")).otherwise(F.col("b"))
+    nearest = ends.groupBy("a").agg(F.min_by("b", rank("b")).alias("b"))
+    leader = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     leaders = materialize(nearest.select(F.col("a").alias("node"), leader.alias("leader")))
 
     half_merged = lookup_join(edges, leaders.toDF("a", "leader_a"), "a", spread_by=["b"])
