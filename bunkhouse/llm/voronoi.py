@@ -39,7 +39,7 @@ def join_regions(
 
     ``members`` has ``region``, ``set_id``, ``size`` and ``home``, and ``sets`` the ``shingles`` of each
     ``set_id``. A task gets homes of about ``task_load`` shingles, and as many of other members. With
-    ``spanning``, it reports only enough links to connect the same sets.
+    ``spanning``, it only ties each set to the lowest that its links lead to, without a similarity.
     """
     finished = []
     members = members.withColumn("parent_load", F.lit(float("inf")))
@@ -53,7 +53,7 @@ def join_regions(
         members = _divided(members.where(crowded), sets, threshold, keep)
 
     def join_tile(tile: pa.Table) -> pa.Table:
-        return _Tile(tile, threshold).links(spanning)
+        return _Tile(tile.sort_by("set_id"), threshold).links(spanning)
 
     ship_library(sets.sparkSession)
     tiles = _tiles(reduce(DataFrame.unionByName, finished).join(sets, "set_id"), task_load)
@@ -124,16 +124,18 @@ class _Tile:
         self.is_shared = holders > 1
 
     def links(self, spanning: bool) -> pa.Table:
-        """All links of a home to a member, or a forest that connects the same sets."""
+        """All links of a home to a member, or stars that connect the same sets."""
         ids = self.tile["set_id"].to_numpy()
         homes, members = (np.flatnonzero(self.tile[role].to_numpy()) for role in ("home", "member"))
         found = self._join(np.random.default_rng(0).permutation(homes), members)
         first, second, shared = np.hstack([np.empty((3, 0), np.int64), *found])
         if spanning:
-            needed = _spanning_forest(first, second, len(ids))
-            first, second, shared = first[needed], second[needed], shared[needed]
+            roots = _lowest_reachable(first, second, len(ids))
+            tied = np.flatnonzero(ids[roots] != ids)
+            return pa.table({"a": ids[roots[tied]], "b": ids[tied], "similarity": pa.nulls(len(tied), pa.float64())})
         lower, upper = np.sort([ids[first], ids[second]], axis=0)
-        return pa.table({"a": lower, "b": upper, "similarity": shared / (self.sizes[first] + self.sizes[second] - shared)})
+        union = self.sizes[first] + self.sizes[second] - shared
+        return pa.table({"a": lower, "b": upper, "similarity": shared / union})
 
     def _join(self, homes: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
         if not len(homes) or not len(members):
@@ -179,16 +181,12 @@ class _Tile:
         return np.where(rows[:, None] == columns, self.sizes[columns], shared)
 
 
-def _spanning_forest(first: np.ndarray, second: np.ndarray, nodes: int) -> np.ndarray:
-    """Which links suffice to connect what all of them do. Each pass hooks every tree to a lower neighbour."""
-    roots, links, needed = np.arange(nodes), np.arange(len(first)), np.zeros(len(first), bool)
-    while len(links := links[roots[first[links]] != roots[second[links]]]):
-        lower, upper = np.sort([roots[first[links]], roots[second[links]]], axis=0)
-        hooks = np.full(nodes, nodes * len(first))
-        np.minimum.at(hooks, upper, lower * len(first) + links)
-        hooked = np.flatnonzero(hooks < nodes * len(first))
-        roots[hooked], chosen = np.divmod(hooks[hooked], len(first))
-        needed[chosen] = True
+def _lowest_reachable(first: np.ndarray, second: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node, the lowest that the links lead to. Each pass hooks every tree to its lowest neighbour."""
+    roots = np.arange(nodes)
+    while (apart := roots[first] != roots[second]).any():
+        first, second = roots[first[apart]], roots[second[apart]]
+        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
         while (roots[roots] != roots).any():
             roots = roots[roots]
-    return needed
+    return roots
