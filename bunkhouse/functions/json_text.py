@@ -1,73 +1,98 @@
-"""Strict reading of JSON arrays of objects."""
+"""Strict reading of JSON arrays of objects, for use inside tasks.
+
+Spark's own parser would pass numbers through a double and refuse a whole file for one long number,
+long key or deep value. This one has no limits, and every number keeps the text that it came with.
+"""
 
 import json
-from secrets import token_hex
+import re
+from collections.abc import Iterable
+
+_STRINGS_AND_BRACKETS = re.compile(r'("[^"\\]*(?:\\.[^"\\]*)*"|[][{}])')
+
+
+class _Verbatim(str):
+    """JSON text that is written as it is: a number, or punctuation."""
+
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON.")
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
-# Random, so that no file can hold it.
-_SEAL = token_hex(8)
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-_TYPE_BY_FIRST_CHARACTER = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
+_COMMA, _COLON = _Verbatim(","), _Verbatim(":")
+_decode = json.JSONDecoder(parse_int=_Verbatim, parse_float=_Verbatim, parse_constant=_refuse).decode
+_TYPE_NAMES = {str: "string", _Verbatim: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
 
-def json_objects(body: Column, element: T.StructType | T.MapType) -> Column:
-    """The objects of ``body``, or null unless it is one valid JSON array that holds only objects.
 
-    On its own, ``from_json`` accepts a bare object, ignores whatever follows the first value and
-    reads past some syntax errors. So the body is parsed between two seals, which land in their
-    places only if it was exactly one array, and within a record that reports any damage.
-    """
-    seal_key = element.names[0] if isinstance(element, T.StructType) else "seal"
-    seal = json.dumps([{seal_key: _SEAL}])
-    record = F.concat(F.lit(f'{{"parts":[{seal},'), body, F.lit(f",{seal}]}}"))
-    schema = T.StructType().add("parts", T.ArrayType(T.ArrayType(element))).add("damage", T.StringType())
+def json_objects(body: str | None) -> list[dict] | None:
+    """The objects of ``body``, or None unless it is one valid JSON array that holds only objects."""
+    value = _value(body)
+    return value if type(value) is list and set(map(type, value)) <= {dict} else None
 
-    def unsealed(parsed: Column) -> Column:
-        before, objects, after = (F.get(parsed["parts"], at) for at in range(3))
-        is_sealed = (F.get(before, 0)[seal_key] == _SEAL) & (F.get(after, 0)[seal_key] == _SEAL)
-        return F.when(parsed["damage"].isNull() & is_sealed & F.forall(objects, F.isnotnull), objects)
 
-    # Passing the parsed value through a lambda keeps Spark from parsing once per use.
-    return F.get(F.transform(F.array(F.from_json(record, schema, _STRICT)), unsealed), 0)
+def single_object(line: str | None) -> list[dict] | None:
+    """A list of the one object that ``line`` is, or None if it is anything else."""
+    value = _value(line)
+    return [value] if type(value) is dict else None
 
 
-def json_array_pieces(body: Column, length: int) -> Column:
-    """Cut an array into arrays of at least ``length`` characters, wherever one object seems to follow another.
+def field_texts(objects: Iterable[dict], key: str) -> list[str | None]:
+    """Each object's own value for ``key``: a string as it is, null or missing as None, and others as compact JSON."""
+    values = [members.get(key) for members in objects]
+    if set(map(type, values)) <= {str, _Verbatim, type(None)}:
+        return values
+    return [value if value is None or isinstance(value, str) else _compact(value) for value in values]
 
-    A cut that falls inside a string or a nested value leaves a piece that is not valid JSON.
-    """
-    up_to_a_cut = rf"(?s)\G(.{{{length}}}.*?\}}\s*),(?=\s*\{{)"
-    return F.split(F.regexp_replace(body, up_to_a_cut, f"$1]{_SEAL}["), _SEAL)
 
+def keys_and_types(members: dict) -> list[tuple[bytes, str]]:
+    """An object's own keys, in UTF-8, with the JSON type of each one's last value."""
+    return [(key.encode(errors="replace"), _TYPE_NAMES[type(value)]) for key, value in members.items()]
 
-def json_members(body: Column) -> Column:
-    """For each object of a readable body, its own keys as an array of ``(key, type)``.
 
-    A repeated key appears once, with the type of its last value. Read as text, ``"7"`` and ``7``
-    look alike, so every string in the body is first given a leading ``s``.
-    """
-    marked = F.regexp_replace(body, _STRING_LITERAL, '"s$1"')
-    objects = json_objects(marked, T.MapType(T.StringType(), T.StringType()))
-    return F.transform(objects, lambda members: F.transform(_last_of_each_key(members), _key_and_type))
+def _value(text: str | None) -> object:
+    try:
+        try:
+            return _decode(text or "")
+        except RecursionError:
+            return _decode_inside_out(text)
+    except ValueError:
+        return None
 
 
-def _last_of_each_key(members: Column) -> Column:
-    keys, entries = F.map_keys(members), F.map_entries(members)
+def _decode_inside_out(text: str) -> object:
+    """Decode each array and object by itself, with ``[n]`` standing in for the n-th one inside it."""
 
-    def is_last(entry: Column, at: Column) -> Column:
-        return F.array_position(F.reverse(keys), entry["key"]) == F.size(keys) - at
+    def decoded(parts: list[str], inner: list) -> list | dict:
+        value = _decode("".join(parts))
+        for place in value if type(value) is dict else range(len(value)):
+            if type(value[place]) is list:
+                value[place] = inner[int(value[place][0])]
+        return value
 
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(F.filter(entries, is_last))
+    levels = [(["["], [])]
+    for part in _STRINGS_AND_BRACKETS.split(text):
+        if part in ("[", "{"):
+            levels.append(([], []))
+        levels[-1][0].append(part)
+        if part in ("]", "}") and len(levels) > 1:
+            value = decoded(*levels.pop())
+            parts, inner = levels[-1]
+            parts.append(f"[{len(inner)}]")
+            inner.append(value)
+    ((parts, inner),) = levels
+    (value,) = decoded([*parts, "]"], inner)
+    return value
 
 
-def _key_and_type(marked: Column) -> Column:
-    types = F.create_map(*(F.lit(text) for pair in _TYPE_BY_FIRST_CHARACTER.items() for text in pair))
-    value_type = F.coalesce(types[F.substring(marked["value"], 1, 1)], F.lit("number"))
-    return F.struct(
-        F.substr(marked["key"], F.lit(2)).alias("key"),
-        F.when(marked["value"].isNull(), "null").otherwise(value_type).alias("type"),
-    )
+def _compact(value: object) -> str:
+    parts, waiting = [], [value]
+    while waiting:
+        item = waiting.pop()
+        if isinstance(item, (list, dict)):
+            brackets, members = ("{}", item.items()) if type(item) is dict else ("[]", zip(item))
+            inside = [token for *key, value in members for token in (_COMMA, *key, *[_COLON] * len(key), value)]
+            parts.append(brackets[0])
+            waiting += [_Verbatim(brackets[1]), *inside[:0:-1]]
+        else:
+            parts.append(item if type(item) is _Verbatim else json.dumps(item, ensure_ascii=False))
+    return "".join(parts)

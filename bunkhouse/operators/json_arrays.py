@@ -1,82 +1,65 @@
-"""Files of JSON arrays turned into rows, by many tasks even when one file holds most of the records."""
+"""Texts of JSON records turned into rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from bunkhouse.functions.json_text import json_array_pieces
-from bunkhouse.operators.sizes import estimated_bytes, fills_cores
-from bunkhouse.storage.scratch import materialize
+from bunkhouse.functions.json_text import json_objects
+from bunkhouse.workers import ship_library
 
-# Session setting: the size above which a file may be parsed in pieces.
-BYTES_PER_PARSE = "spark.bunkhouse.bytesPerParse"
+_RECORDS_PER_BATCH = 20_000
+_VERDICT = T.StructType().add("record_no", T.LongType()).add("readable", T.BooleanType())
 
-_DEFAULT_BYTES_PER_PARSE = 8 * 1024 * 1024
-_PIECES_PER_PARSE = 8
-_GREATEST_LIKELY_COMPRESSION = 16
 
-# From a body to its elements, or to null if it cannot be read.
-Parser = Callable[[Column], Column]
-
-
-def body_size() -> Column:
-    """The bytes in a file's ``body``. Where a source knows them without reading it, it adds them as ``size_bytes``."""
-    return F.coalesce(F.octet_length("body"), F.lit(0)).cast("long")
-
-
-def explode_arrays(delivered: DataFrame, parse: Parser) -> DataFrame:
-    """Replace each file's ``body`` by rows with ``readable``, ``record_no`` from 1 and the ``record``.
+def explode_arrays(
+    delivered: DataFrame,
+    fields: T.StructType,
+    extract: Callable[[list[dict]], Sequence[list]],
+    parse: Callable[[str | None], list[dict] | None] = json_objects,
+) -> DataFrame:
+    """Replace each ``body`` by rows with ``record_no`` from 1, ``readable`` and the ``fields`` that ``extract`` gives.
 
     A file without records, whether empty or unreadable, gives one row with a null ``record_no``, so
-    that a single parse accounts for every file.
+    that a single parse accounts for every file. A body with ``records_before`` is a later piece of a
+    file, and its first object only stands for those records.
     """
-    limit = int(delivered.sparkSession.conf.get(BYTES_PER_PARSE, str(_DEFAULT_BYTES_PER_PARSE)))
-    is_oversized = _oversized(delivered, limit)
-    if is_oversized is None:
-        return _explode_whole(delivered, parse)
-    in_pieces = _explode_in_pieces(delivered.where(is_oversized), parse, limit // _PIECES_PER_PARSE)
-    return _explode_whole(delivered.where(~is_oversized), parse).unionByName(in_pieces)
-
-
-def _oversized(delivered: DataFrame, limit: int) -> Column | None:
-    """A test for the files that exceed both ``limit`` and one core's share of the input, if there are any."""
-    if delivered.isStreaming or fills_cores(delivered):
-        return None
-    if estimated_bytes(delivered) * _GREATEST_LIKELY_COMPRESSION <= limit:
-        return None
-    size = F.col("size_bytes") if "size_bytes" in delivered.columns else body_size()
-    largest, total = delivered.agg(F.max(size), F.sum(size)).fillna(0).first()
-    fair_share = max(limit, total // delivered.sparkSession.sparkContext.defaultParallelism)
-    return size > fair_share if largest > fair_share else None
-
-
-def _explode_whole(delivered: DataFrame, parse: Parser) -> DataFrame:
-    kept = delivered.drop("body").columns
-    parsed = delivered.select(*kept, parse(F.col("body")).alias("records"))
-    exploded = parsed.select(*kept, F.isnotnull("records").alias("readable"), F.posexplode_outer("records"))
-    return exploded.selectExpr(*kept, "readable", "bigint(pos) + 1 AS record_no", "col AS record")
-
-
-def _explode_in_pieces(delivered: DataFrame, parse: Parser, piece_length: int) -> DataFrame:
-    """If all pieces of a file can be read, they hold exactly its records. Any other file is parsed whole after all."""
-    kept, piece = delivered.drop("body").columns, ["file_id", "piece_no"]
-    bodies = F.posexplode(json_array_pieces(F.col("body"), piece_length)).alias("piece_no", "body")
-    records = materialize(_explode_whole(delivered.select(*kept, bodies).repartition(*piece), parse))
-
-    same_file = Window.partitionBy("file_id")
-    pieces = (
-        records.groupBy(*piece, "readable")
-        .count()
-        .select(
-            *piece,
-            (F.sum("count").over(same_file.orderBy("piece_no")) - F.col("count")).alias("records_before"),
-            F.bool_and("readable").over(same_file).alias("cut_cleanly"),
-        )
-    )
-    # There are fewer oversized files than cores, and none has more than a few thousand pieces.
-    renumbered = records.join(F.broadcast(pieces.where("cut_cleanly")), piece).selectExpr(
-        *kept, "readable", "records_before + record_no AS record_no", "record"
-    )
-    doubtful = [file_id for (file_id,) in records.where("NOT readable").select("file_id").distinct().collect()]
-    return renumbered.unionByName(_explode_whole(delivered.where(F.col("file_id").isin(doubtful)), parse))
+    if "records_before" not in delivered.columns:
+        delivered = delivered.withColumn("records_before", F.lit(0))
+    kept = delivered.drop("body", "records_before").schema
+    added = T.StructType([*_VERDICT, *fields])
+    kept_names, added_schema = kept.names, to_arrow_schema(added)
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, numbers, readable, records = [], [], [], []
+            for row, (body, before) in enumerate(zip(batch["body"], batch["records_before"].to_pylist())):
+                parsed = parse(body.as_py())
+                objects = (parsed or [])[bool(before) :]
+                numbers += range(before + 1, before + len(objects) + 1)
+                if parsed is None or not (objects or before):
+                    objects = [{}]
+                    numbers.append(None)
+                rows += [row] * len(objects)
+                readable += [parsed is not None] * len(objects)
+                records += objects
+                if len(records) >= _RECORDS_PER_BATCH or row == len(batch) - 1:
+                    passed_on = batch.select(kept_names).take(np.array(rows, np.int64)).columns
+                    columns = map(_as_arrow, [numbers, readable, *extract(records)], added_schema.types)
+                    yield pa.record_batch([*passed_on, *columns], [*kept_names, *added_schema.names])
+                    rows, numbers, readable, records = [], [], [], []
+
+    ship_library(delivered.sparkSession)
+    return delivered.withColumn("body", F.try_validate_utf8("body")).mapInArrow(explode, T.StructType([*kept, *added]))
+
+
+def _as_arrow(values: list, kind: pa.DataType) -> pa.Array:
+    try:
+        return pa.array(values, kind)
+    except UnicodeEncodeError:
+        # JSON can escape half of a surrogate pair, which UTF-8 cannot hold.
+        return pa.array([value and value.encode(errors="replace") for value in values], kind)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from bunkhouse.functions.json_text import json_members
+from bunkhouse.functions.json_text import keys_and_types
 from bunkhouse.operators.checks import check, violations
 from bunkhouse.operators.json_arrays import explode_arrays
 from bunkhouse.operators.skew import lookup_join
@@ -19,7 +20,7 @@ def violations_in_files(delivered: DataFrame, table: Table) -> DataFrame:
 
 
 def file_intake(delivered: DataFrame, table: Table) -> DataFrame:
-    """Per delivered file: ``status``, ``size_bytes``, ``records``, ``invalid_records`` and ``copy_of``.
+    """Per file of an archive: ``status``, ``size_bytes``, ``records``, ``invalid_records`` and ``copy_of``.
 
     Copies are found by SHA-256, so no body is shuffled to compare it.
     """
@@ -47,9 +48,10 @@ def file_intake(delivered: DataFrame, table: Table) -> DataFrame:
 
 def key_usage(delivered: DataFrame, table: Table) -> DataFrame:
     """Per key and JSON type in the readable files: whether it is declared, how common it is and since when."""
-    objects = explode_arrays(delivered, json_members)
-    members = objects.select("file_id", "received_at", F.inline_outer("record").alias("json_key", "json_type"))
-    per_file = members.where(F.isnotnull("json_key")).groupBy("file_id", "received_at", "json_key", "json_type").count()
+    fields = T.StructType.fromDDL("members ARRAY<STRUCT<json_key: STRING, json_type: STRING>>")
+    objects = explode_arrays(delivered, fields, lambda records: [list(map(keys_and_types, records))])
+    members = objects.select("file_id", "received_at", F.inline("members"))
+    per_file = members.groupBy("file_id", "received_at", "json_key", "json_type").count()
     return per_file.groupBy("json_key", "json_type").agg(
         F.col("json_key").isin(table.columns).alias("declared"),
         F.sum("count").alias("records"),

@@ -1,15 +1,20 @@
 """Delivered JSON: files that each hold one array of records, and JSON Lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkhouse.functions.json_text import json_objects
-from bunkhouse.operators.json_arrays import body_size, explode_arrays
+from bunkhouse.functions.json_text import field_texts, single_object
+from bunkhouse.operators.json_arrays import explode_arrays
 from bunkhouse.operators.sizes import spread_over_cores
 from bunkhouse.schema import Table
+from bunkhouse.sources.json_pieces import as_pieces, read_fragments
 from bunkhouse.storage import files
+from bunkhouse.storage.scratch import materialize
 
 # An archive is a Parquet table with one delivered file per row; a lower file_id arrived earlier.
+# A null body stands for a file that could not be opened.
 ARCHIVE_SCHEMA = "file_id BIGINT, received_at TIMESTAMP_NTZ, body STRING"
 
 FILE_ORDER = ("file_id", "record_no")
@@ -17,30 +22,28 @@ LINE_ORDER = ("file_id", "split_start", "line_key")
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per delivered file: ``file_id``, ``received_at``, ``body`` and ``size_bytes``.
+    """The delivered files as ``file_id``, ``received_at`` and ``body``, for ``scan_files``.
 
     ``path`` is an archive if it ends in ``.parquet``. Otherwise it is a JSON file, a folder or a
-    glob, and each file's path serves as its id, so that files load in name order.
+    glob. Each file's path then serves as its id, so that files load in name order, and a large file
+    comes as many rows.
     """
     if path.rstrip("/").endswith(".parquet"):
-        archive = spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
-        return spread_over_cores(archive.withColumn("size_bytes", body_size()), "file_id")
-    delivered = as_delivered_files(spark.read.format("binaryFile").load(path))
-    # Spark passes over empty files, which would hide a transfer that broke off at its start.
-    if empty := files.empty_files(spark, path):
-        missing = spark.range(1).select(F.explode(F.lit(empty)).alias("file_id"), F.lit(0).alias("size_bytes"))
-        return delivered.unionByName(missing, allowMissingColumns=True)
-    return delivered
-
-
-def as_delivered_files(binary_files: DataFrame) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source as delivered files. A body that is not UTF-8 is null."""
-    return binary_files.select(
-        F.col("path").alias("file_id"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-        F.col("length").alias("size_bytes"),
-    )
+        return spread_over_cores(spark.read.schema(ARCHIVE_SCHEMA).parquet(path), "file_id")
+    return as_delivered_files(read_fragments(spark.read, path), materialize).unionByName(empty_files(spark, path))
+
+
+def as_delivered_files(fragments: DataFrame, keep: Callable[..., DataFrame]) -> DataFrame:
+    """The files whose fragments these are, with ``keep`` storing the steps between."""
+    return as_pieces(fragments, keep).select(_file_id("path"), "received_at", "body", "records_before")
+
+
+def empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files without a byte, which Spark's readers pass over. That would hide a transfer that broke off."""
+    listing = spark.read.format("binaryFile").load(path)
+    with_content = listing.select(_file_id("_metadata.file_path"))
+    empty = files.input_paths(listing).select(_file_id("path")).join(with_content, "file_id", "left_anti")
+    return empty.selectExpr("file_id", "NULL::TIMESTAMP_NTZ AS received_at", "'' AS body", "0L AS records_before")
 
 
 def scan_files(delivered: DataFrame, table: Table) -> DataFrame:
@@ -48,25 +51,30 @@ def scan_files(delivered: DataFrame, table: Table) -> DataFrame:
 
     An empty or unreadable file gives one row with a null ``record_no``.
     """
-    records = explode_arrays(delivered, lambda body: json_objects(body, table.text_schema))
-    return records.select(*FILE_ORDER, "readable", "record.*")
+    return explode_arrays(delivered.drop("received_at"), table.text_schema, _declared_fields(table))
 
 
 def scan_json_lines(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """One row per line that is not blank: ``LINE_ORDER``, ``readable`` and the declared keys as text.
 
-    Unlike an array, a JSON Lines file can be split among tasks. A line's place is then given by its
-    file, the byte at which its split starts and a key that grows within the split.
+    A line's place is given by its file, the byte at which its split starts and a key that grows
+    within the split.
     """
     lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("line_key"),
-        "value",
-    )
-    objects = json_objects(F.concat(F.lit("["), F.try_validate_utf8("value"), F.lit("]")), table.text_schema)
-    parsed = lines.where(F.col("value").rlike(r"\S")).select(*LINE_ORDER, objects.alias("objects"))
-    record = F.when(F.size("objects") == 1, F.get("objects", 0))
-    return parsed.select(
-        *LINE_ORDER, record.isNotNull().alias("readable"), *(record[name].alias(name) for name in table.columns)
+        F.col("value").alias("body"),
     )
+    written = lines.where(F.col("body").rlike(r"\S"))
+    return explode_arrays(written, table.text_schema, _declared_fields(table), single_object).drop("record_no")
+
+
+def _declared_fields(table: Table) -> Callable[[list[dict]], list[list]]:
+    return lambda objects: [field_texts(objects, name) for name in table.columns]
+
+
+def _file_id(uri: str) -> Column:
+    """A path as Hadoop prints it, from either of the ways in which Spark encodes it."""
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, r"^(\w+):///", "$1:/").alias("file_id")

@@ -1,7 +1,7 @@
 """Folder handling on whichever Hadoop file system a path names.
 
 Results are written to a staging folder and renamed into place, so a failed job leaves earlier
-results as they were. Nothing is ever deleted here except a folder that the same run created.
+results as they were. Nothing is ever deleted here except what the same run created.
 """
 
 import logging
@@ -13,7 +13,7 @@ from hashlib import sha256
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _HIDDEN_PREFIXES = ("_", ".")
 
@@ -57,13 +57,28 @@ def entries(spark: SparkSession, folder: str) -> dict[str, int]:
     return {name: sizes[name] for name in sorted(sizes) if not name.startswith(_HIDDEN_PREFIXES)}
 
 
-def empty_files(spark: SparkSession, pattern: str) -> list[str]:
-    """The files without a single byte among those that a file name, folder or glob stands for."""
-    file_system, hadoop_path = _locate(spark, pattern)
-    matches = file_system.globStatus(hadoop_path)
-    listed = (entry for match in matches for entry in file_system.listStatus(match.getPath()))
-    paths = (entry.getPath() for entry in listed if entry.getLen() == 0 and entry.isFile())
-    return [path.toString() for path in paths if not path.getName().startswith(_HIDDEN_PREFIXES)]
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
+def input_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that a scan has listed, empty ones too. The list never leaves the JVM."""
+    spark = scan.sparkSession
+    jvm = spark.sparkContext._jvm
+    paths = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    encoder = getattr(jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, encoder).toDF(), spark).toDF("path")
+
+
+def drop_empty_first_part(spark: SparkSession, written: str) -> int:
+    """Remove the file that Spark has just written for a first partition without rows; return how many parts remain."""
+    file_system, first = _locate(spark, f"{written}/part-00000-*c000.*")
+    for status in file_system.globStatus(first):
+        if status.getLen() == 0:
+            file_system.delete(status.getPath(), False)
+    return len(file_system.globStatus(_locate(spark, f"{written}/part-*")[1]))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,23 +33,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back, in no particular order.
 
     Unlike a checkpoint, the Parquet copy lets later steps skip columns and tells the planner its size.
+    ``options`` go to its writer.
     """
-    return _written(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    return _written(rows, f"{scratch_folder(rows.sparkSession)}/rows", options)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, options: Mapping[str, object] | None = None) -> Iterator[DataFrame]:
     """Like ``materialize``, but the copy goes when the block ends, as long-running streams need."""
     spark = rows.sparkSession
     with files.temporary_folder(spark, checkpoint_root(spark)) as folder:
-        yield _written(rows, f"{folder}/rows")
+        yield _written(rows, f"{folder}/rows", options)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, path: str, options: Mapping[str, object] | None) -> DataFrame:
     # Without dictionaries the write is faster, and the size that decides on a broadcast is closer to the truth.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).options(**options or {}).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -4,31 +4,37 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from bunkhouse.schema import Table
 from bunkhouse.sources.feeds import feed_schema
-from bunkhouse.sources.json_files import ARCHIVE_SCHEMA, as_delivered_files
+from bunkhouse.sources.json_files import ARCHIVE_SCHEMA
+from bunkhouse.sources.json_pieces import read_fragments
 
 # Called with a batch's id and the students that it added; after a stop, perhaps again with the same ones.
 Follower = Callable[[int, DataFrame], None]
 
-_BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+# Session setting: the most bytes of input in one batch. A larger backlog is taken in order of modification time.
+BYTES_PER_BATCH = "spark.bunkhouse.bytesPerBatch"
+
+_DEFAULT_BYTES_PER_BATCH = 2**40
+# By default Spark ignores a file that is a week older than the newest, and moving a file keeps its age.
+_ANY_AGE = "3650000d"
 
 
 def watch_feed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A stream of the feed records in the Parquet files that appear in ``folder``."""
-    return spark.readStream.schema(feed_schema(table)).parquet(folder)
+    return _watcher(spark).schema(feed_schema(table)).parquet(folder)
 
 
 def watch_json_files(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of the JSON files that appear in ``folder``, one per row."""
-    return as_delivered_files(spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(folder))
+    """A stream of the fragments of the JSON files that appear in ``folder``. A batch holds whole files."""
+    return read_fragments(_watcher(spark), folder)
 
 
 def watch_archive(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the delivered files that are appended to the archive in ``folder``."""
-    return spark.readStream.schema(ARCHIVE_SCHEMA).parquet(folder)
+    return _watcher(spark).schema(ARCHIVE_SCHEMA).parquet(folder)
 
 
 class StreamingJob(ABC):
@@ -38,8 +44,6 @@ class StreamingJob(ABC):
     last unfinished batch under the same id, so every ``process`` must be safe to repeat.
     """
 
-    output_mode = "append"
-
     def __init__(self, stream: DataFrame, folder: str) -> None:
         self.stream = stream
         self.folder = folder
@@ -50,9 +54,14 @@ class StreamingJob(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start the query with the given arguments of ``DataStreamWriter.trigger``."""
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        writer = self.stream.writeStream.foreachBatch(self.process)
         return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
+
+
+def _watcher(spark: SparkSession) -> DataStreamReader:
+    most_bytes = spark.conf.get(BYTES_PER_BATCH, str(_DEFAULT_BYTES_PER_BATCH))
+    return spark.readStream.options(maxFileAge=_ANY_AGE, maxBytesPerTrigger=most_bytes)

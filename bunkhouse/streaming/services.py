@@ -9,13 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from bunkhouse.loading.first_wins import Delivery
-from bunkhouse.schema import ROOM, STUDENT, Table
+from bunkhouse.schema import ROOM, STUDENT
 from bunkhouse.storage.database import Database
 from bunkhouse.streaming.awaited_rooms import AwaitedRooms
-from bunkhouse.streaming.base import watch_feed, watch_json_files
+from bunkhouse.streaming.base import watch_feed
 from bunkhouse.streaming.followers import LiveAgeReports, LiveOccupancy, MixedRoomAlerts
 from bunkhouse.streaming.intake import HourlyIntake
-from bunkhouse.streaming.loads import StreamingLoad
+from bunkhouse.streaming.loads import FolderLoad, StreamingLoad
 from bunkhouse.streaming.resends import ResentIds
 from bunkhouse.streaming.room_updates import RoomUpdates
 
@@ -39,14 +39,14 @@ def live_reports(database: Database, out_dir: str, as_of: date) -> LiveReports:
     )
 
 
-def room_files(database: Database, inbox: str, out_dir: str) -> StreamingLoad:
+def room_files(database: Database, inbox: str, out_dir: str) -> FolderLoad:
     """Load room JSON files as they arrive."""
-    return _file_load(database, ROOM, inbox, out_dir)
+    return FolderLoad(ROOM, inbox, f"{out_dir}/room_file_load", database)
 
 
-def student_files(database: Database, inbox: str, out_dir: str) -> StreamingLoad:
+def student_files(database: Database, inbox: str, out_dir: str) -> FolderLoad:
     """Load student JSON files as they arrive."""
-    return _file_load(database, STUDENT, inbox, out_dir)
+    return FolderLoad(STUDENT, inbox, f"{out_dir}/student_file_load", database)
 
 
 def student_feed(database: Database, inbox: str, out_dir: str, as_of: date) -> StreamingLoad:
@@ -85,8 +85,3 @@ def room_updates(database: Database, inbox: str, out_dir: str) -> RoomUpdates:
 
 
 STREAMS = (room_files, student_files, student_feed, hourly_intake, resent_ids, awaited_rooms, room_updates)
-
-
-def _file_load(database: Database, table: Table, inbox: str, out_dir: str) -> StreamingLoad:
-    arriving = Delivery.of_files(table, watch_json_files(database.spark, inbox))
-    return StreamingLoad(arriving, f"{out_dir}/{table.name}_file_load", database)

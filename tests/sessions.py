@@ -2,11 +2,13 @@
 
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from bunkhouse.operators.json_arrays import BYTES_PER_PARSE
 from bunkhouse.operators.skew import ROWS_PER_SLICE
+from bunkhouse.sources.json_files import as_delivered_files
+from bunkhouse.sources.json_pieces import read_fragments
 from bunkhouse.storage.documents import ROWS_PER_DOCUMENT
+from bunkhouse.storage.scratch import checkpoint, materialize
 
 
 def local_session(folder: Path) -> SparkSession:
@@ -36,7 +38,14 @@ def strained_session(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
-    session.conf.set(BYTES_PER_PARSE, "2000")
     session.conf.set(ROWS_PER_SLICE, "5")
     session.conf.set(ROWS_PER_DOCUMENT, "7")
     return session
+
+
+def read_in_splits(session: SparkSession, folder: Path, split_bytes: int) -> DataFrame:
+    """The JSON files of a folder, read in tiny splits. The later steps run with splits of the usual size."""
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    fragments = checkpoint(read_fragments(session.read, str(folder)).coalesce(3))
+    session.conf.unset("spark.sql.files.maxPartitionBytes")
+    return as_delivered_files(fragments, materialize)

@@ -5,15 +5,14 @@ import random
 import re
 from collections import Counter
 from datetime import datetime
+from itertools import islice
 
-from pyspark.sql import functions as F
-
-from bunkhouse.functions.json_text import json_array_pieces
 from bunkhouse.operators.checks import check
 from bunkhouse.plans.file_audits import key_usage
 from bunkhouse.schema import ROOM, STUDENT
 from bunkhouse.sources.json_files import scan_files
 from tests.comparing import rows_of, sorted_rows
+from tests.sessions import read_in_splits
 from tests.snapshots import HIGHEST_ID, LOWEST_ID, as_feed_row, as_files, as_frame, student_record
 
 CASES = 20_000
@@ -38,7 +37,7 @@ def damaged(originals, pieces):
 
 def objects_in(body):
     try:
-        parsed = json.loads(body, parse_constant=int)
+        parsed = json.loads(body, parse_constant=int, parse_int=lambda token: -0.0 if token == "-0" else int(token))
     except ValueError:
         return None
     return parsed if isinstance(parsed, list) and all(isinstance(item, dict) for item in parsed) else None
@@ -46,7 +45,7 @@ def objects_in(body):
 
 def as_text(value):
     is_text = value is None or isinstance(value, str)
-    return value if is_text else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return value if is_text else json.dumps(value, separators=(",", ":"), ensure_ascii=False).replace("-0.0", "-0")
 
 
 def as_integer(text):
@@ -78,13 +77,16 @@ def test_damaged_files(spark):
     assert {(key, kind): records for key, kind, records in found} == usage
 
 
-def test_pieces_that_are_all_readable_hold_exactly_the_records_of_their_file(spark):
-    delivered = as_frame(spark, "room_files", as_files(*damaged(BODIES, JSON_DAMAGE)))
-    cut = rows_of(delivered.select("body", json_array_pieces(F.col("body"), 3)))
-    parsed = [(body, [objects_in(piece) for piece in pieces]) for body, pieces in cut if len(pieces) > 1]
-    clean = [(body, pieces) for body, pieces in parsed if None not in pieces]
-    assert 0 < len(clean) < len(parsed)
-    assert all(objects_in(body) == [record for piece in pieces for record in piece] for body, pieces in clean)
+def test_damaged_files_that_are_read_in_tiny_splits(strained, tmp_path):
+    strained.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    expected = []
+    for number, body in enumerate(islice(damaged(BODIES, JSON_DAMAGE), 600)):
+        path = tmp_path / f"{number:03d}.json"
+        path.write_text(body)
+        records = [(True, as_text(record.get("id"))) for record in objects_in(body) or []]
+        expected += [(f"file:{path}", *record) for record in records or [(False, None)]]
+    scanned = scan_files(read_in_splits(strained, tmp_path, 40), ROOM)
+    assert rows_of(scanned.orderBy("file_id", "record_no"), "file_id", "readable", "id") == expected
 
 
 def test_damaged_numbers_and_birthdays(strained):

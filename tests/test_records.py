@@ -9,7 +9,8 @@ from pyspark.errors import AnalysisException
 from bunkhouse.operators.checks import check, violations
 from bunkhouse.schema import ROOM, STUDENT
 from bunkhouse.sources.json_files import LINE_ORDER, read_files, scan_files, scan_json_lines
-from tests.comparing import plan_of, rows_of, sorted_rows
+from tests.comparing import rows_of, sorted_rows
+from tests.sessions import read_in_splits
 from tests.snapshots import (
     BAD_BIRTHDAYS,
     BAD_INTEGERS,
@@ -73,6 +74,7 @@ def test_only_declared_keys_are_kept_and_other_values_become_json_text(spark):
 
 def test_every_file_of_a_folder_is_accounted_for(spark, tmp_path):
     contents = {"a b.json": b'[{"id": 1}]', "empty.json": b"", "latin.json": b'[{"name": "caf\xe9"}]', "_SUCCESS": b""}
+    contents |= {"marked.json": b"\xef\xbb\xbf[{}]", "void 100%+.json": b"", "with brace.json": b"[{}]}"}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     expected = [(f"file:{tmp_path}/{name}", name == "a b.json") for name in contents if name.endswith(".json")]
@@ -80,19 +82,31 @@ def test_every_file_of_a_folder_is_accounted_for(spark, tmp_path):
         assert sorted_rows(scan_files(read_files(spark, str(path)), ROOM), "file_id", "readable") == expected
 
 
-@pytest.mark.parametrize(
-    ("name", "ending", "whole_parses"),
-    [("Attic", "]", 0), ("},{", "]", 1), ([{"id": 1}, {"id": 2}], "]", 1), ("Attic", ",]", 1)],
-    ids=["plain", "cut inside a text", "cut inside a list", "damaged at the end"],
-)
-def test_an_oversized_file_is_parsed_in_pieces_or_else_whole(strained, tmp_path, name, ending, whole_parses):
-    body = json.dumps([{"id": number, "name": name} for number in range(500)], indent=1)
-    (tmp_path / "rooms.json").write_text(body.removesuffix("]") + ending)
-    scanned = scan_files(read_files(strained, str(tmp_path)), ROOM)
-    expected = [(True, number + 1, str(number)) for number in range(500)] if ending == "]" else [(False, None, None)]
-    # The plan's first parse is the one for files of ordinary size.
-    assert plan_of(scanned).count("from_json") == 1 + whole_parses
-    assert sorted_rows(scanned, "readable", "record_no", "id") == expected
+def test_numbers_keep_their_text_and_no_size_or_depth_makes_a_file_unreadable(spark):
+    numbers = ["12345678.5", "0.0001", "12345678901234567890.5", "1e400", "-0", "7" * 5000, '[1.50,{"a":1E+2}]']
+    values = [*numbers, "[" * 30_000 + '{"a":"]"}' + "]" * 30_000, '{"%s":1}' % ("k" * 60_000)]
+    texts = {**dict(zip(values, values)), f'"{"s" * 21_000_000}"': "s" * 21_000_000, '"\\ud83c"': "?"}
+    bodies = [f'[{{"id": 1}}, {{"{"k" * 60_000}": 2, "id": {value}}}, {{"id": 3}}]' for value in texts]
+    damaged_deep_down = bodies[len(numbers)].replace('"]"', "tue")
+    scanned = scan_files(as_frame(spark, "room_files", as_files(*bodies, damaged_deep_down)), ROOM)
+    expected = [(True, text) for value in texts.values() for text in ("1", value, "3")]
+    assert rows_of(scanned, "readable", "id") == [*expected, (False, None)]
+
+
+@pytest.mark.parametrize("split_bytes", [7, 700])
+def test_a_file_is_read_in_splits_that_fall_inside_texts_and_nested_values(strained, tmp_path, split_bytes):
+    names = ["Attic", '},{"id": 0}', "\\", '\\"}é}🏠', [{"id": 1}, {"a": {"b": "}"}}], "}" * 150]
+    records = [{"name": names[number % len(names)], "id": number} for number in range(30)]
+    body = json.dumps(records, ensure_ascii=False)
+    for number, text in enumerate([body, body[:-1] + ",]", body[:-40], body.replace("12}, ", "12} ")]):
+        (tmp_path / f"{number}.json").write_text(text)
+    delivered = read_in_splits(strained, tmp_path, split_bytes)
+    scanned = rows_of(
+        scan_files(delivered, ROOM).orderBy("file_id", "record_no"), "readable", "record_no", "id", "name"
+    )
+    texts = [name if isinstance(name, str) else json.dumps(name, separators=(",", ":")) for name in names * 5]
+    assert scanned == [(True, n + 1, str(n), text) for n, text in enumerate(texts)] + [(False, None, None, None)] * 3
+    assert max(len(piece) for (piece,) in rows_of(delivered, "body")) < split_bytes + 200
 
 
 def test_a_missing_input_is_an_error(spark, tmp_path):
