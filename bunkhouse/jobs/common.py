@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bunkhouse.concurrency import side_by_side
-from bunkhouse.schema import TABLES, Table
+from bunkhouse.schema import STUDENT, TABLES, Table
 from bunkhouse.sources.snapshot import Snapshot
 from bunkhouse.storage import files
 from bunkhouse.storage.database import Database
+from bunkhouse.storage.layouts import Arrangement
 from bunkhouse.storage.scratch import scratch_folder
 
 STUDENT_COLUMNS = ("id", "birthday", "name", "room", "sex")
@@ -29,10 +30,16 @@ def database_in(spark: SparkSession, out_dir: str | None, name: str | None = Non
 
 
 def working_copy(
-    snapshot: Snapshot, out_dir: str | None = None, tables: Sequence[Table] = TABLES, name: str | None = None
+    snapshot: Snapshot,
+    out_dir: str | None = None,
+    tables: Sequence[Table] = TABLES,
+    name: str | None = None,
+    student_order: Arrangement | None = None,
 ) -> Database:
     """A database that starts from the snapshot's stored rows. Later jobs with the same ``out_dir`` carry on with it."""
     database = database_in(snapshot.spark, out_dir, name)
+    if student_order:
+        database.ensure_arranged(STUDENT, student_order)
     side_by_side(snapshot.spark, (partial(database.start_from, table, snapshot.stored(table)) for table in tables))
     return database
 

@@ -1,12 +1,14 @@
 """Copies of the stored tables that are arranged for one kind of lookup, each with such a lookup."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bunkhouse.functions.ages import midnight
 from bunkhouse.jobs.common import STUDENT_COLUMNS, output_folder
+from bunkhouse.operators.stacking import stack
+from bunkhouse.schema import table_named
 from bunkhouse.sources.snapshot import Snapshot
 from bunkhouse.storage import layouts
 
@@ -33,8 +35,28 @@ def layout_by_birthday(
 ) -> DataFrame:
     """Sort a copy of the students by birthday, and read one range of birthdays from it."""
     copy = layouts.save_by_birthday(Snapshot(spark, data_dir).students, output_folder(spark, out_dir))
-    in_range = (F.col("birthday") >= midnight(born_from)) & (F.col("birthday") < midnight(born_before))
-    return copy.where(in_range).select(*STUDENT_COLUMNS)
+    return layouts.born_between(copy, born_from, born_before).select(*STUDENT_COLUMNS)
+
+
+def arranged_copies(snapshot: Snapshot, requests: Sequence[tuple[str, Sequence[str]]], out_dir: str) -> list[DataFrame]:
+    """Write and return a copy for each request, which names a table and the columns to look it up by."""
+    tables = [(table_named(name), columns) for name, columns in requests]
+    return layouts.save_arranged([(table, snapshot.stored(table), columns) for table, columns in tables], out_dir)
+
+
+def layout_by_chosen_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Arrange copies of both tables by name and one of the students by sex and birthday; look something up in each.
+
+    For other tables and columns, use ``arranged_copies`` itself.
+    """
+    requests = [("room", ["name"]), ("student", ["name"]), ("student", ["sex", "birthday"])]
+    rooms, by_name, by_sex = arranged_copies(Snapshot(spark, data_dir), requests, output_folder(spark, out_dir))
+    found = {
+        1: rooms.where(F.col("name").isin("Annex", "Spare room")).unionByName(by_name.limit(0), True),
+        2: by_name.where((F.col("name") >= "K") & (F.col("name") < "M")),
+        3: layouts.born_between(by_sex.where(F.col("sex") == "F"), date(2001, 7, 1), date(2002, 7, 1)),
+    }
+    return stack("request_no", {number: rows.select(*STUDENT_COLUMNS) for number, rows in found.items()})
 
 
 def layout_by_sex(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

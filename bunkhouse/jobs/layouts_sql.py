@@ -8,3 +8,11 @@ LAYOUT_BY_BIRTHDAY = "SELECT id, birthday, name, room, sex FROM student WHERE ye
 LAYOUT_BY_SEX = """
     SELECT sex, count(*) AS students, count(DISTINCT room) AS rooms, min(id) AS first_id, max(id) AS last_id
     FROM student GROUP BY sex"""
+
+LAYOUT_BY_CHOSEN_COLUMNS = """
+    SELECT 2 AS request_no, id, birthday, name, room, sex FROM student WHERE name >= 'K' AND name < 'M'
+    UNION ALL
+    SELECT 3, id, birthday, name, room, sex FROM student
+    WHERE sex = 'F' AND birthday >= TIMESTAMP '2001-07-01' AND birthday < TIMESTAMP '2002-07-01'
+    UNION ALL
+    SELECT 1, id, NULL, name, NULL, NULL FROM room WHERE name IN ('Annex', 'Spare room')"""

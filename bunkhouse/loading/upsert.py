@@ -18,7 +18,7 @@ def upsert_feed(database: Database, table: Table, feed: DataFrame) -> DataFrame:
     """Merge each id's latest acceptable record, by time and then ``seq``, into the table.
 
     Returns the rows that changed, with the ``action`` 'inserted' or 'updated'. They are written
-    to the database's logs, as are the refused records. A merge that changes nothing leaves the table alone.
+    to the database's logs, as are the refused records. Only files that hold an updated row are rewritten.
     """
     stored = database.read(table)
     row = F.struct(*table.columns)
@@ -36,6 +36,5 @@ def upsert_feed(database: Database, table: Table, feed: DataFrame) -> DataFrame:
         action = F.when(F.isnull("before"), "inserted").otherwise("updated").alias("action")
         differing = compared.where(~row.eqNullSafe(F.col("before"))).select(*table.columns, action)
         changes = save_table(differing, database.new_log_path(f"{table.name}_changes"))
-    if not changes.isEmpty():
-        database.rewrite(table, stored.join(changes, table.key, "left_anti").unionByName(changes.drop("action")))
+    database.replace_rows(table, changes.where("action = 'updated'"), changes)
     return changes

@@ -75,3 +75,11 @@ STUDENT = Table(
 
 # In load order: a parent comes before the tables that refer to it.
 TABLES = (ROOM, STUDENT)
+
+
+def table_named(name: str) -> Table:
+    """The table of that name."""
+    by_name = {table.name: table for table in TABLES}
+    if name not in by_name:
+        raise ValueError(f"Unknown table {name!r}; choose from {', '.join(by_name)}.")
+    return by_name[name]

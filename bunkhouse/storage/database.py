@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bunkhouse.schema import TABLES, Table
 from bunkhouse.storage import files
-from bunkhouse.storage.layouts import Arrangement
-from bunkhouse.storage.results import save_table
+from bunkhouse.storage.layouts import Arrangement, with_birth_date
+
+# The driver renames the files of a partial change one by one. Beyond this many, a whole rewrite is quicker.
+_MOST_FILES_EXCHANGED = 10_000
+_MOST_LOAD_FOLDERS = 32
 
 
 @dataclass(frozen=True)
@@ -45,8 +51,9 @@ class Database:
                 f"CREATE TABLE IF NOT EXISTS {self._qualified(table)} ({table.schema.toDDL()})"
                 f" USING parquet OPTIONS (recursiveFileLookup true) LOCATION {self._literal(folder)}"
             )
-            # This also completes a rewrite that stopped after its folder was in place.
+            # This also completes a rewrite or an exchange that stopped after its rows were written.
             self._point_at(table, folder)
+            self._finish_exchange(table, folder)
         return self
 
     def read(self, table: Table) -> DataFrame:
@@ -54,6 +61,11 @@ class Database:
         self.spark.catalog.refreshTable(self._qualified(table))
         return self.spark.table(self._qualified(table))
 
+    def for_lookups(self, table: Table) -> DataFrame:
+        """The same rows with all columns of their files, which ``layouts.born_between`` needs to skip most of them."""
+        schema = with_birth_date(self.read(table)).schema
+        return self.spark.read.schema(schema).parquet(self.folder(table), recursiveFileLookup=True)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add checked rows with new keys, all or none, arranged like the rows that are there.
 
@@ -61,7 +73,8 @@ class Database:
         whatever a killed job had left in ``_temporary`` there, and so double its rows.
         """
         _, arrangement = self._generation(table)
-        save_table(arrangement.apply(rows.to(table.schema)), f"{self.folder(table)}/{_new_load()}")
+        with files.publishing(self.spark, self.folder(table)) as staging:
+            arrangement.write(rows.to(table.schema), f"{staging}/{_new_load()}")
         self.spark.catalog.refreshTable(self._qualified(table))
 
     def start_from(self, table: Table, rows: DataFrame) -> None:
@@ -69,13 +82,40 @@ class Database:
         if not files.entries(self.spark, self.folder(table)):
             self.append(table, rows)
 
+    def replace_rows(self, table: Table, keys: DataFrame, rows: DataFrame | None = None) -> None:
+        """Remove the rows whose key is in ``keys`` and add ``rows``, rewriting only the files that hold such a key.
+
+        A stopped change has either not begun or is completed by the next ``create``. While its files
+        are being renamed, a reader can miss rows.
+        """
+        stored, keys = self.read(table), keys.select(table.key).distinct()
+        added = stored.limit(0) if rows is None else rows.select(table.columns)
+        located = stored.select(table.key, F.substring_index("_metadata.file_path", "/", -2).alias("file"))
+        touched = located.join(keys, table.key, "left_semi").select("file").distinct().take(_MOST_FILES_EXCHANGED + 1)
+        if len(touched) > _MOST_FILES_EXCHANGED:
+            self.rewrite(table, stored.join(keys, table.key, "left_anti").unionByName(added))
+        elif touched:
+            names = [unquote(row.file) for row in touched]
+            staying = self._rows_in(table, names).join(keys, table.key, "left_anti")
+            self._exchange(table, names, staying.unionByName(added))
+        elif not added.isEmpty():
+            self.append(table, added)
+
+    def fold_loads(self, table: Table) -> None:
+        """Once there are many loads, merge the smaller half of them into one. Large loads are rarely rewritten."""
+        folder = self.folder(table)
+        if len(loads := files.entries(self.spark, folder)) > _MOST_LOAD_FOLDERS:
+            by_size = sorted(loads, key=lambda name: files.total_bytes(self.spark, f"{folder}/{name}"))
+            smaller = by_size[: -_MOST_LOAD_FOLDERS // 2]
+            self._exchange(table, smaller, self._rows_in(table, smaller))
+
     def rewrite(self, table: Table, rows: DataFrame, arrangement: Arrangement | None = None) -> None:
         """Replace the table's content. Until all of it is written, readers see the old content."""
         number, current = self._generation(table)
         arrangement = arrangement or current
         with files.publishing(self.spark, f"{self.location}/{table.name}") as staging:
             path = f"{staging}/{_folder_name(number + 1, arrangement)}/{_new_load()}"
-            arrangement.apply(rows.to(table.schema)).write.parquet(path)
+            arrangement.write(rows.to(table.schema), path)
         self._point_at(table, self.folder(table))
 
     def compact(self, table: Table, arrangement: Arrangement) -> None:
@@ -84,9 +124,14 @@ class Database:
 
     def ensure_arranged(self, table: Table, arrangement: Arrangement) -> None:
         """Arrange the table unless it already is. Later appends keep to the arrangement."""
-        _, current = self._generation(table)
-        if current is not arrangement:
+        number, current = self._generation(table)
+        if current == arrangement:
+            return
+        if files.entries(self.spark, self.folder(table)):
             self.compact(table, arrangement)
+        else:
+            files.make_folder(self.spark, f"{self.location}/{table.name}/{_folder_name(number + 1, arrangement)}")
+            self._point_at(table, self.folder(table))
 
     def folder(self, table: Table) -> str:
         """Where the table's current rows lie."""
@@ -100,10 +145,37 @@ class Database:
         """Where one load may write its part of the named log."""
         return f"{self.log_path(log)}/{_new_load()}"
 
+    def _rows_in(self, table: Table, names: Sequence[str]) -> DataFrame:
+        folder = self.folder(table)
+        return self.spark.read.schema(table.schema).parquet(*(f"{folder}/{name}" for name in names))
+
+    def _exchange(self, table: Table, names: Sequence[str], rows: DataFrame) -> None:
+        """Put ``rows`` in place of the named files or loads. The change counts once ``_exchange`` exists."""
+        folder = self.folder(table)
+        with files.temporary_folder(self.spark, folder) as staging:
+            self._generation(table)[1].write(rows.to(table.schema), f"{staging}/change/{_new_load()}")
+            files.write_text(self.spark, f"{staging}/change/_outdated.json", json.dumps(names))
+            files.move(self.spark, f"{staging}/change", f"{folder}/_exchange")
+        self._finish_exchange(table, folder)
+
+    def _finish_exchange(self, table: Table, folder: str) -> None:
+        """Every step can be repeated. The outdated files end up under ``_replaced``."""
+        pending = f"{folder}/_exchange"
+        if not files.exists(self.spark, pending):
+            return
+        for number, name in enumerate(json.loads(files.read_text(self.spark, f"{pending}/_outdated.json"))):
+            if files.exists(self.spark, f"{folder}/{name}"):
+                files.move(self.spark, f"{folder}/{name}", f"{pending}/_{number}")
+        for name in files.entries(self.spark, pending):
+            files.move(self.spark, f"{pending}/{name}", f"{folder}/{name}")
+        files.make_folder(self.spark, f"{folder}/_replaced")
+        files.move(self.spark, pending, f"{folder}/_replaced/{files.unique_name()}")
+        self.spark.catalog.refreshTable(self._qualified(table))
+
     def _generation(self, table: Table) -> tuple[int, Arrangement]:
         names = (name.split("-") for name in files.entries(self.spark, f"{self.location}/{table.name}"))
         number, arrangement = max(((int(number), order) for number, order in names), default=(0, "as_loaded"))
-        return number, Arrangement[arrangement.upper()]
+        return number, Arrangement(arrangement)
 
     def _point_at(self, table: Table, folder: str) -> None:
         self.spark.sql(f"ALTER TABLE {self._qualified(table)} SET LOCATION {self._literal(folder)}")
@@ -117,7 +189,7 @@ class Database:
 
 
 def _folder_name(number: int, arrangement: Arrangement) -> str:
-    return f"{number:05d}-{arrangement.name.lower()}"
+    return f"{number:05d}-{arrangement.name}"
 
 
 def _new_load() -> str:

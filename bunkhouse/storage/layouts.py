@@ -2,42 +2,98 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from enum import Enum
+from datetime import date
+from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.concurrency import side_by_side
+from bunkhouse.functions.ages import midnight
 from bunkhouse.operators.skew import HotKeys, find_hot_keys
+from bunkhouse.schema import STUDENT, Table
 from bunkhouse.storage import files
 from bunkhouse.storage.results import save_table
 
+# Parquet skips nothing for a filter on a timestamp without zone, so the files also hold each birthday's date.
+BIRTH_DATE = "birth_date"
+_ROWS_PER_PAGE = 2000
 
-class Arrangement(Enum):
-    """A sort order across files. Their minimum and maximum values then let a lookup skip most of them.
+
+@dataclass(frozen=True)
+class Arrangement:
+    """A sort order across files. The minimum and maximum values of their pages then let a lookup skip most of them.
 
     Every order ends in ``id``, so that one very common value is spread over many files and tasks.
     """
 
-    AS_LOADED = ()
-    BY_ROOM = ("room", "id")
-    BY_BIRTHDAY = ("birthday", "id")
-    # By sex and birth year, as one number that sorts fast, then room. The first two have few values,
-    # so the order serves lookups on all three.
-    FOR_LOOKUPS = ("10000L * ascii(sex) + year(birthday)", "room", "id")
+    name: str
+
+    AS_LOADED: ClassVar[Arrangement]
+    BY_ROOM: ClassVar[Arrangement]
+    FOR_LOOKUPS: ClassVar[Arrangement]
+
+    @classmethod
+    def by(cls, table: Table, columns: Sequence[str]) -> Arrangement:
+        """The order of the given columns. A lookup can use any leading ones of them."""
+        if not columns or not set(columns) <= set(table.columns):
+            raise ValueError(f"Cannot arrange {table.name} by {list(columns)}; choose from {table.columns}.")
+        return cls("_".join(["by", *columns]))
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write ``rows`` in this order to a new folder, in as many files as their size calls for."""
+        if keys := {f"_key_{number}": F.expr(key) for number, key in enumerate(self._keys())}:
+            rows = rows.withColumns(keys).repartitionByRange(*keys).sortWithinPartitions(*keys).drop(*keys)
+        with_birth_date(rows).write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(path)
+
+    def _keys(self) -> list[str]:
+        if self == Arrangement.FOR_LOOKUPS:
+            # By sex and birth year, as one number that sorts fast, then room. The first two have few
+            # values, so the order serves lookups on all three.
+            return ["10000L * ascii(sex) + year(birthday)", "room", "id"]
+        return [] if self == Arrangement.AS_LOADED else [*self.name.split("_")[1:], "id"]
+
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """``rows`` in this order, in as many partitions as their size calls for."""
-        if not self.value:
-            return rows
-        keys = {f"_key_{number}": F.expr(key) for number, key in enumerate(self.value)}
-        return rows.withColumns(keys).repartitionByRange(*keys).sortWithinPartitions(*keys).drop(*keys)
+Arrangement.AS_LOADED = Arrangement("as_loaded")
+Arrangement.BY_ROOM = Arrangement("by_room")
+Arrangement.FOR_LOOKUPS = Arrangement("for_lookups")
+
+
+def with_birth_date(rows: DataFrame) -> DataFrame:
+    """The columns that the files of these rows have."""
+    return rows.withColumn(BIRTH_DATE, F.col("birthday").cast("date")) if "birthday" in rows.columns else rows
+
+
+def born_between(students: DataFrame, first: date, before: date) -> DataFrame:
+    """Look a range of birthdays up in a copy, or in ``Database.for_lookups``, reading only the pages that hold it."""
+    day, moment = F.col(BIRTH_DATE), F.col("birthday")
+    # A file that was put into the table by other means has no dates.
+    may_be_in_range = day.isNull() | (day >= first) & (day < before)
+    return students.where(may_be_in_range & (moment >= midnight(first)) & (moment < midnight(before))).drop(BIRTH_DATE)
+
+
+def save_arranged(requests: Sequence[tuple[Table, DataFrame, Sequence[str]]], folder: str) -> list[DataFrame]:
+    """Write a copy such as ``folder/student_by_name`` for each table, its rows and the columns to look up by.
+
+    Returns the copies. They replace earlier ones only when all are written, so a bad request changes nothing.
+    """
+    if not requests:
+        return []
+    spark = requests[0][1].sparkSession
+    arranged = ((table, rows, Arrangement.by(table, columns)) for table, rows, columns in requests)
+    copies = [(f"{table.name}_{arrangement.name}", rows, arrangement) for table, rows, arrangement in arranged]
+    with files.publishing(spark, folder) as staging:
+        writes = {name: partial(arrangement.write, rows, f"{staging}/{name}") for name, rows, arrangement in copies}
+        side_by_side(spark, writes.values())
+    return [spark.read.schema(with_birth_date(rows).schema).parquet(f"{folder}/{name}") for name, rows, _ in copies]
 
 
 def save_by_birthday(students: DataFrame, folder: str) -> DataFrame:
-    """Write a copy in which a range of birthdays lies in few files, and return it."""
-    return save_table(Arrangement.BY_BIRTHDAY.apply(students), f"{folder}/student_by_birthday")
+    """Write a copy in which a range of birthdays lies together, and return it for ``born_between``."""
+    return save_arranged([(STUDENT, students, ["birthday"])], folder)[0]
 
 
 def save_by_sex(students: DataFrame, folder: str) -> DataFrame:

@@ -61,10 +61,18 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(lookup: DataFrame) -> int:
+    """Run a filter on one table, and give the number of rows that its scan could not skip."""
+    lookup.collect()
+    scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def data_files(folder: Path | str) -> list[Path]:
     """The files that Spark would read under ``folder``, in name order."""
-    found = (path.relative_to(folder) for path in sorted(Path(folder).rglob("*")) if path.is_file())
-    return [Path(folder) / path for path in found if not any(part.startswith(("_", ".")) for part in path.parts)]
+    folder = Path(str(folder).removeprefix("file:"))
+    found = (path.relative_to(folder) for path in sorted(folder.rglob("*")) if path.is_file())
+    return [folder / path for path in found if not any(part.startswith(("_", ".")) for part in path.parts)]
 
 
 def _tuples(table: pa.Table) -> list[tuple]:

@@ -1,6 +1,7 @@
 """Tables, their arrangements and scratch space, with stops at awkward moments."""
 
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,15 +9,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from bunkhouse.jobs.common import database_in, working_copy
+from bunkhouse.jobs.layouts import arranged_copies
+from bunkhouse.jobs.main_job import load_and_report_json
 from bunkhouse.operators.skew import ROWS_PER_SLICE
 from bunkhouse.schema import ROOM, STUDENT
 from bunkhouse.sources.snapshot import Snapshot
-from bunkhouse.storage import layouts, scratch
+from bunkhouse.storage import files, layouts, scratch
 from bunkhouse.storage.batches import KeyedTable
 from bunkhouse.storage.database import Database
 from bunkhouse.storage.layouts import Arrangement, CopiesByRoom
 from bunkhouse.storage.results import save_table
-from tests.comparing import data_files, plan_of, sorted_rows
+from tests.comparing import data_files, plan_of, rows_scanned, sorted_rows
 from tests.snapshots import HOUSE_ROOMS, HOUSE_STUDENTS, as_frame, write_table
 from tests.stops import Stopped, stop_at
 
@@ -93,12 +97,65 @@ def test_a_table_is_arranged_once_and_not_after_every_load(spark, database):
 def test_files_by_birthday_cover_ranges_that_do_not_overlap(strained, sample_dir, tmp_path):
     students = Snapshot(strained, sample_dir).students
     layouts.save_by_birthday(students, str(tmp_path))
-    assert sorted_rows(layouts.save_by_birthday(students, str(tmp_path))) == sorted_rows(students)
+    assert sorted_rows(layouts.save_by_birthday(students, str(tmp_path)), *STUDENT.columns) == sorted_rows(students)
     parts = [pq.read_table(path)["birthday"].to_pylist() for path in data_files(tmp_path)]
     birthdays = [birthday for part in parts for birthday in part]
     assert len(parts) > 1 and birthdays == sorted(birthdays)
 
 
+def test_lookups_after_the_main_job_skip_most_rows(spark, larger_sample_dir, tmp_path):
+    load_and_report_json(spark, larger_sample_dir.replace("sf0.01", "sf0.1"), out_dir=str(tmp_path))
+    database = database_in(spark, str(tmp_path))
+    students, total = database.for_lookups(STUDENT), database.read(STUDENT).count()
+    born_in_2003 = layouts.born_between(students, date(2003, 1, 1), date(2004, 1, 1))
+    assert sorted_rows(born_in_2003) == sorted_rows(database.read(STUDENT).where("year(birthday) = 2003"))
+    assert rows_scanned(born_in_2003) < total / 3
+    assert rows_scanned(database.read(STUDENT).where("sex = 'X'")) < total / 10
+    assert rows_scanned(database.read(STUDENT).where("room = 12")) < total / 2
+    written = data_files(f"{database.location}/student")
+    assert sum(pq.ParquetFile(path).metadata.num_rows for path in written) == total
+
+
+def test_lookups_in_copies_by_chosen_columns_skip_most_rows(spark, larger_sample_dir, tmp_path):
+    snapshot = Snapshot(spark, larger_sample_dir)
+    by_birthday, by_name = arranged_copies(snapshot, [("student", ["birthday"]), ("student", ["name"])], str(tmp_path))
+    born_in_2003 = layouts.born_between(by_birthday, date(2003, 1, 1), date(2004, 1, 1))
+    for lookup in (born_in_2003, by_name.where("name LIKE 'K%'")):
+        assert 0 < lookup.count() <= rows_scanned(lookup) < snapshot.students.count() / 3
+
+
+@pytest.mark.parametrize("bad", [("hall", ["name"]), ("room", ["sex"]), ("room", [])])
+def test_an_unknown_table_or_column_leaves_earlier_copies_alone(spark, sample_dir, tmp_path, bad):
+    arranged_copies(Snapshot(spark, sample_dir), [("room", ["name"])] * 2, str(tmp_path))
+    before = data_files(tmp_path)
+    with pytest.raises(ValueError, match="choose from"):
+        arranged_copies(Snapshot(spark, sample_dir), [("room", ["name"]), bad], str(tmp_path))
+    assert before and data_files(tmp_path) == before
+
+
+@pytest.mark.parametrize(("renames", "takes_effect"), [(0, False), (1, True), (2, True), (3, True)])
+def test_replacing_a_row_rewrites_one_file_and_survives_a_stop(strained, sample_dir, tmp_path, renames, takes_effect):
+    snapshot = Snapshot(strained, sample_dir)
+    database = working_copy(snapshot, str(tmp_path), [STUDENT], student_order=Arrangement.FOR_LOOKUPS)
+    before, (victim,) = set(data_files(database.folder(STUDENT))), snapshot.students.select("id").first()
+    renamed = snapshot.students.withColumn("name", F.when(F.col("id") == victim, "New").otherwise(F.col("name")))
+    with stop_at(files, "move", renames + 1), pytest.raises(Stopped):
+        database.replace_rows(STUDENT, *[renamed.where(F.col("id") == victim)] * 2)
+    assert sorted_rows(database.create().read(STUDENT)) == sorted_rows(renamed if takes_effect else snapshot.students)
+    assert len(before) == 3 and len(before - set(data_files(database.folder(STUDENT)))) == takes_effect
+
+
+def test_many_small_loads_are_folded_and_a_large_one_is_left_alone(spark, database, monkeypatch):
+    monkeypatch.setattr("bunkhouse.storage.database._MOST_LOAD_FOLDERS", 3)
+    database.append(ROOM, spark.range(10, 5000, numPartitions=1).selectExpr("id", "'Large' AS name"))
+    (large,) = data_files(database.folder(ROOM))
+    for room in HOUSE_ROOMS:
+        database.append(ROOM, as_frame(spark, "room", [room]))
+        database.fold_loads(ROOM)
+        assert len(files.entries(spark, database.folder(ROOM))) <= 3 and large.exists()
+    assert sorted_rows(database.read(ROOM).where("id < 10")) == HOUSE_ROOMS
+
+
 def test_a_lookup_by_sex_reads_one_folder(spark, awkward_dir, tmp_path):
     students = Snapshot(spark, awkward_dir).students
     copy = layouts.save_by_sex(students, str(tmp_path))
@@ -127,13 +184,14 @@ def test_a_replaced_result_is_kept_and_its_neighbours_stay(spark, tmp_path):
 
 def test_a_keyed_table_applies_each_batch_once_across_folds_and_restarts(spark, tmp_path):
     expected = dict(HOUSE_ROOMS)
-    for batch_id in range(4):
-        table = replace(KeyedTable.create(str(tmp_path), "id", as_frame(spark, "room", HOUSE_ROOMS)), fold_every=3)
+    for batch_id in range(8):
+        table = replace(KeyedTable.create(str(tmp_path), "id", as_frame(spark, "room", HOUSE_ROOMS)), fold_every=2)
         changes = [(1, f"Version {batch_id}"), (10 + batch_id, "New")]
         table.apply(batch_id, as_frame(spark, "room", changes))
         table.apply(batch_id, as_frame(spark, "room", [(1, "Repeated")]))
         expected.update(changes)
         assert sorted_rows(table.read()) == sorted(expected.items())
+        assert len(table.whole.batch_ids()) <= 2 and len(table.changes.batch_ids()) <= 2
 
 
 def test_intermediate_results_lie_in_the_sessions_checkpoint_folder(spark):
