@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from bunkhouse.loading.preview import insertable_from_feed
 from bunkhouse.schema import STUDENT
-from bunkhouse.storage.batches import BatchLog
+from bunkhouse.storage.batches import KeyedTable, no_rows
 from bunkhouse.streaming.base import Follower, StreamingJob
 
 _ADMITTED_COLUMNS = "seq BIGINT, received_at TIMESTAMP_NTZ, birthday TIMESTAMP_NTZ, id BIGINT, room BIGINT, sex STRING"
@@ -26,12 +26,12 @@ class Admissions(StreamingJob):
         self._rooms = rooms
         self._students = students
         self._followers = followers
-        self._admitted = BatchLog(feed.sparkSession, f"{folder}/admitted", _ADMITTED_COLUMNS)
+        self._admitted = KeyedTable.create(f"{folder}/admitted", "id", no_rows(feed.sparkSession, _ADMITTED_COLUMNS))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch's admitted records and pass them on."""
         known = self._students.select("id").union(self._admitted.read().select("id"))
         admitted = insertable_from_feed(batch, STUDENT, known, self._rooms)
-        self._admitted.write_once(batch_id, admitted.drop("name", "sent_at"))
+        self._admitted.apply(batch_id, admitted.drop("name", "sent_at"))
         for follow in self._followers:
-            follow(batch_id, self._admitted.read([batch_id]))
+            follow(batch_id, self._admitted.changes.read([batch_id]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bunkhouse.operators.checks import check
 from bunkhouse.schema import Table
 from bunkhouse.sources.feeds import record_time
-from bunkhouse.storage.batches import BatchLog, KeyedTable, no_rows
+from bunkhouse.storage.batches import KeyedTable, no_rows
 from bunkhouse.streaming.base import StreamingJob
 
 _RECORD_COLUMNS = "seq BIGINT, hour_start TIMESTAMP_NTZ, valid BOOLEAN, late BOOLEAN"
@@ -26,7 +26,7 @@ class HourlyIntake(StreamingJob):
         is_late = F.col("received_at") > F.col("sent_at") + F.lit(late_after)
         records = check(feed, table).select("seq", F.window(record_time(), "1 hour"), "valid", is_late.alias("late"))
         super().__init__(records.select("seq", F.col("window.start").alias("hour_start"), "valid", "late"), folder)
-        self._counted = BatchLog(feed.sparkSession, f"{folder}/counted", _RECORD_COLUMNS)
+        self._counted = KeyedTable.create(f"{folder}/counted", "seq", no_rows(feed.sparkSession, _RECORD_COLUMNS))
         self._hours = KeyedTable.create(f"{folder}/hours", "hour_start", no_rows(feed.sparkSession, _HOUR_COLUMNS))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -34,10 +34,10 @@ class HourlyIntake(StreamingJob):
         # The feed comes nearly in order, so this range lets Parquet skip almost all earlier batches.
         lowest, highest = batch.agg(F.min("seq"), F.max("seq")).first()
         earlier = self._counted.read().where(F.col("seq").between(lowest, highest))
-        self._counted.write_once(batch_id, batch.dropDuplicates(["seq"]).join(earlier, "seq", "left_anti"))
+        self._counted.apply(batch_id, batch.dropDuplicates(["seq"]).join(earlier, "seq", "left_anti"))
 
         counts = {"records": F.lit(True), "invalid_records": ~F.col("valid"), "late_records": F.col("late")}
-        new_records = self._counted.read([batch_id])
+        new_records = self._counted.changes.read([batch_id])
         gains = new_records.groupBy("hour_start").agg(*(F.count_if(test).alias(name) for name, test in counts.items()))
         touched = self._hours.rows_for(gains.select("hour_start")).unionByName(gains)
         self._hours.apply(batch_id, touched.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in counts)))

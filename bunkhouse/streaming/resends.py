@@ -1,53 +1,33 @@
 """Ids that a feed brings again and again, which points to a stuck sender."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.storage.batches import KeyedTable, no_rows
 from bunkhouse.streaming.base import StreamingJob
 
-_SECONDS_PER_DAY = 86_400
-_EPOCH_TO_FIRST_MONDAY = "4 days"
+_COUNT_COLUMNS = "key STRUCT<week_start: DATE, raw_id: STRING>, deliveries BIGINT"
 
 
 class ResentIds(StreamingJob):
     """Each raw id that arrives in ``at_least`` so many rows of one week. Copies and invalid records count too.
 
-    Only the counts of recent weeks are kept as state, so the feed must be read in order of
-    ``received_at``, give or take ``disorder``.
+    A copy keeps its first ``received_at``, so a watermark would drop the very rows that a stuck sender
+    repeats. The counts lie in a table instead, and a row adds to its week however late it comes.
     """
 
-    output_mode = "update"
-
-    def __init__(
-        self, feed: DataFrame, folder: str, at_least: int = 4, disorder: timedelta = timedelta(days=7)
-    ) -> None:
-        # A watermark needs a zoned timestamp. Counting days from the epoch gives one that no time zone shifts.
-        arrival = F.timestamp_seconds(F.unix_date(F.col("received_at").cast("date")).cast("long") * _SECONDS_PER_DAY)
-        week = F.window("arrival", "7 days", startTime=_EPOCH_TO_FIRST_MONDAY)
-        monday = F.date_from_unix_date((F.unix_seconds("window.start") / _SECONDS_PER_DAY).cast("int"))
-        resent = (
-            feed.where(F.isnotnull("id"))
-            .withColumn("arrival", arrival)
-            .withWatermark("arrival", f"{disorder.total_seconds()} seconds")
-            .groupBy(week, "id")
-            .agg(F.count("*").alias("deliveries"))
-            .where(F.col("deliveries") >= at_least)
-            .select(F.struct(monday.alias("week_start"), F.col("id").alias("raw_id")).alias("key"), "deliveries")
-        )
-        super().__init__(resent, folder)
-        self._resent = KeyedTable.create(f"{folder}/ids", "key", no_rows(feed.sparkSession, resent.schema.toDDL()))
+    def __init__(self, feed: DataFrame, folder: str, at_least: int = 4) -> None:
+        day = F.col("received_at").cast("date")
+        key = F.struct(F.date_sub(day, F.weekday(day)).alias("week_start"), F.col("id").alias("raw_id"))
+        super().__init__(feed.where(F.isnotnull("id")).select(key.alias("key")), folder)
+        self._at_least = at_least
+        self._counts = KeyedTable.create(f"{folder}/counts", "key", no_rows(feed.sparkSession, _COUNT_COLUMNS))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the counts that the batch raised."""
-        if self._resent.has_applied(batch_id):
-            # Spark commits a batch's state only when all of its rows have been consumed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self._resent.apply(batch_id, batch)
+        """Add the batch's rows to the counts of their weeks and ids."""
+        touched = self._counts.rows_for(batch).unionByName(batch.withColumn("deliveries", F.lit(1)))
+        self._counts.apply(batch_id, touched.groupBy("key").agg(F.sum("deliveries").alias("deliveries")))
 
     def read(self) -> DataFrame:
         """``week_start`` (a Monday), ``raw_id`` and ``deliveries`` after the latest batch."""
-        return self._resent.read().select("key.*", "deliveries")
+        return self._counts.read().where(F.col("deliveries") >= self._at_least).select("key.*", "deliveries")

@@ -1,14 +1,17 @@
 """Streams end like a plain loop over their records, however they are cut and wherever they stop."""
 
 import json
+import os
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from bunkhouse.jobs.common import working_copy
+from bunkhouse.jobs.common import database_in, working_copy
 from bunkhouse.jobs.common_sql import FEED_TABLES
+from bunkhouse.loading.first_wins import Delivery
 from bunkhouse.plans.reports import age_report_places
 from bunkhouse.plans.summary import summarize_rooms
 from bunkhouse.schema import ROOM, STUDENT
@@ -17,12 +20,13 @@ from bunkhouse.storage.batches import KeyedTable
 from bunkhouse.storage.database import Database
 from bunkhouse.streaming.admissions import Admissions
 from bunkhouse.streaming.awaited_rooms import AwaitedRooms
-from bunkhouse.streaming.base import watch_feed
+from bunkhouse.streaming.base import BYTES_PER_BATCH, watch_archive, watch_feed
 from bunkhouse.streaming.followers import LiveOccupancy
 from bunkhouse.streaming.intake import HourlyIntake
+from bunkhouse.streaming.loads import StreamingLoad
 from bunkhouse.streaming.resends import ResentIds
 from bunkhouse.streaming.room_updates import RoomUpdates
-from bunkhouse.streaming.services import live_reports, student_feed, student_files
+from bunkhouse.streaming.services import live_reports, room_files, student_feed, student_files
 from tests.comparing import duckdb_rows, rows_of, sorted_rows
 from tests.snapshots import HOUSE_ROOMS, START, as_feed_row, as_frame, awkward_tables, student_record, write_table
 from tests.stops import stop_at
@@ -129,6 +133,42 @@ def test_watched_files_load_as_they_arrive_and_a_damaged_one_ends_nothing(spark,
     assert refused == [(f"file:{inbox}/1.json", "unknown_room"), (f"file:{inbox}/2.json", "unreadable")]
 
 
+@pytest.mark.parametrize("kind", ["feed", "archive", "json"])
+def test_a_file_dated_a_year_back_is_loaded_and_a_backlog_comes_in_bounded_batches(strained, tmp_path, kind):
+    strained.conf.set(BYTES_PER_BATCH, "1")
+    database, inbox = database_in(strained, str(tmp_path)), tmp_path / "inbox"
+    inbox.mkdir()
+    arriving = {
+        "feed": Delivery.of_feed(ROOM, watch_feed(strained, str(inbox), ROOM)),
+        "archive": Delivery.of_files(ROOM, watch_archive(strained, str(inbox))),
+    }.get(kind)
+    folder = str(tmp_path)
+    job = StreamingLoad(arriving, folder, database) if arriving else room_files(database, str(inbox), folder)
+    for room, days_old in ((1, 0), (2, 365), (3, 366)):
+        path, body = inbox / f"file{room}", json.dumps([{"id": room, "name": "Room"}])
+        if kind == "json":
+            path.write_text(body)
+        elif kind == "feed":
+            write_table(path, "room_feed", [room_row(room, room)])
+        else:
+            write_table(path, "room_files", [(room, START, body)])
+        os.utime(path, (0, path.stat().st_mtime - days_old * 86_400))
+        if room != 2:
+            job.catch_up()
+    assert sorted_rows(job.ledger().inserted, "id", "batch") == [(1, 0), (2, 2), (3, 1)]
+
+
+def test_an_empty_file_is_reported_once(database, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, body in (("1.json", ""), ("2.json", "[]"), ("3.json", "")):
+        (inbox / name).write_text(body)
+        job = room_files(database, str(inbox), str(tmp_path))
+        job.catch_up()
+    reported = sorted_rows(job.ledger().quarantine, "file_id", "outcome")
+    assert reported == [(f"file:{inbox}/1.json", "unreadable"), (f"file:{inbox}/3.json", "unreadable")]
+
+
 def test_a_late_record_corrects_its_own_hour_and_a_late_copy_counts_once(strained, tmp_path):
     inbox, first = tmp_path / "inbox", as_feed_row(1, student_record(1, 1), hours=0.5)
     deliver(inbox, "student_feed", [first, as_feed_row(2, student_record(2, 1), hours=900, sent_hours=876)])
@@ -150,6 +190,17 @@ def test_resends_add_up_within_a_week_across_batches_and_restarts(strained, tmp_
     assert rows_of(resent.read()) == [(date(2024, 2, 26), "4", 4)]
 
 
+@pytest.mark.parametrize("cuts", [[0, 7], [0, 3, 4, 7]])
+def test_copies_that_come_weeks_late_count_however_the_feed_is_cut(spark, tmp_path, cuts):
+    inbox, stuck = tmp_path / "inbox", as_feed_row(1, student_record(4, 1), hours=24)
+    feed = [*[stuck] * 3, as_feed_row(2, student_record(5, 1), hours=2000), *[stuck] * 3]
+    for start, stop in pairwise(cuts):
+        deliver(inbox, "student_feed", feed[start:stop])
+        resent = ResentIds(watch_feed(spark, str(inbox), STUDENT), str(tmp_path))
+        resent.catch_up()
+    assert rows_of(resent.read()) == [(date(2024, 2, 26), "4", 6)]
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
 def test_verdicts_do_not_depend_on_how_the_streams_interleave(spark, tmp_path, order):
     asked_at = {1: (6, 100), 2: (6, 28), 3: (6, 27.5), 4: (7, 0), 5: (1, 0)}
