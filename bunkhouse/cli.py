@@ -11,15 +11,15 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from bunkhouse.jobs.catalog import JOBS
-from bunkhouse.jobs.main_job import load_and_report
-from bunkhouse.schema import STUDENT
+from bunkhouse.jobs.main_job import LOAD_MODES, load_and_report
+from bunkhouse.loading.first_wins import LoadError
+from bunkhouse.schema import STUDENT, TABLES, table_named
 from bunkhouse.storage.database import Database
 from bunkhouse.storage.documents import WRITERS
 from bunkhouse.storage.layouts import Arrangement
 from bunkhouse.storage.results import save_table
 from bunkhouse.streaming.services import STREAMS
 
-_ARRANGEMENTS = {arrangement.name.lower(): arrangement for arrangement in Arrangement if arrangement.value}
 # The parameters of jobs and streams that become positional arguments, and those that become options.
 _INPUTS = {
     "data_dir": "the snapshot folder",
@@ -36,6 +36,8 @@ _OPTIONS = {
     "fraction": (float, "the share of rooms to draw"),
     "months": (int, "the number of report dates"),
     "output_format": (str, ", ".join(WRITERS)),
+    "received_before": (date.fromisoformat, "the day after the last arrival to withdraw"),
+    "received_from": (date.fromisoformat, "the first day of the arrivals to withdraw"),
     "seed": (int, "decides which rooms are drawn"),
     "sql_file": (str, "the statements to run"),
     "top": (int, "the number of rooms to list"),
@@ -48,7 +50,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"bunkhouse {options.command}").config("spark.ui.enabled", "false")
-    options.action(builder.getOrCreate(), options)
+    try:
+        options.action(builder.getOrCreate(), options)
+    except LoadError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
@@ -60,13 +65,16 @@ def _run(spark: SparkSession, options: Namespace) -> None:
         out_dir=options.out_dir,
         as_of=options.as_of,
         sql_file=options.sql_file,
+        mode=options.mode,
     )
     rooms, students = (dict(sorted(ledger.counts().collect())) for ledger in (run.rooms, run.students))
     print(json.dumps({"report_date": run.report_date.isoformat(), "rooms": rooms, "students": students}))
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
-    _database(spark, options).create().compact(STUDENT, _ARRANGEMENTS[options.arrangement])
+    table = table_named(options.table)
+    usual = Arrangement.FOR_LOOKUPS if table == STUDENT else Arrangement.by(table, [table.key])
+    _database(spark, options).create().compact(table, Arrangement.by(table, options.by) if options.by else usual)
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
@@ -109,10 +117,12 @@ def _parser() -> ArgumentParser:
     run.add_argument("format", choices=WRITERS)
     run.add_argument("--as-of", type=date.fromisoformat, help="the report date (default: today)")
     run.add_argument("--sql-file", help="statements to export in place of the four reports")
+    run.add_argument("--mode", choices=LOAD_MODES, default="quarantine", help="what bad input does")
     run.set_defaults(action=_run)
 
-    compact = commands.add_parser("compact", parents=[stored], help="rewrite the student table into few sorted files")
-    compact.add_argument("--arrangement", choices=_ARRANGEMENTS, default="for_lookups")
+    compact = commands.add_parser("compact", parents=[stored], help="rewrite a table into few sorted files")
+    compact.add_argument("--table", choices=[table.name for table in TABLES], default=STUDENT.name)
+    compact.add_argument("--by", nargs="+", metavar="COLUMN", help="the columns to look it up by")
     compact.set_defaults(action=_compact)
 
     watch = commands.add_parser("watch", help="process what has arrived in a folder since the last time")

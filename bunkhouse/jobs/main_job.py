@@ -1,23 +1,39 @@
 """The main job: create the tables, load rooms and students, run the four reports and export them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bunkhouse.concurrency import side_by_side
 from bunkhouse.functions.ages import today
 from bunkhouse.jobs.common import output_folder, working_copy
-from bunkhouse.loading.first_wins import Delivery, Ledger, load_both
+from bunkhouse.loading.all_or_nothing import load_all_or_nothing
+from bunkhouse.loading.first_wins import Delivery, Ledger, load_both, load_strictly
+from bunkhouse.loading.until_error import load_until_error
 from bunkhouse.plans.custom_sql import SqlWorkspace
 from bunkhouse.plans.reports import standard_reports
-from bunkhouse.schema import ROOM, STUDENT
+from bunkhouse.schema import ROOM, STUDENT, Table
 from bunkhouse.sources.exports import read_reports
+from bunkhouse.sources.json_files import read_files
 from bunkhouse.sources.snapshot import SNAPSHOT_DATE, Snapshot
 from bunkhouse.sources.sql_files import read_statements
 from bunkhouse.storage.database import Database
 from bunkhouse.storage.documents import export_numbered, writer_for
 from bunkhouse.storage.layouts import Arrangement
+from bunkhouse.storage.results import save_table
+
+
+@dataclass(frozen=True)
+class FileVerdicts:
+    """The ``status`` of each file of a load that goes file by file."""
+
+    files: DataFrame
+
+    def counts(self) -> DataFrame:
+        """The number of files per status."""
+        return self.files.groupBy("status").count()
 
 
 @dataclass(frozen=True)
@@ -25,8 +41,33 @@ class Run:
     """The report date of one run, and what became of the records it was given."""
 
     report_date: date
-    rooms: Ledger
-    students: Ledger
+    rooms: Ledger | FileVerdicts
+    students: Ledger | FileVerdicts
+
+
+def _load_with_quarantine(database: Database, paths: dict[Table, str]) -> tuple[Ledger, ...]:
+    return load_both(database, *(Delivery.at_path(table, database.spark, path) for table, path in paths.items()))
+
+
+def _load_strictly(database: Database, paths: dict[Table, str]) -> list[Ledger]:
+    deliveries = [Delivery.at_path(table, database.spark, path) for table, path in paths.items()]
+    return [load_strictly(database, delivery) for delivery in deliveries]
+
+
+def _load_by_file(loader: Callable[..., DataFrame], database: Database, paths: dict[Table, str]) -> list[FileVerdicts]:
+    delivered = {table: read_files(database.spark, path) for table, path in paths.items()}
+    return [
+        FileVerdicts(save_table(loader(database, table, files), database.new_log_path(f"{table.name}_file_verdicts")))
+        for table, files in delivered.items()
+    ]
+
+
+LOAD_MODES = {
+    "quarantine": _load_with_quarantine,
+    "until_error": partial(_load_by_file, load_until_error),
+    "all_or_nothing": partial(_load_by_file, load_all_or_nothing),
+    "strict": _load_strictly,
+}
 
 
 def load_and_report(
@@ -38,29 +79,33 @@ def load_and_report(
     out_dir: str,
     as_of: date | None = None,
     sql_file: str | None = None,
+    mode: str = "quarantine",
 ) -> Run:
     """Load both inputs into ``database`` and write the reports to ``out_dir/output_1`` to ``output_4``.
 
     The report date is today unless given. With a ``sql_file``, its statements take the place of the
     four reports. The job can be repeated, or restarted after a stop at any point: known ids are
     skipped and the outputs are replaced.
+
+    The ``mode`` says what bad input does. With 'quarantine' it is set aside, with 'until_error' it ends
+    its file, and with 'all_or_nothing' it rejects its file; the last two take only JSON arrays. With
+    'strict' it ends the run with a ``LoadError``, and earlier outputs stay in place.
     """
     spark = database.spark
     writer_for(output_format)
+    if mode not in LOAD_MODES:
+        raise ValueError(f"Unknown mode {mode!r}; choose from {', '.join(LOAD_MODES)}.")
     statements = read_statements(spark, sql_file) if sql_file else None
     report_date = as_of or today(spark)
-    deliveries = Delivery.at_path(ROOM, spark, rooms_path), Delivery.at_path(STUDENT, spark, students_path)
 
-    ledgers = load_both(database.create(), *deliveries)
+    # With the arrangement fixed before the load, each new row is written to the table once.
+    database.create().ensure_arranged(STUDENT, Arrangement.FOR_LOOKUPS)
+    ledgers = LOAD_MODES[mode](database, {ROOM: rooms_path, STUDENT: students_path})
     rooms, students = database.read(ROOM), database.read(STUDENT)
-
-    def export_reports() -> None:
-        if statements is None:
-            export_numbered(standard_reports(rooms, students, report_date), out_dir, output_format)
-        else:
-            SqlWorkspace(rooms, students, report_date).export(statements, out_dir, output_format)
-
-    side_by_side(spark, [export_reports, lambda: database.ensure_arranged(STUDENT, Arrangement.FOR_LOOKUPS)])
+    if statements is None:
+        export_numbered(standard_reports(rooms, students, report_date), out_dir, output_format)
+    else:
+        SqlWorkspace(rooms, students, report_date).export(statements, out_dir, output_format)
     return Run(report_date, *ledgers)
 
 
@@ -83,7 +128,7 @@ def _run_on_snapshot(snapshot: Snapshot, output_format: str, as_of: date, out_di
         snapshot.files_path(STUDENT),
         snapshot.files_path(ROOM),
         output_format,
-        database=working_copy(snapshot, out_dir),
+        database=working_copy(snapshot, out_dir, student_order=Arrangement.FOR_LOOKUPS),
         out_dir=out_dir,
         as_of=as_of,
     )

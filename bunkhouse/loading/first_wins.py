@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunkhouse.concurrency import side_by_side
-from bunkhouse.loading.keys import parent_rows, stored_keys, with_parent_known
+from bunkhouse.loading.keys import parent_rows, with_parent_known
 from bunkhouse.operators.checks import check, violations
+from bunkhouse.operators.sizes import narrowed_to
 from bunkhouse.operators.skew import lookup_join
 from bunkhouse.schema import Table
 from bunkhouse.sources.feeds import FEED_ORDER
@@ -30,22 +31,37 @@ REFUSED_OUTCOMES = ("unreadable", "invalid", "unknown_room")
 _log = logging.getLogger(__name__)
 
 
+class LoadError(Exception):
+    """What ended a strict load: a file that is 'unreadable', or a record that is 'invalid' or has an 'unknown_room'."""
+
+    def __init__(self, table: Table, outcome: str, file_id: int | str, record_no: int | None, details: object) -> None:
+        place = f"{table.name} file {file_id}" + (f", record {record_no}" if record_no else "")
+        super().__init__(f"The load stopped at {place}: {outcome}" + (f" {details}" if details else ""))
+        self.table = table
+        self.outcome = outcome
+        self.file_id = file_id
+        self.record_no = record_no
+
+
 @dataclass(frozen=True)
 class Delivery:
     """Text ``records`` for ``table``, and the columns that give their ``order``.
 
-    A row whose ``readable`` is false stands for a file or line that could not be parsed.
+    A row whose ``readable`` is false stands for a file or line that could not be parsed. Among
+    those are the files whose ids are in ``unopened``.
     """
 
     table: Table
     records: DataFrame
     order: tuple[str, ...]
     has_copies: bool = False
+    unopened: DataFrame | None = None
 
     @classmethod
     def of_files(cls, table: Table, delivered: DataFrame) -> Delivery:
         """JSON array files, in order of file and then of array position."""
-        return cls(table, scan_files(delivered, table).where("record_no IS NOT NULL OR NOT readable"), FILE_ORDER)
+        records = scan_files(delivered, table).where("record_no IS NOT NULL OR NOT readable")
+        return cls(table, records, FILE_ORDER, unopened=delivered.where("body IS NULL").select("file_id"))
 
     @classmethod
     def of_feed(cls, table: Table, feed: DataFrame) -> Delivery:
@@ -66,7 +82,10 @@ class Delivery:
 
 @dataclass(frozen=True)
 class Ledger:
-    """The ``outcome`` of each record of a load, partitioned by ``shelf``: inserted, skipped or quarantine."""
+    """The ``outcome`` of each record of a load, partitioned by ``shelf``: inserted, skipped or quarantine.
+
+    Of a skipped record, only the place and the keys are kept.
+    """
 
     records: DataFrame
     delivery: Delivery
@@ -111,7 +130,7 @@ def load(database: Database, delivery: Delivery, ledger_path: str | None = None)
         database.append(table, ledger.inserted.join(database.read(table), table.key, "left_anti"))
         return ledger
     with materialized(delivery.checked()) as checked:
-        return _load_checked(database, delivery, checked, ledger_path)
+        return _store(database, delivery, _judged(database, delivery, checked), ledger_path)
 
 
 def load_both(database: Database, rooms: Delivery, students: Delivery) -> tuple[Ledger, Ledger]:
@@ -119,21 +138,31 @@ def load_both(database: Database, rooms: Delivery, students: Delivery) -> tuple[
     with ExitStack() as scratch:
         steps = [lambda: load(database, rooms), lambda: scratch.enter_context(materialized(students.checked()))]
         room_ledger, checked = side_by_side(database.spark, steps)
-        return room_ledger, _load_checked(database, students, checked)
-
+        return room_ledger, _store(database, students, _judged(database, students, checked))
 
-def _load_checked(database: Database, delivery: Delivery, checked: DataFrame, ledger_path: str | None = None) -> Ledger:
-    table = delivery.table
-    ledger_path = ledger_path or database.new_log_path(f"{table.name}_ledger")
-    rows = _ledger_rows(_with_outcome(checked, delivery, database), table)
-    ledger = Ledger(save_table(rows, ledger_path, partition_by=["shelf"]), delivery)
-    database.append(table, ledger.inserted)
-    _log.info("Loaded %s.%s; the ledger is %s", database.name, table.name, ledger_path)
-    return ledger
 
+def load_strictly(database: Database, delivery: Delivery) -> Ledger:
+    """Load files up to the first that is unreadable or the first bad record, and raise a ``LoadError`` there.
 
-def _with_outcome(checked: DataFrame, delivery: Delivery, database: Database) -> DataFrame:
-    """Give each record the ``outcome`` it would have if records were loaded one by one.
+    The rows before it stay, and the ledger ends with it. A file that could not be opened is only
+    entered in the quarantine. Until the first failure, every record fares as in the standard load.
+    """
+    table, position = delivery.table, F.struct(*delivery.order)
+    with materialized(delivery.checked()) as checked, materialized(_judged(database, delivery, checked)) as judged:
+        failures = judged.where(F.col("outcome").isin(*REFUSED_OUTCOMES))
+        if delivery.unopened is not None:
+            failures = lookup_join(failures, delivery.unopened, "file_id", "left_anti", spread_by=delivery.order)
+        failure = failures.orderBy(*delivery.order).first()
+        if failure is None:
+            return _store(database, delivery, judged)
+        last = (F.lit(failure[name]).cast(judged.schema[name].dataType).alias(name) for name in delivery.order)
+        _store(database, delivery, judged.where(position <= F.struct(*last)))
+    details = failure.readable and failure.raw.asDict()
+    raise LoadError(table, failure.outcome, failure.file_id, failure.asDict().get("record_no"), details)
+
+
+def with_outcome(checked: DataFrame, delivery: Delivery, stored: DataFrame, parents: DataFrame | None) -> DataFrame:
+    """Give each record the ``outcome`` it would have if records were loaded one by one after the ``stored`` rows.
 
     No sequential pass is needed, because everything follows from where an id's first acceptable
     record lies: later valid records are duplicates of it, and earlier ones must lack their room.
@@ -141,9 +170,9 @@ def _with_outcome(checked: DataFrame, delivery: Delivery, database: Database) ->
     """
     table, key, order = delivery.table, delivery.table.key, delivery.order
     position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    stored = stored_keys(database, table, checked).withColumn("was_stored", F.lit(True))
+    stored = narrowed_to(stored.select(key), checked, [key]).withColumn("was_stored", F.lit(True))
     claims = (
-        with_parent_known(checked.where("valid"), table, parent_rows(database, table), order)
+        with_parent_known(checked.where("valid"), table, parents, order)
         .groupBy(key)
         .agg(F.min(F.when(F.col("parent_known"), position)).alias("first_acceptable"))
         .join(stored, key, "left")
@@ -159,11 +188,26 @@ def _with_outcome(checked: DataFrame, delivery: Delivery, database: Database) ->
     return lookup_join(checked, claims, key, "left", spread_by=order).select(*checked.columns, outcome.alias("outcome"))
 
 
+def _judged(database: Database, delivery: Delivery, checked: DataFrame) -> DataFrame:
+    return with_outcome(checked, delivery, database.read(delivery.table), parent_rows(database, delivery.table))
+
+
+def _store(database: Database, delivery: Delivery, judged: DataFrame, ledger_path: str | None = None) -> Ledger:
+    table = delivery.table
+    ledger_path = ledger_path or database.new_log_path(f"{table.name}_ledger")
+    ledger = Ledger(save_table(_ledger_rows(judged, table), ledger_path, partition_by=["shelf"]), delivery)
+    database.append(table, ledger.inserted)
+    _log.info("Loaded %s.%s; the ledger is %s", database.name, table.name, ledger_path)
+    return ledger
+
+
 def _ledger_rows(judged: DataFrame, table: Table) -> DataFrame:
     outcome = F.col("outcome")
     refused = outcome.isin(*REFUSED_OUTCOMES)
+    details = [field.name for field in table.fields if field.kind != "integer"]
     return judged.drop("readable", "valid").withColumns(
         {
+            **{name: F.when(refused | (outcome == "inserted"), F.col(name)) for name in details},
             "raw": F.when(refused, F.col("raw")),
             "violations": F.when(outcome == "invalid", violations(table)),
             "shelf": F.when(refused, "quarantine").when(outcome == "inserted", "inserted").otherwise("skipped"),

@@ -3,6 +3,7 @@
 import json
 from datetime import date
 from functools import partial
+from pathlib import Path
 from xml.etree import ElementTree
 
 import pytest
@@ -13,7 +14,7 @@ from bunkhouse.schema import ROOM, STUDENT
 from bunkhouse.storage.database import Database
 from bunkhouse.streaming import services
 from tests.comparing import data_files, sorted_rows
-from tests.snapshots import HOUSE_ROOMS, HOUSE_STUDENTS, SCHEMAS, as_feed_row, student_record, write_table
+from tests.snapshots import HOUSE_ROOMS, HOUSE_STUDENTS, SCHEMAS, as_feed_row, as_frame, student_record, write_table
 from tests.stops import Stopped, stop_at
 
 NAMES = dict(HOUSE_ROOMS)
@@ -69,7 +70,7 @@ def test_xml_keeps_two_decimals_and_spells_out_null(run, tmp_path):
     assert ages == ["9.00", "22.50", "23.00", "24.00", "None"]
 
 
-@pytest.mark.parametrize(("step", "call", "after"), [("append", 1, True), ("append", 2, False), ("rewrite", 1, False)])
+@pytest.mark.parametrize(("step", "call", "after"), [("append", 1, True), ("append", 2, False), ("append", 2, True)])
 def test_a_restart_ends_like_an_uninterrupted_run(run, database, tmp_path, step, call, after):
     with stop_at(Database, step, call, after), pytest.raises(Stopped):
         run("json")
@@ -78,6 +79,35 @@ def test_a_restart_ends_like_an_uninterrupted_run(run, database, tmp_path, step,
     assert sorted_rows(database.read(STUDENT), *SCHEMAS["student"].names) == HOUSE_STUDENTS
 
 
+def test_a_stop_while_an_earlier_table_is_arranged_loses_nothing(spark, run, database, tmp_path):
+    database.append(STUDENT, as_frame(spark, "student", HOUSE_STUDENTS[:2]))
+    with stop_at(Database, "rewrite"), pytest.raises(Stopped):
+        run("json")
+    run("json")
+    assert json_outputs(tmp_path) == REPORTS
+
+
+def test_a_strict_run_fails_on_bad_input_and_leaves_the_earlier_reports(inputs, where, database, tmp_path):
+    command = ["run", *inputs, "json", *where, "--out-dir", str(tmp_path), "--as-of", "2024-03-10", "--mode", "strict"]
+    main(command)
+    # The bad record and the cut-off file are made up for the test.
+    body = json.dumps([student_record(10, 1), student_record(11, 99), student_record(12, 1)])
+    for damaged, message in ((body[:-9], "students.json: unreadable"), (body, "record 2: unknown_room .*Student 11")):
+        Path(inputs[0]).write_text(damaged)
+        with pytest.raises(SystemExit, match=message):
+            main(command)
+    assert json_outputs(tmp_path) == REPORTS and sorted_rows(database.read(STUDENT).where("id > 7"), "id") == [(10,)]
+
+
+@pytest.mark.parametrize(
+    ("mode", "status", "students"), [("until_error", "invalid", 1), ("all_or_nothing", "rejected", 0)]
+)
+def test_the_loaders_that_go_file_by_file_can_be_chosen(run, inputs, database, mode, status, students):
+    Path(inputs[0]).write_text(json.dumps([student_record(10, 1), student_record("x", 1), student_record(12, 1)]))
+    assert sorted_rows(run("json", mode=mode).students.counts()) == [(status, 1)]
+    assert database.read(STUDENT).count() == students
+
+
 def test_an_unknown_format_fails_before_anything_is_loaded(run, database):
     with pytest.raises(ValueError, match="Unknown output format 'csv'"):
         run("csv")
@@ -103,6 +133,8 @@ def test_the_watch_and_compact_commands(where, database, tmp_path):
         write_table(feed / f"{seq}.parquet", "student_feed", [as_feed_row(seq, student_record(seq, 1))])
         main(["watch", "student_feed", str(feed), "--as-of", "2024-03-10", *where, *out_dir])
     main(["compact", *where])
+    main(["compact", *where, "--table", "room", "--by", "name"])
+    assert database.folder(ROOM).endswith("by_name") and database.read(ROOM).count() == 1
     assert sorted_rows(database.read(STUDENT), "id", "room") == [(1, 1), (2, 1)]
     assert len(data_files(database.folder(STUDENT))) == 1
 
