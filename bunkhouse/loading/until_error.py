@@ -1,5 +1,7 @@
 """Row-by-row loading: a file ends at its first bad record, and the rows before that record stay."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from bunkhouse.operators.skew import lookup_join
 from bunkhouse.schema import Table
 from bunkhouse.sources.json_files import FILE_ORDER, scan_files
 from bunkhouse.storage.database import Database
-from bunkhouse.storage.scratch import materialize
+from bunkhouse.storage.scratch import materialize, materialized, scratch_folder
 
 
 def load_until_error(database: Database, table: Table, delivered: DataFrame) -> DataFrame:
@@ -59,28 +61,46 @@ def _foreign_key_stops(candidates: DataFrame, key: str) -> DataFrame:
     """The ``stop`` of each file that ends at an orphan, a record with an unknown parent.
 
     An orphan is harmless if an earlier record inserted its id, which depends on where that record's
-    own file stopped. So the stops are guessed and corrected until they no longer change. A record
-    depends only on earlier ones, so every pass settles at least one more link of the longest such
-    chain. Passes touch only the orphans and the records that share their ids.
+    own file stopped. Each pass settles the orphans for which that no longer matters, at least the
+    first, and carries on with only the others and the records that share their ids.
     """
-    position = F.struct(*FILE_ORDER)
-    located = candidates.select(key, *FILE_ORDER, "parent_known")
-    orphan_ids = located.where("NOT parent_known").select(key).distinct()
-    contested = materialize(lookup_join(located, orphan_ids, key, "left_semi", spread_by=FILE_ORDER))
-    orphans, providers = contested.where("NOT parent_known"), contested.where("parent_known")
-
-    def stops_given(reached: DataFrame) -> DataFrame:
-        inserts = reached.groupBy(key).agg(F.min(position).alias("inserted_at"))
-        judged = lookup_join(orphans, inserts, key, "left", spread_by=FILE_ORDER)
-        fatal = judged.where(F.isnull("inserted_at") | (position < F.col("inserted_at")))
-        return materialize(fatal.groupBy("file_id").agg(F.min("record_no").alias("stop")))
-
-    stops = stops_given(providers)
-    while True:
-        corrected = stops_given(_before(providers, stops))
-        if stops.unionByName(corrected).groupBy("file_id", "stop").count().where("count = 1").isEmpty():
-            return stops
-        stops = corrected
+    spark, folder = candidates.sparkSession, scratch_folder(candidates.sparkSession)
+    unsettled = _sharing_an_orphans_id(candidates.select(key, *FILE_ORDER, "parent_known"), key)
+    with ExitStack() as scratch:
+        while True:
+            with scratch.pop_all():
+                records = scratch.enter_context(materialized(unsettled))
+            if records.isEmpty():
+                break
+            orphans = scratch.enter_context(materialized(_judged_orphans(records, key)))
+            stops = _first_records(orphans.where("fatal"))
+            stops.write.mode("append").parquet(folder)
+            still_open = orphans.where("NOT fatal AND NOT harmless").select(records.columns)
+            unsettled = _sharing_an_orphans_id(_before(records.where("parent_known").union(still_open), stops), key)
+    found = spark.read.schema(_first_records(candidates).schema).parquet(folder)
+    return found.groupBy("file_id").agg(F.min("stop").alias("stop"))
+
+
+def _judged_orphans(records: DataFrame, key: str) -> DataFrame:
+    """An orphan is ``harmless`` after a provider of its id that is surely reached, and ``fatal`` after none at all."""
+    position, orphans = F.struct(*FILE_ORDER), records.where("NOT parent_known")
+    providers = lookup_join(records.where("parent_known"), _first_records(orphans), "file_id", "left", spread_by=[key])
+    surely = F.when(F.isnull("stop") | (F.col("record_no") < F.col("stop")), position)
+    firsts = providers.groupBy(key).agg(F.min(position).alias("possibly"), F.min(surely).alias("surely"))
+    return lookup_join(orphans, firsts, key, "left", spread_by=FILE_ORDER).select(
+        *records.columns,
+        F.nvl(position < F.col("possibly"), F.lit(True)).alias("fatal"),
+        F.nvl(position > F.col("surely"), F.lit(False)).alias("harmless"),
+    )
+
+
+def _sharing_an_orphans_id(records: DataFrame, key: str) -> DataFrame:
+    orphan_ids = records.where("NOT parent_known").select(key).distinct()
+    return lookup_join(records, orphan_ids, key, "left_semi", spread_by=FILE_ORDER)
+
+
+def _first_records(records: DataFrame) -> DataFrame:
+    return records.groupBy("file_id").agg(F.min("record_no").alias("stop"))
 
 
 def _before(records: DataFrame, stops: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
