@@ -108,3 +108,38 @@ LOAD_IMPACT_PREVIEW = f"""
            a.students AS count_after, b.sexes > 1 AS mixed_before, a.sexes > 1 AS mixed_after
     FROM {summary("loaded_room", "loaded_student")} a JOIN {summary("loaded_room", "student")} b ON a.id = b.id
     WHERE a.id NOT IN (SELECT id FROM room) OR a.students > b.students"""
+
+_IN_SEPTEMBER = "date_trunc('month', received_at) = DATE '2023-09-01'"
+
+WITHDRAW_LOADED_FILES = f"""
+    WITH {FILE_TABLES},
+    kept_room AS (
+        SELECT id, name FROM room_records
+        WHERE valid AND file_id NOT IN (SELECT file_id FROM room_files WHERE {_IN_SEPTEMBER})
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_id, record_no) = 1),
+    kept_student AS (
+        SELECT id, birthday, name, room, sex FROM student_records
+        WHERE valid AND file_id NOT IN (SELECT file_id FROM student_files WHERE {_IN_SEPTEMBER})
+              AND room IN (SELECT id FROM room UNION SELECT id FROM kept_room)
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_id, record_no) = 1)
+    SELECT 'student' AS kind, l.id, k.birthday, k.name, k.room, k.sex,
+           CASE WHEN k.id IS NULL THEN 'removed'
+                WHEN (k.birthday, k.name, k.room, k.sex) = (l.birthday, l.name, l.room, l.sex) THEN 'unchanged'
+                ELSE 'changed' END AS action
+    FROM new_student l LEFT JOIN kept_student k ON k.id = l.id
+    UNION ALL
+    SELECT 'room', l.id, NULL, k.name, NULL, NULL,
+           CASE WHEN k.id IS NULL THEN 'removed' WHEN k.name = l.name THEN 'unchanged' ELSE 'changed' END
+    FROM loaded_room l LEFT JOIN kept_room k ON k.id = l.id WHERE l.id NOT IN (SELECT id FROM room)"""
+
+DELETE_STUDENTS_AND_ROOMS = f"""
+    WITH {FEED_TABLES},
+    staying AS (
+        SELECT room AS id, count(*) AS occupants FROM student
+        WHERE id NOT IN (SELECT id FROM valid_student) AND room IN (SELECT id FROM room) GROUP BY room)
+    SELECT DISTINCT 'room' AS kind, id,
+           CASE WHEN id NOT IN (SELECT id FROM room) THEN 'not_found'
+                WHEN occupants > 0 THEN 'occupied' ELSE 'deleted' END AS outcome, occupants
+    FROM valid_room LEFT JOIN staying USING (id)
+    UNION
+    SELECT 'student', id, if(id IN (SELECT id FROM student), 'deleted', 'not_found'), NULL FROM valid_student"""

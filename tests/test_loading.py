@@ -14,13 +14,14 @@ from bunkhouse.jobs.common_sql import FILE_TABLES
 from bunkhouse.jobs.reports_sql import ROOM_SUMMARY
 from bunkhouse.loading.all_or_nothing import load_all_or_nothing
 from bunkhouse.loading.daily import load_daily
-from bunkhouse.loading.first_wins import Delivery, load
+from bunkhouse.loading.first_wins import Delivery, load, load_both
+from bunkhouse.loading.removal import delete, withdraw_files
 from bunkhouse.loading.stored_summary import StoredSummary
 from bunkhouse.loading.upsert import upsert_feed
 from bunkhouse.plans.summary import SUMMARY_COLUMNS
 from bunkhouse.schema import ROOM, STUDENT
 from bunkhouse.sources.snapshot import SNAPSHOT_DATE, Snapshot
-from tests.comparing import assert_matches_sql, duckdb_rows, rows_of, sorted_rows
+from tests.comparing import assert_matches_sql, data_files, duckdb_rows, rows_of, sorted_rows
 from tests.snapshots import HOUSE_ROOMS, HOUSE_STUDENTS, as_feed_row, as_files, as_frame, student_record, write_snapshot
 
 UNKNOWN_ROOM = 99
@@ -167,8 +168,37 @@ def test_merging_a_feed_again_leaves_the_table_alone(spark, house):
     refused = spark.read.parquet(house.log_path("refused_student_records"))
     assert rows_of(refused, "seq", "outcome") == [(3, "unknown_room")]
 
-    folder = house.folder(STUDENT)
-    assert upsert_feed(house, STUDENT, feed).isEmpty() and house.folder(STUDENT) == folder
+    written = data_files(house.folder(STUDENT))
+    assert upsert_feed(house, STUDENT, feed).isEmpty() and data_files(house.folder(STUDENT)) == written
+
+
+def test_a_room_is_deleted_only_once_its_last_student_is(spark, house):
+    listed = [spark.createDataFrame([(key,) for key in ids], "id INT") for ids in ([1, 5, 5, 70, None], [1, 3, 4, 9])]
+    assert sorted_rows(delete(house, *listed)) == [
+        *(("room", 1, "occupied", 1), ("room", 3, "deleted", None), ("room", 4, "deleted", None)),
+        *(("room", 9, "not_found", None), ("student", 1, "deleted", None), ("student", 5, "deleted", None)),
+        ("student", 70, "not_found", None),
+    ]
+    assert delete(house, *listed).where("outcome = 'deleted'").isEmpty()
+    assert sorted_rows(house.read(ROOM), "id") == [(1,), (2,), (5,)]
+    assert sorted_rows(house.read(STUDENT), "id") == [(2,), (3,), (4,), (6,), (7,)]
+
+
+def test_withdrawn_files_leave_what_a_load_without_them_would(spark, house):
+    room_files = as_files([{"id": 6, "name": "Wrong"}, {"id": 7, "name": "Wrong"}], [{"id": 7, "name": "Right"}])
+    wrong = [student_record(1, 7), student_record(10, 1)]
+    later = [student_record(10, 2), student_record(11, 6), student_record(12, 7)]
+    contents = {ROOM: room_files, STUDENT: as_files(wrong, later)}
+    deliveries = (Delivery.of_files(table, as_frame(spark, "room_files", rows)) for table, rows in contents.items())
+    ledgers, first = load_both(house, *deliveries), spark.sql("SELECT 1L AS file_id")
+
+    expected = [(6, "removed"), (7, "changed"), (10, "changed"), (11, "removed"), (12, "unchanged")]
+    assert sorted_rows(withdraw_files(house, *ledgers, first, first), "id", "action") == expected
+    written = data_files(house.folder(STUDENT))
+    assert sorted_rows(withdraw_files(house, *ledgers, first, first.limit(0)), "id", "action") == expected
+    assert data_files(house.folder(STUDENT)) == written and house.read(STUDENT).count() == 9
+    assert sorted_rows(house.read(ROOM)) == [*HOUSE_ROOMS, (7, "Right")] and newcomers(house) == [(10, 2), (12, 7)]
+    assert set(rows_of(spark.read.parquet(house.log_path("students_of_withdrawn_rooms")), "id", "room")) == {(11, 6)}
 
 
 def test_a_summary_built_batch_by_batch_equals_a_fresh_one(spark, awkward_dir, tmp_path):
