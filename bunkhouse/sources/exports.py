@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from bunkhouse.functions.rendering import xml_name
 from bunkhouse.operators.stacking import stack
 from bunkhouse.schema import ROOM
-from bunkhouse.storage.documents import output_name
+from bunkhouse.storage.documents import output_name, part_order
 
 # The third column of each standard report.
 _REPORT_VALUES = {1: "count", 2: "average_age", 3: "age_difference", 4: "no_value"}
@@ -45,7 +45,7 @@ def read_reports(spark: SparkSession, out_dir: str, output_format: str) -> DataF
 
 def read_combined_xml(spark: SparkSession, folder: str) -> DataFrame:
     """Each ``<Row>`` of a combined document as ``report`` and exact ``xml``, plus a ``_place`` for ``with_row_no``."""
-    pieces = _with_place(spark.read.text(folder, lineSep="</Row>"))
+    pieces = _with_place(spark.read.text(folder, lineSep="</Row>", recursiveFileLookup=True))
     return pieces.where(F.col("value").startswith("<Row>")).select(
         F.split_part("_place.file", F.lit("-"), F.lit(2)).try_cast("int").alias("report"),
         "_place",
@@ -68,15 +68,25 @@ def read_cells(spark: SparkSession, out_dir: str, output_format: str, schemas: S
 def with_row_no(rows: DataFrame, output: str = "report") -> DataFrame:
     """Replace ``_place`` by ``row_no``, the row's position in its ``output``, from 1.
 
-    Rows are numbered within each split of a file. Only the sizes of the splits meet in one window.
+    Row keys count up within a split, so each split needs only an offset, and only those meet in one window.
     """
     located = rows.select("*", "_place.*")
     split = [output, "file", "split_start"]
-    running_size = F.sum("count").over(Window.partitionBy(output).orderBy("file", "split_start"))
-    offsets = located.groupBy(split).count().select(*split, (running_size - F.col("count")).alias("offset"))
-    row_no = F.col("offset") + F.row_number().over(Window.partitionBy(split).orderBy("row_key"))
+    sizes = located.groupBy(split).agg(F.count("*").alias("rows"), F.max("row_key").alias("last_key"))
+    running_size = F.sum("rows").over(Window.partitionBy(output).orderBy(part_order("file"), "split_start"))
+    offsets = sizes.select(*split, (running_size - F.col("last_key")).alias("offset"))
     others = [name for name in rows.columns if name not in (output, "_place")]
-    return located.join(offsets, split).select(output, row_no.alias("row_no"), *others)
+    return located.join(offsets, split).select(output, (F.col("offset") + F.col("row_key")).alias("row_no"), *others)
+
+
+def with_stored_place(checkpointed: DataFrame) -> DataFrame:
+    """Add a ``_place`` for ``with_row_no`` to rows whose partitions are stored in their order."""
+    place = F.struct(
+        F.lit("").alias("file"),
+        F.spark_partition_id().alias("split_start"),
+        F.monotonically_increasing_id().alias("row_key"),
+    )
+    return checkpointed.select("*", place.alias("_place"))
 
 
 def _with_place(scan: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Results as JSON and XML documents, written in parallel.
 
 A result becomes a folder with at least one file per partition. In name order the files hold the rows
-in the result's order, so no result has to pass through a single task.
+in the result's order, so no result has to pass through a single task. The tasks write the files under
+their final names, and the folder is published by one rename.
 """
 
-import re
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from functools import partial
@@ -29,35 +29,37 @@ _IDS_PER_PARTITION = 2**33
 
 def write_json_arrays(rows: DataFrame, folder: str) -> None:
     """Fill a new folder with files that are each a JSON array, one object per line."""
-    _write_documents(json_rows(rows), folder, "json", opening="[", separator=",", closing="]")
+    _write_documents(json_rows(rows), folder, "json", opening=["["], separator=",", closing="]")
 
 
 def write_xml_documents(rows: DataFrame, folder: str) -> None:
     """Fill a new folder with files that are each a ``<data>`` document of ``<row>`` elements."""
-    # An XML parser would turn a literal carriage return into a line feed.
-    elements = xml_rows(rows, "row").select(F.replace("xml", F.lit("\r"), F.lit("&#13;")))
-    _write_documents(elements, folder, "xml", opening=f"{XML_DECLARATION}\n<data>", separator="", closing="</data>")
+    # Each row stays on one line, and an XML parser would turn a literal carriage return into a line feed.
+    one_line = F.replace(F.replace("xml", F.lit("\r"), F.lit("&#13;")), F.lit("\n"), F.lit("&#10;"))
+    elements = xml_rows(rows, "row").select(one_line)
+    _write_documents(elements, folder, "xml", opening=[XML_DECLARATION, "<data>"], separator="", closing="</data>")
 
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:
     """Fill a new folder with JSON Lines files."""
-    _write_parts(json_rows(rows), folder, "part", "jsonl")
+    _write_lines(json_rows(rows), folder, "jsonl")
 
 
 def write_combined_xml(results: Sequence[DataFrame], folder: str) -> None:
     """Fill a new folder with files that, joined in name order, are one ``<Results>`` document.
 
-    Result N is the element ``Query_N``, and its files are named ``part-N-...``.
+    Result N is the element ``Query_N``, and its files lie in the folder ``part-N``.
     """
     spark = results[0].sparkSession
 
     def write_query(number: int, rows: DataFrame) -> None:
-        prefix = f"part-{number:04d}"
+        own = f"{folder}/part-{number:04d}"
         # The text writer must end each row with something. Letting that be the last ">" adds no white space.
         unclosed = xml_rows(rows, "Row").select(F.left("xml", F.length("xml") - 1))
-        parts = _write_parts(unclosed, folder, prefix, "xml", line_end=">")
-        files.write_text(spark, f"{folder}/{prefix}-{0:08d}.xml", f"<Query_{number}>")
-        files.write_text(spark, f"{folder}/{prefix}-{parts + 1:08d}.xml", f"</Query_{number}>")
+        writer = unclosed.write.option("mapreduce.output.basename", f"part-{number:04d}-1")
+        writer.text(own, compression="none", lineSep=">")
+        files.write_text(spark, f"{own}/part-{number:04d}-0.xml", f"<Query_{number}>")
+        files.write_text(spark, f"{own}/part-{number:04d}-2.xml", f"</Query_{number}>")
 
     side_by_side(spark, (partial(write_query, number, rows) for number, rows in enumerate(results, start=1)))
     files.write_text(spark, f"{folder}/part-{0:04d}.xml", "<Results>")
@@ -79,6 +81,12 @@ def output_name(number: int) -> str:
     return f"output_{number}"
 
 
+def part_order(file_name: str) -> Column:
+    """The partition and the number within it in ``part-00003-ID-c001.json``: name order, even if they outgrow it."""
+    numbers = (F.regexp_extract(file_name, r"(\d+)-[-0-9a-f]{36}[-.]c(\d+)\.", group) for group in (1, 2))
+    return F.array(*(number.try_cast("long") for number in numbers))
+
+
 def publishing_outputs(spark: SparkSession, out_dir: str) -> AbstractContextManager[str]:
     """A staging folder whose numbered outputs replace all earlier ones, even if there were more of those."""
     return files.publishing(spark, out_dir, also_replacing=r"output_\d+")
@@ -105,7 +113,9 @@ def export_combined_xml(results: Sequence[DataFrame], out_dir: str, name: str) -
         write_combined_xml(results, f"{staging}/{name}")
 
 
-def _write_documents(texts: DataFrame, folder: str, suffix: str, opening: str, separator: str, closing: str) -> None:
+def _write_documents(
+    texts: DataFrame, folder: str, suffix: str, opening: Sequence[str], separator: str, closing: str
+) -> None:
     """Cut each partition into documents; no rows at all give one empty document.
 
     A task cannot tell which row is its last, so a document's first row brings the closing line along
@@ -116,34 +126,21 @@ def _write_documents(texts: DataFrame, folder: str, suffix: str, opening: str, s
     def line(place: Column, *pieces: Column) -> Column:
         return F.struct(place.alias("place"), F.concat(*pieces).alias("line"))
 
-    row, text = F.col("row"), F.col("text")
-    first_lines = F.array(line(2 * row, F.lit(f"{opening}\n"), text), line(2 * (row + size) - 1, F.lit(closing)))
-    other_lines = F.array(line(2 * row, F.lit(separator), text))
-    lines = F.when(row % _IDS_PER_PARTITION % size == 0, first_lines).otherwise(other_lines)
+    room = len(opening) + 2
+    place, text = room * F.col("row"), F.col("text")
+    frame = [*enumerate(opening, start=-len(opening)), (room * (size - 1) + 1, closing)]
+    first_lines = F.array(line(place, text), *(line(place + offset, F.lit(fixed)) for offset, fixed in frame))
+    other_lines = F.array(line(place, F.lit(separator), text))
+    lines = F.when(F.col("row") % _IDS_PER_PARTITION % size == 0, first_lines).otherwise(other_lines)
     numbered = texts.toDF("text").withColumn("row", F.monotonically_increasing_id())
     framed = numbered.select(F.inline(lines)).sortWithinPartitions("place").select("line")
-    if _write_parts(framed, folder, "part", suffix, lines_per_file=size + 1) == 0:
-        files.write_text(texts.sparkSession, f"{folder}/part-{1:08d}.{suffix}", f"{opening}\n{closing}\n")
-
-
-def _write_parts(
-    lines: DataFrame, folder: str, prefix: str, suffix: str, line_end: str = "\n", lines_per_file: int = 0
-) -> int:
-    """Write the lines in order as ``prefix-00000001.suffix`` and so on; return the number of files."""
-    spark = lines.sparkSession
-    with files.temporary_folder(spark, folder) as unnamed:
-        writer = lines.write.mode("append").option("maxRecordsPerFile", lines_per_file)
-        writer.text(unnamed, compression="none", lineSep=line_end)
-        parts = sorted((name for name, size in files.entries(spark, unnamed).items() if size > 0), key=_part_order)
-        renames = (
-            partial(files.move, spark, f"{unnamed}/{name}", f"{folder}/{prefix}-{number:08d}.{suffix}")
-            for number, name in enumerate(parts, start=1)
-        )
-        side_by_side(spark, renames)
-    return len(parts)
-
-
-def _part_order(name: str) -> tuple[int, int]:
-    """The partition and the file's number within it, from a name such as ``part-00003-ID-c001.txt``."""
-    partition, number = re.fullmatch(r"part-(\d+)-.*c(\d+)\.txt", name).groups()
-    return int(partition), int(number)
+    _write_lines(framed, folder, suffix, lines_per_file=size + len(frame))
+    if not files.drop_empty_first_part(texts.sparkSession, folder):
+        files.write_text(texts.sparkSession, f"{folder}/part-00000.{suffix}", "\n".join([*opening, closing, ""]))
+
+
+def _write_lines(lines: DataFrame, folder: str, suffix: str, lines_per_file: int = 0) -> None:
+    """Only the CSV writer can name its files' suffix. It quotes nothing here, as no line has a control character."""
+    verbatim = {"escapeQuotes": False, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    writer = lines.write.options(extension=suffix, maxRecordsPerFile=lines_per_file, **verbatim)
+    writer.csv(folder, sep="\x01", quote="\x02", escape="\x03", lineSep="\n", compression="none")

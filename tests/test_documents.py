@@ -7,9 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from bunkhouse.functions.rendering import json_rows, xml_rows
+from bunkhouse.storage import files
 from bunkhouse.storage.documents import XML_DECLARATION, export, export_combined_xml, export_numbered
 from tests.comparing import data_files, rows_of
 from tests.snapshots import ODD_NAMES, as_frame
+from tests.stops import stop_at
 
 ROOMS = list(enumerate(ODD_NAMES * 2))
 EVERY_TYPE = """
@@ -72,6 +74,14 @@ def test_an_empty_result_is_one_empty_document(spark, tmp_path):
     assert json.loads(as_json.read_bytes()) == [] and (root.tag, len(root)) == ("data", 0)
 
 
+def test_tasks_name_the_files_and_an_empty_first_partition_leaves_none(strained, tmp_path):
+    with stop_at(files, "move", call=2):
+        export(strained.range(90, numPartitions=3).where("id >= 30"), str(tmp_path), "ids", "json")
+    paths = data_files(tmp_path)
+    assert len(paths) == 10 and {path.suffix for path in paths} == {".json"}
+    assert [record["id"] for path in paths for record in json.loads(path.read_bytes())] == list(range(30, 90))
+
+
 def test_the_files_of_a_combined_export_join_into_one_document(strained, tmp_path):
     results = [strained.range(3).orderBy("id", ascending=False), strained.range(0), strained.sql("SELECT 'a&b' AS t")]
     export_combined_xml(results, str(tmp_path), "all")
