@@ -123,6 +123,10 @@ def register_age_functions(spark: SparkSession, as_of: date) -> None:
     ``age(moment, birthday)`` and ``age(birthday)`` give an interval for ``extract`` and
     ``date_part``; ``age_years(birthday)`` and ``age_fractional(birthday)`` give numbers. The forms
     with one argument count up to the start of ``as_of``, which ``report_date()`` returns.
+
+    Spark cannot order an interval of months and days. ``age_length(birthday)`` is the age, with its
+    leftover time of day, as a span in which a year has 360 days and a month 30. It can be sorted,
+    aggregated and compared with ``length_of(years, months, days)``.
     """
     report_moment = Moment.start_of(as_of).timestamp
     # A null birthday must give a null age, so a date before year 1 stands for "not given".
@@ -130,10 +134,14 @@ def register_age_functions(spark: SparkSession, as_of: date) -> None:
     months, days = _age_at(
         Moment.of(f"if(born = {omitted}, moment, born)"), Moment.of(f"if(born = {omitted}, {report_moment}, moment)")
     )
+    age, clock = _age("born", as_of), Moment.of("born").clock
+    leftover = f"if(born > {report_moment} OR born = cast(born AS DATE), -{clock}, INTERVAL 1 DAY - {clock})"
     for definition in (
+        f"age_length(born TIMESTAMP_NTZ) RETURN make_dt_interval(30 * {age.months} + {age.days}) + {leftover}",
+        "length_of(y INT, m INT DEFAULT 0, d INT DEFAULT 0) RETURN make_dt_interval(360 * y + 30 * m + d)",
         f"age(moment TIMESTAMP_NTZ, born TIMESTAMP_NTZ DEFAULT {omitted}) RETURN make_interval(0, {months}, 0, {days})",
-        f"age_years(born TIMESTAMP_NTZ) RETURN {_age('born', as_of).years}",
-        f"age_fractional(born TIMESTAMP_NTZ) RETURN {_age('born', as_of).ticks} / {TICKS_PER_YEAR}",
+        f"age_years(born TIMESTAMP_NTZ) RETURN {age.years}",
+        f"age_fractional(born TIMESTAMP_NTZ) RETURN {age.ticks} / {TICKS_PER_YEAR}",
         f"report_date() RETURN cast({report_moment} AS DATE)",
     ):
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")

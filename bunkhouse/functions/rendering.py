@@ -2,6 +2,7 @@
 
 import re
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +53,20 @@ def xml_name(column: str) -> str:
     return re.sub(r"^(?![^\W\d])", "_", re.sub(r"[^\w.-]", "_", column))
 
 
+def with_distinct_names(rows: DataFrame) -> DataFrame:
+    """Number each column whose name a reader of either format could not tell from an earlier one."""
+
+    def as_read(name: str) -> str:
+        return xml_name(name).lower()
+
+    given, names = set(map(as_read, rows.columns)), {}
+    for name in rows.columns:
+        if as_read(name) in names:
+            name = next(new for number in count(2) if as_read(new := f"{name}_{number}") not in given | names.keys())
+        names[as_read(name)] = name
+    return rows.toDF(*names.values())
+
+
 def _by_position(rows: DataFrame) -> tuple[DataFrame, list[tuple[T.StructField, Column]]]:
     """Rename the columns by position, because a caller's names can repeat or hold dots."""
     names = [f"column_{position}" for position in range(len(rows.columns))]

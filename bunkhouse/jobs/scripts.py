@@ -31,6 +31,22 @@ def sql_batch(
     return stack("statement_no", totals)
 
 
+def sql_age_ordering(
+    spark: SparkSession, data_dir: str, statements: Sequence[str] | None = None, as_of: date = SNAPSHOT_DATE
+) -> DataFrame:
+    """Run statements that sort, compare or aggregate ages, and list all their rows with each one's ``row_no``.
+
+    Each gives an id and an age's years, months and days. For any other shape, use ``SqlWorkspace.run`` itself.
+    """
+    statements = _bundled("age_ordering.sql") if statements is None else statements
+    typed = "bigint(id) AS id", "int(years) AS years", "int(months) AS months", "int(days) AS days"
+    ages = {
+        number: exports.with_stored_place(rows.toDF("id", "years", "months", "days").selectExpr(*typed))
+        for number, rows in enumerate(_workspace(spark, data_dir, as_of).run(statements), start=1)
+    }
+    return exports.with_row_no(stack("statement_no", ages), "statement_no")
+
+
 def export_custom_sql(
     spark: SparkSession,
     data_dir: str,

@@ -1,6 +1,6 @@
 """What the script jobs return for the scripts that come with them, in DuckDB SQL."""
 
-from bunkhouse.jobs.common_sql import aged, reports, xml_escaped
+from bunkhouse.jobs.common_sql import REPORT_MOMENT, aged, reports, xml_escaped
 
 _CENSUS = f"""(
     SELECT 1 AS statement_no, row_number() OVER (ORDER BY sex) AS row_no, 'sex' AS label_name, sex AS label,
@@ -20,6 +20,16 @@ _CENSUS = f"""(
 
 SQL_BATCH = f"SELECT statement_no, label, total FROM {_CENSUS}"
 
+SQL_AGE_ORDERING = f"""
+    WITH ages AS (SELECT *, age({REPORT_MOMENT}, birthday) AS age FROM {aged("student")})
+    SELECT 1 AS statement_no, row_number() OVER (ORDER BY age DESC, id) AS row_no, id, years, months, days FROM ages
+    UNION ALL
+    SELECT 2, dense_rank() OVER (ORDER BY room), room, years, months, days FROM ages
+    QUALIFY row_number() OVER (PARTITION BY room ORDER BY age DESC, days) = 1
+    UNION ALL
+    SELECT 3, row_number() OVER (ORDER BY id), id, years, months, days FROM ages
+    WHERE age >= INTERVAL 258 MONTH"""
+
 EXPORT_CUSTOM_SQL = f"""
     SELECT statement_no AS output, row_no, unnest([label_name, total_name]) AS column_name,
            unnest([label, total::VARCHAR]) AS value

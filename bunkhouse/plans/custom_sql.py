@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from bunkhouse.functions.ages import register_age_functions
+from bunkhouse.functions.rendering import with_distinct_names
 from bunkhouse.sources.sql_files import is_blank_statement
 from bunkhouse.storage.documents import output_name, publishing_outputs, writer_for
 from bunkhouse.storage.scratch import checkpoint
@@ -43,11 +44,15 @@ class SqlWorkspace:
         return self._each(statements, lambda _, rows: checkpoint(rows))
 
     def export(self, statements: Iterable[str], out_dir: str, output_format: str) -> list[StructType]:
-        """Write result N to ``out_dir/output_N``, or nothing if a statement fails; return the schemas."""
+        """Write result N to ``out_dir/output_N``, or nothing if a statement fails; return the schemas.
+
+        A repeated column name gets a number, as in ``name``, ``name_2``.
+        """
         write = writer_for(output_format)
         with publishing_outputs(self.rooms.sparkSession, out_dir) as staging:
 
             def write_result(number: int, rows: DataFrame) -> StructType:
+                rows = with_distinct_names(rows)
                 write(rows, f"{staging}/{output_name(number)}")
                 return rows.schema
 

@@ -55,3 +55,29 @@ def test_a_callers_file_is_exported_result_by_result(strained, tmp_path, output_
     script.write_text("SELECT name FROM room WHERE id > 3 ORDER BY id DESC;\nSELECT count(student.id) FROM student;\n")
     cells = export_custom_sql(strained, data_dir, str(script), output_format, out_dir=str(tmp_path))
     assert sorted_rows(cells) == [(1, 1, "name", "Room #5"), (1, 2, "name", "Café <4> & co"), (2, 1, "count(id)", "7")]
+
+
+@pytest.mark.parametrize("output_format", ["json", "xml"])
+def test_repeated_column_names_are_numbered(spark, tmp_path, output_format):
+    data_dir = write_snapshot(tmp_path / "data", room=HOUSE_ROOMS, student=HOUSE_STUDENTS)
+    script = tmp_path / "mine.sql"
+    script.write_text(
+        "CREATE OR REPLACE TEMPORARY VIEW fifth AS SELECT * FROM student WHERE id = 5;"
+        "SELECT *, 0 AS id_2, 1 AS `a b`, 2 AS A_B FROM room JOIN fifth ON room.id = fifth.room"
+    )
+    cells = dict(rows_of(export_custom_sql(spark, data_dir, str(script), output_format), "column_name", "value"))
+    assert list(cells) == ["id", "name", "birthday", "id_3", "name_2", "room", "sex", "id_2", "a b", "A_B_2"]
+    assert (cells["id"], cells["id_3"], cells["name_2"], cells["A_B_2"]) == ("4", "5", "Short February", "2")
+
+
+def test_ages_can_be_sorted_compared_and_aggregated(workspace):
+    by_age, greatest, equal = workspace.run(
+        [
+            "SELECT id, age_length(birthday) AS age FROM student ORDER BY age",
+            "SELECT max(age_length(birthday)) = length_of(24, 1, 10) FROM student",
+            "SELECT id FROM student WHERE age_length(birthday) = length_of(22, 11, 30)",
+        ]
+    )
+    # Student 4 is 22 years, 11 months, 30 days and some hours old, which is longer than 23 years.
+    assert [student for student, _ in rows_of(by_age)] == [6, 7, 3, 4, 5, 2, 1]
+    assert rows_of(greatest) == [(True,)] and rows_of(equal) == [(3,)]
