@@ -7,6 +7,7 @@ details vary, and every other student whom a record resembles shows what chance
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -23,20 +24,21 @@ from bunkhouse.storage.scratch import materialize
 _NAME = "student_matching"
 
 # The ways in which two people can resemble each other, by the details that they share. People share
-# a pattern if they were born on one date and their normalized names are at most one edit apart.
+# a pattern if their normalized names are at most one edit apart and they share the detail named next.
 _WAYS = (
     ("name",),
     ("name", "room"),
     ("name", "born"),
     ("name", "born", "room"),
     ("born", "room"),
-    ("pattern",),
+    ("pattern", "born"),
+    ("pattern", "born", "room"),
     ("pattern", "room"),
 )
 _SHOWN_BY = {
     "same_name": {"name"},
     "similar_name": {"name", "pattern"},
-    "same_birth_date": {"born", "pattern"},
+    "same_birth_date": {"born"},
     "same_room": {"room"},
 }
 EVIDENCE = (*_SHOWN_BY, "same_sex", "lookalikes")
@@ -52,8 +54,12 @@ def find_candidates(students: DataFrame, records: DataFrame) -> DataFrame:
     group of its own. No match is lost, yet a name that millions share forms no pairs.
     """
     stored, sent = _details(students, "id"), _details(records, "seq", "id")
-    near_stored = possible_respellings(stored, sent, "id")
-    sent_keys = materialize(_likeness_keys(sent, possible_respellings(sent, near_stored, "seq")))
+    near_stored, near_sent = {}, {}
+    for block in ("born", "room"):
+        stored_texts, sent_texts = (people.withColumn("block", F.col(block)) for people in (stored, sent))
+        near_stored[block] = possible_respellings(stored_texts, sent_texts, "id")
+        near_sent[block] = possible_respellings(sent_texts, near_stored[block], "seq")
+    sent_keys = materialize(_likeness_keys(sent, near_sent))
     wanted = materialize(sent_keys.select("likeness").distinct())
     groups = materialize(
         lookup_join(_likeness_keys(stored, near_stored), wanted, "likeness", "left_semi", spread_by=["id"])
@@ -114,22 +120,23 @@ def _features() -> list[Column]:
 
 
 def _details(people: DataFrame, *keys: str) -> DataFrame:
-    """People as texts to compare: the normalized name, in a block per birth date."""
+    """What people are compared by, with the normalized name as ``text``."""
     name, born = normalized_name(F.col("name")), F.col("birthday").cast("date")
-    return people.select(*keys, "sex", "room", name.alias("text"), born.alias("block"))
+    return people.select(*keys, "sex", "room", name.alias("text"), born.alias("born"))
 
 
-def _likeness_keys(people: DataFrame, near_people: DataFrame) -> DataFrame:
+def _likeness_keys(people: DataFrame, near_people: dict[str, DataFrame]) -> DataFrame:
     """Rows per person and ``way``, with a ``likeness`` that people share if they resemble each other in that way."""
-    columns = {"name": F.col("text"), "born": F.col("block"), "room": F.col("room"), "pattern": F.struct(*PATTERN)}
-    kept = people.drop("text", "block", "room").columns
+    columns = {"name": F.col("text"), "born": F.col("born"), "room": F.col("room"), "pattern": F.struct(*PATTERN)}
+    kept = people.drop("text", "born", "room").columns
 
-    def keys_of(rows: DataFrame, by_pattern: bool) -> DataFrame:
+    def keys_of(rows: DataFrame, block: str | None) -> DataFrame:
         keys = (
             F.struct(F.lit(number).alias("way"), F.xxhash64(F.lit(number), *map(columns.get, way)).alias("likeness"))
             for number, way in enumerate(_WAYS)
-            if ("pattern" in way) == by_pattern
+            if block == (way[1] if way[0] == "pattern" else None)
         )
         return rows.select(*kept, F.inline(F.array(*keys)))
 
-    return keys_of(people, by_pattern=False).union(keys_of(with_patterns(near_people), by_pattern=True))
+    by_pattern = (keys_of(with_patterns(rows), block) for block, rows in near_people.items())
+    return reduce(DataFrame.union, by_pattern, keys_of(people, None))

@@ -139,3 +139,11 @@ def test_the_matcher_finds_respelled_students_under_new_ids_and_not_their_roomma
     found = dict(rows_of(matches.where("p_match >= 0.5"), "seq", "student_id"))
     assert mean(found.get(2 * number) == person[0] for number, person in enumerate(people)) >= 0.98
     assert mean(2 * number + 1 in found for number in range(len(people))) <= 0.02
+
+
+def test_a_respelled_roommate_with_another_birth_date_is_a_candidate(spark):
+    students = as_frame(spark, "student", [(1, datetime(1999, 9, 9), "Anna Lind", 7, "F")])
+    feed = [as_feed_row(room, student_record(50, room, name="Ana Lind")) for room in (7, 8)]
+    candidates = find_candidates(students, valid_records(as_frame(spark, "student_feed", feed), STUDENT))
+    evidence = rows_of(candidates, "seq", "student_id", "same_name", "similar_name", "same_birth_date", "same_room")
+    assert evidence == [(7, 1, False, True, False, True)]
