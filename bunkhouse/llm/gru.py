@@ -80,7 +80,8 @@ class Gru:
             error = errors[time] + later
             to_recalled[:, time] *= error
             to_proposal[time] *= error
-            later = (error * steps.update[time] + (to_recalled[:, time] @ backwards).sum(axis=0)) * carries[time, :, None]
+            later = error * steps.update[time] + (to_recalled[:, time] @ backwards).sum(axis=0)
+            later *= carries[time, :, None]
 
         _, count, units = self.inputs.shape
         cells = (symbols.astype(np.int64)[..., None] * units + np.arange(units)).ravel()

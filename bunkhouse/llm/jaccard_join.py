@@ -10,8 +10,8 @@ So the first regions come from the shingles themselves, by steps that lose no li
    Ganti and Kaushik, 2006).
 3. The regions are joined by ``voronoi.join_regions``.
 
-No step lists the pairs of a group, so a text with a billion copies or near copies costs work in
-proportion to their number.
+For components, no step lists the pairs of a group: copies are one set, and near copies that link to
+their pivot are never compared with each other.
 """
 
 from dataclasses import dataclass, replace
@@ -156,11 +156,12 @@ class JaccardJoin:
 
 def _distinct_sets(profiles: DataFrame) -> DataFrame:
     """A ``set_id`` and a first row for each set. Typical sets, which make good pivots, get the low ids."""
+    first_row = F.min(F.struct("doc_id", "text_hash")).alias("first")
     return (
         profiles.where("may_link")
         .groupBy("fingerprint")
-        .agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.min("private").alias("private"), F.count("*").alias("n"))
-        .orderBy("private", F.desc("n"), "fingerprint")
+        .agg(first_row, F.min("private").alias("private"), F.count("*").alias("copies"))
+        .orderBy("private", F.desc("copies"), "fingerprint")
         .select(F.monotonically_increasing_id().alias("set_id"), "fingerprint", "first.*")
     )
 
@@ -202,7 +203,8 @@ def _with_homes(members: DataFrame, known: DataFrame, keep: Keep) -> DataFrame:
     parties = members.join(known.toDF("pivot", "set_id"), "set_id", "left")
     parties = keep(parties.select("region", "set_id", "size", F.nvl("pivot", "set_id").alias("party")))
     largest = F.max(F.struct("count", "party"))["party"].alias("largest")
-    majorities = parties.groupBy("region", "party").count().groupBy("region").agg(largest, F.count("*").alias("parties"))
+    party_sizes = parties.groupBy("region", "party").count()
+    majorities = party_sizes.groupBy("region").agg(largest, F.count("*").alias("parties"))
     contested = lookup_join(parties, majorities.where("parties > 1"), "region", spread_by=["set_id"])
     return contested.select("region", "set_id", "size", (F.col("party") != F.col("largest")).alias("home"))
 

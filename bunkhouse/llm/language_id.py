@@ -106,8 +106,8 @@ class LanguageIdentifier:
         random = np.random.default_rng(0)
         forward, backward = (Gru.initial_weights(_PADDING + 1, units, random) for _ in range(2))
         backward[0][:, _PADDING] = 0
-        output = [random.normal(0, 0.3, (len(texts), 2 * units)).astype(np.float32), np.zeros((len(texts), 1), np.float32)]
-        model = cls(list(texts), [*forward, *backward, *output])
+        output = random.normal(0, 0.3, (len(texts), 2 * units)).astype(np.float32)
+        model = cls(list(texts), [*forward, *backward, output, np.zeros((len(texts), 1), np.float32)])
         optimizer = Adam(model.weights)
         for update, batch in zip(range(updates if len(texts) > 1 else 0), _training_batches(texts, random)):
             optimizer.update(model.gradients(*batch), _LEARNING_RATE * (1 - update / updates))
@@ -155,6 +155,7 @@ def _training_batches(texts: Mapping[str, list[str]], random: np.random.Generato
     while True:
         languages = random.integers(len(texts), size=_TRAINING_LANES)
         chosen = random.integers(firsts[languages], firsts[languages + 1])
-        starts = random.integers(offsets[chosen], np.maximum(offsets[chosen], offsets[chosen + 1] - _TRAINING_WINDOW) + 1)
+        latest = np.maximum(offsets[chosen], offsets[chosen + 1] - _TRAINING_WINDOW)
+        starts = random.integers(offsets[chosen], latest + 1)
         ends = np.minimum(offsets[chosen + 1], starts + random.integers(4, 4 * _TRAINING_WINDOW, _TRAINING_LANES))
         yield _cut(data, starts, ends, _TRAINING_WINDOW), languages

@@ -158,5 +158,6 @@ def _decode(model: PieceModel, lists: pa.Array) -> pa.Array:
     # The space that the model adds is dropped from the first piece that shows, unless that is a byte or unknown.
     first_pieces = np.append(ids, model.unknown_id)[np.searchsorted(byte_offsets, bounds[:-1], "right") - 1]
     marked = model.adds_space & ~np.isin(first_pieces, [model.unknown_id, *model.byte_ids])
-    texts = [text.removeprefix(" ") if mark else text for text, mark in zip(strings(binary_array(data, bounds)), marked)]
+    spelled = strings(binary_array(data, bounds))
+    texts = [text.removeprefix(" ") if mark else text for text, mark in zip(spelled, marked)]
     return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))

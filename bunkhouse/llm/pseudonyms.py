@@ -82,11 +82,11 @@ def _replacement(value: Column, permute: Feistel) -> Column:
     def tagged(kind: Column, result: Column) -> Column:
         return F.when(result.isNotNull(), F.struct(kind.alias("kind"), result.alias("value")))
 
-    attempts = (
-        F.when(value.rlike(f"^(?:{form.pattern})$"), let(form.rewrite(value, permute), partial(tagged, F.lit(form.kind))))
-        for form in _FORMATS
-    )
-    return F.coalesce(*attempts, tagged(F.lit(None).cast("string"), value))
+    def attempt(form: _Format) -> Column:
+        rewritten = let(form.rewrite(value, permute), partial(tagged, F.lit(form.kind)))
+        return F.when(value.rlike(f"^(?:{form.pattern})$"), rewritten)
+
+    return F.coalesce(*map(attempt, _FORMATS), tagged(F.lit(None).cast("string"), value))
 
 
 def _email(value: Column, permute: Feistel) -> Column:

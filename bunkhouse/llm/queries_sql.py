@@ -24,7 +24,8 @@ phrases AS (
 ),
 hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item_id::VARCHAR))) AS item_ids
-    FROM (SELECT doc_id, item_id, unnest(range(first, first + size)) AS place FROM phrases JOIN windows USING (size, phrase))
+    FROM (SELECT doc_id, item_id, unnest(range(first, first + size)) AS place
+          FROM phrases JOIN windows USING (size, phrase))
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,
@@ -50,10 +51,13 @@ QUALIFY rank <= 5
 
 NEAR_DUPLICATE_COMPONENTS = f"""
 WITH RECURSIVE docs AS (SELECT doc_id, {_SPACED_WORDS} AS words FROM documents),
-doc_words AS (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS first FROM docs),
+doc_words AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS first FROM docs
+),
 shingles AS (
     SELECT DISTINCT doc_id,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY first ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+        string_agg(word, ' ')
+            OVER (PARTITION BY doc_id ORDER BY first ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
     FROM doc_words
     QUALIFY first <= greatest(1, n_words - 4)
 ),

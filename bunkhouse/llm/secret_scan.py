@@ -77,7 +77,7 @@ def scan_secrets(
 def redact_secrets(
     docs: DataFrame, *, owner: str, repository: str, text: str = "text", length: str | None = None, **limits: int
 ) -> DataFrame:
-    """All documents with their own columns, and ``REDACTION`` in place of each finding that ``scan_secrets`` calls live.
+    """All documents with their own columns, and ``REDACTION`` in place of each live finding of ``scan_secrets``.
 
     ``length`` names a column that gets the new length of each changed text. A null text stays null.
     """
@@ -85,9 +85,9 @@ def redact_secrets(
     scanned = scan_secrets(packed, owner="owner", repository="repository", **limits)
     live = scanned.withColumn("live", F.filter("secrets", lambda finding: finding["verdict"] == "live"))
     changed = F.size("live") > 0
-    redacted = live.withColumn("text", F.when(changed, _redacted(F.col("text"), F.col("live"))).otherwise(F.col("text")))
+    redacted = F.when(changed, _redacted(F.col("text"), F.col("live"))).otherwise(F.col("text"))
     lengths = {length: F.when(changed, F.length("text")).otherwise(F.col("row")[length])} if length else {}
-    return unpack(redacted, text, **lengths)
+    return unpack(live.withColumn("text", redacted), text, **lengths)
 
 
 def _scan(packed: DataFrame, example_owners: int, example_repositories: int) -> DataFrame:
@@ -99,13 +99,13 @@ def _scan(packed: DataFrame, example_owners: int, example_repositories: int) ->
     ownership = by_owner.groupBy("sha256").agg(F.sum("count").alias("repositories"), F.count("*").alias("owners"))
     widespread = (F.col("owners") >= example_owners) & (F.col("repositories") >= example_repositories)
     verdict = F.when(widespread, "example").when(F.col("placeholder"), "placeholder").otherwise("live")
-    finding = F.struct("start", "rank", F.struct("kind", "start", "end", "sha256", "repositories", "owners", "verdict"))
+    finding = F.struct("kind", "start", "end", "sha256", "repositories", "owners", "verdict").alias("finding")
     findings = (
         lookup_join(candidates, materialize(ownership), "sha256", spread_by=["suspect", "start"])
         .withColumn("verdict", verdict)
         .where(F.col("kind").isin(*BASE_KINDS) | (F.col("verdict") == "live"))
         .groupBy("suspect")
-        .agg(F.sort_array(F.collect_list(finding))["col3"].alias("secrets"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "rank", finding)))["finding"].alias("secrets"))
     )
     judged = suspects.join(findings, "suspect", "left").drop("suspect")
     everything = packed.where(~suspicious).unionByName(judged, allowMissingColumns=True)

@@ -45,7 +45,8 @@ class DictionaryTrainer:
 
     def __init__(self, samples: Sequence[bytes]) -> None:
         word_ids, segment_ids = defaultdict(count().__next__), defaultdict(count().__next__)
-        self._word_holders, self._held_words = _pairs(map(word_ids.__getitem__, sorted(set(text.split()))) for text in samples)
+        vocabularies = (sorted(set(text.split())) for text in samples)
+        self._word_holders, self._held_words = _pairs(map(word_ids.__getitem__, words) for words in vocabularies)
         self._words = np.array(list(word_ids), object)
         self._wholes, self._parts = _pairs(map(segment_ids.__getitem__, _segments(word)) for word in word_ids)
         self._segments = len(segment_ids) + 1

@@ -18,14 +18,15 @@ END = b"END"
 _LONGEST_COMMON_TOKEN = 64
 
 # Words too rare for a symbol of their own share one by their last byte: a letter, a digit, non-ASCII or any other.
-_ENDINGS = [*(letter.encode() for letter in ascii_lowercase), digits.encode(), bytes(range(128, 256)), bytes(range(128))]
+_ENDINGS = [*map(str.encode, [*ascii_lowercase, digits]), bytes(range(128, 256)), bytes(range(128))]
 _GROUP_OF_BYTE = np.array([next(n for n, ending in enumerate(_ENDINGS) if byte in ending) for byte in range(256)])
 
 
 def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The tokens of all texts end to end, and the offsets that divide them. Null is empty, so it has only an end."""
     lowered = pc.ascii_lower(texts.cast(pa.string()).fill_null(""))
-    lists = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(lowered, END.decode(), " ")))
+    ended = pc.binary_join_element_wise(lowered, END.decode(), " ")
+    lists = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
     return lists.flatten().cast(pa.binary()), lists.offsets.to_numpy()
 
 
@@ -76,7 +77,8 @@ class Vocabulary:
                 groups[_GROUP_OF_BYTE[ending[0]]] += total + distinct / 2
         np.subtract.at(groups, _groups(tokens[1:words]), token_counts[1:words] + 0.5)
         masses = np.append(token_counts[:words] + 0.5, groups)
-        return cls(tokens, token_counts, words, masses, sum(row[1] for row in by_ending), sum(row[2] for row in by_ending))
+        total, distinct = sum(row[1] for row in by_ending), sum(row[2] for row in by_ending)
+        return cls(tokens, token_counts, words, masses, total, distinct)
 
     def look_up(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each token's place among the common ones, or -1, and its symbol."""

@@ -67,7 +67,8 @@ def overlap(first: Column, second: Column) -> Column:
 
 def _with_loads(members: DataFrame) -> DataFrame:
     load = F.col("size") + _LOAD_PER_SET
-    loads = members.groupBy("region").agg(F.sum(F.when(F.col("home"), load)).alias("home_load"), F.sum(load).alias("load"))
+    home_load = F.sum(F.when(F.col("home"), load)).alias("home_load")
+    loads = members.groupBy("region").agg(home_load, F.sum(load).alias("load"))
     return lookup_join(members, loads.dropna(), "region", spread_by=["set_id"])
 
 

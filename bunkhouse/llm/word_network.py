@@ -48,7 +48,8 @@ class WordNetwork:
     def with_flat(self, values: np.ndarray) -> "WordNetwork":
         """The same network with the weights of such a vector."""
         parts = np.split(values, np.cumsum([weight.size for weight in self.weights])[:-1])
-        return replace(self, weights=[part.reshape(old.shape).astype(old.dtype) for part, old in zip(parts, self.weights)])
+        weights = [part.reshape(old.shape).astype(old.dtype) for part, old in zip(parts, self.weights)]
+        return replace(self, weights=weights)
 
     def trained_on(self, symbols: np.ndarray, rate: float) -> "WordNetwork":
         """A copy after one pass over texts that lie end to end.
@@ -75,7 +76,8 @@ class WordNetwork:
         by_state, *of_classes = self._class_layer.gradients(states, self._classes[symbols])
         of_weights, of_bias = (np.zeros_like(weight) for weight in self.weights[4:])
         for members, layer, places in self._by_class(symbols):
-            within, of_weights[members], of_bias[members] = layer.gradients(states[places], symbols[places] - members.start)
+            outcomes = symbols[places] - members.start
+            within, of_weights[members], of_bias[members] = layer.gradients(states[places], outcomes)
             by_state[places] += within
         errors = np.zeros_like(steps.state)
         errors[real] = by_state
