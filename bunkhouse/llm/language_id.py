@@ -72,7 +72,12 @@ class LanguageIdentifier:
         return annotate(docs, [text], self._predict, results)
 
     def keep_identified(self, docs: DataFrame, *, text: str = "text", least_score: float = 0.5) -> DataFrame:
-        """The documents, with their own columns, whose language has at least ``least_score``. ``und`` never stays."""
+        """The documents, with their own columns, that have a letter and a language with at least ``least_score``.
+
+        A model that knows no language has no ground to reject a text with a letter, and keeps it.
+        """
+        if not self.languages:
+            return docs.where(named(text).rlike(_LETTER))
         identified = self.identify(pack(docs, text))
         return unpack(identified.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)), text)
 

@@ -18,8 +18,8 @@ from bunkhouse.storage.scratch import scratch_folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop each text that is not more likely than not in one of them.
 
-    Null texts and texts without a letter go. A null ``lang`` only keeps its row out of training, but
-    if no row has one, no language is known and all go. Repeated rows share one fate.
+    Null texts and texts without a letter go. A null ``lang`` only keeps its row out of training, and
+    if no row has one, all other texts stay. Repeated rows share one fate.
     """
     return LanguageIdentifier.fit(docs).keep_identified(docs)
 

@@ -57,7 +57,9 @@ def test_a_score_does_not_depend_on_the_neighbouring_texts(spark, model):
 @pytest.mark.parametrize(("label", "expected"), [(None, ("und", 0)), ("aa", ("aa", 1))])
 def test_no_language_or_a_single_one(spark, label, expected):
     docs = spark.createDataFrame([(1, "kalo", label)], "doc_id BIGINT, text STRING, lang STRING")
-    assert in_order(LanguageIdentifier.fit(docs).identify(docs), "lang_pred", "score") == [expected]
+    model = LanguageIdentifier.fit(docs)
+    assert in_order(model.identify(docs), "lang_pred", "score") == [expected]
+    assert in_order(model.keep_identified(as_docs(spark, ["kalo", "12", None])), "text") == ["kalo"]
 
 
 def test_the_sample_is_bounded_and_the_same_for_any_partitioning(spark):
