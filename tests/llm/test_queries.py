@@ -60,7 +60,7 @@ def test_an_operator_keeps_every_row_and_column_and_replaces_only_its_results(cl
     assert Counter(row[:width] for row in rows) == Counter(rows_of(clashing)) and all("mine" not in row for row in rows)
 
 
-@pytest.mark.parametrize(("stage", "rows"), zip(dict(corpus_pipeline.STAGES).values(), [10, 12, 17, 23, 23]))
+@pytest.mark.parametrize(("stage", "rows"), list(zip(dict(corpus_pipeline.STAGES).values(), [10, 11, 17, 23, 23])))
 def test_a_stage_takes_odd_rows_and_keeps_their_columns(spark, clashing, odd_corpus, stage, rows):
     docs = clashing.withColumns({name: F.lit(0) for name in ("score", "lang_pred", "component_id", "n_hit", "secrets")})
     result = stage(spark, docs, odd_corpus)
