@@ -125,8 +125,9 @@ def _count_flagged(
 
 
 def _compressed_lengths(content: bytes, windows: list[bytes]) -> np.ndarray:
+    # With a target length, this strategy leaves literals uncoded, so that only matches make a difference.
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, min_match=SHORTEST_MATCH, hash_log=16, window_log=17
+        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=SHORTEST_MATCH, hash_log=16, window_log=17
     )
     # The filler puts all entries at much the same distance, so that a match costs as many bits in either dictionary.
     dictionary = zstandard.ZstdCompressionDict(content + b"\xfd" * 2**15, zstandard.DICT_TYPE_RAWCONTENT)
