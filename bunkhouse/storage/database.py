@@ -15,7 +15,7 @@ from bunkhouse.schema import TABLES, Table
 from bunkhouse.storage import files
 from bunkhouse.storage.layouts import Arrangement, with_birth_date
 
-# The driver renames the files of a partial change one by one. Beyond this many, a whole rewrite is quicker.
+# The files of a partial change are renamed one by one. Beyond this many, a whole rewrite is quicker.
 _MOST_FILES_EXCHANGED = 10_000
 _MOST_LOAD_FOLDERS = 32
 

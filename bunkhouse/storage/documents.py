@@ -140,7 +140,7 @@ def _write_documents(
 
 
 def _write_lines(lines: DataFrame, folder: str, suffix: str, lines_per_file: int = 0) -> None:
-    """Only the CSV writer can name its files' suffix. It quotes nothing here, as no line has a control character."""
+    """Only the CSV writer can name its files' suffix. No line holds a character that would make it quote."""
     verbatim = {"escapeQuotes": False, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     writer = lines.write.options(extension=suffix, maxRecordsPerFile=lines_per_file, **verbatim)
     writer.csv(folder, sep="\x01", quote="\x02", escape="\x03", lineSep="\n", compression="none")

@@ -43,6 +43,12 @@ def larger_sample_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def largest_sample_dir() -> str:
+    """A snapshot whose tables span enough pages to measure what a lookup skips."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A snapshot in which nearly every row is an edge case."""

@@ -103,8 +103,8 @@ def test_files_by_birthday_cover_ranges_that_do_not_overlap(strained, sample_dir
     assert len(parts) > 1 and birthdays == sorted(birthdays)
 
 
-def test_lookups_after_the_main_job_skip_most_rows(spark, larger_sample_dir, tmp_path):
-    load_and_report_json(spark, larger_sample_dir.replace("sf0.01", "sf0.1"), out_dir=str(tmp_path))
+def test_lookups_after_the_main_job_skip_most_rows(spark, largest_sample_dir, tmp_path):
+    load_and_report_json(spark, largest_sample_dir, out_dir=str(tmp_path))
     database = database_in(spark, str(tmp_path))
     students, total = database.for_lookups(STUDENT), database.read(STUDENT).count()
     born_in_2003 = layouts.born_between(students, date(2003, 1, 1), date(2004, 1, 1))
