@@ -7,6 +7,7 @@ text costs no more per byte than a short one. No document is shuffled.
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,14 @@ class LanguageIdentifier:
         results = "lang_pred STRING, score DOUBLE, byte_shares MAP<STRING, DOUBLE>"
         return annotate(docs, [text], self._predict, results)
 
+    def label_bytes(self, docs: DataFrame, *, text: str = "text") -> DataFrame:
+        """Add ``lang_runs``: the ``lang``, ``start`` and exclusive ``end`` of each run of equally labelled bytes.
+
+        A null or empty text has no runs, and nor has any text if no language is known.
+        """
+        results = "lang_runs ARRAY<STRUCT<lang: STRING, start: BIGINT, end: BIGINT>>"
+        return annotate(docs, [text], lambda texts: [self._runs(texts)], results)
+
     def keep_identified(self, docs: DataFrame, *, text: str = "text", least_score: float = 0.5) -> DataFrame:
         """The documents, with their own columns, that have a letter and a language with at least ``least_score``.
 
@@ -131,20 +140,35 @@ class LanguageIdentifier:
     def _pooled(self, texts: pa.Array) -> np.ndarray:
         """For each text and language, the mean probability of the bytes and the share that it is best for."""
         data, offsets = text_bytes(texts)
-        lengths = np.diff(offsets)
-        counts = -(-lengths // _WINDOW)
+        sums = np.zeros((2, len(texts), len(self.languages)))
+        for text_of, real, probabilities in self._window_batches(data, offsets):
+            probabilities *= real
+            best = (probabilities == probabilities.max(axis=0)) & real
+            np.add.at(sums[0], text_of, probabilities.sum(axis=1).T)
+            np.add.at(sums[1], text_of, best.sum(axis=1, dtype=np.uint8).T)
+        return sums / np.maximum(np.diff(offsets), 1)[:, None]
+
+    def _runs(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
+        data, offsets = text_bytes(texts)
+        if not self.languages or not len(data):
+            return [[]] * len(texts)
+        batches = self._window_batches(data, offsets)
+        labels = np.concatenate([probabilities.argmax(axis=0).T[real.T] for _, real, probabilities in batches])
+        runs = []
+        for own in np.split(labels, offsets[1:-1]):
+            cuts = np.flatnonzero(np.diff(own, prepend=-1, append=-1)).tolist()
+            runs.append([(self.languages[own[start]], start, end) for start, end in pairwise(cuts)])
+        return runs
+
+    def _window_batches(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each batch of windows: the text of each, which positions are not padding, and their probabilities."""
+        counts = -(-np.diff(offsets) // _WINDOW)
         text_of = owners(counts)
         starts = offsets[text_of] + _WINDOW * ranges(0, counts)
-        sums = np.zeros((2, len(texts), len(self.languages)))
         for first in range(0, len(starts), _LANES):
-            own = text_of[first : first + _LANES]
-            windows = _cut(data, starts[first : first + _LANES], offsets[own + 1], _WINDOW)
-            real = windows != _PADDING
-            probabilities = self.position_probabilities(windows)
-            probabilities *= real
-            np.add.at(sums[0], own, probabilities.sum(axis=1).T)
-            np.add.at(sums[1], own, ((probabilities == probabilities.max(axis=0)) & real).sum(axis=1, dtype=np.uint8).T)
-        return sums / np.maximum(lengths, 1)[:, None]
+            batch = slice(first, first + _LANES)
+            windows = _cut(data, starts[batch], offsets[text_of[batch] + 1], _WINDOW)
+            yield text_of[batch], windows != _PADDING, self.position_probabilities(windows)
 
 
 def _cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:

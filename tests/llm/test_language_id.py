@@ -38,6 +38,14 @@ def test_every_byte_of_a_long_mixed_text_counts(spark, model):
     )
 
 
+def test_the_labels_of_the_bytes_show_where_the_language_changes(spark, model):
+    opening, rest = "kalo mina " * 20, "приветда кому " * 20
+    nothing, runs, short = in_order(model.label_bytes(as_docs(spark, [None, opening + rest, "kalo"])), "lang_runs")
+    (_, _, change), _ = runs
+    assert runs == [("aa", 0, change), ("cc", change, len((opening + rest).encode()))] and abs(change - 200) < 40
+    assert (nothing, short) == ([], [("aa", 0, 4)])
+
+
 def test_texts_without_letters_are_undetermined_and_are_not_kept(spark, model):
     mixed = "".join(
         prose(random.Random(2), 200, language).encode()[:900].decode(errors="ignore") for language in SYLLABLES
