@@ -22,7 +22,7 @@ _UNIGRAM, _BPE = 1, 2
 
 _UNKNOWN_SURFACE = " ⁇ "
 _CODE_POINTS = 0x110000
-_TABLE_BITS = 22
+_TABLE_BITS = 20
 
 
 class PieceModel:

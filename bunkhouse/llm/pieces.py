@@ -43,7 +43,7 @@ class PieceTokenizer:
         between ``▁`` and a space. An empty text has no tokens, and a null one gives three nulls.
         """
         results = "token_ids ARRAY<INT>, n_tokens BIGINT, lossless BOOLEAN"
-        return annotate(docs, [text], partial(_encode_and_check, self.model), results, 4 * MEGABYTE)
+        return annotate(docs, [text], partial(_encode_and_check, self.model), results, MEGABYTE)
 
     def decode(self, rows: DataFrame, *, ids: str = "token_ids") -> DataFrame:
         """Add ``decoded``, the text of the ids, which is null if their list is.
