@@ -7,6 +7,8 @@ shuffled.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,24 +23,42 @@ REDACTION = "[SECRET]"
 
 @dataclass(frozen=True)
 class _Detector:
-    """The candidate is ``group``, which must end where the match ends and have at least ``shortest`` characters."""
+    """The candidate is ``group``, which must end where the match ends and have at least ``shortest`` characters.
+
+    Every text with a candidate also matches the ``clue``, which is much quicker to search for.
+    """
 
     kind: str
     pattern: str
+    clue: str
     group: int = 0
     shortest: int = 1
 
+    def finds_any(self, text: Column) -> Column:
+        """True for at least the texts that hold a candidate."""
+        return text.rlike(self.clue) & text.rlike(self.pattern)
+
 
 # Matches of these are always reported, whatever their verdict.
 _BASE_DETECTORS = (
-    _Detector("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 1, 12),
-    _Detector("access", r"AKIA[A-Z0-9]{14,}"),
-    _Detector("hex", r"[0-9a-f]{16,}"),
+    _Detector(
+        "assign",
+        r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""",
+        clue=r"""[:=] *["']?[\w+/.=-]{12}""",
+        group=1,
+        shortest=12,
+    ),
+    _Detector("access", r"AKIA[A-Z0-9]{14,}", clue="AKIA"),
+    _Detector("hex", r"[0-9a-f]{16,}", clue=r"[0-9a-f]{16}"),
 )
 # These match too much to be trusted alone, so only their live candidates are reported.
 _BROAD_DETECTORS = (
-    _Detector("opaque", r"(?<![\w+/-])(?=[\w+/-]{24})(?=[\w+/-]*?\d)(?=[\w+/-]*?[A-Z])[\w+/-]++={0,2}"),
-    _Detector("url_password", r"://[^\s:/@]{1,64}:([^\s:/@]{8,128})(?=@)", 1),
+    _Detector(
+        "opaque",
+        r"(?<![\w+/-])(?=[\w+/-]{24})(?=[\w+/-]*?\d)(?=[\w+/-]*?[A-Z])[\w+/-]++={0,2}",
+        clue=r"\d(?:[\w+/-]{12}|(?<=[\w+/-]{13}))",
+    ),
+    _Detector("url_password", r"://[^\s:/@]{1,64}:([^\s:/@]{8,128})(?=@)", clue="://", group=1),
 )
 _DETECTORS = (*_BASE_DETECTORS, *_BROAD_DETECTORS)
 BASE_KINDS = tuple(detector.kind for detector in _BASE_DETECTORS)
@@ -91,7 +111,7 @@ def redact_secrets(
 
 
 def _scan(packed: DataFrame, example_owners: int, example_repositories: int) -> DataFrame:
-    suspicious = F.coalesce(F.col("text").rlike("|".join(detector.pattern for detector in _DETECTORS)), F.lit(False))
+    suspicious = F.isnotnull("text") & reduce(or_, (detector.finds_any(F.col("text")) for detector in _DETECTORS))
     suspects = materialize(packed.where(suspicious).withColumn("suspect", F.monotonically_increasing_id()))
     candidates = materialize(_candidates(suspects))
 
