@@ -30,7 +30,8 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
     """
     if path.rstrip("/").endswith(".parquet"):
         return spread_over_cores(spark.read.schema(ARCHIVE_SCHEMA).parquet(path), "file_id")
-    return as_delivered_files(read_fragments(spark.read, path), materialize).unionByName(empty_files(spark, path))
+    fragments = read_fragments(spark, spark.read, path)
+    return as_delivered_files(fragments, materialize).unionByName(empty_files(spark, path))
 
 
 def as_delivered_files(fragments: DataFrame, keep: Callable[..., DataFrame]) -> DataFrame:

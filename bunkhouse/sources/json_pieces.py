@@ -14,7 +14,7 @@ from itertools import count, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -24,6 +24,11 @@ from bunkhouse.operators.json_arrays import explode_arrays
 from bunkhouse.operators.skew import lookup_join
 from bunkhouse.workers import ship_library
 
+# Session setting: the bytes between two closing braces at which a file is reported as unreadable.
+# Each task may hold that much several times over, so without a bound one such file would fail the whole load.
+BYTES_PER_RECORD = "spark.bunkhouse.bytesPerRecord"
+
+_DEFAULT_BYTES_PER_RECORD = 32 << 20
 _BLOCK_KEY = ["path", "split_start", "block_no"]
 _BLOCKS = (
     "path STRING, split_start BIGINT, block_no BIGINT, size BIGINT, received_at TIMESTAMP_NTZ, data BINARY, "
@@ -32,8 +37,6 @@ _BLOCKS = (
 )
 # Rows of about a megabyte must be written, and so read, a few at a time.
 _FEW_ROWS_PER_GROUP = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
-# The reader would hold a stretch without any closing brace whole. One this long is refused with its file.
-_LONGEST_FRAGMENT = {"mapreduce.input.linerecordreader.line.maxlength": 128 << 20}
 
 _OPENING = re.compile(rb"\s*\[\s*[]{]")
 _ESCAPE = re.compile(rb"\\.", re.DOTALL)
@@ -41,17 +44,21 @@ _IS_MARK = bytes(byte in b'"[]{}' for byte in range(256))
 _DEPTH_CHANGE = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)])
 
 
-def read_fragments(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The stretches between closing braces, in file order within each split."""
+def read_fragments(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The stretches between closing braces, in file order within each split.
+
+    One that is too long is left empty, and its file is known as damaged by the missing bytes.
+    """
+    limit = int(spark.conf.get(BYTES_PER_RECORD, str(_DEFAULT_BYTES_PER_RECORD)))
     return (
-        reader.options(**_LONGEST_FRAGMENT)
+        reader.option("mapreduce.input.linerecordreader.line.maxlength", limit)
         .text(path, lineSep="}")
         .selectExpr(
             "_metadata.file_path AS path",
             "_metadata.file_block_start AS split_start",
             "_metadata.file_size AS size",
             "cast(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS received_at",
-            "binary(value) AS data",
+            f"binary(if(octet_length(value) < {limit}, value, '')) AS data",
         )
     )
 

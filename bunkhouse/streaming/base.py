@@ -29,7 +29,7 @@ def watch_feed(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 def watch_json_files(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the fragments of the JSON files that appear in ``folder``. A batch holds whole files."""
-    return read_fragments(_watcher(spark), folder)
+    return read_fragments(spark, _watcher(spark), folder)
 
 
 def watch_archive(spark: SparkSession, folder: str) -> DataFrame:

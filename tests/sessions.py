@@ -46,6 +46,6 @@ def strained_session(spark: SparkSession) -> SparkSession:
 def read_in_splits(session: SparkSession, folder: Path, split_bytes: int) -> DataFrame:
     """The JSON files of a folder, read in tiny splits. The later steps run with splits of the usual size."""
     session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
-    fragments = checkpoint(read_fragments(session.read, str(folder)).coalesce(3))
+    fragments = checkpoint(read_fragments(session, session.read, str(folder)).coalesce(3))
     session.conf.unset("spark.sql.files.maxPartitionBytes")
     return as_delivered_files(fragments, materialize)

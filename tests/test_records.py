@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from bunkhouse.operators.checks import check, violations
 from bunkhouse.schema import ROOM, STUDENT
 from bunkhouse.sources.json_files import LINE_ORDER, read_files, scan_files, scan_json_lines
+from bunkhouse.sources.json_pieces import BYTES_PER_RECORD
 from tests.comparing import rows_of, sorted_rows
 from tests.sessions import read_in_splits
 from tests.snapshots import (
@@ -109,6 +110,14 @@ def test_a_file_is_read_in_splits_that_fall_inside_texts_and_nested_values(strai
     assert max(len(piece) for (piece,) in rows_of(delivered, "body")) < split_bytes + 200
 
 
+def test_a_record_beyond_the_limit_costs_only_its_own_file(strained, tmp_path):
+    strained.conf.set(BYTES_PER_RECORD, 1000)
+    for name, length in (("a.json", 900), ("b.json", 1100)):
+        (tmp_path / name).write_text(json.dumps([{"id": 1}, {"id": 2, "name": "x" * length}]))
+    scanned = scan_files(read_files(strained, str(tmp_path)), ROOM)
+    assert sorted_rows(scanned, "readable", "id") == [(False, None), (True, "1"), (True, "2")]
+
+
 def test_a_missing_input_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_files(spark, str(tmp_path / "absent.json"))
