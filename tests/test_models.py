@@ -106,7 +106,7 @@ def test_candidates_have_true_evidence_and_no_other_student_has_more(strained, a
         FROM valid_student r, student s"""
     resembling = {}
     for seq, student, name, other, same_birth_date, same_room, same_sex in duckdb_rows(all_pairs, awkward_dir):
-        similar_name = name == other or (same_birth_date and within_one_edit(name, other))
+        similar_name = name == other or ((same_birth_date or same_room) and within_one_edit(name, other))
         if similar_name or (same_birth_date and same_room):
             resembling[seq, student] = [name == other, similar_name, same_birth_date, same_room, same_sex]
 
