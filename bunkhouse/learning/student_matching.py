@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bunkhouse.functions.names import normalized_name
 from bunkhouse.learning.parameters import load_parameters, save_model
-from bunkhouse.operators.near_texts import PATTERN, possible_respellings, with_patterns
+from bunkhouse.operators.near_texts import PATTERN, possible_respellings, with_shared_patterns
 from bunkhouse.operators.picking import first_per_key
 from bunkhouse.operators.skew import lookup_join
 from bunkhouse.storage.scratch import materialize
@@ -54,11 +54,13 @@ def find_candidates(students: DataFrame, records: DataFrame) -> DataFrame:
     group of its own. No match is lost, yet a name that millions share forms no pairs.
     """
     stored, sent = _details(students, "id"), _details(records, "seq", "id")
+    people = sent.unionByName(stored, allowMissingColumns=True)
     near_stored, near_sent = {}, {}
     for block in ("born", "room"):
-        stored_texts, sent_texts = (people.withColumn("block", F.col(block)) for people in (stored, sent))
-        near_stored[block] = possible_respellings(stored_texts, sent_texts, "id")
-        near_sent[block] = possible_respellings(sent_texts, near_stored[block], "seq")
+        near = with_shared_patterns(people.withColumn("block", F.col(block)), ["seq", "id"])
+        sent_texts = sent.withColumn("block", F.col(block))
+        near_stored[block] = possible_respellings(near.where("seq IS NULL"), sent_texts, ["seq", "id"])
+        near_sent[block] = near.where("seq IS NOT NULL")
     sent_keys = materialize(_likeness_keys(sent, near_sent))
     wanted = materialize(sent_keys.select("likeness").distinct())
     groups = materialize(
@@ -138,5 +140,5 @@ def _likeness_keys(people: DataFrame, near_people: dict[str, DataFrame]) -> Data
         )
         return rows.select(*kept, F.inline(F.array(*keys)))
 
-    by_pattern = (keys_of(with_patterns(rows), block) for block, rows in near_people.items())
+    by_pattern = (keys_of(rows, block) for block, rows in near_people.items())
     return reduce(DataFrame.union, by_pattern, keys_of(people, None))

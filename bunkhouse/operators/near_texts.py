@@ -1,20 +1,33 @@
 """Texts that are equal or one edit apart, found without comparing pairs.
 
 An edit inserts, deletes or replaces one code point. Rows have the columns ``text``, ``block`` and a
-key, and only texts of one block can be partners. A few cheap outlines per text rule out nearly all
-rows; the many exact patterns are made only for the rest.
+key, and only texts of one block can be partners. A text fits a pattern for each place where it can be
+edited, as ``anna``, ``anja`` and ``ana`` fit ``an_a``, and two texts share one exactly if they are
+partners. Texts are shuffled before their many patterns are made, and only shared patterns leave a task.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bunkhouse.functions.numbers import quotient
-from bunkhouse.operators.skew import lookup_join
+from bunkhouse.operators.sizes import tasks_to_expand
+from bunkhouse.operators.skew import find_hot_keys, lookup_join, rows_per_slice
 from bunkhouse.storage.scratch import materialize
+from bunkhouse.workers import ship_library
 
 PATTERN = ("block", "gap", "rest")
 
 _PARTS = 4
+# Dividing a block repeats its texts about five times, which pays only for a very large one.
+_SLICES_PER_WHOLE_BLOCK = 10
+_HASH_BASE = 0x9E3779B97F4A7C15
 
 
 def near_text_links(texts: DataFrame) -> DataFrame:
@@ -23,38 +36,98 @@ def near_text_links(texts: DataFrame) -> DataFrame:
     Each set of mutually close texts is linked to its lowest id, which connects the same groups as
     all of its pairs would.
     """
-    outlined = _with_outlines(texts)
-    shared = materialize(outlined.groupBy("outline").count().where("count > 1").drop("count"))
-    sharing = lookup_join(outlined, shared, "outline", "left_semi", spread_by=["id"])
-    suspects = materialize(sharing.select(texts.columns).distinct())
-    spellings = suspects.groupBy("block", "text").agg(F.min("id").alias("linked_id"))
-    copies = lookup_join(suspects, spellings, ["block", "text"], spread_by=["id"]).select("id", "linked_id")
-    # A pattern's window holds at most one spelling per character that can fill the gap. Leading
-    # with a hash lets the sort compare numbers instead of texts with long common beginnings.
-    same_pattern = Window.partitionBy(F.xxhash64(*PATTERN), *PATTERN)
-    patterns = with_patterns(spellings.withColumnRenamed("linked_id", "id"))
-    respellings = patterns.select("id", F.min("id").over(same_pattern).alias("linked_id"))
-    return copies.unionByName(respellings).where("id <> linked_id")
-
-
-def possible_respellings(texts: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    patterns = with_shared_patterns(texts, with_copies=True).select("id", *PATTERN)
+    lowest = patterns.groupBy(*PATTERN).agg(F.min("id").alias("linked_id"))
+    return lookup_join(patterns, lowest, PATTERN, spread_by=["id"]).select("id", "linked_id").where("id <> linked_id")
+
+
+def possible_respellings(texts: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least those rows of ``texts`` that are exactly one edit from one of the ``others``."""
-    spelling = F.xxhash64("text")
-    spellings = _with_outlines(others).groupBy("outline").agg(F.min(spelling).alias("a"), F.max(spelling).alias("b"))
-    met = lookup_join(_with_outlines(texts), materialize(spellings), "outline", spread_by=[key])
+    outlined, spelling = _with_outlines(texts), F.xxhash64("text")
+    offered = _with_outlines(others).select("outline", spelling.alias("spelling"), *keys)
+    relevant = lookup_join(offered, outlined.select("outline").distinct(), "outline", "left_semi", spread_by=keys)
+    spellings = relevant.groupBy("outline").agg(F.min("spelling").alias("a"), F.max("spelling").alias("b"))
+    met = lookup_join(outlined, materialize(spellings), "outline", spread_by=keys)
     return materialize(met.where((F.col("a") != spelling) | (F.col("b") != spelling)).select(texts.columns).distinct())
 
 
-def with_patterns(texts: DataFrame) -> DataFrame:
-    """Repeat each row with every ``PATTERN`` it fits, as ``anna``, ``anja`` and ``ana`` fit ``an_a``.
+def with_shared_patterns(texts: DataFrame, keys: Sequence[str] = ("id",), with_copies: bool = False) -> DataFrame:
+    """Repeat each row with at least every ``PATTERN`` that a different text of its block fits too.
 
-    Two rows share a pattern exactly if they are partners.
+    ``with_copies`` also gives one common pattern to equal texts. A block meets in one task unless it
+    is crowded. Then its distinct spellings are divided by their outlines.
     """
-    text = F.col("text")
-    gaps = texts.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text))))
-    without_gap = F.concat(F.left(text, "gap"), F.substr(text, F.col("gap") + 2))
-    rests = F.when(F.col("gap") < F.length(text), F.array(text, without_gap)).otherwise(F.array(text))
-    return gaps.withColumn("rest", F.explode(rests))
+    rows, block = texts.where(F.isnotnull("text")), F.xxhash64("block")
+    most_rows = _SLICES_PER_WHOLE_BLOCK * rows_per_slice(texts.sparkSession)
+    crowded = [value for value, size in find_hot_keys(texts, block).rows.items() if size > most_rows]
+    is_crowded, tasks = block.isin(crowded), tasks_to_expand(texts)
+    found = _with_shared_gaps(rows.where(~is_crowded), block, F.lit(1), tasks, with_copies)
+    if crowded:
+        crowds = rows.where(is_crowded)
+        spellings = _with_outlines(crowds.groupBy("block", "text").count())
+        gaps = _with_shared_gaps(spellings, F.col("outline"), F.col("count"), tasks, with_copies)
+        gaps = materialize(gaps.drop("outline", "count").distinct())
+        found = found.unionByName(lookup_join(crowds, gaps, ["block", "text"], spread_by=keys))
+    rest = F.concat(F.left("text", "gap"), F.substr("text", F.col("gap") + F.col("width") + 1))
+    return materialize(found.select(*texts.columns, "gap", rest.alias("rest")))
+
+
+def _with_shared_gaps(rows: DataFrame, cell: Column, copies: Column, tasks: int, with_copies: bool) -> DataFrame:
+    """Repeat each row with the ``gap`` of each pattern shared within its ``cell``, and the ``width`` it has there."""
+
+    def search(bucket: pa.Table) -> pa.Table:
+        places, gaps, widths = _shared_gaps(bucket, with_copies).astype(np.int32)
+        return pa.table([*bucket.select(kept.names).take(places).columns, gaps, widths], [*kept.names, "gap", "width"])
+
+    ship_library(rows.sparkSession)
+    kept = rows.schema.toNullable()
+    # Several buckets per task even out the tasks and keep each table in Python small.
+    buckets = rows.withColumn("bucket", F.pmod(cell, 4 * tasks)).repartition(tasks, "bucket")
+    grouped = buckets.withColumns({"cell": cell, "copies": copies}).groupBy("bucket")
+    return grouped.applyInArrow(search, T.StructType([*kept, *T.StructType.fromDDL("gap INT, width INT")]))
+
+
+def _shared_gaps(bucket: pa.Table, with_copies: bool) -> np.ndarray:
+    """Row numbers, gaps and widths of shared patterns, by polynomial hashes. A collision only adds a needless one."""
+    text, copies = bucket["text"], bucket["copies"]
+    lengths = pc.utf8_length(text).to_numpy()
+    codes = np.frombuffer("".join(text.to_pylist()).encode("utf-32-le"), np.uint32) + 1
+    starts, cells = np.cumsum(lengths) - lengths, bucket["cell"].to_numpy().view(np.uint64)
+
+    def terms() -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        reaching = np.arange(len(lengths))
+        for gap in range(lengths.max() + 1):
+            longer = reaching[lengths[reaching] > gap]
+            weight = np.uint64(pow(_HASH_BASE, gap, 1 << 64))
+            yield gap, reaching, longer, codes[starts[longer] + gap].astype(np.uint64) * weight
+            reaching = longer
+
+    whole, before = np.zeros((2, len(lengths)), np.uint64)
+    for _, _, longer, term in terms():
+        whole[longer] += term
+    spellings = text.combine_chunks().dictionary_encode().indices.to_numpy()
+    found = []
+    if with_copies:
+        repeated = np.flatnonzero(pd.Index(cells + whole).duplicated(keep=False) | (copies.to_numpy() > 1))
+        found.append(np.broadcast_arrays(repeated, 0, 0))
+    for gap, reaching, longer, term in terms():
+        pushed_apart = before[reaching] + (whole[reaching] - before[reaching]) * np.uint64(_HASH_BASE)
+        places = np.concatenate([reaching, longer])
+        shared = _mixed_groups(np.concatenate([pushed_apart, whole[longer] - term]) + cells[places], spellings[places])
+        found.append(np.broadcast_arrays(places[shared], gap, shared >= len(reaching)))
+        before[longer] += term
+    return np.concatenate(found, axis=1)
+
+
+def _mixed_groups(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The places of the keys that occur with more than one value."""
+    order = np.argsort(keys)
+    keys, values = keys[order], values[order]
+    same_key = keys[1:] == keys[:-1]
+    groups = np.concatenate([[0], np.cumsum(~same_key)])
+    mixed = np.zeros(len(keys), bool)
+    mixed[groups[1:][same_key & (values[1:] != values[:-1])]] = True
+    return order[mixed[groups]]
 
 
 def _with_outlines(texts: DataFrame) -> DataFrame:

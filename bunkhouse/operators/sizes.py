@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MIN_BYTES_PER_TASK = 256 * 1024
+_BYTES_PER_EXPANDING_TASK = 8 << 20
+# The planner gives a huge estimate for rows whose size it does not know.
+_MOST_CREDIBLE_TASKS = 1 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -32,6 +35,14 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return table.join(F.broadcast(wanted.distinct()), list(keys), "left_semi")
 
 
+def tasks_to_expand(rows: DataFrame) -> int:
+    """A number of partitions that grows with ``rows``, so that each still fits a task at many times its size."""
+    spark, tasks = rows.sparkSession, math.ceil(estimated_bytes(rows) / _BYTES_PER_EXPANDING_TASK)
+    if tasks > _MOST_CREDIBLE_TASKS:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, tasks)
+
+
 def fills_cores(rows: DataFrame) -> bool:
     """Whether a scan has a full partition for every core."""
     partition_bytes = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()

@@ -141,6 +141,23 @@ def test_the_matcher_finds_respelled_students_under_new_ids_and_not_their_roomma
     assert mean(2 * number + 1 in found for number in range(len(people))) <= 0.02
 
 
+def test_roommates_who_share_only_a_family_name_get_no_pattern_keys(spark, monkeypatch):
+    names = [f"{letter * 3} Lindenbaumgarten" for letter in "abcdefghijklmnopqrst"]
+    students = [(number, datetime(1999, 9, 9), name, 7, "F") for number, name in enumerate(names[:10])]
+    feed = [as_feed_row(seq, student_record(50 + seq, 7, name=name)) for seq, name in enumerate(names[10:])]
+    sizes = []
+
+    def counted(rows):
+        kept = rows.localCheckpoint()
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr("bunkhouse.learning.student_matching.materialize", counted)
+    records = valid_records(as_frame(spark, "student_feed", feed), STUDENT)
+    assert find_candidates(as_frame(spark, "student", students), records).isEmpty()
+    assert max(sizes) == 5 * len(feed)
+
+
 def test_a_respelled_roommate_with_another_birth_date_is_a_candidate(spark):
     students = as_frame(spark, "student", [(1, datetime(1999, 9, 9), "Anna Lind", 7, "F")])
     feed = [as_feed_row(room, student_record(50, room, name="Ana Lind")) for room in (7, 8)]
