@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bunkhouse.operators.components import connected_groups
 from bunkhouse.operators.histograms import histogram, median, median_of_others
 from bunkhouse.operators.key_windows import KeyWindow, over_each_key
-from bunkhouse.operators.near_texts import near_text_links
+from bunkhouse.operators.near_texts import near_text_links, with_shared_patterns
 from bunkhouse.operators.picking import top_lists
 from bunkhouse.operators.sizes import narrowed_to
 from bunkhouse.operators.skew import ROWS_PER_SLICE, lookup_join
@@ -117,3 +117,18 @@ def test_near_text_links_connect_what_all_pairs_would(spark):
 def test_equal_texts_give_one_link_each_and_not_all_pairs(spark):
     copies = spark.range(ROWS).selectExpr("id", "0 AS block", "'ana lind' AS text")
     assert near_text_links(copies).count() == ROWS - 1
+
+
+def test_near_text_links_in_a_crowded_block_connect_what_all_pairs_would(strained):
+    rng = random.Random(0)
+    texts = [(n, max(n, 370), "".join(rng.choices("a🏠\0", k=rng.randint(0, 9)))) for n in range(380)]
+    texts += [(400, 1, "ana"), (401, 1, "anna"), (402, 370, "only a copy"), (403, 370, "only a copy")]
+    pairs = [(a[0], b[0]) for a, b in combinations(texts, 2) if a[1] == b[1] and within_one_edit(a[2], b[2])]
+    links = near_text_links(strained.createDataFrame(texts, "id BIGINT, block INT, text STRING"))
+    assert groups_by_search(rows_of(links)) == groups_by_search(pairs)
+
+
+def test_only_shared_patterns_leave_a_task(spark):
+    names = ["anna lindenbaum", "anja lindenbaum", *(f"{letter * 3}a lindenbaum" for letter in "bcdefg")]
+    texts = spark.createDataFrame([(n, 0, name) for n, name in enumerate(names)], "id BIGINT, block INT, text STRING")
+    assert sorted_rows(with_shared_patterns(texts), "id", "gap", "rest") == [(n, 2, "ana lindenbaum") for n in (0, 1)]
