@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bunkhouse.functions.json_text import field_texts
 from bunkhouse.functions.rendering import xml_name
+from bunkhouse.operators.json_arrays import explode_arrays
 from bunkhouse.operators.stacking import stack
 from bunkhouse.schema import ROOM
 from bunkhouse.storage.documents import output_name, part_order
@@ -57,9 +59,13 @@ def read_cells(spark: SparkSession, out_dir: str, output_format: str, schemas: S
     """Numbered outputs of any shape as ``output, row_no, column_name, value``, given their ``schemas``."""
 
     def read_output(number: int, schema: T.StructType) -> DataFrame:
-        rows = read_export(spark, f"{out_dir}/{output_name(number)}", output_format, _text_schema(schema.names))
-        values = F.array(*("`" + name.replace("`", "``") + "`" for name in rows.columns))
-        return _with_place(rows).select("_place", F.map_from_arrays(F.lit(schema.names), values).alias("cells"))
+        folder = f"{out_dir}/{output_name(number)}"
+        if output_format == "json":
+            rows = _read_json_texts(spark, folder, schema.names)
+        else:
+            rows = _with_place(read_export(spark, folder, output_format, _text_schema(schema.names)))
+        values = F.array(*("`" + name.replace("`", "``") + "`" for name in rows.columns[:-1]))
+        return rows.select("_place", F.map_from_arrays(F.lit(schema.names), values).alias("cells"))
 
     outputs = stack("output", {number: read_output(number, schema) for number, schema in enumerate(schemas, start=1)})
     return with_row_no(outputs, "output").select("output", "row_no", F.explode("cells").alias("column_name", "value"))
@@ -89,6 +95,20 @@ def with_stored_place(checkpointed: DataFrame) -> DataFrame:
     return checkpointed.select("*", place.alias("_place"))
 
 
+def _read_json_texts(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
+    """The text of each of the ``keys`` in exported JSON arrays, then a ``_place``. A damaged file fails the read.
+
+    To give a number as text, Spark's reader of whole JSON documents would go back to the file for every value.
+    """
+    fields = _text_schema(f"value_{number}" for number in range(len(keys)))
+    documents = spark.read.text(folder, wholetext=True).selectExpr("_metadata.file_name AS file", "value AS body")
+    rows = explode_arrays(documents, fields, lambda objects: [field_texts(objects, key) for key in keys])
+    damaged = F.raise_error(F.concat(F.lit("Not a JSON array of objects: "), "file"))
+    numbered = rows.withColumn("row_key", F.when(F.col("readable"), F.col("record_no")).otherwise(damaged))
+    place = F.struct("file", F.lit(0).alias("split_start"), "row_key")
+    return numbered.where(F.isnotnull("row_key")).select(*fields.names, place.alias("_place"))
+
+
 def _with_place(scan: DataFrame) -> DataFrame:
     place = F.struct(
         F.col("_metadata.file_name").alias("file"),

@@ -81,3 +81,18 @@ def test_ages_can_be_sorted_compared_and_aggregated(workspace):
     # Student 4 is 22 years, 11 months, 30 days and some hours old, which is longer than 23 years.
     assert [student for student, _ in rows_of(by_age)] == [6, 7, 3, 4, 5, 2, 1]
     assert rows_of(greatest) == [(True,)] and rows_of(equal) == [(3,)]
+
+
+def test_exported_numbers_are_read_back_as_written_without_a_read_for_each(spark, tmp_path):
+    script = tmp_path / "numbers.sql"
+    script.write_text("SELECT id, 1e10D AS price, array(id, 1) AS pair FROM range(2000); SELECT 1 AS one WHERE false")
+
+    def bytes_read():
+        return sum(kind.getBytesRead() for kind in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    before = bytes_read()
+    cells = sorted_rows(export_custom_sql(spark, write_snapshot(tmp_path / "snapshot"), str(script)))
+    assert bytes_read() - before < 1_000_000
+    assert cells == [
+        (1, n + 1, *cell) for n in range(2000) for cell in (("id", str(n)), ("pair", f"[{n},1]"), ("price", "1.0E10"))
+    ]
