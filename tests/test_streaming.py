@@ -15,6 +15,7 @@ from bunkhouse.loading.first_wins import Delivery
 from bunkhouse.plans.reports import age_report_places
 from bunkhouse.plans.summary import summarize_rooms
 from bunkhouse.schema import ROOM, STUDENT
+from bunkhouse.sources.json_files import as_delivered_files
 from bunkhouse.sources.snapshot import SNAPSHOT_DATE, Snapshot
 from bunkhouse.storage.batches import KeyedTable
 from bunkhouse.storage.database import Database
@@ -169,6 +170,23 @@ def test_an_empty_file_is_reported_once(database, tmp_path):
     assert reported == [(f"file:{inbox}/1.json", "unreadable"), (f"file:{inbox}/3.json", "unreadable")]
 
 
+def test_many_small_files_share_a_few_tasks(database, tmp_path, monkeypatch):
+    inbox, tasks = tmp_path / "inbox", []
+    inbox.mkdir()
+    for number in range(330):
+        (inbox / f"{number}.json").write_text(f'[{{"id": {number}, "name": "Room"}}]')
+
+    def counted(fragments, keep):
+        tasks.append(fragments.rdd.getNumPartitions())
+        return as_delivered_files(fragments, keep)
+
+    monkeypatch.setattr("bunkhouse.streaming.loads.as_delivered_files", counted)
+    job = room_files(database, str(inbox), str(tmp_path))
+    job.catch_up()
+    assert sorted_rows(job.ledger().inserted, "id", "record_no") == [(number, 1) for number in range(330)]
+    assert max(tasks) <= 4 * database.spark.sparkContext.defaultParallelism
+
+
 def test_a_late_record_corrects_its_own_hour_and_a_late_copy_counts_once(strained, tmp_path):
     inbox, first = tmp_path / "inbox", as_feed_row(1, student_record(1, 1), hours=0.5)
     deliver(inbox, "student_feed", [first, as_feed_row(2, student_record(2, 1), hours=900, sent_hours=876)])
