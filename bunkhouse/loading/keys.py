@@ -1,6 +1,7 @@
 """Primary and foreign key tests that all loads share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from bunkhouse.operators.sizes import narrowed_to
 from bunkhouse.operators.skew import lookup_join
 from bunkhouse.schema import Table
 from bunkhouse.storage.database import Database
+from bunkhouse.storage.scratch import materialized
 
 
 def parent_rows(database: Database, table: Table) -> DataFrame | None:
@@ -38,6 +40,24 @@ def with_parent_known(
     return joined.select(*records.columns, F.isnotnull("parent_known").alias("parent_known"))
 
 
+@contextmanager
+def doubtful_keys(
+    records: DataFrame, table: Table, stored: DataFrame, parents: DataFrame | None, order: Sequence[str]
+) -> Iterator[DataFrame]:
+    """The keys of ``records`` that repeat, are stored or come with an unknown parent. All others can be inserted."""
+    key = table.key
+    counts = records.groupBy(key).count().join(stored.select(key, F.lit(True).alias("was_stored")), key, "left")
+    doubtful = counts.where("count > 1 OR was_stored").select(key)
+    with ExitStack() as scratch:
+        if table.foreign_key:
+            column = table.foreign_key.column
+            known = parents.select(F.col(table.foreign_key.parent.key).alias(column))
+            unknown = records.groupBy(column).count().join(known, column, "left_anti").select(column)
+            unknown = scratch.enter_context(materialized(unknown))
+            doubtful = doubtful.union(lookup_join(records, unknown, column, "left_semi", spread_by=order).select(key))
+        yield scratch.enter_context(materialized(doubtful.distinct()))
+
+
 def stored_keys(database: Database, table: Table, records: DataFrame) -> DataFrame:
     """At least those of the table's keys that occur in ``records``."""
     return narrowed_to(database.read(table).select(table.key), records, [table.key])

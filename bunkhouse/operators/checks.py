@@ -1,5 +1,6 @@
 """Null, type and length checks on incoming records."""
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,16 @@ def valid_only(checked: DataFrame) -> DataFrame:
     return checked.where("valid").drop("valid", "raw")
 
 
+def with_short_raw(checked: DataFrame, table: Table) -> DataFrame:
+    """Leave out of ``raw`` each text that its typed field spells the same way, to store or shuffle it only once."""
+    return _with_raw(checked, table, F.nullif)
+
+
+def with_full_raw(shortened: DataFrame, table: Table) -> DataFrame:
+    """Undo ``with_short_raw``."""
+    return _with_raw(shortened, table, F.coalesce)
+
+
 @cache
 def violations(table: Table) -> Column:
     """On checked records: an array with the ``field`` and ``rule`` of each violation."""
@@ -38,6 +49,11 @@ def violations(table: Table) -> Column:
     return F.concat(*map(finding, table.fields)).alias("violations")
 
 
+def _with_raw(checked: DataFrame, table: Table, combine: Callable[[Column, Column], Column]) -> DataFrame:
+    texts = (combine(F.col(f"raw.{name}"), F.col(name).cast("string")).alias(name) for name in table.columns)
+    return checked.withColumn("raw", F.struct(*texts))
+
+
 @cache
 def _typed_fields(table: Table) -> Column:
     return F.array(F.struct(*(typed(field, F.col(field.name)).alias(field.name) for field in table.fields)))

@@ -10,6 +10,7 @@ _MIN_BYTES_PER_TASK = 256 * 1024
 _BYTES_PER_EXPANDING_TASK = 8 << 20
 # The planner gives a huge estimate for rows whose size it does not know.
 _MOST_CREDIBLE_TASKS = 1 << 20
+_KEY_SIZE_MARGIN = 3
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -23,6 +24,12 @@ def is_broadcastable(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def are_few_keys(keys: DataFrame) -> bool:
+    """Like ``is_broadcastable``, with a margin: the share of tightly packed files that keys take is underestimated."""
+    settings = keys.sparkSession._jsparkSession.sessionState().conf()
+    return _KEY_SIZE_MARGIN * estimated_bytes(keys) <= settings.autoBroadcastJoinThreshold()
+
+
 def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """At least those rows of ``table`` whose keys occur in ``batch``.
 
@@ -30,7 +37,7 @@ def narrowed_to(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     a small load never shuffles the table. Otherwise the table is returned whole.
     """
     wanted = batch.select(*keys)
-    if is_broadcastable(table) or not is_broadcastable(wanted):
+    if is_broadcastable(table) or not are_few_keys(wanted):
         return table
     return table.join(F.broadcast(wanted.distinct()), list(keys), "left_semi")
 

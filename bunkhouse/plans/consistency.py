@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bunkhouse.functions.ages import midnight
@@ -17,8 +17,16 @@ from bunkhouse.sources.json_files import FILE_ORDER, scan_files
 
 def compare_copies(original: DataFrame, copy: DataFrame, table: Table) -> DataFrame:
     """One row that counts the keys whose rows are ``equal``, ``changed``, ``missing`` from the copy or ``extra``."""
-    row = F.struct(*table.columns)
-    both = original.select(table.key, row.alias("a")).join(copy.select(table.key, row.alias("b")), table.key, "full")
+    others = [name for name in table.columns if name != table.key]
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*table.columns, F.lit(True).alias("present")).alias(name)
+
+    def row(name: str) -> Column:
+        return F.when(F.col(f"{name}.present"), F.struct(*(f"{name}.{other}" for other in others))).alias(name)
+
+    # Plain columns take less space in a shuffle than a struct of them.
+    both = side(original, "a").join(side(copy, "b"), table.key, "full").select(row("a"), row("b"))
     cases = {"equal": "a = b", "changed": "a <> b", "missing": "b IS NULL", "extra": "a IS NULL"}
     return both.agg(*(F.count_if(F.expr(case)).alias(name) for name, case in cases.items()))
 

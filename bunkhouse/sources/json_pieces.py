@@ -22,6 +22,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from bunkhouse.operators.json_arrays import explode_arrays
 from bunkhouse.operators.skew import lookup_join
+from bunkhouse.storage.scratch import TIGHTLY_PACKED
 from bunkhouse.workers import ship_library
 
 # Session setting: the bytes between two closing braces at which a file is reported as unreadable.
@@ -36,7 +37,7 @@ _BLOCKS = (
     "readings ARRAY<STRUCT<rise: BIGINT, lowest: BIGINT, ends: BIGINT, first_end: INT, last_end: INT>>"
 )
 # Rows of about a megabyte must be written, and so read, a few at a time.
-_FEW_ROWS_PER_GROUP = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
+_FEW_ROWS_PER_GROUP = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1, **TIGHTLY_PACKED}
 
 _OPENING = re.compile(rb"\s*\[\s*[]{]")
 _ESCAPE = re.compile(rb"\\.", re.DOTALL)

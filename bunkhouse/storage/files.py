@@ -15,6 +15,8 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+PARQUET_CODEC = "zstd"
+
 _HIDDEN_PREFIXES = ("_", ".")
 
 _log = logging.getLogger(__name__)

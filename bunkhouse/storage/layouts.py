@@ -45,9 +45,13 @@ class Arrangement:
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write ``rows`` in this order to a new folder, in as many files as their size calls for."""
-        if keys := {f"_key_{number}": F.expr(key) for number, key in enumerate(self._keys())}:
-            rows = rows.withColumns(keys).repartitionByRange(*keys).sortWithinPartitions(*keys).drop(*keys)
-        with_birth_date(rows).write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(path)
+        if order := self._keys():
+            # Only a key that is not a column already has to travel with the rows.
+            keys = [key if key in rows.columns else f"_key_{number}" for number, key in enumerate(order)]
+            computed = {name: F.expr(key) for name, key in zip(keys, order) if name != key}
+            rows = rows.withColumns(computed).repartitionByRange(*keys).sortWithinPartitions(*keys).select(rows.columns)
+        writer = with_birth_date(rows).write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        writer.parquet(path, compression=files.PARQUET_CODEC)
 
     def _keys(self) -> list[str]:
         if self == Arrangement.FOR_LOOKUPS:

@@ -13,7 +13,7 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     spark = rows.sparkSession
     folder, name = posixpath.split(path.rstrip("/"))
     with files.publishing(spark, folder or ".") as staging:
-        rows.write.partitionBy(*partition_by).parquet(f"{staging}/{name}")
+        rows.write.partitionBy(*partition_by).parquet(f"{staging}/{name}", compression=files.PARQUET_CODEC)
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 

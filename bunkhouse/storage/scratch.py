@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bunkhouse.storage import files
 
+# Writer options for bulky rows. Lookups do without, since their size on disk decides on a broadcast.
+TIGHTLY_PACKED = {"compression": files.PARQUET_CODEC}
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a session on a single machine gets a default."""

@@ -6,6 +6,7 @@ All records and damaged files here are made up for the tests.
 import random
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from bunkhouse.jobs import loads
@@ -14,10 +15,12 @@ from bunkhouse.jobs.common_sql import FILE_TABLES
 from bunkhouse.jobs.reports_sql import ROOM_SUMMARY
 from bunkhouse.loading.all_or_nothing import load_all_or_nothing
 from bunkhouse.loading.daily import load_daily
-from bunkhouse.loading.first_wins import Delivery, load, load_both
+from bunkhouse.loading.first_wins import Delivery, load, load_both, with_outcome
+from bunkhouse.loading.keys import doubtful_keys
 from bunkhouse.loading.removal import delete, withdraw_files
 from bunkhouse.loading.stored_summary import StoredSummary
 from bunkhouse.loading.upsert import upsert_feed
+from bunkhouse.operators.checks import with_full_raw, with_short_raw
 from bunkhouse.plans.summary import SUMMARY_COLUMNS
 from bunkhouse.schema import ROOM, STUDENT
 from bunkhouse.sources.snapshot import SNAPSHOT_DATE, Snapshot
@@ -210,3 +213,27 @@ def test_a_summary_built_batch_by_batch_equals_a_fresh_one(spark, awkward_dir, t
     summary.add_students(2, students.where("id > 80"))
     assert_matches_sql(with_doubles(summary.read().select(*SUMMARY_COLUMNS)), ROOM_SUMMARY, awkward_dir)
     assert all(str(tmp_path) in path for path in summary.read().inputFiles())
+
+
+def test_judging_only_doubtful_keys_gives_every_record_the_same_outcome(spark, house):
+    keys = [(1, 1), (10, UNKNOWN_ROOM), (10, 2), (11, 2), (11, 3), (12, UNKNOWN_ROOM), (13, 1), (14, "x"), (14, 1)]
+    files = as_files([student_record(*pair) for pair in keys], "[")
+    delivery = Delivery.of_files(STUDENT, as_frame(spark, "student_files", files))
+    checked, tables = delivery.checked().localCheckpoint(), (house.read(STUDENT), house.read(ROOM))
+    with doubtful_keys(checked.where("valid"), STUDENT, *tables, delivery.order) as doubtful:
+        assert sorted_rows(doubtful) == [(1,), (10,), (11,), (12,)]
+        screened, full = (with_outcome(checked, delivery, *tables, known) for known in (doubtful, None))
+        assert sorted_rows(screened) == sorted_rows(full)
+
+
+def test_texts_that_the_typed_fields_spell_are_left_out_and_come_back(spark):
+    records = [student_record("007", 2, sex=""), student_record(None, "x", birthday="2001-02-03 00:00:00")]
+    checked = Delivery.of_files(STUDENT, as_frame(spark, "student_files", as_files(records))).checked()
+    shortened = with_short_raw(checked, STUDENT)
+    assert rows_of(shortened, "raw.*") == [("2001-02-03", "007", None, None, ""), (None, None, None, "x", None)]
+    assert rows_of(with_full_raw(shortened, STUDENT)) == rows_of(checked)
+
+
+def test_tables_are_tightly_compressed(house):
+    written = [pq.read_metadata(path) for path in data_files(house.folder(STUDENT))]
+    assert {file.row_group(0).column(0).compression for file in written if file.num_rows} == {"ZSTD"}
