@@ -57,8 +57,9 @@ def fills_cores(rows: DataFrame) -> bool:
 
 
 def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Repartition a scan whose rows are costly to process, if it is too small to keep all cores busy."""
+    """Repartition a scan whose rows are costly to process, if it has too few bytes and files to keep all cores busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     worthwhile_tasks = math.ceil(estimated_bytes(rows) / _MIN_BYTES_PER_TASK)
-    if worthwhile_tasks <= 1 or fills_cores(rows):
+    if worthwhile_tasks <= 1 or fills_cores(rows) or len(rows._jdf.inputFiles()) >= cores:
         return rows
-    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, worthwhile_tasks), key)
+    return rows.repartition(min(cores, worthwhile_tasks), key)
