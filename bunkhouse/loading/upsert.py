@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bunkhouse.loading.keys import parent_rows, with_parent_known
-from bunkhouse.operators.checks import check, violations
+from bunkhouse.operators.bloom import split_by_keys
+from bunkhouse.operators.checks import check, violations, with_full_raw, with_short_raw
 from bunkhouse.operators.picking import last_per_key
 from bunkhouse.operators.sizes import narrowed_to
 from bunkhouse.schema import Table
 from bunkhouse.sources.feeds import FEED_ORDER, feed_keys, record_time
 from bunkhouse.storage.database import Database
 from bunkhouse.storage.results import save_table
-from bunkhouse.storage.scratch import materialized
+from bunkhouse.storage.scratch import TIGHTLY_PACKED, materialized
 
 
 def upsert_feed(database: Database, table: Table, feed: DataFrame) -> DataFrame:
@@ -23,15 +24,17 @@ def upsert_feed(database: Database, table: Table, feed: DataFrame) -> DataFrame:
     stored = database.read(table)
     row = F.struct(*table.columns)
     acceptable = F.col("valid") & F.col("parent_known")
-    checked = check(feed.distinct(), table)
+    checked = with_short_raw(check(feed.distinct(), table), table)
     placed = with_parent_known(checked, table, parent_rows(database, table), FEED_ORDER, feed_keys(feed, table))
-    with materialized(placed.withColumn("raw", F.when(~acceptable, F.col("raw")))) as records:
+    placed = with_full_raw(placed, table).withColumn("raw", F.when(~acceptable, F.col("raw")))
+    with materialized(placed, TIGHTLY_PACKED) as records:
         outcome = F.when(F.col("valid"), "unknown_room").otherwise("invalid").alias("outcome")
         refused = records.where(~acceptable).select("seq", "received_at", outcome, violations(table), "raw")
         save_table(refused, database.new_log_path(f"refused_{table.name}_records"))
 
         versions = records.where(acceptable).select(*table.columns, record_time().alias("time"), "seq")
-        before = narrowed_to(stored, versions, [table.key]).select(table.key, row.alias("before"))
+        concerned, _ = split_by_keys(stored, versions, table.key)
+        before = narrowed_to(concerned, versions, [table.key]).select(table.key, row.alias("before"))
         compared = last_per_key(versions, [table.key], ["time", "seq"]).join(before, table.key, "left")
         action = F.when(F.isnull("before"), "inserted").otherwise("updated").alias("action")
         differing = compared.where(~row.eqNullSafe(F.col("before"))).select(*table.columns, action)
