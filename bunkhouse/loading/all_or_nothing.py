@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bunkhouse.loading.keys import first_new, parent_rows, stored_keys, with_parent_known, without_stored
-from bunkhouse.operators.checks import check, valid_only, violations
+from bunkhouse.loading.keys import first_new, parent_rows, stored_keys, without_stored
+from bunkhouse.operators.checks import check, valid_only, violations, with_full_raw, with_short_raw
 from bunkhouse.operators.picking import first_per_key
 from bunkhouse.operators.skew import lookup_join
 from bunkhouse.schema import Table
 from bunkhouse.sources.json_files import FILE_ORDER, scan_files
 from bunkhouse.storage.database import Database
 from bunkhouse.storage.results import save_table
-from bunkhouse.storage.scratch import materialize
+from bunkhouse.storage.scratch import TIGHTLY_PACKED, materialize
 
 
 def load_all_or_nothing(database: Database, table: Table, delivered: DataFrame) -> DataFrame:
@@ -20,7 +20,8 @@ def load_all_or_nothing(database: Database, table: Table, delivered: DataFrame)
     Returns one row per file: ``file_id``, ``status`` ('accepted', 'rejected' or 'unreadable') and
     its numbers of ``records``, ``bad_records`` and ``inserted`` records.
     """
-    checked = materialize(check(scan_files(delivered, table), table))
+    shortened = with_short_raw(check(scan_files(delivered, table), table), table)
+    checked = with_full_raw(materialize(shortened, TIGHTLY_PACKED), table)
     stored = stored_keys(database, table, checked)
     bad = checked.where("record_no IS NOT NULL AND NOT valid").select(*FILE_ORDER, violations(table), "raw")
     if table.foreign_key:
@@ -29,7 +30,7 @@ def load_all_or_nothing(database: Database, table: Table, delivered: DataFrame)
     rejected = bad.groupBy("file_id").agg(F.count("*").alias("bad_records"))
 
     accepted = lookup_join(valid_only(checked), rejected, "file_id", "left_anti", spread_by=["record_no"])
-    inserted = materialize(first_new(accepted, stored, table.key, FILE_ORDER))
+    inserted = materialize(first_new(accepted, stored, table.key, FILE_ORDER), TIGHTLY_PACKED)
     database.append(table, inserted)
 
     status = F.when(~F.col("readable"), "unreadable").when(F.col("bad_records") > 0, "rejected").otherwise("accepted")
@@ -50,8 +51,12 @@ def _orphans(checked: DataFrame, table: Table, stored: DataFrame, parents: DataF
     """
     column = table.foreign_key.column
     valid = checked.where("valid").select(*FILE_ORDER, table.key, column, "raw")
-    firsts = first_per_key(valid, ["file_id", table.key], ["record_no"])
-    unplaced = with_parent_known(firsts, table, parents, FILE_ORDER, sample_from=valid).where("NOT parent_known")
+    known = parents.select(F.col(table.foreign_key.parent.key).alias(column))
+    unknown = materialize(valid.groupBy(column).count().join(known, column, "left_anti").select(column))
+    # Only the records with an unknown parent take their text along.
+    placed = lookup_join(valid, unknown.withColumn("unplaced", F.lit(True)), column, "left", spread_by=FILE_ORDER)
+    slim = placed.select(*FILE_ORDER, table.key, F.when(F.col("unplaced"), F.col("raw")).alias("raw"))
+    unplaced = first_per_key(slim, ["file_id", table.key], ["record_no"]).where("raw IS NOT NULL")
     orphans = without_stored(unplaced, stored, table.key, FILE_ORDER, sample_from=valid)
     violation = F.struct(F.lit(column).alias("field"), F.lit("foreign_key").alias("rule"))
     return orphans.select(*FILE_ORDER, F.array(violation).alias("violations"), "raw")
