@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bunkhouse.functions.ages import age_years
 from bunkhouse.functions.numbers import quotient
 from bunkhouse.operators.histograms import histogram, median, with_ranks
+from bunkhouse.operators.sizes import tasks_to_expand
 from bunkhouse.operators.skew import lookup_join
 from bunkhouse.plans.summary import count_rooms, summarize_rooms
 from bunkhouse.storage.scratch import materialize
@@ -44,14 +45,17 @@ def size_distribution(rooms: DataFrame, students: DataFrame) -> DataFrame:
 
 
 def totals_by_age_and_sex(students: DataFrame, as_of: date) -> DataFrame:
-    """Students and their distinct rooms at the ``level`` 'age_sex', 'age', 'sex' and 'all'."""
-    level = F.get(F.lit(["age_sex", "age", "sex", "all"]), F.grouping_id().cast("int"))
-    return (
-        students.withColumn("age", age_years("birthday", as_of))
-        .cube("age", "sex")
-        .agg(level.alias("level"), F.count("*").alias("students"), F.count_distinct("room").alias("rooms"))
-        .select("level", "age", "sex", "students", "rooms")
-    )
+    """Students and their distinct rooms at the ``level`` 'age_sex', 'age', 'sex' and 'all'.
+
+    A room has few ages and sexes however full it is. These meet in one task and are only there
+    repeated for each level, and the tasks grow in number with the table rather than in size.
+    """
+    cells = students.groupBy("room", age_years("birthday", as_of).alias("age"), "sex").count()
+    by_room = cells.repartition(tasks_to_expand(students), "room")
+    levels = by_room.withColumn("level", F.explode(F.lit(["age_sex", "age", "sex", "all"])))
+    group = (F.when(F.col("level").isin("age_sex", name), F.col(name)).alias(name) for name in ("age", "sex"))
+    in_rooms = levels.groupBy("room", "level", *group).agg(F.sum("count").alias("count"))
+    return in_rooms.groupBy("level", "age", "sex").agg(F.sum("count").alias("students"), F.count("room").alias("rooms"))
 
 
 def oldest_and_youngest(students: DataFrame) -> DataFrame:
