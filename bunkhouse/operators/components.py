@@ -9,21 +9,47 @@ common case of a group whose members are all linked to its lowest.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bunkhouse.operators.sizes import tasks_to_expand
 from bunkhouse.operators.skew import lookup_join
 from bunkhouse.storage.scratch import materialize
 
 
-def connected_groups(links: DataFrame) -> DataFrame:
+def connected_groups(links: DataFrame, mostly_stars: bool = False) -> DataFrame:
     """``node``, ``group_id`` (its group's lowest node) and ``group_size`` for every linked node.
 
     ``links`` has two columns of 64-bit integers. Direction and repeats do not matter, and a link
     from a node to itself is ignored.
+
+    ``mostly_stars`` never changes the result. It saves most of the shuffling if, in most groups, all
+    links have the same node in the second column.
     """
-    labels = materialize(_component_labels(materialize(_simple_edges(links))))
+    labels = _labels_by_stars(links) if mostly_stars else _labels_by_contraction(links)
     groups = labels.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return lookup_join(labels, groups, "label", spread_by=["node"]).drop("label")
 
 
+def _labels_by_stars(links: DataFrame) -> DataFrame:
+    """Label each ``node`` with the centre of its star, and contract only the stars that share a node."""
+    spokes = materialize(links.toDF("node", "label").where("node <> label"))
+    centres = materialize(spokes.select("label").distinct())
+    members = spokes.unionByName(centres.withColumn("node", F.col("label")))
+    # Few nodes repeat, so aggregating before the shuffle would only fill memory.
+    by_node = members.repartition(tasks_to_expand(members), "node")
+    stars = by_node.groupBy("node").agg(F.min("label").alias("label"), F.count("*").alias("stars"))
+    shared = materialize(stars.where("stars > 1").drop("stars"))
+    if shared.isEmpty():
+        return members
+    bridges = lookup_join(members, shared.toDF("node", "other_label"), "node", spread_by=["label"]).drop("node")
+    merged = _labels_by_contraction(bridges).toDF("label", "merged_label")
+    once = lookup_join(members, shared.select("node"), "node", "left_anti", spread_by=["label"]).unionByName(shared)
+    resolved = lookup_join(once, merged, "label", "left", spread_by=["node"], sample_from=members)
+    return materialize(resolved.select("node", F.coalesce("merged_label", "label").alias("label")))
+
+
+def _labels_by_contraction(links: DataFrame) -> DataFrame:
+    return materialize(_component_labels(materialize(_simple_edges(links))))
+
+
 def _component_labels(edges: DataFrame, depth: int = 0) -> DataFrame:
     """A ``label`` per ``node`` that is equal exactly within a component."""
 

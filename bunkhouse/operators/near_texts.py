@@ -3,7 +3,8 @@
 An edit inserts, deletes or replaces one code point. Rows have the columns ``text``, ``block`` and a
 key, and only texts of one block can be partners. A text fits a pattern for each place where it can be
 edited, as ``anna``, ``anja`` and ``ana`` fit ``an_a``, and two texts share one exactly if they are
-partners. Texts are shuffled before their many patterns are made, and only shared patterns leave a task.
+partners. Texts are shuffled before their many patterns are made, and only shared patterns, or just the
+links that follow from them, leave a task.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,12 +34,22 @@ _HASH_BASE = 0x9E3779B97F4A7C15
 def near_text_links(texts: DataFrame) -> DataFrame:
     """``id`` and ``linked_id`` such that all partners are connected.
 
-    Each set of mutually close texts is linked to its lowest id, which connects the same groups as
-    all of its pairs would.
+    The links form stars: texts that are chained together within a task are linked to their lowest
+    id, which connects the same groups as all pairs would. Two stars share an id only if it has
+    several rows, or if its block is crowded and therefore divided by outlines.
     """
-    patterns = with_shared_patterns(texts, with_copies=True).select("id", *PATTERN)
-    lowest = patterns.groupBy(*PATTERN).agg(F.min("id").alias("linked_id"))
-    return lookup_join(patterns, lowest, PATTERN, spread_by=["id"]).select("id", "linked_id").where("id <> linked_id")
+    rows = texts.select("id", "block", "text").dropna()
+    crowded, tasks = _crowded_blocks(texts), tasks_to_expand(texts)
+    is_crowded = _block_hash().isin(crowded)
+    links = _links_within(rows.where(~is_crowded), _block_hash(), tasks)
+    if not crowded:
+        return links
+    crowds = rows.where(is_crowded)
+    spellings = materialize(crowds.groupBy("block", "text").agg(F.min("id").alias("id"), F.max("id").alias("last_id")))
+    copied = materialize(spellings.where("id < last_id").select("block", "text", F.col("id").alias("linked_id")))
+    copies = lookup_join(crowds, copied, ["block", "text"], spread_by=["id"]).select("id", "linked_id")
+    respellings = _links_within(_with_outlines(spellings.drop("last_id")), F.col("outline"), tasks)
+    return links.unionByName(copies.where("id <> linked_id")).unionByName(respellings)
 
 
 def possible_respellings(texts: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,45 +62,100 @@ def possible_respellings(texts: DataFrame, others: DataFrame, keys: Sequence[str
     return materialize(met.where((F.col("a") != spelling) | (F.col("b") != spelling)).select(texts.columns).distinct())
 
 
-def with_shared_patterns(texts: DataFrame, keys: Sequence[str] = ("id",), with_copies: bool = False) -> DataFrame:
+def with_shared_patterns(texts: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
     """Repeat each row with at least every ``PATTERN`` that a different text of its block fits too.
 
-    ``with_copies`` also gives one common pattern to equal texts. A block meets in one task unless it
-    is crowded. Then its distinct spellings are divided by their outlines.
+    A block meets in one task unless it is crowded. Then its distinct spellings are divided by their outlines.
     """
-    rows, block = texts.where(F.isnotnull("text")), F.xxhash64("block")
-    most_rows = _SLICES_PER_WHOLE_BLOCK * rows_per_slice(texts.sparkSession)
-    crowded = [value for value, size in find_hot_keys(texts, block).rows.items() if size > most_rows]
-    is_crowded, tasks = block.isin(crowded), tasks_to_expand(texts)
-    found = _with_shared_gaps(rows.where(~is_crowded), block, F.lit(1), tasks, with_copies)
+    rows = texts.where(F.isnotnull("text"))
+    crowded, tasks = _crowded_blocks(texts), tasks_to_expand(texts)
+    is_crowded = _block_hash().isin(crowded)
+    found = _with_shared_gaps(rows.where(~is_crowded), _block_hash(), tasks)
     if crowded:
         crowds = rows.where(is_crowded)
-        spellings = _with_outlines(crowds.groupBy("block", "text").count())
-        gaps = _with_shared_gaps(spellings, F.col("outline"), F.col("count"), tasks, with_copies)
-        gaps = materialize(gaps.drop("outline", "count").distinct())
+        spellings = _with_outlines(crowds.select("block", "text").distinct())
+        gaps = materialize(_with_shared_gaps(spellings, F.col("outline"), tasks).drop("outline").distinct())
         found = found.unionByName(lookup_join(crowds, gaps, ["block", "text"], spread_by=keys))
     rest = F.concat(F.left("text", "gap"), F.substr("text", F.col("gap") + F.col("width") + 1))
     return materialize(found.select(*texts.columns, "gap", rest.alias("rest")))
 
 
-def _with_shared_gaps(rows: DataFrame, cell: Column, copies: Column, tasks: int, with_copies: bool) -> DataFrame:
+def _block_hash() -> Column:
+    return F.xxhash64("block")
+
+
+def _crowded_blocks(texts: DataFrame) -> list[int]:
+    """The hashes of the blocks that are too large to meet in one task."""
+    most_rows = _SLICES_PER_WHOLE_BLOCK * rows_per_slice(texts.sparkSession)
+    return [value for value, size in find_hot_keys(texts, _block_hash()).rows.items() if size > most_rows]
+
+
+def _in_buckets(rows: DataFrame, cell: Column, tasks: int) -> GroupedData:
+    """``rows`` with their ``cell``, grouped into buckets of whole cells for a search in Python."""
+    ship_library(rows.sparkSession)
+    # Several buckets per task even out the tasks and keep each table in Python small.
+    buckets = rows.withColumn("bucket", F.pmod(cell, 4 * tasks)).repartition(tasks, "bucket")
+    return buckets.withColumn("cell", cell).groupBy("bucket")
+
+
+def _links_within(rows: DataFrame, cell: Column, tasks: int) -> DataFrame:
+    """``id`` and ``linked_id`` that connect all partners of one ``cell``."""
+    id_type = rows.schema["id"].dataType
+    schema = T.StructType().add("id", id_type).add("linked_id", id_type)
+    return _in_buckets(rows, cell, tasks).applyInArrow(_star_links, schema)
+
+
+def _star_links(bucket: pa.Table) -> pa.Table:
+    """Link each id to the lowest that a chain of partners reaches. Hashes propose patterns, and the texts decide."""
+    rows, originals = np.arange(len(bucket)), _first_equal_rows(bucket.select(["cell", "block", "text"]))
+    distinct = rows[rows == originals]
+    places, gaps, widths = _shared_gaps(bucket.take(distinct))
+    respelled = distinct[places]
+    cuts = zip(bucket["text"].take(respelled).to_pylist(), gaps.tolist(), widths.tolist())
+    rests = pa.array((text[:gap] + text[gap + width :] for text, gap, width in cuts), pa.large_string())
+    partners = respelled[_first_equal_rows(pa.table([bucket["block"].take(respelled), gaps, rests], PATTERN))]
+
+    ids, nodes = np.unique(bucket["id"].to_numpy(), return_inverse=True)
+    lowest = _lowest_reached(len(ids), nodes[np.append(rows, respelled)], nodes[np.append(originals, partners)])
+    # A star's links compress and aggregate best side by side.
+    by_star = np.argsort(lowest, kind="stable")
+    linked = by_star[lowest[by_star] != by_star]
+    ids = pa.array(ids, bucket["id"].type)
+    return pa.table({"id": ids.take(linked), "linked_id": ids.take(lowest[linked])})
+
+
+def _first_equal_rows(rows: pa.Table) -> np.ndarray:
+    """For each row, the number of the first that equals it."""
+    codes = [column.combine_chunks().dictionary_encode().indices.to_numpy() for column in rows.columns]
+    return pd.Series(np.arange(len(rows))).groupby(codes, sort=False).transform("first").to_numpy(np.int64)
+
+
+def _lowest_reached(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each number below ``count``, the lowest that the links between ``a`` and ``b`` connect it to."""
+    lowest = np.arange(count)
+    while (apart := lowest[a] != lowest[b]).any():
+        a, b = lowest[a[apart]], lowest[b[apart]]
+        np.minimum.at(lowest, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(further := lowest[lowest], lowest):
+            lowest = further
+    return lowest
+
+
+def _with_shared_gaps(rows: DataFrame, cell: Column, tasks: int) -> DataFrame:
     """Repeat each row with the ``gap`` of each pattern shared within its ``cell``, and the ``width`` it has there."""
 
     def search(bucket: pa.Table) -> pa.Table:
-        places, gaps, widths = _shared_gaps(bucket, with_copies).astype(np.int32)
+        places, gaps, widths = _shared_gaps(bucket).astype(np.int32)
         return pa.table([*bucket.select(kept.names).take(places).columns, gaps, widths], [*kept.names, "gap", "width"])
 
-    ship_library(rows.sparkSession)
     kept = rows.schema.toNullable()
-    # Several buckets per task even out the tasks and keep each table in Python small.
-    buckets = rows.withColumn("bucket", F.pmod(cell, 4 * tasks)).repartition(tasks, "bucket")
-    grouped = buckets.withColumns({"cell": cell, "copies": copies}).groupBy("bucket")
-    return grouped.applyInArrow(search, T.StructType([*kept, *T.StructType.fromDDL("gap INT, width INT")]))
+    schema = T.StructType([*kept, *T.StructType.fromDDL("gap INT, width INT")])
+    return _in_buckets(rows, cell, tasks).applyInArrow(search, schema)
 
 
-def _shared_gaps(bucket: pa.Table, with_copies: bool) -> np.ndarray:
+def _shared_gaps(bucket: pa.Table) -> np.ndarray:
     """Row numbers, gaps and widths of shared patterns, by polynomial hashes. A collision only adds a needless one."""
-    text, copies = bucket["text"], bucket["copies"]
+    text = bucket["text"]
     lengths = pc.utf8_length(text).to_numpy()
     codes = np.frombuffer("".join(text.to_pylist()).encode("utf-32-le"), np.uint32) + 1
     starts, cells = np.cumsum(lengths) - lengths, bucket["cell"].to_numpy().view(np.uint64)
@@ -107,9 +173,6 @@ def _shared_gaps(bucket: pa.Table, with_copies: bool) -> np.ndarray:
         whole[longer] += term
     spellings = text.combine_chunks().dictionary_encode().indices.to_numpy()
     found = []
-    if with_copies:
-        repeated = np.flatnonzero(pd.Index(cells + whole).duplicated(keep=False) | (copies.to_numpy() > 1))
-        found.append(np.broadcast_arrays(repeated, 0, 0))
     for gap, reaching, longer, term in terms():
         pushed_apart = before[reaching] + (whole[reaching] - before[reaching]) * np.uint64(_HASH_BASE)
         places = np.concatenate([reaching, longer])

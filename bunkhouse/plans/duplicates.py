@@ -18,4 +18,4 @@ def duplicate_groups(students: DataFrame) -> DataFrame:
     people = students.where(~is_blank(F.col("name"))).select(
         "id", F.unix_date(F.col("birthday").cast("date")).alias("block"), normalized_name(F.col("name")).alias("text")
     )
-    return connected_groups(near_text_links(people)).withColumnRenamed("node", "id")
+    return connected_groups(near_text_links(people), mostly_stars=True).withColumnRenamed("node", "id")
